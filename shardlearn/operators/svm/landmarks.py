@@ -1,0 +1,106 @@
+"""An approximate one-against-one kernel SVM whose cost is linear in the rows and whose size is fixed.
+
+Every random shard of the rows is fitted exactly and on its own, and the shards' decision functions are
+averaged (Zhang, Duchi and Wainwright 2013). To keep that average small it is recorded at a fixed number of
+landmark rows, from which it is interpolated (Williams and Seeger 2001). With no more rows than landmarks the
+result is the exact SVM.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shardlearn.functions.arrow import Columns, columns_of, first_value, to_matrix, to_vector
+from shardlearn.functions.nearest import chunks
+from shardlearn.operators.svm.kernels import Kernel, SvmSettings, kernel_column
+from shardlearn.operators.svm.machine import fit_machine
+from shardlearn.operators.svm.multiclass import PAIR
+from shardlearn.plans.skew import Sharding, each_below
+from shardlearn.plans.storage import checkpoint
+from shardlearn.plans.tasks import Tiling, map_cogroups, schema_of, without
+
+# Spark trims a ranked window before the shuffle only up to 1000 rows per group.
+N_LANDMARKS = 1000
+INTERPOLATION_RIDGE = 1e-8
+
+
+def fit_landmarks(
+    rows: DataFrame, keys: Sequence[str], settings: SvmSettings, n_landmarks: int = N_LANDMARKS
+) -> DataFrame:
+    """One model row per group, with its ``kernel``, ``landmarks`` and one of ``machines`` per pair of labels."""
+    sharding = Sharding(rows, keys, n_landmarks)
+    sharded = sharding.assign(rows.select(*keys, "row_id", "features", "label"))
+    draw = F.row_number().over(Window.partitionBy(*keys).orderBy(F.hash("row_id"), "row_id"))
+    landmarks = checkpoint(sharded.withColumn("draw", draw).filter(F.col("draw") <= n_landmarks).drop("shard"))
+
+    def fit_shard(shard: pa.Table, marks: pa.Table) -> Iterator[Columns]:
+        """Each pair's kernel sums at the landmarks. A shard stands for all rows, so its cost is scaled up."""
+        shard = shard.sort_by("row_id")
+        features, labels = to_matrix(shard["features"]), to_vector(shard["label"])
+        scaled = SvmSettings(settings.kernel, settings.cost * first_value(shard, "n_shards"))
+        to_marks = settings.kernel.matrix(features, to_matrix(marks.sort_by("draw")["features"]))
+        for lower, higher in combinations(np.unique(labels).tolist(), 2):
+            members = np.flatnonzero((labels == lower) | (labels == higher))
+            machine = fit_machine(scaled, features[members], labels[members] == higher)
+            sums = np.append(machine.coefs @ to_marks[members], machine.bias)
+            yield {"lower_label": lower, "higher_label": higher, "values": sums[None]}
+
+    def interpolate(marks: pa.Table, pairs: pa.Table) -> Iterator[Columns]:
+        marks = marks.sort_by("draw")
+        points = to_matrix(marks["features"])
+        gram = settings.kernel.matrix(points, points)
+        gram += INTERPOLATION_RIDGE * max(np.abs(gram).max(), 1) * np.eye(len(points))
+        values = to_matrix(pairs["values"]).reshape(pairs.num_rows, len(points) + 1)
+        machines = [
+            {**pair, "coefs": coefs, "bias": bias}
+            for pair, coefs, bias in zip(pairs.select(PAIR).to_pylist(), np.linalg.solve(gram, values.T[:-1]).T, values.T[-1])
+        ]
+        yield {"landmarks": [list(points)], "machines": [machines], "sole_label": first_value(marks, "label")}
+
+    label_type = rows.schema["label"].dataType.simpleString()
+    per_shard = map_cogroups(
+        sharded,
+        landmarks.withColumn("shard", each_below(F.col("n_shards"))),
+        [*keys, "shard"],
+        fit_shard,
+        schema_of(rows, keys, f"lower_label {label_type}, higher_label {label_type}, values array<double>"),
+    )
+    averaged = (
+        per_shard.select(*keys, *PAIR, F.posexplode("values").alias("position", "value"))
+        .groupBy(*keys, *PAIR, "position")
+        .agg(F.avg("value").alias("value"))
+        .groupBy(*keys, *PAIR)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("values"))
+    )
+    machine_type = f"struct<lower_label: {label_type}, higher_label: {label_type}, coefs: array<double>, bias: double>"
+    fields = f"landmarks array<array<double>>, machines array<{machine_type}>, sole_label {label_type}"
+    models = map_cogroups(landmarks, averaged, keys, interpolate, schema_of(rows, keys, fields))
+    return models.withColumn("kernel", kernel_column(settings.kernel))
+
+
+def predict_landmarks(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each row's ``features`` by the ``prediction`` with the most votes, the lowest label on ties."""
+
+    def classify(batch: pa.RecordBatch, model: pa.Table) -> Iterator[Columns]:
+        machines = model["machines"][0].values
+        if not len(machines):
+            yield {**columns_of(batch), "prediction": first_value(model, "sole_label")}
+            return
+        kernel, points = Kernel(**first_value(model, "kernel")), to_matrix(model["landmarks"][0].values)
+        coefs, biases = to_matrix(machines.field("coefs")), to_vector(machines.field("bias"))
+        classes, (lower, higher) = np.unique([to_vector(machines.field(side)) for side in PAIR], return_inverse=True)
+        for chunk in chunks(batch.num_rows, len(points), min_rows=1024):
+            decisions = kernel.matrix(to_matrix(batch[chunk]["features"]), points) @ coefs.T + biases
+            votes = np.zeros((len(decisions), len(classes)), int)
+            np.add.at(votes, (np.arange(len(votes))[:, None], np.where(decisions > 0, higher, lower)), 1)
+            yield {**columns_of(batch[chunk]), "prediction": classes[votes.argmax(axis=1)]}
+
+    label_type = models.schema["sole_label"].dataType.simpleString()
+    schema = schema_of(rows, without(rows, "features"), f"prediction {label_type}")
+    return Tiling(rows, models, keys, split_held=False).map(classify, schema)
