@@ -8,7 +8,7 @@ them from the short list of steps taken so far, so a lost executor costs nothing
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -25,8 +25,10 @@ GAP_TOLERANCE = 1e-9
 # A row whose margin is this far from 1 has its coefficient at a bound.
 MARGIN_TOLERANCE = 1e-4
 # Keeps the linear system solvable in double precision as the free rows' weights in it grow without bound.
-DAMPING = 1e-11
-STEP_TO_BOUNDARY = 0.995
+DAMPING = 1e-13
+# How much of the way to the nearest bound a step goes. The cautious one breaks cycles after the gap has grown.
+STEP_TO_BOUNDARY = 0.99
+CAUTIOUS_STEP = 0.7
 STEP_TYPE = "struct<trial: array<double>, target: double, direction: array<double>, length: double>"
 
 
@@ -108,11 +110,16 @@ class Path:
         return np.minimum(alphas, cost) * to_signs(block.labels)
 
     def probe_system(self, block: Block) -> Totals:
-        """Row count, summed norms and duality gap; then the right-hand side and matrix of Newton's equations."""
+        """Row count, summed norms and duality gap; then the right-hand side and matrix of Newton's equations.
+
+        The peak is the largest mismatch between a row's margin and its slacks.
+        """
         rows = self._variables(block)
         measures = [len(rows.norms), rows.norms.sum(), np.vdot(rows.duals, rows.slacks)]
         wanted = (rows.duals[0] + rows.scaling * (1 - rows.margins)) @ rows.design
-        return Totals(np.concatenate([measures, wanted, ((rows.design.T * rows.scaling) @ rows.design).ravel()]))
+        curvature = (rows.design.T * rows.scaling) @ rows.design
+        mismatch = np.abs(rows.margins - 1 - rows.slacks[0] + rows.slacks[1]) / (1 + np.abs(rows.margins))
+        return Totals(np.concatenate([measures, wanted, curvature.ravel()]), mismatch.max())
 
     def probe_trial(self, trial: np.ndarray, block: Block) -> Totals:
         """The gap's second-order term along ``trial``, and the two parts of the corrector's right-hand side."""
@@ -132,11 +139,12 @@ def follow_path(settings: SvmSettings, n_features: int) -> Optimiser:
     """Optimise a group that has both labels. The result holds the ``steps`` of its :class:`Path`."""
     size = settings.kernel.explicit_size(n_features) + 1
     penalty = np.diag(np.append(np.ones(size - 1), 0))
-    path, solution = Path(settings), np.zeros(size)
+    path, solution, last_gap = Path(settings), np.zeros(size), np.inf
     for _ in range(MAX_ITERATIONS):
         system = yield path.probe_system
         (n_rows, norms, gap), wanted, curvature = np.split(system.sums, [3, 3 + size])
-        if gap * norms / n_rows <= GAP_TOLERANCE:
+        enough = GAP_TOLERANCE * n_rows / norms
+        if gap <= enough and system.peak <= MARGIN_TOLERANCE / 10:
             return {"steps": path.steps}
         matrix, wanted = penalty + curvature.reshape(size, size), wanted - penalty @ solution
         trial = np.linalg.solve(matrix, wanted)
@@ -144,10 +152,12 @@ def follow_path(settings: SvmSettings, n_features: int) -> Optimiser:
         tried = yield partial(path.probe_trial, trial)
         (second_order,), centring, correction = np.split(tried.sums, [1, 1 + size])
         reached = 1 / max(tried.peak, 1)
-        target = (1 - reached + reached**2 * second_order / gap) ** 3 * gap / (2 * n_rows)
+        target = max((1 - reached + reached**2 * second_order / gap) ** 3 * gap, enough / 10) / (2 * n_rows)
         step = Step(trial, target, np.linalg.solve(matrix, wanted + target * centring - correction))
 
         checked = yield partial(path.probe_step, step)
-        step = step._replace(length=STEP_TO_BOUNDARY / max(checked.peak, STEP_TO_BOUNDARY))
-        path, solution = replace(path, steps=(*path.steps, step)), solution + step.length * step.direction
+        share = STEP_TO_BOUNDARY if gap < last_gap else CAUTIOUS_STEP
+        step = step._replace(length=share / max(checked.peak, share))
+        path, last_gap = Path(settings, (*path.steps, step)), gap
+        solution = path.solution()
     raise ArithmeticError(f"the SVM did not converge in {MAX_ITERATIONS} iterations; scale its features")

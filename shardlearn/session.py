@@ -17,9 +17,12 @@ SETTINGS = {
 }
 
 
-def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session: a local one on ``cores`` threads, or else the one ``spark-submit`` describes."""
+def build_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session: a local one with ``cores`` threads and ``memory``, or else what ``spark-submit`` describes."""
     builder = SparkSession.builder.appName("shardlearn").config(map=SETTINGS)
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", str(cores))
+        local = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+        builder = builder.master(f"local[{cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()
