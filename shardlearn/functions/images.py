@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shardlearn.functions.vectors import floor_divide
-
 WORD_BITS = 60
 
 
+def _choose(condition: Column, if_true: int | str, if_false: int | str) -> Column:
+    """SQL's ``if``. Lambdas over arrays are interpreted, and there it costs much less than ``when``."""
+    return F.call_function("if", condition, F.lit(if_true), F.lit(if_false))
+
+
 def binarize(pixels: Column | str, threshold: float) -> Column:
     """The booleans ``pixel >= threshold``."""
     return F.transform(pixels, lambda pixel: pixel >= threshold)
@@ -21,12 +24,12 @@ def binarize(pixels: Column | str, threshold: float) -> Column:
 
 def to_bipolar(bits: Column | str) -> Column:
     """Booleans as 1 and -1. Binarising at 0 gives them back."""
-    return F.transform(bits, lambda bit: F.when(bit, 1).otherwise(-1))
+    return F.transform(bits, lambda bit: _choose(bit, 1, -1))
 
 
 def to_bit_string(pixels: Column | str, threshold: float) -> Column:
     """The binary image that is on where ``pixel >= threshold``."""
-    return F.concat_ws("", F.transform(pixels, lambda pixel: F.when(pixel >= threshold, "1").otherwise("0")))
+    return F.concat_ws("", F.transform(pixels, lambda pixel: _choose(pixel >= threshold, "1", "0")))
 
 
 def count_on(bits: Column | str) -> Column:
@@ -88,23 +91,31 @@ def from_tensor(tensor: Column | str) -> Column:
 def resize(pixels: Column, height: Column, width: Column, resolution: int) -> Column:
     """A grey image resampled to a square, as doubles: bilinear between pixel centres, without smoothing."""
 
-    def source(position: Column, size: Column) -> Column:
-        return F.least(F.greatest((position + 0.5) * size / resolution - 0.5, F.lit(0.0)), size - 1.0)
-
-    def sample(point: Column) -> Column:
-        top, left = point["y"].cast("int"), point["x"].cast("int")
-        bottom, right = F.least(top + 1, height - 1), F.least(left + 1, width - 1)
-        down, across = point["y"] - top, point["x"] - left
-
-        def along(row: Column) -> Column:
-            return pixels[row * width + left] * (1 - across) + pixels[row * width + right] * across
-
-        return along(top) * (1 - down) + along(bottom) * down
-
-    points = F.transform(
-        F.sequence(F.lit(0), F.lit(resolution * resolution - 1)),
-        lambda index: F.struct(
-            source(floor_divide(index, resolution), height).alias("y"), source(index % resolution, width).alias("x")
-        ),
-    )
-    return F.transform(points, sample)
+    def samples(size: Column, stride: Column | int) -> Column:
+        """Per output position on one axis: the offsets of the two source pixels, and the share of the second."""
+        sources = F.transform(
+            F.sequence(F.lit(0), F.lit(resolution - 1)),
+            lambda position: F.least(F.greatest((position + 0.5) * size / resolution - 0.5, F.lit(0.0)), size - 1.0),
+        )
+        return F.transform(
+            sources,
+            lambda source: F.struct(
+                (F.floor(source) * stride).alias("first"),
+                (F.ceil(source) * stride).alias("second"),
+                (source - F.floor(source)).alias("share"),
+            ),
+        )
+
+    def line(row: Column, columns: Column) -> Column:
+        def pixel(column: Column) -> Column:
+            upper, lower = (
+                pixels[start + column.first] * (1.0 - column.share) + pixels[start + column.second] * column.share
+                for start in (row.first, row.second)
+            )
+            return upper * (1.0 - row.share) + lower * row.share
+
+        return F.transform(columns, pixel)
+
+    if resolution < 1:
+        raise ValueError(f"resolution must be positive, not {resolution}")
+    return F.flatten(F.zip_with(samples(height, width), F.array_repeat(samples(width, 1), resolution), line))

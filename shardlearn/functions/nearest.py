@@ -23,21 +23,28 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
 def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indices and distances of each query's ``k`` nearest points (or all), nearest first.
 
-    Ties go to the lower index. A matrix product shortlists the points that could be among the nearest given
-    its rounding error; their distances are then summed term by term, so equal vectors are at exactly 0.
+    Ties go to the lower index. A single-precision matrix product shortlists every point that could be among
+    the nearest given its rounding error. Their distances are then summed term by term in double precision, so
+    equal vectors are at exactly 0.
     """
     k = min(k, len(points))
-    norms = squared_norms(points)
-    slack = 8 * (points.shape[1] + 2) * np.finfo(float).eps * (squared_norms(queries) + norms.max())
-    lifted = np.column_stack([-2 * points, norms]).T
+    both = np.concatenate([queries, points]) - points.mean(axis=0)
+    rough = np.ones((len(both), both.shape[1] + 1), np.float32)
+    rough[:, :-1] = both / (np.abs(both).max(initial=0) or 1)
+    norms = squared_norms(rough[:, :-1])
+    (rough_queries, rough_points), (query_norms, point_norms) = (np.split(of, [len(queries)]) for of in (rough, norms))
+    rough_points *= -2
+    rough_points[:, -1] = point_norms
+    precision = np.finfo(np.float32)
+    slack = 4 * (points.shape[1] + 4) * (precision.eps * (query_norms + point_norms.max()) + precision.tiny)
+
     indices, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    for chunk in chunks(len(queries), len(points)):
-        block = queries[chunk]
-        scores = np.column_stack([block, np.ones(len(block))]) @ lifted
-        shortlisted = ~(scores > (_bound_on_kth(scores, k) + slack[chunk])[:, None])
+    for chunk in chunks(len(queries), len(points), min_rows=max(points.shape[1] // 2, 32)):
+        scores = rough_queries[chunk] @ rough_points.T
+        shortlisted = scores <= (_bound_on_kth(scores, k) + slack[chunk])[:, None]
         query, point = np.divmod(np.flatnonzero(shortlisted), len(points))
-        exact = _pair_distances(block, points, query, point)
-        firsts = np.searchsorted(query, np.arange(len(block)))
+        exact = _pair_distances(queries[chunk], points, query, point)
+        firsts = np.searchsorted(query, np.arange(len(scores)))
         best = np.lexsort((exact, query))[firsts[:, None] + np.arange(k)]
         indices[chunk], distances[chunk] = point[best], exact[best]
     return indices, distances

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +17,9 @@ def is_finite(value: Column | str) -> Column:
 
 
 def all_finite(values: Column | str) -> Column:
-    """True if the array is present and holds only finite numbers.
-
-    Unlike ``forall``, ``array_contains`` is compiled with its stage. It is null when it meets a null element.
-    """
-    found = [F.array_contains(values, F.lit(special).cast("float")) for special in (math.nan, math.inf, -math.inf)]
-    return F.coalesce(~reduce(or_, found), F.lit(False))
+    """True if the array is present and holds only finite numbers."""
+    infinity = F.lit(math.inf).cast("float")
+    return F.forall(values, lambda value: F.abs(value) < infinity).eqNullSafe(True)
 
 
 def is_vector(values: Column | str, length: Column | int) -> Column:
@@ -30,6 +27,11 @@ def is_vector(values: Column | str, length: Column | int) -> Column:
     return F.array_size(values).eqNullSafe(length) & all_finite(values)
 
 
+def fingerprint(values: Column | str) -> list[Column]:
+    """128 bits that stand for an array when grouping its copies. Sorting by long arrays themselves is very slow."""
+    return [F.xxhash64(F.lit(half), values).alias(f"_fingerprint_{half}") for half in range(2)]
+
+
 def euclidean_distance(first: Column, second: Column, length: int | None = None) -> Column:
     """The distance between two arrays, in double precision. A known ``length`` gives a compiled sum."""
 

@@ -96,7 +96,7 @@ def knn_digit_predict(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
     return predicted.selectExpr("row_id AS image_id", "label", "prediction", "nearest_id")
 
 
-def knn_join_approx(spark: SparkSession, data_dir: str, *, k: int = 10, reach: float = 0.15) -> DataFrame:
+def knn_join_approx(spark: SparkSession, data_dir: str, *, k: int = 10, reach: float = 0.35) -> DataFrame:
     """Find nearly all the nearest training images of each test digit, visiting only the most promising cells.
 
     A larger ``reach``, up to 1, finds more of them and costs more.

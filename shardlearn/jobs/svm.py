@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.jobs import inputs
 from shardlearn.operators import batches, metrics
-from shardlearn.operators.svm import incremental, landmarks, multiclass, scoring
+from shardlearn.operators.svm import incremental, multiclass, regional, scoring
 from shardlearn.operators.svm.fitting import SvmFit, fit
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
 from shardlearn.plans.ordering import number_rows
@@ -212,10 +212,10 @@ def dataset_folder_svm_fit(
 def svm_digit_classifier(
     spark: SparkSession, data_dir: str, *, settings: SvmSettings = PIXEL_RADIAL, output: str | None = None
 ) -> DataFrame:
-    """Train a ten-class radial SVM of fixed size on all training digits and classify the test digits.
+    """Train a ten-class radial SVM on all training digits, region by region, and classify the test digits.
 
-    Writes ``landmark_models``, which ``landmarks.predict_landmarks`` accepts as it is read back.
+    Writes ``region_centres`` and ``region_machines``, which ``RegionalSvm.load`` reads back.
     """
     train, test = (inputs.digit_vectors(spark, data_dir, split) for split in ("train", "test"))
-    models = Output(spark, output).write("landmark_models", landmarks.fit_landmarks(train, SHAPE, settings))
-    return landmarks.predict_landmarks(test, models, SHAPE).selectExpr("row_id AS image_id", "label", "prediction")
+    model = regional.RegionalSvm.fit(train, SHAPE, settings).save(Output(spark, output))
+    return model.predict(test).selectExpr("row_id AS image_id", "label", "prediction")

@@ -8,6 +8,7 @@ anything in the farther one's cell (Lu et al. 2012).
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 from shardlearn.functions.arrow import Columns, columns_of, first_value, to_matrix, to_vector
 from shardlearn.functions.nearest import chunks, squared_norms
 from shardlearn.functions.vectors import seeded_uniform
-from shardlearn.plans.limits import TASK_ROWS
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import checkpoint
-from shardlearn.plans.tasks import Tiling, map_groups, schema_of
+from shardlearn.plans.tasks import Tiling, local_table, map_groups, schema_of
 
 MAX_CHILDREN = 1024
 # Cell numbers encode the path from the root, and six levels of them fit in a bigint.
@@ -33,6 +33,7 @@ BOUND_SLACK = 1e-9
 
 def _place_centres(sample: pa.Table) -> Iterator[Columns]:
     points = to_matrix(sample["features"])
+    origin, points = points[0], points - points[0]
     centres = points[: first_value(sample, "n_children")].copy()
     for _ in range(KMEANS_PASSES):
         norms = squared_norms(centres)
@@ -40,17 +41,18 @@ def _place_centres(sample: pa.Table) -> Iterator[Columns]:
         home = np.concatenate(homes)
         for child in np.unique(home):
             centres[child] = points[home == child].mean(axis=0)
-    yield {"child": first_value(sample, "cell") * MAX_CHILDREN + np.arange(len(centres)), "centre": centres}
+    yield {"child": first_value(sample, "cell") * MAX_CHILDREN + np.arange(len(centres)), "centre": origin + centres}
 
 
 def _descend(batch: pa.RecordBatch, children: pa.Table) -> Iterator[Columns]:
     """Send each row to its nearest child cell and, if it has a ``reach``, to every child within that distance."""
     children = children.sort_by("child")
     centres, numbers = to_matrix(children["centre"]), to_vector(children["child"])
+    origin, centres = centres[0], centres - centres[0]
     norms = squared_norms(centres)
     for chunk in chunks(batch.num_rows, len(centres)):
         rows = batch[chunk]
-        points = to_matrix(rows["features"])
+        points = to_matrix(rows["features"]) - origin
         scores = norms - 2 * points @ centres.T
         row, child = np.arange(len(points)), scores.argmin(axis=1)
         if "reach" in rows.column_names:
@@ -61,41 +63,55 @@ def _descend(batch: pa.RecordBatch, children: pa.Table) -> Iterator[Columns]:
         yield {**columns_of(rows.take(row)), "cell": numbers[child]}
 
 
+def _step_down(rows: DataFrame, children: DataFrame, cell_keys: Sequence[str]) -> DataFrame:
+    """Move the rows of divided cells into their children. The other rows are not shuffled."""
+    divided = Lookup(children.select(*cell_keys).distinct(), cell_keys)
+    tiling = Tiling(divided.join(rows, "left_semi"), children, cell_keys, split_held=False)
+    return checkpoint(divided.join(rows, "left_anti").unionByName(tiling.map(_descend, schema_of(rows, rows.columns))))
+
+
+def _at_root(rows: DataFrame) -> DataFrame:
+    return checkpoint(rows.withColumn("cell", F.lit(1).cast("long")))
+
+
+@dataclass(frozen=True)
 class CellIndex:
-    """Cells over ``points``, divided until none has more than ``max_rows``.
+    """The tree as a table that can be saved: the ``centre`` of each ``child`` of each ``cell``, with its ``depth``."""
 
-    ``self.points`` is the input with each row's ``cell``. Centres come from a bounded sample; they affect how
-    even and compact the cells are, but not which points a search can find.
-    """
+    keys: Sequence[str]
+    centres: DataFrame
 
-    def __init__(self, points: DataFrame, keys: Sequence[str], max_rows: int):
-        self.cell_keys = [*keys, "cell"]
-        self.points = checkpoint(points.withColumn("cell", F.lit(1).cast("long")))
-        self._levels: list[tuple[Lookup, DataFrame]] = []
-        target_rows = max(min(TASK_ROWS.of(points) // 2, max_rows // 8), 1)
-        n_children = F.least(F.ceil(F.col("count") / target_rows), F.lit(MAX_CHILDREN))
-        for depth in range(MAX_DEPTH):
-            sizes = self.points.groupBy(*self.cell_keys).count().filter(F.col("count") > max_rows)
-            crowded = Lookup(sizes.withColumn("n_children", n_children), self.cell_keys)
-            if crowded.is_empty:
-                break
-            self._levels.append(self._divide(crowded, depth))
-            self.points = checkpoint(self._step_down(self.points, *self._levels[-1]))
-
-    def _divide(self, crowded: Lookup, depth: int) -> tuple[Lookup, DataFrame]:
-        drawn = crowded.join(self.points).withColumn("draw", seeded_uniform(depth, "row_id"))
-        sample = drawn.filter(F.col("draw") * F.col("count") < SAMPLE_PER_CHILD * F.col("n_children"))
-        schema = schema_of(sample, self.cell_keys, "child bigint, centre array<double>")
-        children = checkpoint(map_groups(sample, self.cell_keys, _place_centres, schema, order=["draw"]))
-        return Lookup(children.select(*self.cell_keys).distinct(), self.cell_keys), children
-
-    def _step_down(self, rows: DataFrame, divided: Lookup, children: DataFrame) -> DataFrame:
-        tiling = Tiling(divided.join(rows, "left_semi"), children, self.cell_keys, split_held=False)
-        return divided.join(rows, "left_anti").unionByName(tiling.map(_descend, schema_of(rows, rows.columns)))
-
-    def route(self, queries: DataFrame) -> DataFrame:
-        """Add each query's ``cell``. A query with a ``reach`` is repeated for every cell within that distance."""
-        routed = queries.withColumn("cell", F.lit(1).cast("long"))
-        for level in self._levels:
-            routed = checkpoint(self._step_down(routed, *level))
+    @property
+    def cell_keys(self) -> list[str]:
+        """The columns that identify a cell."""
+        return [*self.keys, "cell"]
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``cell``. A row with a ``reach`` is repeated for every cell within that distance."""
+        routed = _at_root(rows)
+        for depth in range(self.centres.agg(F.count_distinct("depth")).first()[0]):
+            routed = _step_down(routed, self.centres.filter(F.col("depth") == depth), self.cell_keys)
         return routed
+
+
+def build_cells(points: DataFrame, keys: Sequence[str], target_rows: int, max_rows: int) -> tuple[CellIndex, DataFrame]:
+    """Divide every cell of more than ``max_rows`` into cells of about ``target_rows``.
+
+    Returns the index and the points with their ``cell``. Copies of one vector cannot be separated, so thin them
+    out first. Centres come from a bounded sample; they affect how even and compact the cells are, but not which
+    points a search can find.
+    """
+    cell_keys, points = [*keys, "cell"], _at_root(points)
+    schema = schema_of(points, cell_keys, "depth int, child bigint, centre array<double>")
+    centres = local_table(points.sparkSession, [], schema)
+    n_children = F.least(F.ceil(F.col("count") / target_rows), F.lit(MAX_CHILDREN))
+    for depth in range(MAX_DEPTH):
+        sizes = points.groupBy(*cell_keys).count().filter(F.col("count") > max_rows)
+        crowded = Lookup(sizes.withColumns({"n_children": n_children, "depth": F.lit(depth)}), cell_keys)
+        if crowded.is_empty:
+            break
+        drawn = crowded.join(points).withColumn("draw", seeded_uniform(depth, "row_id"))
+        sample = drawn.filter(F.col("draw") * F.col("count") < SAMPLE_PER_CHILD * F.col("n_children"))
+        children = checkpoint(map_groups(sample, [*cell_keys, "depth"], _place_centres, schema, order="draw"))
+        centres, points = centres.unionByName(children), _step_down(points, children, cell_keys)
+    return CellIndex(keys, centres), points

@@ -7,7 +7,7 @@ weighted sum turns a binary pixel on, and leaves a real one at 0.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from shardlearn.functions.arrow import (
     to_matrix,
 )
 from shardlearn.functions.nearest import chunks
-from shardlearn.plans.limits import partition_count
+from shardlearn.plans.limits import max_pieces
 from shardlearn.plans.skew import Sharding
 from shardlearn.plans.tasks import Tiling, map_batches, schema_of, stream_groups
 
@@ -94,15 +94,25 @@ class Memory:
         np.fill_diagonal(weights, 0)
         return weights
 
+    @cached_property
+    def _for_bits(self) -> Memory:
+        """This memory in single precision, which is twice as fast, if its sums over binary states are exact there."""
+        whole_numbers = np.array_equal(self.matrix, np.rint(self.matrix))
+        is_exact = whole_numbers and self._diagonal.max(initial=0) * self.matrix.shape[1] < 2**24
+        return replace(self, matrix=self.matrix.astype(np.float32)) if is_exact else self
+
+    def _weighted_sums(self, values: np.ndarray) -> np.ndarray:
+        sums = (values @ self.matrix.T) @ self.matrix if self.factored else values @ self.matrix
+        sums -= values * self._diagonal
+        return sums
+
     def update(self, states: np.ndarray) -> np.ndarray:
         """One synchronous update of each row of boolean or real ``states``."""
-        values = _as_real(states)
-        sums = (values @ self.matrix.T) @ self.matrix if self.factored else values @ self.matrix
         if states.dtype == bool:
-            return sums >= values * self._diagonal
-        sums -= values * self._diagonal
+            return self._for_bits._weighted_sums(_as_real(states, self._for_bits.matrix.dtype)) >= 0
+        sums = self._weighted_sums(states)
         scale = np.sqrt(self._diagonal)
-        noise = ZERO_TOLERANCE * np.outer(np.abs(values) @ scale, scale)
+        noise = ZERO_TOLERANCE * np.outer(np.abs(states) @ scale, scale)
         return np.where(np.abs(sums) <= noise, 0.0, np.sign(sums))
 
     def recall(self, states: np.ndarray, max_updates: int | None = None) -> Recall:
@@ -111,7 +121,7 @@ class Memory:
         With symmetric weights, synchronous updates always end in a fixed point or a cycle of two states.
         """
         result = Recall(np.empty_like(states), np.zeros(len(states), np.int32), np.zeros(len(states), bool))
-        for chunk in chunks(len(states), states.shape[1]):
+        for chunk in chunks(len(states), states.shape[1], min_rows=max(len(self.matrix), 1)):
             active = np.arange(len(states))[chunk]
             previous = current = states[chunk]
             n_updates = 0
@@ -125,8 +135,8 @@ class Memory:
         return result
 
 
-def _as_real(patterns: np.ndarray) -> np.ndarray:
-    return (2 * patterns.view(np.int8) - 1).astype(np.float64) if patterns.dtype == bool else patterns
+def _as_real(patterns: np.ndarray, dtype: np.dtype = np.float64) -> np.ndarray:
+    return (2 * patterns.view(np.int8) - 1).astype(dtype) if patterns.dtype == bool else patterns
 
 
 def _to_patterns(column: ArrowColumn) -> np.ndarray:
@@ -146,14 +156,14 @@ def store(patterns: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         yield reduce(Memory.__add__, (memory for batch in batches for memory in Memory.from_rows(batch))).to_row()
 
     sharding, shard_keys = Sharding(patterns, keys), [*keys, "shard"]
-    n_shards = 4 * partition_count(patterns) if sharding.any_split else 1
+    n_shards = max_pieces(patterns) if sharding.any_split else 1
     sharded = sharding.assign(patterns).select(*keys, (F.col("shard") % n_shards).alias("shard"), column)
     schema = schema_of(sharded, shard_keys, "size int, n_patterns bigint, factored boolean, matrix array<double>")
-    memories = stream_groups(sharded, shard_keys, sum_patterns, schema)
+    memories = stream_groups(sharded, keys, sum_patterns, schema, piece="shard")
     while n_shards > 1:
         n_shards = -(-n_shards // MERGE_FAN_IN)
         regrouped = memories.withColumn("shard", F.col("shard") % n_shards)
-        memories = stream_groups(regrouped, shard_keys, sum_memories, schema)
+        memories = stream_groups(regrouped, keys, sum_memories, schema, piece="shard")
     return memories.drop("shard")
 
 

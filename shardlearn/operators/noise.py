@@ -70,7 +70,7 @@ def add_noise(images: DataFrame, keys: Sequence[str], ratio: Column | float, see
         F.xxhash64(F.lit(seed), *keys).alias("set_seed"),
     )
     quota_schema = schema_of(sizes, shard_keys, "quota bigint, shard_seed bigint")
-    quotas = map_groups(sizes, keys, _allot_flips, quota_schema, order=["shard"])
+    quotas = map_groups(sizes, keys, _allot_flips, quota_schema, order="shard")
     allotted = sharded.join(quotas.hint("shuffle_hash"), shard_keys)
     schema = schema_of(images, images.columns, "noisy string, n_flipped int")
-    return map_groups(allotted, shard_keys, _flip, schema, order=["row_id"])
+    return map_groups(allotted, keys, _flip, schema, piece="shard", order="row_id")

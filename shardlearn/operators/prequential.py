@@ -108,5 +108,5 @@ def sliding_accuracy(stream: DataFrame, keys: Sequence[str], window: CountWindow
         yield stretch.score(stretch.batches_from(first_value(rows, "segment") * segments.batch, window), window, learner)
 
     schema = schema_of(stream, keys, SCORE_FIELDS)
-    scores = map_groups(in_segments(stream, keys, segments), [*keys, "segment"], score_segment, schema, ["position"])
-    return with_accuracy(scores)
+    rows = in_segments(stream, keys, segments)
+    return with_accuracy(map_groups(rows, keys, score_segment, schema, piece="segment", order="position"))

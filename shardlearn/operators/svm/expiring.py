@@ -26,7 +26,7 @@ from shardlearn.operators.svm.machine import fit_machine
 from shardlearn.plans.limits import TASK_ROWS
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import checkpoint
-from shardlearn.plans.tasks import map_cogroups, map_groups, schema_of
+from shardlearn.plans.tasks import map_groups, schema_of, stream_past
 
 LEAD_IN_WINDOWS = 3
 SEGMENT_TASKS = 4
@@ -84,15 +84,15 @@ def expiring_accuracy(
     rows = stream.select(*keys, F.explode(F.sequence(first, last)).alias("segment"), step, "position", "features", "label")
     schema = schema_of(rows, segment_keys, STEP_FIELDS)
 
-    def run_again(segment: pa.Table, truth: pa.Table) -> Iterator[Columns]:
+    def run_again(truth: pa.RecordBatch, segment: pa.Table) -> Iterator[Columns]:
         return chain.run(segment.sort_by("position"), first_value(truth, "carried"))
 
-    scores = checkpoint(map_groups(rows, segment_keys, chain.run, schema, order=["position"]))
+    scores = checkpoint(map_groups(rows, keys, chain.run, schema, piece="segment", order="position"))
     while True:
         guesses = scores.filter("given IS NOT NULL").select(*segment_keys, (step - 1).alias("step"), "given")
         handed_over = guesses.join(scores.select(*keys, "step", "carried"), [*keys, "step"])
         wrong = Lookup(handed_over.filter("given != carried").select(*segment_keys, "carried"), segment_keys)
         if wrong.is_empty:
             return with_accuracy(scores.drop("segment", "given"))
-        corrected = map_cogroups(wrong.join(rows, "left_semi"), wrong.table, segment_keys, run_again, schema)
+        corrected = stream_past(wrong.table, wrong.join(rows, "left_semi"), keys, "segment", run_again, schema)
         scores = checkpoint(wrong.join(scores, "left_anti").unionByName(corrected))

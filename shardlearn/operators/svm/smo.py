@@ -14,7 +14,7 @@ import numpy as np
 from shardlearn.functions.nearest import squared_norms
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
 
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 MIN_CURVATURE = 1e-12
 WHOLE_MATRIX_ROWS = 1024
 CACHED_KERNEL_VALUES = 2**25
@@ -26,7 +26,7 @@ def to_signs(labels: np.ndarray) -> np.ndarray:
 
 
 def bounds(signs: np.ndarray, cost: float) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and the highest coefficient that each row may have. A sign of 0 pins it at 0."""
+    """The lowest and the highest coefficient that each row may have. A sign counts as many rows as its size."""
     return np.minimum(signs, 0) * cost, np.maximum(signs, 0) * cost
 
 

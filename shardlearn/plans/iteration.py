@@ -112,7 +112,7 @@ def _pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     sharded = Sharding(rows, keys, max(TASK_ROWS.of(rows) // 4, 1)).assign(rows)
     schema = schema_of(rows, keys, "features binary, labels binary")
-    return map_groups(sharded, [*keys, "shard"], pack, schema, order=["row_id"])
+    return map_groups(sharded, keys, pack, schema, piece="shard", order="row_id")
 
 
 def _unpack(features: pa.Scalar, labels: pa.Scalar) -> Block:
@@ -190,7 +190,7 @@ def _probe(blocks: DataFrame, probes: dict[int, Probe], merge_on_cluster: bool)
     partials = blocks.mapInArrow(probe_partition, schema)
     if merge_on_cluster:
         branches = partials.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
-        partials = stream_groups(branches, ["model", "branch"], _merge, schema)
+        partials = stream_groups(branches, ["model"], _merge, schema, piece="branch")
         partials = stream_groups(partials, ["model"], _merge, schema)
     totals = {}
     for row in partials.toArrow().to_pylist():

@@ -22,10 +22,10 @@ class Limit:
         return int(frame.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# Rows of one group that a task holds at a time. Their kernel matrix takes 128 MiB.
+# The rows in one piece of a split group. No task holds more than a small fixed multiple of this at a time.
 TASK_ROWS = Limit("spark.shardlearn.taskRows", 4096)
-# Numbers (rows times features) up to which a group is trained inside one task.
-TASK_VALUES = Limit("spark.shardlearn.taskValues", 2**21)
+# Numbers (rows times features) up to which a group is trained inside one task: 64 MiB.
+TASK_VALUES = Limit("spark.shardlearn.taskValues", 2**23)
 # A per-key table is broadcast only if it is within both of these.
 BROADCAST_ROWS = Limit("spark.shardlearn.broadcastRows", 2**16)
 BROADCAST_BYTES = Limit("spark.shardlearn.broadcastBytes", 2**24)
@@ -40,3 +40,8 @@ def partition_count(frame: DataFrame) -> int:
     spark = frame.sparkSession
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+
+
+def max_pieces(frame: DataFrame) -> int:
+    """Pieces enough to keep the cluster busy. Rows that stream through a task need not be cut any finer."""
+    return 4 * partition_count(frame)

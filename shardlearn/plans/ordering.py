@@ -41,10 +41,11 @@ def number_rows(
 ) -> DataFrame:
     """Add column ``name``: the position of each row in its group by ``order``, from 0 and without gaps.
 
-    ``order`` must be unique within a group. ``block`` must never decrease along it, and defaults to
-    :func:`id_block`. ``total`` names an optional further column for the size of the group.
+    ``order`` must be non-null and unique within a group. ``block`` must never decrease along it, and defaults
+    to :func:`id_block`. ``total`` names an optional further column for the size of the group.
     """
-    blocked = rows.withColumn("_block", id_block(order) if block is None else block)
+    # The join below implies this filter. Stating it for both branches lets them share the shuffles before it.
+    blocked = rows.withColumn("_block", id_block(order) if block is None else block).filter("_block IS NOT NULL")
     block_keys = [*keys, "_block"]
     group = Window.partitionBy(*keys)
     offsets = (

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from shardlearn.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS, partition_count
-from shardlearn.plans.storage import checkpoint
+from shardlearn.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS, max_pieces
+from shardlearn.plans.storage import Output
 
 # Beyond this many of the most frequent keys, no key can hold more than 1/4096 of the rows.
 SALTED_KEYS = 4096
@@ -37,7 +37,7 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     The rows of each hot key are spread over several salts, and only that key's facts are repeated.
     """
     keys = list(keys)
-    n_salts = F.least(F.ceil(F.col("_rows") / TASK_ROWS.of(rows)), F.lit(4 * partition_count(rows)))
+    n_salts = F.least(F.ceil(F.col("_rows") / TASK_ROWS.of(rows)), F.lit(max_pieces(rows)))
     hot = F.broadcast(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
@@ -55,8 +55,8 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
 class Lookup:
     """A table of facts per key that is computed and measured once, then joined to rows with hot keys.
 
-    It is broadcast if it proves to be within the broadcast limits. Otherwise it is checkpointed and joined
-    with :func:`salted_join`.
+    It is broadcast if it proves to be within the broadcast limits. Otherwise it is written to the shared
+    folder and joined with :func:`salted_join`.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
@@ -70,7 +70,7 @@ class Lookup:
         elif self.is_small:
             self.table = facts.sparkSession.createDataFrame(head, facts.schema)
         else:
-            self.table = checkpoint(facts)
+            self.table = Output(facts.sparkSession).write("lookup", facts)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, with the facts."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shardlearn.functions.arrow import Columns, first_value, to_batch
-from shardlearn.plans.limits import TASK_ROWS, partition_count
+from shardlearn.functions.arrow import Columns, to_batch
+from shardlearn.plans.limits import TASK_ROWS, max_pieces, partition_count
 from shardlearn.plans.skew import Lookup, each_below, row_hash
 
 
@@ -44,27 +44,41 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def _partitioned(rows: DataFrame, keys: Sequence[str], piece: str | None) -> tuple[DataFrame, list[str]]:
+    """``rows`` shuffled by group, and the columns to group them by.
+
+    The numbered pieces of a split group are dealt to consecutive partitions. They are few and costly, so
+    hashing them would leave some partitions with twice the work of others.
+    """
+    count = partition_count(rows)
+    if piece is None:
+        return rows.repartition(count, *keys), list(keys)
+    slot = F.pmod(F.hash(*keys).cast("long") + F.col(piece), F.lit(count)).cast("int")
+    return rows.withColumn("_slot", slot).repartitionById(count, "_slot"), [*keys, piece, "_slot"]
+
+
 def stream_groups(
     rows: DataFrame,
     keys: Sequence[str],
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType,
+    *,
+    piece: str | None = None,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """Pass each group through ``function`` one batch at a time, sorted by ``order``.
+    """Pass each group, or each numbered ``piece`` of it, through ``function`` one batch at a time, in ``order``.
 
     Key columns of ``schema`` are filled in, so the function need not return them.
     """
     arrow_schema = to_arrow_schema(schema)
-    keys = list(keys)
+    placed, grouping = _partitioned(rows, keys, piece)
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named_key = {name: value.as_py() for name, value in zip(keys, key)}
+        named_key = {name: value.as_py() for name, value in zip(grouping, key)}
         for columns in function(batches):
             yield to_batch({**named_key, **columns}, arrow_schema)
 
-    placed = rows.repartition(partition_count(rows), *keys).sortWithinPartitions(*keys, *order)
-    return placed.groupBy(*keys).applyInArrow(apply, schema)
+    return placed.sortWithinPartitions(*grouping, *order).groupBy(*grouping).applyInArrow(apply, schema)
 
 
 def map_groups(
@@ -72,36 +86,48 @@ def map_groups(
     keys: Sequence[str],
     function: Callable[[pa.Table], Iterable[Columns]],
     schema: StructType,
-    order: Sequence[str] = (),
+    *,
+    piece: str | None = None,
+    order: str | None = None,
 ) -> DataFrame:
-    """:func:`stream_groups` with each group as one table. The caller must have bounded the groups' size."""
+    """:func:`stream_groups` with each group or piece as one table. The caller must have bounded their size."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
         group = pa.Table.from_batches(list(batches))
-        return function(group.sort_by([(name, "ascending") for name in order]) if order else group)
+        return function(group.sort_by(order) if order else group)
 
-    return stream_groups(rows, keys, apply, schema)
+    return stream_groups(rows, keys, apply, schema, piece=piece)
 
 
-def map_cogroups(
+def stream_past(
     rows: DataFrame,
-    others: DataFrame,
+    held: DataFrame,
     keys: Sequence[str],
-    function: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    piece: str,
+    function: Callable[[pa.RecordBatch, pa.Table], Iterable[Columns]],
     schema: StructType,
 ) -> DataFrame:
-    """:func:`map_groups` with a second argument: the group's rows in ``others``, which may be none."""
-    arrow_schema = to_arrow_schema(schema)
+    """Call ``function(batch of rows, all held rows)`` in each piece that has both. Only ``held`` must be bounded.
 
-    def apply(group: pa.Table, other_group: pa.Table) -> pa.Table:
-        if not group.num_rows:
-            return arrow_schema.empty_table()
-        named_key = {name: first_value(group, name) for name in keys}
-        batches = [to_batch({**named_key, **columns}, arrow_schema) for columns in function(group, other_group)]
-        return pa.Table.from_batches(batches, arrow_schema)
+    This is a union and not a cogroup for two reasons: a cogroup loads both sides whole, and Spark estimates its
+    size as the product of theirs, a number that overwhelms the planner when a loop squares it pass after pass.
+    """
 
-    left, right = (side.toDF(*side.columns).repartition(partition_count(rows), *keys) for side in (rows, others))
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
+    def packed(side: DataFrame, name: str, turn: int) -> DataFrame:
+        return side.select(*keys, piece, F.lit(turn).alias("_turn"), F.struct("*").alias(name))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        part = []
+        for batch in batches:
+            n_held = batch["_row"].null_count
+            if n_held:
+                part.append(pa.RecordBatch.from_struct_array(batch["_held"].slice(0, n_held)))
+            if part and n_held < batch.num_rows:
+                passing = pa.RecordBatch.from_struct_array(batch["_row"].slice(n_held))
+                yield from function(passing, pa.Table.from_batches(part))
+
+    both = packed(held, "_held", 0).unionByName(packed(rows, "_row", 1), allowMissingColumns=True)
+    return stream_groups(both, keys, apply, schema, piece=piece, order=["_turn"])
 
 
 class Tiling:
@@ -111,8 +137,8 @@ class Tiling:
     into parts that fit in a task and the other side into lanes that stream past a part; each lane meets each
     part in a tile of its own.
 
-    Pass ``split_held=False`` if the held side is known to be small in every group. Held rows that agree in the
-    columns ``together`` stay in one part.
+    Pass ``split_held=False`` if the held side is known to be small in every group; it is then cheap to repeat,
+    so the lanes are made narrower. Held rows that agree in the columns ``together`` stay in one part.
     """
 
     def __init__(
@@ -127,43 +153,30 @@ class Tiling:
         self.rows, self.held, self.keys = rows, held, list(keys)
         self.held_hash = F.xxhash64(*together) if together else row_hash(held)
         task_rows = TASK_ROWS.of(rows)
+        lane_rows = task_rows if split_held else max(task_rows // 4, 1)
         sides = rows.select(*keys, F.lit(False).alias("_held"))
         if split_held:
             sides = sides.union(held.select(*keys, F.lit(True)))
-        lanes = F.least(F.ceil(F.count_if(~F.col("_held")) / task_rows), F.lit(4 * partition_count(rows)))
-        parts = F.ceil(F.count_if("_held") / task_rows)
         shapes = sides.groupBy(*keys).agg(
-            F.greatest(lanes, F.lit(1)).alias("_lanes"), F.greatest(parts, F.lit(1)).alias("_parts")
+            F.expr(f"greatest(least(ceil(count_if(NOT _held) / {lane_rows}), {max_pieces(rows)}), 1) AS _lanes"),
+            F.expr(f"greatest(ceil(count_if(_held) / {task_rows}), 1) AS _parts"),
         )
         self.shapes = Lookup(shapes.filter("_lanes > 1 OR _parts > 1"), keys)
 
-    def has_parts(self) -> bool:
+    def has_parts(self, more_than: int = 1) -> bool:
         """Whether some group's held side is cut, so that a row's results must be combined afterwards."""
-        return not (self.shapes.is_empty or self.shapes.table.filter("_parts > 1").isEmpty())
-
-    def _placed(self, side: DataFrame, name: str, side_hash: Column, own: str, other: str) -> DataFrame:
-        """Pack a side into column ``name``, hashed along its ``own`` axis and repeated along the ``other``."""
-        return self.shapes.join(side, "left").select(
-            *self.keys,
-            F.struct(*side.columns).alias(name),
-            F.pmod(side_hash, F.coalesce(f"{own}s", F.lit(1))).alias(own),
-            each_below(F.coalesce(f"{other}s", F.lit(1))).alias(other),
-        )
+        return not (self.shapes.is_empty or self.shapes.table.filter(F.col("_parts") > more_than).isEmpty())
+
+    def _tiled(self, side: DataFrame, side_hash: Column, own: str, other: str) -> DataFrame:
+        """A side with its ``_tile``: hashed along its ``own`` axis and repeated along the ``other``."""
+        if self.shapes.is_empty:
+            return side.withColumn("_tile", F.lit(0))
+        shaped = self.shapes.join(side, "left").fillna(1, ["_lanes", "_parts"])
+        axes = F.pmod(side_hash, f"{own}s").alias(own), each_below(F.col(f"{other}s")).alias(other)
+        return shaped.select("*", *axes).select(*side.columns, F.expr("_lane * _parts + _part AS _tile"))
 
     def map(self, function: Callable[[pa.RecordBatch, pa.Table], Iterable[Columns]], schema: StructType) -> DataFrame:
         """Call ``function(batch of rows, held part)`` in every tile that has both."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            part = []
-            for batch in batches:
-                n_held = batch["_row"].null_count
-                if n_held:
-                    part.append(pa.RecordBatch.from_struct_array(batch["_held"].slice(0, n_held)))
-                if part and n_held < batch.num_rows:
-                    rows = pa.RecordBatch.from_struct_array(batch["_row"].slice(n_held))
-                    yield from function(rows, pa.Table.from_batches(part))
-
-        held = self._placed(self.held, "_held", self.held_hash, "_part", "_lane").withColumn("_turn", F.lit(0))
-        rows = self._placed(self.rows, "_row", row_hash(self.rows), "_lane", "_part").withColumn("_turn", F.lit(1))
-        tiles = held.unionByName(rows, allowMissingColumns=True)
-        return stream_groups(tiles, [*self.keys, "_lane", "_part"], apply, schema, order=["_turn"])
+        rows = self._tiled(self.rows, row_hash(self.rows), "_lane", "_part")
+        held = self._tiled(self.held, self.held_hash, "_part", "_lane")
+        return stream_past(rows, held, self.keys, "_tile", function, schema)

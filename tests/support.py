@@ -10,9 +10,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from shardlearn.jobs import sql
 from shardlearn.plans.limits import BROADCAST_ROWS, TASK_ROWS, TASK_VALUES
+from shardlearn.plans.tasks import local_table
 
 
 @dataclass
@@ -33,6 +35,22 @@ class Tables:
         return self.query(f"SELECT * FROM ({sql.statement(name)}) WHERE {where} ORDER BY {order}")
 
 
+def table(spark, schema: str, rows):
+    """A DataFrame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return local_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def labelled_groups(spark, groups, label_type="boolean"):
+    """``key``, ``row_id``, ``features`` and ``label`` from a mapping of key to a feature matrix and labels."""
+    rows = [
+        (key, row_id, list(map(float, vector)), label)
+        for key, (features, labels) in groups.items()
+        for row_id, (vector, label) in enumerate(zip(features, np.asarray(labels).tolist()))
+    ]
+    return table(spark, f"key string, row_id long, features array<double>, label {label_type}", rows)
+
+
 def to_pandas(frame, order) -> pd.DataFrame:
     return frame.toArrow().to_pandas().sort_values(order, ignore_index=True)
 
