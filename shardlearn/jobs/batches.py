@@ -22,7 +22,8 @@ def select_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select from each stream by a range, its second half, and by a mask, its rising prices, keeping the order."""
     stream = inputs.all_readings(spark, data_dir).select(*IDENTITY, "label")
     numbered = number_rows(stream, STREAM, "seq", "old_pos", total="n_rows")
-    selected = batches.select_rows(numbered, STREAM, "old_pos", range=F.expr("old_pos >= n_rows div 2"), mask=F.expr("label = 1"))
+    second_half, rising = F.expr("old_pos >= n_rows div 2"), F.col("label") == 1
+    selected = batches.select_rows(numbered, STREAM, "old_pos", range=second_half, mask=rising)
     return selected.select("selection", *IDENTITY, "old_pos", "new_pos", "label")
 
 
@@ -55,7 +56,9 @@ def _describe(rows: DataFrame, *keys: str, **further: str) -> DataFrame:
     )
 
 
-def divide_batches(spark: SparkSession, data_dir: str, *, batch_size: int = 100, output: str | None = None) -> DataFrame:
+def divide_batches(
+    spark: SparkSession, data_dir: str, *, batch_size: int = 100, output: str | None = None
+) -> DataFrame:
     """Cut each stream into consecutive batches and describe every batch.
 
     Writes ``batched_readings``: every reading with its position and batch number.
@@ -77,6 +80,14 @@ def stream_split(spark: SparkSession, data_dir: str, *, window_size: int = 1000,
     return number_rows(stream, STREAM, "seq", "row_pos").select(*IDENTITY, "row_pos", batch_id, "features", "label")
 
 
+def stream_batch_profile(
+    spark: SparkSession, data_dir: str, *, window_size: int = 1000, batch_size: int = 100
+) -> DataFrame:
+    """Give the length, mean features and share of true labels of each batch of ``stream_split``, to show drift."""
+    split = stream_split(spark, data_dir, window_size=window_size, batch_size=batch_size)
+    return batches.profile(split, [*STREAM, "batch_id"], n_features=1 + len(readings.LEVELS))
+
+
 def sliding_memory(
     spark: SparkSession, data_dir: str, *, window_size: int = 1000, batch_size: int = 100, output: str | None = None
 ) -> DataFrame:

@@ -16,11 +16,10 @@ from shardlearn.operators.noise import add_noise
 from shardlearn.plans.ordering import number_rows
 from shardlearn.plans.skew import salted_join
 from shardlearn.plans.storage import Output, checkpoint
-from shardlearn.sources.digits import DIGITS, SHAPE, SIDE
-from shardlearn.sources.instances import DATASET, Catalogue
+from shardlearn.sources.digits import DIGITS, SHAPE, SIDE, TRAIN
+from shardlearn.sources.instances import DATASET, Catalogue, by_instance
 
 FOLDER = ["folder"]
-TRAIN = "split = 'train'"
 
 
 def hopfield_fit(spark: SparkSession, data_dir: str, *, threshold: float = 0.5, output: str | None = None) -> DataFrame:
@@ -29,7 +28,8 @@ def hopfield_fit(spark: SparkSession, data_dir: str, *, threshold: float = 0.5,
     Writes ``memories``, which ``hopfield.recall_groups`` accepts as it is read back.
     """
     bits = images.to_bit_string("pixels", threshold).alias("bits")
-    patterns = inputs.usable_digits(spark, data_dir).filter(TRAIN).select(*SHAPE, F.col("image_id").alias("row_id"), bits)
+    train = inputs.usable_digits(spark, data_dir).filter(TRAIN)
+    patterns = train.select(*SHAPE, F.col("image_id").alias("row_id"), bits)
     memories = Output(spark, output).write("memories", hopfield.store(patterns, SHAPE, "bits"))
     return hopfield.weights(memories, SHAPE).drop(*SHAPE)
 
@@ -124,20 +124,18 @@ def hopfield_fit_real(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recall_instances(spark: SparkSession, data_dir: str, max_updates: int | None) -> DataFrame:
     catalogue = Catalogue(spark, data_dir)
     memories = hopfield.store(_as_patterns(catalogue.train()), DATASET, "pattern")
-    recalled = hopfield.recall_groups(_as_patterns(catalogue.test()), "pattern", memories, DATASET, max_updates)
-    return recalled.withColumnRenamed("row_id", "instance_id")
+    return hopfield.recall_groups(_as_patterns(catalogue.test()), "pattern", memories, DATASET, max_updates)
 
 
 def hopfield_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update each test instance once in its data set's memory, giving a state of -1, 0 and 1."""
-    return _recall_instances(spark, data_dir, 1).selectExpr("instance_id", *DATASET, "recalled AS next_state")
+    return by_instance(_recall_instances(spark, data_dir, max_updates=1), "recalled AS next_state")
 
 
 def hopfield_recall_real(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each test instance through its data set's memory until it settles or alternates."""
-    return _recall_instances(spark, data_dir, None).selectExpr(
-        "instance_id", *DATASET, "recalled AS final_state", "n_updates", "unsettled AS two_cycle"
-    )
+    recalled = _recall_instances(spark, data_dir, max_updates=None)
+    return by_instance(recalled, "recalled AS final_state", "n_updates", "unsettled AS two_cycle")
 
 
 def _folder_patterns(spark: SparkSession, data_dir: str, resolution: int, from_files: bool, out: Output) -> DataFrame:
@@ -217,7 +215,8 @@ def hopfield_noise_sweep(
 ) -> DataFrame:
     """Count how many of its images each folder's memory restores exactly as the noise grows."""
     stored = _folder_patterns(spark, data_dir, resolution, from_files, Output(spark, output))
-    trials, trial_keys = stored.withColumn("noise_percent", F.explode(F.lit(list(percents)))), [*FOLDER, "noise_percent"]
+    trials = stored.withColumn("noise_percent", F.explode(F.lit(list(percents))))
+    trial_keys = [*FOLDER, "noise_percent"]
     noisy = checkpoint(add_noise(trials, trial_keys, F.col("noise_percent") / 100, seed))
     return _recall_in_folder(noisy, "noisy", stored).groupBy(*trial_keys).agg(
         F.count("*").alias("n_images"),

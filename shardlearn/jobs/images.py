@@ -10,7 +10,7 @@ from shardlearn.jobs import inputs
 from shardlearn.operators import noise, templates
 from shardlearn.plans.ordering import number_rows
 from shardlearn.plans.storage import checkpoint
-from shardlearn.sources.digits import SHAPE
+from shardlearn.sources.digits import SHAPE, TEST, TRAIN
 from shardlearn.sources.tables import read_table
 
 
@@ -67,15 +67,15 @@ def random_images(
 
 def class_mean_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the training images of each digit into a grey template, numbered by first appearance."""
-    means = templates.class_means(templates.pixel_sums(inputs.usable_digits(spark, data_dir).filter("split = 'train'")))
-    position = F.row_number().over(Window.partitionBy(F.size("pixels")).orderBy("first_image_id")) - 1
-    return means.select("label", position.alias("template_pos"), "n_images", "pixels")
+    sums = templates.pixel_sums(inputs.usable_digits(spark, data_dir).filter(TRAIN), SHAPE)
+    position = F.row_number().over(Window.partitionBy(*SHAPE).orderBy("first_image_id")) - 1
+    return templates.class_means(sums).select("label", position.alias("template_pos"), "n_images", "pixels")
 
 
 def match_templates(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
     """Label each binarised test digit by the last training image that equals it in every pixel."""
     digits = inputs.usable_digits(spark, data_dir)
     binary = digits.select("image_id", "split", "label", images.to_bit_string("pixels", threshold).alias("bits"))
-    train = binary.filter("split = 'train'").withColumnRenamed("image_id", "template_id")
-    matched = templates.match(binary.filter("split = 'test'"), train)
+    train = binary.filter(TRAIN).withColumnRenamed("image_id", "template_id")
+    matched = templates.match(binary.filter(TEST), train)
     return matched.select("image_id", "label", "matched", "template_id", "prediction")

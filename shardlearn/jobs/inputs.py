@@ -82,7 +82,8 @@ def usable_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     return digits.usable_digits(spread(read_table(spark, data_dir, "digit_images"), "image_id"))
 
 
-def digit_vectors(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """One split of the usable digits as ``row_id``, ``features`` and ``label``, grouped by their shape."""
-    images = digits.usable_digits(read_table(spark, data_dir, "digit_images")).filter(F.col("split") == split)
-    return images.select(*digits.SHAPE, F.col("image_id").alias("row_id"), F.col("pixels").alias("features"), "label")
+def digit_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The usable train and test digits as ``row_id``, ``features`` and ``label``, grouped by their shape."""
+    images = digits.usable_digits(read_table(spark, data_dir, "digit_images"))
+    columns = [*digits.SHAPE, "image_id AS row_id", "pixels AS features", "label"]
+    return images.filter(digits.TRAIN).selectExpr(*columns), images.filter(digits.TEST).selectExpr(*columns)

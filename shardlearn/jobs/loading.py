@@ -11,7 +11,7 @@ from shardlearn.functions.text import has_extension, stem
 from shardlearn.jobs import inputs
 from shardlearn.operators.batches import REST, select_labels
 from shardlearn.plans.ordering import number_rows, number_sorted_rows
-from shardlearn.plans.storage import Output, checkpoint
+from shardlearn.plans.storage import Output, accepted, checkpoint
 from shardlearn.sources import digits, feeds, labelled_files, tiff
 from shardlearn.sources.tables import read_table
 
@@ -85,8 +85,7 @@ def list_files(spark: SparkSession, data_dir: str, *, extension: str = "tif", fr
 
 def to_grayscale(spark: SparkSession, data_dir: str, *, from_files: bool = False) -> DataFrame:
     """Decode every readable TIFF, whatever its name, into grey intensities at its own size."""
-    decoded = tiff.decode_images(inputs.image_files(spark, data_dir, from_files).select("file_id", "content"))
-    return decoded.filter("reason IS NULL").drop("reason")
+    return accepted(tiff.decode_images(inputs.image_files(spark, data_dir, from_files).select("file_id", "content")))
 
 
 def image_folder_load(
@@ -103,8 +102,8 @@ def image_folder_load(
 
     Writes ``images``, and ``quarantine`` with the unreadable files.
     """
-    out = Output(spark, output)
-    images = inputs.readable_images(inputs.image_files(spark, data_dir, from_files, folders), out, resolution, pixel_type)
+    out, stored = Output(spark, output), inputs.image_files(spark, data_dir, from_files, folders)
+    images = inputs.readable_images(stored, out, resolution, pixel_type)
     order = number_sorted_rows(images.select("folder", "file_name", "file_id"), ["folder"], "file_name", "image_pos")
     ordered = images.drop("file_name").join(order, ["folder", "file_id"])
     name = stem(F.col("file_name"), tiff.EXTENSION).alias("image_name")
@@ -146,9 +145,10 @@ def digit_set_load(
     out, stored = Output(spark, output), read_table(spark, data_dir, "digit_images")
     out.write("quarantine", digits.rejected_digits(stored))
     chosen = select_labels(digits.usable_digits(stored), labels).select("image_id", "split", "label", "pixels")
-    ordered = number_rows(chosen, ["split"], "image_id", "image_pos")
-    pixels = F.col("pixels").cast(f"array<{pixel_type}>")
-    return out.write("digits", ordered.select("image_id", "split", "image_pos", "label", pixels), partition_by=["split"])
+    ordered = number_rows(chosen, ["split"], "image_id", "image_pos").select(
+        "image_id", "split", "image_pos", "label", F.col("pixels").cast(f"array<{pixel_type}>")
+    )
+    return out.write("digits", ordered, partition_by=["split"])
 
 
 def digit_set_load_with_rest(

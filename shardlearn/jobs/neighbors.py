@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shardlearn.jobs import inputs
 from shardlearn.operators import metrics, neighbors
-from shardlearn.operators.svm.local import predict_locally
+from shardlearn.operators.svm import local
 from shardlearn.plans.storage import Output
 from shardlearn.sources import readings
 from shardlearn.sources.digits import SHAPE
-from shardlearn.sources.instances import DATASET, Catalogue
+from shardlearn.sources.instances import DATASET, Catalogue, by_instance
 from shardlearn.sources.readings import STREAM
 
 
@@ -23,8 +23,7 @@ def euclidean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = catalogue.test().groupBy(*DATASET).agg(
         F.min("row_id").alias("probe_id"), F.min_by("features", "row_id").alias("probe")
     )
-    distances = neighbors.distances_to_probe(catalogue.train(), probes, DATASET)
-    return distances.selectExpr("row_id AS instance_id", *DATASET, "probe_id", "distance")
+    return by_instance(neighbors.distances_to_probe(catalogue.train(), probes, DATASET), "probe_id", "distance")
 
 
 def nearest_rows(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
@@ -41,7 +40,9 @@ def knn_join(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Join each test instance to the exactly nearest training instances of its data set."""
     catalogue = Catalogue(spark, data_dir)
     nearest = neighbors.first_neighbors(neighbors.knn_join(catalogue.test(), catalogue.train(), DATASET, k), k)
-    return nearest.selectExpr("row_id AS instance_id", "neighbor_pos", *DATASET, "neighbor_id", "neighbor_label", "distance")
+    return nearest.selectExpr(
+        "row_id AS instance_id", "neighbor_pos", *DATASET, "neighbor_id", "neighbor_label", "distance"
+    )
 
 
 def knn_predict(spark: SparkSession, data_dir: str, *, k: int = 10, output: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def knn_predict(spark: SparkSession, data_dir: str, *, k: int = 10, output: str
     sizes = sizes.select(*DATASET, F.coalesce("count", F.lit(0)).alias("n_train"))
     out.write("small_datasets", sizes.filter(F.col("n_train") < k))
     predicted = neighbors.predict(catalogue.test(), catalogue.train(), DATASET, k)
-    return out.write("predictions", predicted.selectExpr("row_id AS instance_id", *DATASET, "label", "prediction", "n_votes"))
+    return out.write("predictions", by_instance(predicted, "label", "prediction", "n_votes"))
 
 
 def knn_svm_predict(
@@ -65,16 +66,15 @@ def knn_svm_predict(
     Writes ``predictions``.
     """
     catalogue = Catalogue(spark, data_dir)
-    nearest = neighbors.knn_join(catalogue.test(), catalogue.train(), DATASET, k, with_features=True)
-    predicted = predict_locally(nearest, k, cost).selectExpr("row_id AS instance_id", *DATASET, "label", "n_labels", "prediction")
-    return Output(spark, output).write("predictions", predicted)
+    predicted = local.predict(catalogue.test(), catalogue.train(), DATASET, k, cost)
+    return Output(spark, output).write("predictions", by_instance(predicted, "label", "n_labels", "prediction"))
 
 
 def neighbor_purity(spark: SparkSession, data_dir: str, *, k: int = 7) -> DataFrame:
     """Tell whether each training instance's neighbourhood has one label; the others mark the class borders."""
     train = Catalogue(spark, data_dir).train()
-    counted = neighbors.count_labels(neighbors.first_neighbors(neighbors.knn_join(train.drop("label"), train, DATASET, k), k))
-    return counted.selectExpr("row_id AS instance_id", *DATASET, "n_labels", "n_labels = 1 AS pure")
+    nearest = neighbors.first_neighbors(neighbors.knn_join(train.drop("label"), train, DATASET, k), k)
+    return by_instance(neighbors.count_labels(nearest), "n_labels", "n_labels = 1 AS pure")
 
 
 def knn_k_sweep(spark: SparkSession, data_dir: str, *, ks: Sequence[int] = (1, 3, 5, 7, 9, 10)) -> DataFrame:
@@ -86,7 +86,7 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, *, ks: Sequence[int] = (1, 3
 
 
 def _nearest_digits(spark: SparkSession, data_dir: str, k: int, reach: float) -> DataFrame:
-    test, train = (inputs.digit_vectors(spark, data_dir, split) for split in ("test", "train"))
+    train, test = inputs.digit_vectors(spark, data_dir)
     return neighbors.first_neighbors(neighbors.knn_join(test, train, SHAPE, k, reach=reach), k)
 
 
@@ -99,7 +99,8 @@ def knn_digit_predict(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
 def knn_join_approx(spark: SparkSession, data_dir: str, *, k: int = 10, reach: float = 0.35) -> DataFrame:
     """Find nearly all the nearest training images of each test digit, visiting only the most promising cells.
 
-    A larger ``reach``, up to 1, finds more of them and costs more.
+    A larger ``reach``, up to 1, finds more of them and costs more. A collection too small to repay an index is
+    searched exactly.
     """
     nearest = _nearest_digits(spark, data_dir, k, reach)
     return nearest.selectExpr("row_id AS image_id", "neighbor_pos", "neighbor_id", "distance")

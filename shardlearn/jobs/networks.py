@@ -15,7 +15,7 @@ from shardlearn.operators.cascade.training import BINARY_TRAINING, Training, gro
 from shardlearn.plans.storage import Output, accepted
 from shardlearn.plans.tasks import local_table
 from shardlearn.sources.digits import DIGITS, SHAPE, SIDE
-from shardlearn.sources.instances import DATASET, MANY_CLASSES, TWO_CLASSES, Catalogue
+from shardlearn.sources.instances import DATASET, MANY_CLASSES, TWO_CLASSES, Catalogue, by_instance
 from shardlearn.sources.tables import read_table
 
 NETWORK = ["network_id"]
@@ -168,7 +168,7 @@ def _grow_and_score(
 ) -> DataFrame:
     grown = grow(catalogue.train(), catalogue.datasets.table, DATASET, n_units, training, transfer=transfer, seed=seed)
     networks, _ = _save_grown(out, grown, DATASET)
-    return scoring.score(catalogue.test(), networks, DATASET).withColumnRenamed("row_id", "instance_id")
+    return scoring.score(catalogue.test(), networks, DATASET)
 
 
 def cascade_fit_binary(
@@ -185,8 +185,9 @@ def cascade_fit_binary(
 
     Writes ``networks`` and ``loss_history``.
     """
-    scored = _grow_and_score(Catalogue(spark, data_dir, TWO_CLASSES), Output(spark, output), n_units, transfer, training, seed)
-    return scored.selectExpr("instance_id", *DATASET, "label", "probabilities[0] AS probability", "prediction")
+    catalogue = Catalogue(spark, data_dir, TWO_CLASSES)
+    scored = _grow_and_score(catalogue, Output(spark, output), n_units, transfer, training, seed)
+    return by_instance(scored, "label", "probabilities[0] AS probability", "prediction")
 
 
 def cascade_fit_multiclass(
@@ -203,8 +204,9 @@ def cascade_fit_multiclass(
 
     Writes ``networks`` and ``loss_history``.
     """
-    scored = _grow_and_score(Catalogue(spark, data_dir, MANY_CLASSES), Output(spark, output), n_units, transfer, training, seed)
-    return scored.select("instance_id", *DATASET, "label", "probabilities", "prediction")
+    catalogue = Catalogue(spark, data_dir, MANY_CLASSES)
+    scored = _grow_and_score(catalogue, Output(spark, output), n_units, transfer, training, seed)
+    return by_instance(scored, "label", "probabilities", "prediction")
 
 
 def cascade_digit_classifier(
@@ -223,7 +225,8 @@ def cascade_digit_classifier(
     """
     digit_shape = {"height": SIDE, "width": SIDE, "n_features": SIDE * SIDE, "n_classes": len(DIGITS)}
     shape = local_table(spark, [digit_shape], "height int, width int, n_features int, n_classes int")
-    train_rows, test_rows = (inputs.digit_vectors(spark, data_dir, split) for split in ("train", "test"))
+    train_rows, test_rows = inputs.digit_vectors(spark, data_dir)
     grown = grow(train_rows, shape, SHAPE, n_units, training, transfer=transfer, seed=seed)
     networks, _ = _save_grown(Output(spark, output), grown, SHAPE)
-    return scoring.score(test_rows, networks, SHAPE).selectExpr("row_id AS image_id", "label", "probabilities", "prediction")
+    scored = scoring.score(test_rows, networks, SHAPE)
+    return scored.selectExpr("row_id AS image_id", "label", "probabilities", "prediction")

@@ -6,7 +6,8 @@ WITH templates AS (
 ), states AS (
     SELECT image_id, unnest(range(784)) AS pos, if(unnest(pixels) >= 0.5, 1, -1) AS state FROM ${usable_digits}
 ), pulls AS (
-    SELECT image_id, pos, state, stored * (sum(stored * state) OVER (PARTITION BY image_id, label) - stored * state) AS pull
+    SELECT image_id, pos, state,
+           stored * (sum(stored * state) OVER (PARTITION BY image_id, label) - stored * state) AS pull
     FROM states LEFT JOIN templates USING (pos)
 ), updated AS (
     SELECT image_id, pos, state, coalesce(sum(pull), 0) >= 0 AS is_on FROM pulls GROUP BY ALL

@@ -12,6 +12,8 @@ WITH networks AS MATERIALIZED (
     SELECT *, list_transform(scores, lambda s: exp(s - list_max(scores))) AS powers FROM scored
 )
 SELECT network_id, instance_id,
-       if(len(scores) = 1, [1 / (1 + exp(-scores[1]))], list_transform(powers, lambda p: p / list_sum(powers))) AS probabilities,
-       if(len(scores) = 1, (probabilities[1] >= 0.5)::INT, list_position(scores, list_max(scores)) - 1)::INT AS prediction
+       if(len(scores) = 1, [1 / (1 + exp(-scores[1]))], list_transform(powers, lambda p: p / list_sum(powers)))
+           AS probabilities,
+       if(len(scores) = 1, (probabilities[1] >= 0.5)::INT, list_position(scores, list_max(scores)) - 1)::INT
+           AS prediction
 FROM raised

@@ -2,7 +2,8 @@ WITH streams AS MATERIALIZED (
     SELECT stream_id, row_pos, weekly_features::DOUBLE[] AS features, label FROM ${usable_readings}
 ), tested AS (
     SELECT *, (row_pos - window_size) // batch_size AS batch_id
-    FROM streams JOIN (VALUES (100, 500), (200, 100), (1000, 100)) settings(window_size, batch_size) ON row_pos >= window_size
+    FROM streams
+    JOIN (VALUES (100, 500), (200, 100), (1000, 100)) settings(window_size, batch_size) ON row_pos >= window_size
 ), votes AS (
     SELECT stream_id, window_size, batch_size, batch_id, t.row_pos, t.label,
            arg_min(m.label, (list_distance(t.features, m.features), m.row_pos), 9) AS nearest_labels

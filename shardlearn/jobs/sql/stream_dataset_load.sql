@@ -12,7 +12,8 @@ WITH pairs AS MATERIALIZED (
 ), angles AS (
     SELECT feed_id, weekday,
            CASE WHEN m = 1 THEN 0
-                WHEN bool_and(abs(multiple - round(multiple)) < 0.001) OVER (PARTITION BY feed_id) THEN 2 * pi() * rank / m
+                WHEN bool_and(abs(multiple - round(multiple)) < 0.001) OVER (PARTITION BY feed_id)
+                    THEN 2 * pi() * rank / m
                 ELSE 2 * pi() * (weekday - low) / (high - low) END AS angle
     FROM measured
 )

@@ -13,5 +13,6 @@ WITH ranked AS (
     WINDOW series AS (PARTITION BY stream_id, column_name)
 )
 SELECT *,
-       bool_and(abs(gap / min_gap - round(gap / min_gap)) < 0.001) OVER (PARTITION BY stream_id, column_name) AS discrete
+       bool_and(abs(gap / min_gap - round(gap / min_gap)) < 0.001)
+           OVER (PARTITION BY stream_id, column_name) AS discrete
 FROM measured

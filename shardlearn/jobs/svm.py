@@ -19,7 +19,7 @@ from shardlearn.plans.ordering import number_rows
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.sources.digits import SHAPE
-from shardlearn.sources.instances import DATASET, MANY_CLASSES, TWO_CLASSES, Catalogue, as_binary
+from shardlearn.sources.instances import DATASET, MANY_CLASSES, TWO_CLASSES, Catalogue, as_binary, by_instance
 from shardlearn.sources.tables import read_table
 
 RADIAL = SvmSettings(Kernel("rbf", gamma=3))
@@ -46,9 +46,7 @@ def svm_fit_rbf(
     out = Output(spark, output)
     fitted, _ = _fit_two_class_sets(Catalogue(spark, data_dir, TWO_CLASSES), settings, out)
     out.write("support_vectors", fitted.support_vectors())
-    return fitted.rows.selectExpr(
-        "row_id AS instance_id", *DATASET, "int(label) AS label", "abs(coef) AS alpha", "bias", "decision"
-    )
+    return by_instance(fitted.rows, "int(label) AS label", "abs(coef) AS alpha", "bias", "decision")
 
 
 def svm_fit_sigmoid(
@@ -80,8 +78,7 @@ def svm_fit_poly(
     """
     catalogue = Catalogue(spark, data_dir, TWO_CLASSES)
     _, models = _fit_two_class_sets(catalogue, settings, Output(spark, output))
-    decided = scoring.decide(catalogue.test(), models, DATASET)
-    return decided.selectExpr("row_id AS instance_id", *DATASET, "label", "decision", PREDICTION)
+    return by_instance(scoring.decide(catalogue.test(), models, DATASET), "label", "decision", PREDICTION)
 
 
 def svm_fit_multiclass(
@@ -93,14 +90,9 @@ def svm_fit_multiclass(
     """
     catalogue = Catalogue(spark, data_dir, MANY_CLASSES)
     models = Output(spark, output).write("models", multiclass.fit_pairs(catalogue.train(), DATASET, settings).models())
-    return catalogue.datasets.join(multiclass.vote(catalogue.test(), models, DATASET)).selectExpr(
-        "row_id AS instance_id",
-        *DATASET,
-        "label",
-        "n_models",
-        "transform(sequence(0, n_classes - 1), class -> coalesce(votes[class], 0)) AS votes",
-        "prediction",
-    )
+    voted = catalogue.datasets.join(multiclass.vote(catalogue.test(), models, DATASET))
+    votes = "transform(sequence(0, n_classes - 1), class -> coalesce(votes[class], 0)) AS votes"
+    return by_instance(voted, "label", "n_models", votes, "prediction")
 
 
 def svm_fit_incremental(
@@ -125,7 +117,7 @@ def svm_fit_incremental(
     out.write("support_vectors", last.support_vectors())
     counts = Lookup(last.rows.select(*DATASET, F.col("n_batches").cast("int")).distinct(), DATASET)
     decided = scoring.decide(counts.join(catalogue.test()), out.write("models", last.models()), DATASET)
-    return decided.selectExpr("row_id AS instance_id", *DATASET, "label", "n_batches", "decision", PREDICTION)
+    return by_instance(decided, "label", "n_batches", "decision", PREDICTION)
 
 
 def svm_update_support_vectors(
@@ -133,25 +125,29 @@ def svm_update_support_vectors(
 ) -> DataFrame:
     """Fit the older half of each two-class data set, update the SVM with the newer half, and trace every row.
 
-    ``source_pos`` is a row's position among the first fit's support vectors or among the new rows. Writes
-    ``first_models``, ``models`` and ``support_vectors``: the survivors, the earlier ones first.
+    ``source_pos`` is a row's position among the first fit's support vectors or among the new rows. Each fit
+    stores a ``version`` of ``models`` and of ``support_vectors``. Version 2 supersedes version 1: it holds the
+    survivors, the earlier ones first.
     """
     out, identity = Output(spark, output), [*DATASET, "row_id"]
+
+    def store(fitted: SvmFit, version: int) -> DataFrame:
+        out.write(f"models/version={version}", fitted.models())
+        ordered = number_rows(fitted.support_vectors(), DATASET, "row_id", "vector_pos")
+        return out.write(f"support_vectors/version={version}", ordered)
+
     train = as_binary(Catalogue(spark, data_dir, TWO_CLASSES).train())
     origin = F.expr("if(2 * row_pos < n_rows, 'old', 'new')").alias("origin")
     rows = checkpoint(number_rows(train, DATASET, "row_id", "row_pos", total="n_rows").select(*train.columns, origin))
     first = fit(rows.filter("origin = 'old'"), DATASET, settings)
-    second = incremental.update(first.support_vectors(), rows.filter("origin = 'new'"), DATASET, settings)
-    out.write("first_models", first.models())
-    out.write("models", second.models())
-    out.write("support_vectors", number_rows(second.support_vectors(), DATASET, "row_id", "vector_pos"))
+    second = incremental.update(store(first, version=1), rows.filter("origin = 'new'"), DATASET, settings)
+    store(second, version=2)
 
     first_alphas = first.rows.select(*identity, "origin", F.abs("coef").alias("first_alpha"))
     second_alphas = second.rows.select(*identity, "origin", F.abs("coef").alias("second_alpha"))
     sourced = number_rows(second_alphas, [*DATASET, "origin"], "row_id", "source_pos")
-    return first_alphas.join(sourced, [*identity, "origin"], "full").selectExpr(
-        "row_id AS instance_id", *DATASET, "origin", "first_alpha", "second_alpha", "source_pos"
-    )
+    traced = first_alphas.join(sourced, [*identity, "origin"], "full")
+    return by_instance(traced, "origin", "first_alpha", "second_alpha", "source_pos")
 
 
 def svm_parameter_search(
@@ -216,6 +212,6 @@ def svm_digit_classifier(
 
     Writes ``region_centres`` and ``region_machines``, which ``RegionalSvm.load`` reads back.
     """
-    train, test = (inputs.digit_vectors(spark, data_dir, split) for split in ("train", "test"))
+    train, test = inputs.digit_vectors(spark, data_dir)
     model = regional.RegionalSvm.fit(train, SHAPE, settings).save(Output(spark, output))
     return model.predict(test).selectExpr("row_id AS image_id", "label", "prediction")

@@ -66,6 +66,16 @@ def divide(rows: DataFrame, keys: Sequence[str], order: str, batch_size: int) ->
     return number_rows(rows, keys, order, "row_pos").withColumn("batch_id", batch_of("row_pos", batch_size))
 
 
+def profile(rows: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
+    """Each batch's length as ``n_rows``, its ``mean_features``, and the ``share_true`` of its boolean labels."""
+    means = [F.avg(F.col("features")[position]) for position in range(n_features)]
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.array(*means).alias("mean_features"),
+        F.avg(F.col("label").cast("int")).alias("share_true"),
+    )
+
+
 def shuffle(rows: DataFrame, keys: Sequence[str], identity: str, batch_size: int, seed: int) -> DataFrame:
     """Add ``new_pos``, a uniformly random position within the group, and the ``batch_id`` that follows from it.
 

@@ -104,8 +104,8 @@ def sliding_accuracy(stream: DataFrame, keys: Sequence[str], window: CountWindow
     segments = window.segments(TASK_ROWS.of(stream))
 
     def score_segment(rows: pa.Table) -> Iterator[Columns]:
-        stretch = Stretch.of(rows)
-        yield stretch.score(stretch.batches_from(first_value(rows, "segment") * segments.batch, window), window, learner)
+        stretch, start = Stretch.of(rows), first_value(rows, "segment") * segments.batch
+        yield stretch.score(stretch.batches_from(start, window), window, learner)
 
     schema = schema_of(stream, keys, SCORE_FIELDS)
     rows = in_segments(stream, keys, segments)

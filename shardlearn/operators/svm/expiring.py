@@ -28,9 +28,12 @@ from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import checkpoint
 from shardlearn.plans.tasks import map_groups, schema_of, stream_past
 
+# A segment starts this many windows early, and has this many times the rows of an ordinary piece.
 LEAD_IN_WINDOWS = 3
 SEGMENT_TASKS = 4
-STEP_FIELDS = "step bigint, n_rows bigint, n_correct bigint, n_support bigint, carried array<bigint>, given array<bigint>"
+STEP_FIELDS = (
+    "step bigint, n_rows bigint, n_correct bigint, n_support bigint, carried array<bigint>, given array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,8 @@ def expiring_accuracy(
     chain = _Chain(settings, window_size, max(SEGMENT_TASKS * TASK_ROWS.of(stream) // batch_size, lead_in))
     segment_keys, step = [*keys, "segment"], F.col("step")
     first, last = floor_divide(F.greatest(step - 1, F.lit(0)), chain.length), floor_divide(step + lead_in, chain.length)
-    rows = stream.select(*keys, F.explode(F.sequence(first, last)).alias("segment"), step, "position", "features", "label")
+    segments = F.explode(F.sequence(first, last)).alias("segment")
+    rows = stream.select(*keys, segments, step, "position", "features", "label")
     schema = schema_of(rows, segment_keys, STEP_FIELDS)
 
     def run_again(truth: pa.RecordBatch, segment: pa.Table) -> Iterator[Columns]:

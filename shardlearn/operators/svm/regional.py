@@ -76,7 +76,8 @@ class RegionalSvm:
         task_rows = TASK_ROWS.of(rows)
         index, points = build_cells(merged, keys, max(task_rows // 2, 1), task_rows)
         label_type = rows.schema["label"].dataType.simpleString()
-        schema = schema_of(points, [*index.cell_keys, "features"], f"coefs array<double>, pairs array<array<{label_type}>>")
+        fields = f"coefs array<double>, pairs array<array<{label_type}>>"
+        schema = schema_of(points, [*index.cell_keys, "features"], fields)
         machines = map_groups(points, keys, partial(_fit_cell, settings), schema, piece="cell", order="row_id")
         return cls(index, machines.withColumn("kernel", kernel_column(settings.kernel)))
 

@@ -22,10 +22,10 @@ NO_MATCH = REST
 MODEL_SCHEMA = "model int, labels array<int>, threshold double, classes array<int>, templates array<string>"
 
 
-def pixel_sums(images: DataFrame) -> DataFrame:
+def pixel_sums(images: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``label`` and pixel ``position``: ``total``, ``n_images`` and ``first_image_id``. Works on streams too."""
-    pixels = images.select("label", "image_id", F.posexplode("pixels").alias("position", "pixel"))
-    return pixels.groupBy("label", "position").agg(
+    pixels = images.select(*keys, "label", "image_id", F.posexplode("pixels").alias("position", "pixel"))
+    return pixels.groupBy(*keys, "label", "position").agg(
         F.sum("pixel").alias("total"), F.count("*").alias("n_images"), F.min("image_id").alias("first_image_id")
     )
 
@@ -33,7 +33,7 @@ def pixel_sums(images: DataFrame) -> DataFrame:
 def class_sums(sums: DataFrame) -> DataFrame:
     """Gather :func:`pixel_sums` into one row per label, with the summed image as ``totals``."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "total")))
-    return sums.groupBy("label", "n_images", "first_image_id").agg(in_order["total"].alias("totals"))
+    return sums.groupBy(*without(sums, "position", "total")).agg(in_order["total"].alias("totals"))
 
 
 def class_means(sums: DataFrame) -> DataFrame:

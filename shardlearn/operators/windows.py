@@ -63,8 +63,8 @@ def with_memory_span(rows: DataFrame, position: str, length: str, window: CountW
 
 def memory_states(spans: DataFrame) -> DataFrame:
     """The rows of every state of the memory, each under the number of batches added so far, ``n_added``."""
-    held = spans.filter("first_state <= last_state")
-    return held.withColumn("n_added", F.explode(F.sequence("first_state", "last_state"))).drop("first_state", "last_state")
+    states = F.explode(F.sequence("first_state", "last_state"))
+    return spans.filter("first_state <= last_state").withColumn("n_added", states).drop("first_state", "last_state")
 
 
 def expire(retained: DataFrame, stream: DataFrame, keys: Sequence[str], position: str, max_age: int) -> DataFrame:

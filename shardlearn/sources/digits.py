@@ -10,6 +10,7 @@ from shardlearn.functions.vectors import is_vector
 SIDE = 28
 DIGITS = tuple(range(10))
 SPLITS = ("train", "test")
+TRAIN, TEST = "split = 'train'", "split = 'test'"
 # Images can be compared, stacked or learned from together when they have the same shape.
 SHAPE = ["height", "width"]
 

@@ -29,6 +29,11 @@ def as_binary(instances: DataFrame) -> DataFrame:
     return instances.withColumn("label", F.col("label") == 1)
 
 
+def by_instance(results: DataFrame, *expressions: str) -> DataFrame:
+    """``instance_id``, ``dataset_id`` and the given SQL expressions of rows that stem from instances."""
+    return results.selectExpr("row_id AS instance_id", *DATASET, *expressions)
+
+
 class Catalogue:
     """The data sets under ``data_dir`` that meet a SQL ``condition``, and their instances."""
 

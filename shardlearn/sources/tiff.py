@@ -55,6 +55,8 @@ def _read_fields(content: bytes, order: str) -> dict[str, tuple[int, ...]]:
     (directory,) = struct.unpack_from(f"{order}I", content, 4)
     (n_entries,) = struct.unpack_from(f"{order}H", content, directory)
     entries = range(directory + 2, directory + 2 + 12 * n_entries, 12)
+    if entries.stop + 4 > len(content):
+        raise UnreadableImage("truncated")
     fields = dict(DEFAULTS)
     for entry in entries:
         tag, kind, count, pointer = struct.unpack_from(f"{order}HHII", content, entry)

@@ -15,7 +15,9 @@ from shardlearn.streaming.sinks import Changelog, LiveTable, unseen, writer_for
 
 FILE = ["feed_id", "side"]
 LINE = [*FILE, "line_no", "line"]
-PAIR_FIELDS = "pair_pos bigint, measures array<double>, label boolean, reason string, data_line string, label_line string"
+PAIR_FIELDS = (
+    "pair_pos bigint, measures array<double>, label boolean, reason string, data_line string, label_line string"
+)
 
 
 def _place(fresh: DataFrame, history: DataFrame) -> DataFrame:

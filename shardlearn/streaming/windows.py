@@ -33,7 +33,9 @@ def _stored(state: GroupState) -> Stretch | None:
     return Stretch(positions, features.reshape(len(positions), -1), labels)
 
 
-def _absorb(state: GroupState, arrivals: Iterable[pd.DataFrame], keep: slice = slice(None)) -> tuple[Stretch, np.ndarray]:
+def _absorb(
+    state: GroupState, arrivals: Iterable[pd.DataFrame], keep: slice = slice(None)
+) -> tuple[Stretch, np.ndarray]:
     """Add rows to the state, once per position, and ``keep`` a slice of it. Returns it and its new positions."""
     before = held = _stored(state)
     for rows in arrivals:

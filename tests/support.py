@@ -85,7 +85,8 @@ def assert_same_column(actual, expected, name):
     assert actual.type == expected.type, name
     got, wanted = (column.drop_null().to_numpy(zero_copy_only=False) for column in (actual, expected))
     if pa.types.is_floating(actual.type):
-        np.testing.assert_allclose(got, wanted, rtol=2e-7 if actual.type == pa.float32() else 1e-9, atol=1e-12, err_msg=name)
+        tolerance = 2e-7 if actual.type == pa.float32() else 1e-9
+        np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=1e-12, err_msg=name)
     else:
         np.testing.assert_array_equal(got, wanted, err_msg=name)
 
@@ -111,7 +112,8 @@ def bit_strings(matrix) -> list[str]:
 def tiff_bytes(samples: np.ndarray, order: str = "<", rows_per_strip: int = 2, overrides=None) -> bytes:
     """An uncompressed TIFF of bytes by row, column and channel. ``overrides`` replaces the values of tags."""
     height, width, channels = samples.shape
-    strips = [samples[row : row + rows_per_strip].astype(np.uint8).tobytes() for row in range(0, height, rows_per_strip)]
+    first_rows = range(0, height, rows_per_strip)
+    strips = [samples[row : row + rows_per_strip].astype(np.uint8).tobytes() for row in first_rows]
     sizes = [len(strip) for strip in strips]
     tags = {
         256: [width],

@@ -19,7 +19,8 @@ def test_resize_and_tensor_round_trip(spark, height, width, resolution):
     pixels, shape = F.col("pixels"), (F.lit(height), F.lit(width))
     tensor = images.to_tensor(pixels, *shape)
     rows = table(spark, "pixels array<double>", [(image.ravel(),)])
-    resized, nested, flat = rows.select(images.resize(pixels, *shape, resolution), tensor, images.from_tensor(tensor)).first()
+    forms = rows.select(images.resize(pixels, *shape, resolution), tensor, images.from_tensor(tensor))
+    resized, nested, flat = forms.first()
     np.testing.assert_allclose(resized, brute_force.resize(image, resolution).ravel())
     assert nested == [image.tolist()] and flat == list(image.ravel())
 
@@ -85,7 +86,8 @@ def test_stored_memories_reload_and_recall_like_brute_force(spark, either_way, t
     rows = [(key, index, bits) for key, patterns in groups.items() for index, bits in enumerate(bit_strings(patterns))]
     patterns = table(spark, "key string, row_id long, bits string", rows)
     hopfield.store(patterns, ["key"], "bits").write.parquet(str(tmp_path / "memories"))
-    recalled = hopfield.recall_groups(patterns, "bits", spark.read.parquet(str(tmp_path / "memories")), ["key"]).collect()
+    memories = spark.read.parquet(str(tmp_path / "memories"))
+    recalled = hopfield.recall_groups(patterns, "bits", memories, ["key"]).collect()
     assert len(recalled) == len(rows)
     for row in recalled:
         signs = 2 * groups[row.key] - 1

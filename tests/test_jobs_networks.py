@@ -46,7 +46,8 @@ def test_cascade_score(tables, stored, tmp_path):
             n_scored += len(own)
     assert len(result) == n_scored
     reported = {row.network_id for row in tables.spark.read.parquet(str(tmp_path / "quarantine")).collect()}
-    assert reported == set(tables.query("SELECT * FROM cascade_networks").network_id) - {row.network_id for row in stored}
+    every_id = set(tables.query("SELECT network_id FROM cascade_networks").network_id)
+    assert reported == every_id - {row.network_id for row in stored}
 
 
 def test_network_evaluate(tables, stored):
@@ -67,7 +68,8 @@ def test_cascade_grow(tables, stored, tmp_path):
     assert saved.dtypes == tables.spark.read.parquet(f"{tables.folder}/cascade_networks.parquet").dtypes
     for old, new, kept in zip(stored, result.itertuples(), to_pandas(saved, "network_id").itertuples(), strict=True):
         assert (new.n_units, new.n_inputs) == (len(old.hidden_units) + 1, old.n_features + len(old.hidden_units))
-        assert len(set(new.new_weights)) == new.n_inputs and abs(new.new_weights).max() <= np.sqrt(6 / (new.n_inputs + 1))
+        assert len(set(new.new_weights)) == new.n_inputs
+        assert abs(new.new_weights).max() <= np.sqrt(6 / (new.n_inputs + 1))
         assert [list(weights) for weights in new.output_weights] == [[*unit["weights"], 0] for unit in old.output_units]
         features = np.random.default_rng(0).random((5, old.n_features))
         before, after = (Cascade(row.hidden_units, row.output_units).forward(features)[1] for row in (old, kept))
@@ -105,7 +107,7 @@ def test_dataset_folder_cascade_fit(tables, tmp_path):
         assert list(phases.frozen) == [False, False, True, False, True, False, True, False]
         losses = list(phases.losses)
         assert max(map(len, losses)) <= 11
-        np.testing.assert_allclose([later[0] for later in losses[1:]], [earlier[-1] for earlier in losses[:-1]], rtol=1e-6)
+        assert all(later[0] == pytest.approx(earlier[-1]) for earlier, later in zip(losses, losses[1:]))
         final = Cascade(row.hidden_units, row.output_units).loss(np.stack(own.features), own.label.to_numpy(int))
         assert losses[-1][-1] == pytest.approx(final, rel=1e-5)
         improved.append(losses[-1][-1] < losses[0][0])
@@ -119,7 +121,8 @@ def test_dataset_folder_cascade_fit(tables, tmp_path):
 def test_grown_networks_predict_held_out_rows(tables, tmp_path, job, classes, floor):
     result = tables.run(job, "instance_id", output=str(tmp_path))
     instances = tables.view("usable_instances", "instance_id", classes)
-    test = instances[(instances.split == "test") & instances.dataset_id.isin(instances.dataset_id[instances.split == "train"])]
+    trainable = instances.dataset_id.isin(instances.dataset_id[instances.split == "train"])
+    test = instances[trainable & (instances.split == "test")]
     assert list(result.instance_id) == list(test.instance_id)
     assert (result.prediction == result.label).mean() >= floor
     for row in to_pandas(tables.spark.read.parquet(str(tmp_path / "networks")), "dataset_id").itertuples():

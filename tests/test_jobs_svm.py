@@ -100,7 +100,8 @@ def test_svm_parameter_search(tables, tmp_path):
         rows = result[result.dataset_id == dataset_id]
         assert len(rows) == 6 and list(np.flatnonzero(rows.best)) == [rows.n_correct.argmax()]
         for row in rows.itertuples():
-            fewest, most = correct_range(Svm(rbf(row.gamma), row.cost, *arrays(train)).decide(arrays(test)[0]), test.label)
+            model = Svm(rbf(row.gamma), row.cost, *arrays(train))
+            fewest, most = correct_range(model.decide(arrays(test)[0]), test.label)
             assert row.n_test == len(test) and fewest <= row.n_correct <= most
     saved = tables.spark.read.parquet(str(tmp_path / "models")).select("dataset_id", "cost", "kernel.gamma").distinct()
     assert sorted(map(list, saved.collect())) == result[result.best][["dataset_id", "cost", "gamma"]].values.tolist()
@@ -163,7 +164,10 @@ def streams(tables):
     return readings.rename(columns={"stream_id": "key", "seq": "position"})
 
 
-@pytest.mark.parametrize("job, source, key", [(evaluation.prequential_svm, feeds, "feed_id"), (live.live_prequential_svm, streams, "stream_id")])
+@pytest.mark.parametrize(
+    "job, source, key",
+    [(evaluation.prequential_svm, feeds, "feed_id"), (live.live_prequential_svm, streams, "stream_id")],
+)
 def test_sliding_svm(tables, job, source, key):
     expected = []
     for stream, rows in source(tables).groupby("key"):
@@ -177,7 +181,10 @@ def test_sliding_svm(tables, job, source, key):
     assert result.n_correct.between(expected[:, 3], expected[:, 4]).all()
 
 
-@pytest.mark.parametrize("job, source, key", [(evaluation.prequential_isvm, feeds, "feed_id"), (live.live_prequential_isvm, streams, "stream_id")])
+@pytest.mark.parametrize(
+    "job, source, key",
+    [(evaluation.prequential_isvm, feeds, "feed_id"), (live.live_prequential_isvm, streams, "stream_id")],
+)
 def test_expiring_svm(tables, job, source, key):
     expected = []
     for stream, rows in source(tables).groupby("key"):

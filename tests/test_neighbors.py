@@ -1,7 +1,6 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -45,15 +44,16 @@ def test_join_and_vote_equal_brute_force_with_hot_groups_and_copies(spark, eithe
 
     train = {"hot": group(900, 3), "medium": group(60, 5), "tiny": group(4, 2), "unasked": group(9, 2)}
     test = {"hot": group(150, 3), "medium": group(40, 5), "tiny": group(2, 2), "untrained": group(3, 2)}
-    joined = neighbors.knn_join(labelled_groups(spark, test, "string"), labelled_groups(spark, train, "string"), ["key"], 6)
+    queries, candidates = labelled_groups(spark, test, "string"), labelled_groups(spark, train, "string")
+    joined = neighbors.knn_join(queries, candidates, ["key"], 6)
     found = to_pandas(joined, ["row_id", "neighbor_pos"])
     voted = to_pandas(neighbors.majority_vote(neighbors.first_neighbors(joined, 6)), "row_id")
     assert set(found.key) == {"hot", "medium", "tiny"} and set(voted.key) == {"hot", "medium"}
     for key, own in found.groupby("key"):
         indices, distances = brute_force.nearest(test[key][0], train[key][0], 6)
         assert list(own.neighbor_id) == list(indices.ravel()) and list(own.distance) == list(distances.ravel())
-        if key != "tiny":
-            assert list(voted.prediction[voted.key == key]) == list(map(brute_force.first_to_top_count, train[key][1][indices]))
+        winners = list(map(brute_force.first_to_top_count, train[key][1][indices]))
+        assert key == "tiny" or list(voted.prediction[voted.key == key]) == winners
 
 
 def test_cells_are_bounded_and_a_query_visits_just_those_it_must(spark):

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shardlearn.jobs import evaluation, loading
+from shardlearn.jobs import evaluation, loading, networks, svm
 from shardlearn.sources import files, tiff
 from tests import brute_force
 from tests.support import settings, tiff_bytes, to_pandas
@@ -29,14 +29,21 @@ def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, tmp_path):
     assert read.file_path[0].endswith("/a b+%é.txt")
 
 
-def test_labelled_files(spark, tmp_path):
-    lines = ["a/b\t target \tLOG(1+x)\r", "1\t0\t2.", "", " .5\t1.0\t-1e-3\r", "1\t2\t3", "1\t1", "NaN\t1\t1", "1e39\t1\t1", "1d\t0\t1"]
-    write(tmp_path / "datasets/mixed.v2.TSV", "\n".join(lines))
-    write(tmp_path / "datasets/unlabelled.tsv", "Target\tx")
-    write(tmp_path / "datasets/other.csv", "target\tx\n1\t1")
-    write(tmp_path / "datasets/deeper/other.tsv", "target\tx\n1\t1")
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on the files under ``tmp_path / "in"``."""
+    return lambda job, **parameters: job(spark, str(tmp_path / "in"), from_files=True, **parameters)
+
+
+def test_labelled_files(spark, run, tmp_path):
+    valid = ["a/b\t target \tLOG(1+x)\r", "1\t0\t2.", "", " .5\t1.0\t-1e-3\r"]
+    faulty = ["1\t2\t3", "1\t1", "NaN\t1\t1", "1e39\t1\t1", "1d\t0\t1"]
+    write(tmp_path / "in/datasets/mixed.v2.TSV", "\n".join(valid + faulty))
+    write(tmp_path / "in/datasets/unlabelled.tsv", "Target\tx")
+    write(tmp_path / "in/datasets/other.csv", "target\tx\n1\t1")
+    write(tmp_path / "in/datasets/deeper/other.tsv", "target\tx\n1\t1")
     output = tmp_path / "out"
-    loaded = loading.dataset_folder_load(spark, str(tmp_path), feature_type="double", from_files=True, output=str(output))
+    loaded = run(loading.dataset_folder_load, feature_type="double", output=str(output))
     assert sorted(row[1:] for row in loaded.collect()) == [
         (1, "mixed.v2", 0, [1, 2], False),
         (3, "mixed.v2", 1, [0.5, -0.001], True),
@@ -47,25 +54,33 @@ def test_labelled_files(spark, tmp_path):
         5: "wrong_cell_count",
         **dict.fromkeys([6, 7, 8], "bad_number"),
     }
-    report = loading.dataset_folder_report(spark, str(tmp_path), from_files=True).orderBy("file_path")
+    report = run(loading.dataset_folder_report).orderBy("file_path")
     assert [row[1:] for row in report.collect()] == [(1, 2, 7, 2, 1, False), (None, None, 0, 0, 0, False)]
-    assert loading.dataset_folder_load(spark, str(tmp_path), dataset="unlabelled", from_files=True).isEmpty()
+    assert run(loading.dataset_folder_load, dataset="unlabelled").isEmpty()
+
 
+def test_a_file_with_labels_alone_can_still_be_learned(run, tmp_path):
+    write(tmp_path / "in/datasets/bare.tsv", "target\n1\n0\n1")
+    assert run(svm.dataset_folder_svm_fit).first()[1:] == (3, 2, 2, 2, 2.0)
+    assert run(networks.dataset_folder_cascade_fit).count() == 8
 
-def test_feed_files(spark, tmp_path):
-    data = ["0 1 .1 9 .5 .6 .7 .8", "", "0 ? 0 0 0 0 0 0", " 0\t4  .2 9 .5 .6 .7 8e-1\r", "1 " * 20000, "0 2 0 0 0 0 0 0"]
-    write(tmp_path / "feeds/north/power_data.dat", "\n".join([*data, "0 2 0 0 0 0 0 0"]))
-    write(tmp_path / "feeds/north/power_label.dat", "1.000e+00\n0\n \t\n0\r\n1\n1 1\n")
+
+def test_feed_files(spark, run, tmp_path):
+    data = ["0 1 .1 9 .5 .6 .7 .8", "", "0 ? 0 0 0 0 0 0", " 0\t4  .2 9 .5 .6 .7 8e-1\r", "1 " * 20000]
+    write(tmp_path / "in/north/power_data.dat", "\n".join(data + 2 * ["0 2 0 0 0 0 0 0"]))
+    write(tmp_path / "in/north/power_label.dat", "1.000e+00\n0\n \t\n0\r\n1\n1 1\n")
     output = tmp_path / "out"
-    stream = to_pandas(loading.stream_dataset_load(spark, str(tmp_path / "feeds"), from_files=True, output=str(output)), "row_pos")
+    stream = to_pandas(run(loading.stream_dataset_load, output=str(output)), "row_pos")
     assert list(stream.label) == [True, False]
-    np.testing.assert_allclose(np.stack(stream.features), [[0, 1, 0.1, 0.5, 0.6, 0.7, 0.8], [0, -1, 0.2, 0.5, 0.6, 0.7, 0.8]])
-    assert reasons(spark, output, "row_pos") == {1: "bad_number", 3: "wrong_field_count", 4: "bad_label", 5: "surplus_data_line"}
-    series = evaluation.prequential_knn(spark, str(tmp_path / "feeds"), window_size=1, batch_size=1, k=1, from_files=True)
+    levels = [0.5, 0.6, 0.7, 0.8]
+    np.testing.assert_allclose(np.stack(stream.features), [[0, 1, 0.1, *levels], [0, -1, 0.2, *levels]])
+    expected = {1: "bad_number", 3: "wrong_field_count", 4: "bad_label", 5: "surplus_data_line"}
+    assert reasons(spark, output, "row_pos") == expected
+    series = run(evaluation.prequential_knn, window_size=1, batch_size=1, k=1)
     assert [row[1:] for row in series.collect()] == [(0, 1, 0, 0.0)]
 
 
-def test_image_folders(spark, tmp_path):
+def test_image_folders(spark, run, tmp_path):
     random = np.random.default_rng(0)
     grey, colour = random.integers(256, size=(5, 9, 1)), random.integers(256, size=(1, 2, 3))
     write(tmp_path / "in/one/cover.tif", tiff_bytes(grey))
@@ -73,16 +88,15 @@ def test_image_folders(spark, tmp_path):
     write(tmp_path / "in/one/notes.tiff", tiff_bytes(grey))
     write(tmp_path / "in/two/cover.tif", tiff_bytes(grey)[:30])
     write(tmp_path / "in/three/Cover.tif", "plain text")
-    source, output = str(tmp_path / "in"), tmp_path / "out"
-
-    options = {"resolution": 4, "pixel_type": "double", "from_files": True}
-    loaded = to_pandas(loading.image_folder_load(spark, source, output=str(output), **options), "image_pos")
+    output = tmp_path / "out"
+    loaded = run(loading.image_folder_load, resolution=4, pixel_type="double", output=str(output))
+    loaded = to_pandas(loaded, "image_pos")
     assert list(loaded.image_name) == ["B 100%", "cover"]
     for pixels, image in zip(loaded.pixels, [colour @ [0.299, 0.587, 0.114], grey[..., 0]]):
         np.testing.assert_allclose(pixels, brute_force.resize(image / 255, 4).ravel())
     assert reasons(spark, output, "file_name") == {"cover.tif": "truncated", "Cover.tif": "not_tiff"}
-    assert list(to_pandas(loading.image_load_by_name(spark, source, **options), "folder").status) == ["ok", "missing", "unreadable"]
-    assert loading.image_folder_load(spark, source, folders=["two"], **options).isEmpty()
+    assert list(to_pandas(run(loading.image_load_by_name), "folder").status) == ["ok", "missing", "unreadable"]
+    assert run(loading.image_folder_load, folders=["two"]).isEmpty()
 
 
 @given(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3]), st.sampled_from("<>"), st.integers(1, 10))

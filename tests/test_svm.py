@@ -2,13 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from shardlearn.operators import neighbors
-from shardlearn.operators.svm import expiring, incremental, multiclass
+from shardlearn.operators.svm import expiring, incremental, local, multiclass
 from shardlearn.operators.svm.fitting import fit
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
-from shardlearn.operators.svm.local import predict_locally
 from shardlearn.operators.svm.machine import fit_machine
 from shardlearn.operators.svm.regional import RegionalSvm
 from shardlearn.operators.svm.scoring import decide
@@ -85,8 +82,8 @@ def test_fits_are_optimal_and_saved_models_reproduce_them(spark, either_way, tmp
 
 def test_batches_are_folded_like_a_sequential_loop(spark, either_way):
     groups = {"hot": noisy_classes(90, 0), "shorter": noisy_classes(70, 3), "small": noisy_classes(45, 1)}
-    counts = F.create_map(*[F.lit(value) for key, (_, labels) in groups.items() for value in (key, -(-len(labels) // 40))])
-    rows = labelled_groups(spark, groups).withColumns({"batch_id": F.expr("row_id div 40"), "n_batches": counts[F.col("key")]})
+    rows = labelled_groups(spark, groups).selectExpr("*", "row_id div 40 AS batch_id")
+    rows = rows.selectExpr("*", "max(batch_id) OVER (PARTITION BY key) + 1 AS n_batches")
     last = to_pandas(incremental.fit_batches(rows, ["key"], RADIAL).support_vectors(), "row_id")
     for key, (features, labels) in groups.items():
         carried = np.zeros(0, int)
@@ -108,8 +105,8 @@ def test_labels_may_be_text_and_a_group_may_have_only_one(spark):
     voted = multiclass.vote(test, multiclass.fit_pairs(train, ["key"], RADIAL).models(), ["key"]).collect()
     assert len(voted) == 21 and all(row.prediction == row.label for row in voted)
     assert {(row.key, row.n_models, row.votes[row.label]) for row in voted} == {("three", 3, 2), ("one", 0, 0)}
-    local = predict_locally(neighbors.knn_join(test, train, ["key"], 50, with_features=True), 50, cost=1).collect()
-    assert len(local) == 20 and all((row.n_labels, row.prediction) == (3, row.label) for row in local)
+    nearby = local.predict(test, train, ["key"], 50, cost=1).collect()
+    assert len(nearby) == 20 and all((row.n_labels, row.prediction) == (3, row.label) for row in nearby)
 
 
 def test_regional_machines_reload_and_classify_held_out_rows(spark, either_way, tmp_path):
@@ -127,7 +124,8 @@ def test_segments_of_an_expiring_chain_give_the_sequential_result(spark, monkeyp
     monkeypatch.setattr(expiring, "LEAD_IN_WINDOWS", lead_in_windows)
     features, labels = noisy_classes(395, 0)
     labels[100:170] = True
-    stream = labelled_groups(spark, {"a": (features, labels)}).selectExpr("*", "row_id AS position", "row_id div 10 AS step")
+    rows = labelled_groups(spark, {"a": (features, labels)})
+    stream = rows.selectExpr("*", "row_id AS position", "row_id div 10 AS step")
     with limits(spark, 16):
         series = to_pandas(expiring.expiring_accuracy(stream, ["key"], 35, 10, SvmSettings(RADIAL.kernel, 10)), "step")
     expected = brute_force.expiring_series(rbf(3), 10, np.arange(395), np.arange(395) // 10, features, labels, 35)
