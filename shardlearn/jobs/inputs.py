@@ -12,6 +12,7 @@ from shardlearn.functions.text import has_extension
 from shardlearn.plans.skew import spread
 from shardlearn.plans.storage import Output, accepted, checkpoint
 from shardlearn.sources import digits, feeds, files, labelled_files, readings, tiff
+from shardlearn.sources.feeds import POWER_MARKET, FeedLayout
 from shardlearn.sources.tables import read_table
 
 
@@ -29,20 +30,19 @@ def labelled_rows(lines: DataFrame, output: Output, feature_type: str = "float")
     return records.select("file_path", F.col("line_no").alias("row_id"), "features", "label")
 
 
-def feed_pairs(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:
+def feed_pairs(spark: SparkSession, data_dir: str, from_files: bool, layout: FeedLayout = POWER_MARKET) -> DataFrame:
     """Each feed's data lines beside its label lines."""
     if from_files:
-        return feeds.pair_lines(*feeds.read_feed_files(spark, data_dir))
+        return feeds.pair_lines(*feeds.read_feed_files(spark, data_dir, layout))
     return feeds.pair_lines(read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feed_labels"))
 
 
 def feed_streams(
-    spark: SparkSession, data_dir: str, from_files: bool, output: Output, feature_type: str = "float"
+    pairs: DataFrame, output: Output, layout: FeedLayout = POWER_MARKET, feature_type: str = "float"
 ) -> DataFrame:
-    """Each feed as an ordered stream of encoded features. Invalid pairs and surplus lines are quarantined."""
-    pairs = feed_pairs(spark, data_dir, from_files)
-    valid = output.quarantine(checkpoint(feeds.check_pairs(pairs)), *pairs.columns)
-    return feeds.to_stream(valid, feature_type=feature_type)
+    """Paired lines as ordered streams of encoded features. Invalid pairs and surplus lines are quarantined."""
+    valid = output.quarantine(checkpoint(feeds.check_pairs(pairs, layout)), *pairs.columns)
+    return feeds.to_stream(valid, layout, feature_type)
 
 
 def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:

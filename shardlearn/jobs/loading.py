@@ -63,6 +63,7 @@ def stream_dataset_load(
     spark: SparkSession,
     data_dir: str,
     *,
+    layout: feeds.FeedLayout = feeds.POWER_MARKET,
     feature_type: str = "float",
     from_files: bool = False,
     output: str | None = None,
@@ -71,8 +72,8 @@ def stream_dataset_load(
 
     Writes ``streams``, and ``quarantine`` with the invalid pairs and surplus lines.
     """
-    out = Output(spark, output)
-    return out.write("streams", inputs.feed_streams(spark, data_dir, from_files, out, feature_type))
+    out, pairs = Output(spark, output), inputs.feed_pairs(spark, data_dir, from_files, layout)
+    return out.write("streams", inputs.feed_streams(pairs, out, layout, feature_type))
 
 
 def list_files(spark: SparkSession, data_dir: str, *, extension: str = "tif", from_files: bool = False) -> DataFrame:

@@ -28,6 +28,7 @@ from shardlearn.plans.tasks import Tiling, local_table, map_groups, schema_of, s
 # Numbers that one probing job may return: 32 MiB. Large groups are optimised in waves that stay within it.
 WAVE_VALUES = 2**22
 MERGE_BRANCHES = 32
+STARTS_PER_TASK = 16
 TOTALS_SCHEMA = "model int, sums binary, peak double"
 
 
@@ -91,7 +92,8 @@ def optimise_groups(
             result = optimise_block(optimiser(start), Block(block.features, block.labels))
             yield {name: [value] for name, value in result.items()}
 
-    results = Tiling(starts, sharding.small_groups(rows), keys, split_held=False).map(optimise_whole, schema)
+    tiling = Tiling(starts, sharding.small_groups(rows), keys, split_held=False, lane_rows=STARTS_PER_TASK)
+    results = tiling.map(optimise_whole, schema)
     if not sharding.any_split:
         return results
 

@@ -138,7 +138,8 @@ class Tiling:
     part in a tile of its own.
 
     Pass ``split_held=False`` if the held side is known to be small in every group; it is then cheap to repeat,
-    so the lanes are made narrower. Held rows that agree in the columns ``together`` stay in one part.
+    so the lanes are made narrower. ``lane_rows`` narrows them further where each row is a lot of work. Held rows
+    that agree in the columns ``together`` stay in one part.
     """
 
     def __init__(
@@ -148,12 +149,13 @@ class Tiling:
         keys: Sequence[str],
         *,
         split_held: bool = True,
+        lane_rows: int | None = None,
         together: Sequence[str] = (),
     ):
         self.rows, self.held, self.keys = rows, held, list(keys)
         self.held_hash = F.xxhash64(*together) if together else row_hash(held)
         task_rows = TASK_ROWS.of(rows)
-        lane_rows = task_rows if split_held else max(task_rows // 4, 1)
+        lane_rows = lane_rows or (task_rows if split_held else max(task_rows // 4, 1))
         sides = rows.select(*keys, F.lit(False).alias("_held"))
         if split_held:
             sides = sides.union(held.select(*keys, F.lit(True)))

@@ -130,3 +130,11 @@ def test_segments_of_an_expiring_chain_give_the_sequential_result(spark, monkeyp
         series = to_pandas(expiring.expiring_accuracy(stream, ["key"], 35, 10, SvmSettings(RADIAL.kernel, 10)), "step")
     expected = brute_force.expiring_series(rbf(3), 10, np.arange(395), np.arange(395) // 10, features, labels, 35)
     np.testing.assert_array_equal(series[["step", "n_rows", "n_correct", "n_support"]], expected)
+
+
+def test_a_constant_column_serves_as_the_key_of_a_single_data_set(spark, either_way):
+    features, labels = noisy_classes(140, 0)
+    rows = labelled_groups(spark, {"a": (features, labels)}).selectExpr("7 AS key", "row_id", "features", "label")
+    decided = to_pandas(decide(rows, fit(rows, ["key"], RADIAL).models(), ["key"]), "row_id")
+    np.testing.assert_allclose(decided.decision, Svm(rbf(3), 1, features, labels).decide(features), atol=5e-3)
+    assert all(row.prediction == row.label for row in local.predict(rows, rows, ["key"], 1, cost=1).collect())
