@@ -28,16 +28,9 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
     equal vectors are at exactly 0.
     """
     k = min(k, len(points))
-    both = np.concatenate([queries, points]) - points.mean(axis=0)
-    rough = np.ones((len(both), both.shape[1] + 1), np.float32)
-    rough[:, :-1] = both / (np.abs(both).max(initial=0) or 1)
-    norms = squared_norms(rough[:, :-1])
-    (rough_queries, rough_points), (query_norms, point_norms) = (np.split(of, [len(queries)]) for of in (rough, norms))
-    rough_points *= -2
-    rough_points[:, -1] = point_norms
-    precision = np.finfo(np.float32)
-    slack = 4 * (points.shape[1] + 4) * (precision.eps * (query_norms + point_norms.max()) + precision.tiny)
-
+    eligible = _without_spare_copies(points, k)
+    points = points[eligible]
+    rough_queries, rough_points, slack = _rough_factors(queries, points)
     indices, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
     for chunk in chunks(len(queries), len(points), min_rows=max(points.shape[1] // 2, 32)):
         scores = rough_queries[chunk] @ rough_points.T
@@ -46,10 +39,34 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
         exact = _pair_distances(queries[chunk], points, query, point)
         firsts = np.searchsorted(query, np.arange(len(scores)))
         best = np.lexsort((exact, query))[firsts[:, None] + np.arange(k)]
-        indices[chunk], distances[chunk] = point[best], exact[best]
+        indices[chunk], distances[chunk] = eligible[point[best]], exact[best]
     return indices, distances
 
 
+def _without_spare_copies(points: np.ndarray, k: int) -> np.ndarray:
+    """The indices of the points, leaving out all but the first ``k`` copies of a vector if copies abound."""
+    norms = np.sort(squared_norms(points))
+    if not points.size or not (norms[4 * k :] == norms[: -4 * k]).any():
+        return np.arange(len(points))
+    as_bytes = np.ascontiguousarray(points).view(f"V{points[0].nbytes}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    return np.delete(np.arange(len(points)), order[k:][as_bytes[order[k:]] == as_bytes[order[:-k]]])
+
+
+def _rough_factors(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two matrices whose product orders each query's points by distance, and a bound on its error per query."""
+    both = np.concatenate([queries, points]) - points.mean(axis=0)
+    rough = np.ones((len(both), both.shape[1] + 1), np.float32)
+    rough[:, :-1] = both / (np.abs(both).max(initial=0) or 1)
+    rough_queries, rough_points = np.split(rough, [len(queries)])
+    query_norms, point_norms = np.split(squared_norms(rough[:, :-1]), [len(queries)])
+    rough_points *= -2
+    rough_points[:, -1] = point_norms
+    precision = np.finfo(np.float32)
+    slack = 4 * (points.shape[1] + 4) * (precision.eps * (query_norms + point_norms.max()) + precision.tiny)
+    return rough_queries, rough_points, slack
+
+
 def _bound_on_kth(scores: np.ndarray, k: int) -> np.ndarray:
     """A tight upper bound on each row's k-th smallest score: the k-th smallest of the minima of 16k sets."""
     n_sets = min(16 * k, scores.shape[1])

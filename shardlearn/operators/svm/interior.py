@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from shardlearn.functions.nearest import squared_norms
 from shardlearn.operators.svm.kernels import SvmSettings
 from shardlearn.operators.svm.smo import to_signs
 from shardlearn.plans.iteration import Block, Optimiser, Totals
@@ -46,8 +47,9 @@ class _RowVariables:
 
     def __init__(self, block: Block, settings: SvmSettings):
         features = settings.kernel.explicit_features(block.features)
-        self.design = np.column_stack([features, np.ones(len(features))]) * to_signs(block.labels)[:, None]
-        self.norms = np.square(self.design).sum(axis=1)
+        with_bias = np.column_stack([features, np.ones(len(features))])
+        self.design = np.multiply(with_bias, to_signs(block.labels)[:, None], order="C")
+        self.norms = squared_norms(self.design)
         self.duals, self.slacks = np.full((2, len(features)), settings.cost / 2), np.ones((2, len(features)))
         self.margins = np.zeros(len(features))
         self.n_steps = 0
@@ -56,6 +58,10 @@ class _RowVariables:
     def _refresh(self) -> None:
         self.scaling = 1 / ((self.slacks / self.duals).sum(axis=0) + DAMPING * self.norms)
 
+    def _along(self, direction: np.ndarray) -> np.ndarray:
+        """The change of each margin. Late steps magnify rounding, so a row must get the same bits in any block."""
+        return np.einsum("rf,f->r", self.design, direction)
+
     def pull(self, products: np.ndarray | float) -> np.ndarray:
         """What aiming for the given products of duals and slacks adds to each coefficient."""
         relative = products / self.duals
@@ -63,11 +69,12 @@ class _RowVariables:
 
     def changes(self, direction: np.ndarray, products: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """The changes of duals and slacks that go with a change of the weights."""
-        rise = self.scaling * (1 - self.margins - self.design @ direction) + self.pull(products)
+        rise = self.scaling * (1 - self.margins - self._along(direction)) + self.pull(products)
         duals = np.stack([rise, -rise])
         return duals, (products - self.slacks * duals) / self.duals - self.slacks
 
     def corrected_changes(self, step: Step) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`changes` for a step's target, allowing for the second-order error of its trial."""
         return self.changes(step.direction, step.target - np.multiply(*self.changes(step.trial)))
 
     def overshoot(self, duals: np.ndarray, slacks: np.ndarray) -> float:
@@ -75,10 +82,11 @@ class _RowVariables:
         return -min((duals / self.duals).min(), (slacks / self.slacks).min())
 
     def take(self, step: Step) -> None:
+        """Advance by one step."""
         duals, slacks = self.corrected_changes(step)
         self.duals += step.length * duals
         self.slacks += step.length * slacks
-        self.margins += step.length * (self.design @ step.direction)
+        self.margins += step.length * self._along(step.direction)
         self.n_steps += 1
         self._refresh()
 

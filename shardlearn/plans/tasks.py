@@ -73,6 +73,7 @@ def stream_groups(
     arrow_schema = to_arrow_schema(schema)
     placed, grouping = _partitioned(rows, keys, piece)
 
+    # Spark reads these annotations, and because of them hands over a group in batches and not as one table.
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named_key = {name: value.as_py() for name, value in zip(grouping, key)}
         for columns in function(batches):

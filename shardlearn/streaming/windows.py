@@ -6,10 +6,11 @@ Streams are rows of ``position``, ``features`` and a boolean ``label``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -51,13 +52,16 @@ def _absorb(
 
 def sliding_memory(stream: DataFrame, keys: Sequence[str], size: int, output: Output) -> LiveTable:
     """Maintain the table ``memories``: each stream's ``size`` highest positions, numbered by ``memory_pos``."""
+    if size < 1:
+        raise ValueError(f"size must be positive, not {size}")
     keys = list(keys)
     rows = stream.select(*keys, "position", "features", "label")
 
-    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Before the shuffle, drop the rows that their own partition already pushes out of the memory."""
-        while some := list(islice(batches, BATCHES_PER_TRIM)):
-            yield pd.concat(some).drop_duplicates([*keys, "position"]).sort_values("position").groupby(keys).tail(size)
+        for some in map(pa.Table.from_batches, batched(batches, BATCHES_PER_TRIM)):
+            positions = some.select([*keys, "position"]).to_pandas().drop_duplicates().sort_values("position")
+            yield from some.take(positions.groupby(keys).tail(size).index.to_numpy()).to_batches()
 
     def slide(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         memory, added = _absorb(state, arrivals, slice(-size, None))
@@ -65,10 +69,8 @@ def sliding_memory(stream: DataFrame, keys: Sequence[str], size: int, output: Ou
             columns = {"position": memory.positions, "features": list(memory.features), "label": memory.labels}
             yield pd.DataFrame({**dict(zip(keys, key)), **columns, "memory_pos": np.arange(len(memory.positions))})
 
-    if size < 1:
-        raise ValueError(f"size must be positive, not {size}")
     schema = schema_of(rows, rows.columns, "memory_pos int")
-    by_stream = rows.mapInPandas(trim, rows.schema).groupBy(*keys)
+    by_stream = rows.mapInArrow(trim, rows.schema).groupBy(*keys)
     changes = by_stream.applyInPandasWithState(slide, schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return upserting(changes, Changelog(output, "memories", [*keys, "memory_pos"], schema))
 

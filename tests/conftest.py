@@ -10,6 +10,9 @@ from shardlearn.session import build_session
 from shardlearn.sources.tables import SCHEMAS
 from tests.support import Tables, limits
 
+# The tests run thousands of tiny stages, on which the optimising compiler never pays for itself.
+SHORT_LIVED_JVM = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the job tests read")
@@ -18,7 +21,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(cores=min(os.cpu_count(), 4), memory="6g")
+    session = build_session(cores=min(os.cpu_count(), 4), memory="6g", settings=SHORT_LIVED_JVM)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -5,10 +5,12 @@ import pytest
 
 from shardlearn.operators.svm import expiring, incremental, local, multiclass
 from shardlearn.operators.svm.fitting import fit
+from shardlearn.operators.svm.interior import Path, follow_path
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
 from shardlearn.operators.svm.machine import fit_machine
 from shardlearn.operators.svm.regional import RegionalSvm
 from shardlearn.operators.svm.scoring import decide
+from shardlearn.plans.iteration import Block, optimise_block
 from shardlearn.plans.storage import Output
 from tests import brute_force
 from tests.brute_force import Svm, assert_optimal, linear, quadratic, rbf, sigmoid_kernel
@@ -56,6 +58,14 @@ def test_tiny_wide_repeated_and_unscaled_problems_are_solved(settings, kernel, s
         assert_optimal(kernel, settings.cost, features, labels, abs(machine.coefs), machine.bias)
 
 
+def test_a_row_reads_the_same_coefficient_off_the_path_in_any_block():
+    features, labels = noisy_classes(200, 0, width=6)
+    whole = Block(features, labels)
+    path = Path(QUADRATIC, optimise_block(follow_path(QUADRATIC, 6), whole)["steps"])
+    alone = [path.coefs(Block(features[[row]], labels[[row]]))[0] for row in range(len(labels))]
+    assert alone == list(path.coefs(whole))
+
+
 @pytest.mark.parametrize(
     "settings, kernel", [(RADIAL, rbf(3)), (QUADRATIC, quadratic), (SvmSettings(Kernel("sigmoid")), sigmoid_kernel)]
 )
