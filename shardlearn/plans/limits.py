@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,20 @@ BROADCAST_ROWS = Limit("spark.shardlearn.broadcastRows", 2**16)
 BROADCAST_BYTES = Limit("spark.shardlearn.broadcastBytes", 2**24)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def partition_count(frame: DataFrame) -> int:
-    """Partitions for a compute-heavy shuffle.
+    """Partitions for a compute-heavy shuffle: one per core, or on a cluster as many more as the session asks for.
 
     The count is given explicitly because adaptive execution merges partitions by their bytes, which says
     little about the cost of fitting a model on them.
     """
     spark = frame.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def max_pieces(frame: DataFrame) -> int:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative fits checkpoint once per pass; Spark drops the files of passes that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has dozens of stages, and loops repeat them; the default cache of 100 classes would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
