@@ -35,7 +35,7 @@ def gather_rows(spark: SparkSession, data_dir: str, *, output: str | None = None
     rows = inputs.all_readings(spark, data_dir).select(*IDENTITY, F.array(*MEASURES).alias("features"), "label")
     gathered = checkpoint(batches.gather(read_table(spark, data_dir, "row_picks"), rows, IDENTITY))
     Output(spark, output).write("unmatched_picks", gathered.filter("NOT found").select("pick_id", "list_id", *IDENTITY))
-    numbered = number_rows(gathered.filter("found"), ["list_id"], "pick_id", "new_pos")
+    numbered = number_rows(gathered.filter("found"), ["list_id"], "pick_id", "new_pos", sparse=True)
     return numbered.select("pick_id", "list_id", "new_pos", *IDENTITY, "features", "label")
 
 

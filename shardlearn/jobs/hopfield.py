@@ -240,7 +240,8 @@ def hopfield_random_recall(
     """
     stored = _folder_patterns(spark, data_dir, resolution, from_files, Output(spark, output))
     probe = images.random_bits(resolution * resolution, seed, *FOLDER, "probe_pos").alias("probe")
-    probes = number_rows(stored.drop("bits"), FOLDER, "row_id", "probe_pos").select(*FOLDER, "probe_pos", probe)
+    numbered = number_rows(stored.drop("bits"), FOLDER, "row_id", "probe_pos", sparse=True)
+    probes = numbered.select(*FOLDER, "probe_pos", probe)
 
     variants = F.posexplode(F.array("bits", images.invert("bits"))).alias("inverted", "recalled")
     known = stored.select(*FOLDER, variants).groupBy(*FOLDER, "recalled").agg(F.min("inverted").alias("inverted"))

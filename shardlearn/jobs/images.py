@@ -24,7 +24,7 @@ def pack_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the images of each shape into an ordered set, laid out by channel, row and column."""
     flat = inputs.grey_images(spark, data_dir).select("image_id", *SHAPE, "pixels")
     tensor = images.to_tensor(F.col("pixels"), F.col("height"), F.col("width"))
-    return number_rows(flat, SHAPE, "image_id", "image_pos").withColumn("tensor", tensor).drop("pixels")
+    return number_rows(flat, SHAPE, "image_id", "image_pos", sparse=True).withColumn("tensor", tensor).drop("pixels")
 
 
 def binarize_images(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:

@@ -146,7 +146,7 @@ def digit_set_load(
     out, stored = Output(spark, output), read_table(spark, data_dir, "digit_images")
     out.write("quarantine", digits.rejected_digits(stored))
     chosen = select_labels(digits.usable_digits(stored), labels).select("image_id", "split", "label", "pixels")
-    ordered = number_rows(chosen, ["split"], "image_id", "image_pos").select(
+    ordered = number_rows(chosen, ["split"], "image_id", "image_pos", sparse=True).select(
         "image_id", "split", "image_pos", "label", F.col("pixels").cast(f"array<{pixel_type}>")
     )
     return out.write("digits", ordered, partition_by=["split"])

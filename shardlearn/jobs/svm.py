@@ -95,6 +95,10 @@ def svm_fit_multiclass(
     return by_instance(voted, "label", "n_models", votes, "prediction")
 
 
+def _numbered_train(catalogue: Catalogue) -> DataFrame:
+    return number_rows(as_binary(catalogue.train()), DATASET, "row_id", "row_pos", sparse=True, total="n_rows")
+
+
 def svm_fit_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -110,7 +114,7 @@ def svm_fit_incremental(
     """
     out, catalogue = Output(spark, output), Catalogue(spark, data_dir, TWO_CLASSES)
     size = F.expr("greatest(100, (n_rows + 9) div 10)") if batch_size is None else batch_size
-    batched = number_rows(as_binary(catalogue.train()), DATASET, "row_id", "row_pos", total="n_rows").withColumns(
+    batched = _numbered_train(catalogue).withColumns(
         {"batch_id": batches.batch_of("row_pos", size), "n_batches": batches.batch_of(F.col("n_rows") - 1, size) + 1}
     )
     last = incremental.fit_batches(checkpoint(batched.drop("n_rows")), DATASET, settings)
@@ -133,19 +137,19 @@ def svm_update_support_vectors(
 
     def store(fitted: SvmFit, version: int) -> DataFrame:
         out.write(f"models/version={version}", fitted.models())
-        ordered = number_rows(fitted.support_vectors(), DATASET, "row_id", "vector_pos")
+        ordered = number_rows(fitted.support_vectors(), DATASET, "row_id", "vector_pos", sparse=True)
         return out.write(f"support_vectors/version={version}", ordered)
 
-    train = as_binary(Catalogue(spark, data_dir, TWO_CLASSES).train())
-    origin = F.expr("if(2 * row_pos < n_rows, 'old', 'new')").alias("origin")
-    rows = checkpoint(number_rows(train, DATASET, "row_id", "row_pos", total="n_rows").select(*train.columns, origin))
+    train = _numbered_train(Catalogue(spark, data_dir, TWO_CLASSES))
+    origin = F.expr("if(2 * row_pos < n_rows, 'old', 'new')")
+    rows = checkpoint(train.withColumn("origin", origin).drop("row_pos", "n_rows"))
     first = fit(rows.filter("origin = 'old'"), DATASET, settings)
     second = incremental.update(store(first, version=1), rows.filter("origin = 'new'"), DATASET, settings)
     store(second, version=2)
 
     first_alphas = first.rows.select(*identity, "origin", F.abs("coef").alias("first_alpha"))
     second_alphas = second.rows.select(*identity, "origin", F.abs("coef").alias("second_alpha"))
-    sourced = number_rows(second_alphas, [*DATASET, "origin"], "row_id", "source_pos")
+    sourced = number_rows(second_alphas, [*DATASET, "origin"], "row_id", "source_pos", sparse=True)
     traced = first_alphas.join(sourced, [*identity, "origin"], "full")
     return by_instance(traced, "origin", "first_alpha", "second_alpha", "source_pos")
 

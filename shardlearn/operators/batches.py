@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import floor_divide
-from shardlearn.plans.ordering import id_block, number_rows
+from shardlearn.plans.ordering import BLOCK_BITS, id_block, number_rows
 from shardlearn.plans.skew import Sharding, salted_join
 
 # The label that stands for "any other class".
@@ -43,7 +43,8 @@ def gather(picks: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
 def concat(first: DataFrame, second: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per group, all of ``first`` (``side`` 0) and then all of ``second`` (``side`` 1), numbered by ``new_pos``."""
     both = first.withColumn("side", F.lit(0)).unionByName(second.withColumn("side", F.lit(1)))
-    return number_rows(both, keys, order, "new_pos", block=F.struct("side", id_block(order)))
+    block = F.shiftleft(F.col("side").cast("long"), 64 - BLOCK_BITS) + id_block(order)
+    return number_rows(both, keys, order, "new_pos", block=block, sparse=True)
 
 
 def zip_by_position(

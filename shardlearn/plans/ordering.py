@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import checkpoint
 
 BLOCK_BITS = 13
+# Three tiers of 17 bits cover the other 51 bits of an id, with at most 131072 counts in any running total.
+TIERS, TIER_BITS = 3, 17
 
 
 def id_block(column: str) -> Column:
@@ -30,6 +33,23 @@ def with_range_blocks(rows: DataFrame, keys: Sequence[str], order: str, name: st
     return checkpoint(rows.repartitionByRange(*keys, order).withColumn(name, F.spark_partition_id()))
 
 
+def _offsets(sizes: DataFrame, keys: Sequence[str], tiers: int) -> DataFrame:
+    """From each ``_block``'s ``_size``: the rows before it in its group, ``_offset``, and the group's ``_total``."""
+
+    def before(*partition: str) -> Column:
+        return F.sum("_size").over(Window.partitionBy(*partition).orderBy("_block")) - F.col("_size")
+
+    if tiers == 1:
+        total = F.sum("_size").over(Window.partitionBy(*keys))
+        return sizes.select(*keys, "_block", before(*keys).alias("_offset"), total.alias("_total"))
+    parent = F.shiftright("_block", TIER_BITS)
+    parent_sizes = sizes.groupBy(*keys, parent.alias("_block")).agg(F.sum("_size").alias("_size"))
+    outer = _offsets(parent_sizes, keys, tiers - 1).withColumnRenamed("_block", "_parent")
+    inner = sizes.withColumn("_parent", parent).withColumn("_before", before(*keys, "_parent"))
+    nested = inner.join(outer.hint("shuffle_hash"), [*keys, "_parent"])
+    return nested.select(*keys, "_block", F.expr("_offset + _before AS _offset"), "_total")
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -37,29 +57,28 @@ def number_rows(
     name: str,
     *,
     block: Column | None = None,
+    sparse: bool = False,
     total: str | None = None,
 ) -> DataFrame:
     """Add column ``name``: the position of each row in its group by ``order``, from 0 and without gaps.
 
     ``order`` must be non-null and unique within a group. ``block`` must never decrease along it, and defaults
     to :func:`id_block`. ``total`` names an optional further column for the size of the group.
+
+    Line and sequence numbers fill their blocks. Ids may be so ``sparse`` that each row is a block of its own; the
+    blocks are then counted first and, if they are many, added up in tiers, which bounds every task's share.
     """
     # The join below implies this filter. Stating it for both branches lets them share the shuffles before it.
     blocked = rows.withColumn("_block", id_block(order) if block is None else block).filter("_block IS NOT NULL")
     block_keys = [*keys, "_block"]
-    group = Window.partitionBy(*keys)
-    offsets = (
-        blocked.groupBy(*block_keys)
-        .agg(F.count("*").alias("_size"))
-        .select(
-            *block_keys,
-            (F.sum("_size").over(group.orderBy("_block")) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(group).alias("_total"),
-        )
-    )
+    sizes = blocked.groupBy(*block_keys).agg(F.count("*").alias("_size"))
+    tiers = 1
+    if sparse:
+        measured = Lookup(sizes, block_keys)
+        sizes, tiers = measured.table, 1 if measured.is_small else TIERS
     ranked = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy(*block_keys).orderBy(order)))
     added = [F.expr("_offset + _rank - 1").alias(name)] + ([F.col("_total").alias(total)] if total else [])
-    return ranked.join(offsets.hint("shuffle_hash"), block_keys).select(*rows.columns, *added)
+    return ranked.join(_offsets(sizes, keys, tiers).hint("shuffle_hash"), block_keys).select(*rows.columns, *added)
 
 
 def number_sorted_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
