@@ -65,9 +65,7 @@ class Lookup:
         head = facts.limit(max_rows + 1).toArrow()
         self.is_empty = head.num_rows == 0
         self.is_small = head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES.of(facts)
-        if self.is_empty:
-            self.table = facts.limit(0)
-        elif self.is_small:
+        if self.is_small:
             self.table = facts.sparkSession.createDataFrame(head, facts.schema)
         else:
             self.table = Output(facts.sparkSession).write("lookup", facts)

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    # Readings of power markets. seq is the producer's position; a reading may be delivered more than once.
     "stream_readings": (
         "stream_id bigint, seq bigint, c1 double, c2 double, c3 double, c4 double, c5 double, c6 double, "
         "c7 double, c8 double, label int"
     ),
+    # Index lists into those streams, ordered by pick_id.
     "row_picks": "pick_id bigint, list_id bigint, stream_id bigint, seq bigint",
+    # The lines of each feed's data file and label file. A line may be delivered more than once.
     "feed_lines": "feed_id bigint, line_no bigint, line string",
     "feed_labels": "feed_id bigint, line_no bigint, line string",
+    # The lines of tab-separated labelled files. Line 0 is the header.
     "dataset_lines": "file_path string, line_no bigint, line string",
+    # The catalogue of labelled data sets, and their rows.
     "datasets": "dataset_id bigint, n_features int, n_classes int",
     "instances": "instance_id bigint, dataset_id bigint, split string, features array<double>, label int",
+    # Networks and two-class kernel models, each for one data set.
     "cascade_networks": (
         "network_id bigint, dataset_id bigint, "
         "hidden_units array<struct<transfer: string, weights: array<double>, bias: double>>, "
@@ -24,7 +30,9 @@ SCHEMAS = {
         "model_id bigint, dataset_id bigint, kernel string, gamma double, degree int, coef0 double, bias double, "
         "vectors array<struct<coef: double, features: array<double>>>"
     ),
+    # Loss histories of training runs. Epoch 0 is before training.
     "loss_log": "run_id bigint, epoch int, loss float",
+    # Grey images, row by row from 0 to 1, and the files of image folders.
     "digit_images": "image_id bigint, split string, height int, width int, pixels array<float>, label int",
     "image_files": "file_id bigint, folder string, file_name string, content binary",
 }

@@ -1,12 +1,20 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from shardlearn.__main__ import main, parse_parameters
+from shardlearn.__main__ import all_jobs, main, parse_parameters
 from shardlearn.jobs.evaluation import prequential_svm
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### (\w+)$", text, re.MULTILINE) == list(all_jobs())
+
+
 def test_parameters_reach_into_settings():
     assignments = ["window_size=200", "settings.cost=10", "settings.kernel.name=poly", "output=/somewhere"]
     parameters = parse_parameters(prequential_svm, assignments)
