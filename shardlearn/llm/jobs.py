@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm import packing, recompression, separator_scan, simhash, suffix_array, token_files
+from shardlearn.llm import (
+    decontamination,
+    language,
+    multi_index,
+    packing,
+    recompression,
+    separator_scan,
+    simhash,
+    suffix_array,
+    token_files,
+    toxicity,
+)
 from shardlearn.llm.corpus import read_table
 from shardlearn.llm.tokenizing import Encoder, tokenizer_path
 from shardlearn.plans.storage import Output
 
+# The judgements in the table of labels, in the order in which the chain predicts them.
+CATEGORIES = ("quality", "toxic")
+
 
 def substring_dedup(spark: SparkSession, data_dir: str, *, window: int = 35) -> DataFrame:
     """Remove every repeated run of ``window`` words, and report counts and a digest of each document's other words."""
@@ -73,3 +89,39 @@ def token_counts(
     contents = token_files.write_token_stream(read_table(spark, data_dir, "documents"), folder, encoder)
     counts = separator_scan.count_tokens(spark, folder, end_id, encoder.dtype)
     return contents.join(counts, ["file", "position_in_file"]).select("doc_id", "n_tokens")
+
+
+def toxicity_filter(
+    spark: SparkSession, data_dir: str, *, categories: Sequence[str] = CATEGORIES, threshold: float = 0.5
+) -> DataFrame:
+    """Fit a chain over the labelled ``categories``, and flag the documents that are likely to be in the last one."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.fit(docs, read_table(spark, data_dir, "labels"), categories).score(docs)
+    score = F.col("probability")[categories[-1]]
+    return scored.select("doc_id", score.alias("toxicity"), (score >= threshold).alias("toxic"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents and predict that of each, marking those held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = language.fit(docs.filter(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str, *, threshold: float = 0.9) -> DataFrame:
+    """Link embeddings with a cosine of at least ``threshold``, and keep the smallest id of each connected group."""
+    return multi_index.near_duplicates(read_table(spark, data_dir, "embeddings"), threshold)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str, *, min_similarity: float = 0.5) -> DataFrame:
+    """Flag the documents that copy benchmark items, and name the item that each copies most closely."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    copies = decontamination.find_copies(docs, benchmark, min_similarity=min_similarity)
+    closest = copies.groupBy("doc_id").agg(F.count("*").alias("n"), F.expr("max(struct(similarity, item_id)) AS top"))
+    return docs.select("doc_id").join(closest, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n IS NOT NULL AS contaminated",
+        "zeroifnull(n) AS n_items",
+        "zeroifnull(top.similarity) AS similarity",
+        "top.item_id",
+    )
