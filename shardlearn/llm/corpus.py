@@ -27,6 +27,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 PORTION_BYTES = 2**21
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,8 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Compute ``frame`` once, into a new Parquet table in the shared folder."""
-    return Output(frame.sparkSession).write(name, frame)
+    """Compute ``frame`` once, into a new Parquet table in the shared folder, and free its shuffles at once."""
+    conf = frame.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        return Output(frame.sparkSession).write(name, frame)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def texts_of(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

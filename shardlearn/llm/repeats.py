@@ -173,7 +173,9 @@ class Corpus:
     @classmethod
     def of(cls, docs: DataFrame, keep: Sequence[str] = ()) -> Corpus:
         """A document is an id, which may be null, together with a text: ``doc`` is ``doc_id`` and a checksum."""
-        return cls(texts_of(docs, keep).withColumn("doc", F.struct("doc_id", F.hash("text").alias("checksum"))))
+        # The cast gives the key the nullable fields that it has in stored tables; otherwise each join would reshuffle.
+        key = F.struct("doc_id", F.hash("text")).cast("struct<doc_id: bigint, checksum: int>")
+        return cls(texts_of(docs, keep).withColumn("doc", key))
 
     def repeats(self, anchoring: Anchoring, comparison: Comparison) -> DataFrame:
         """``doc``, the bytes from ``start`` to ``end`` and the further columns of all that ``comparison`` finds."""
