@@ -10,20 +10,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shardlearn.functions.arrow import to_vector
 from shardlearn.llm.text import BLOCK, Texts, is_space, offsets_of, ranges
 
 # Text that is encoded at a time, and the most words and bytes of words that a worker remembers.
-ENCODING_BYTES = 2**23
-REMEMBERED_WORDS, REMEMBERED_BYTES = 2**20, 2**24
+ENCODING_BYTES = 2**22
+REMEMBERED_WORDS, REMEMBERED_BYTES = 2**19, 2**23
 WORDS_PER_CALL = 4096
 
 # Pre-tokenizer patterns that start a new token wherever `_word_cuts` cuts, as the byte-level pattern does.
 WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 # The characters beyond ASCII that a pattern may take for white space.
 WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200C)))
+# Words of these letters (Latin, Greek and Cyrillic) are normalised letter by letter, which is much faster.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x386, 0x460)])))
 
 
 def tokenizer_path(name: str) -> str:
@@ -50,16 +53,17 @@ def _works_by_word(definition: dict) -> bool:
             return step["pattern"].get("Regex") in WORD_PATTERNS and step["invert"] and step["behavior"] == "Removed"
         return is_byte_level(step) and step.get("use_regex", True)
 
-    def lies_in_a_word(token: dict) -> bool:
+    def is_a_mark_in_a_word(token: dict) -> bool:
         n_words = len(_word_cuts(Texts.of(pa.array([f"a{token['content']}"])))) - 1
-        return n_words == 1 and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        is_plain = token["content"].isalpha()
+        return n_words == 1 and not (is_plain or token["lstrip"] or token["rstrip"] or token["single_word"])
 
     splitters = _steps(definition.get("pre_tokenizer"), "pretokenizers")
     return (
         any(map(splits_words, splitters[:1]))
         and all(map(is_byte_level, splitters[1:]))
         and all(map(keeps_words_apart, _steps(definition.get("normalizer"), "normalizers")))
-        and all(map(lies_in_a_word, definition.get("added_tokens", [])))
+        and all(map(is_a_mark_in_a_word, definition.get("added_tokens", [])))
     )
 
 
@@ -103,13 +107,38 @@ class Encoder:
         tokenizer.encode_special_tokens = self.plain_text
         return tokenizer
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the tokenizer hands its model for each plain letter within a word, and for a space before one."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def parts(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [part for part, _ in splitter.pre_tokenize_str(normal)]
+
+        within = {ord(letter): parts(f"a{letter}a") for letter in PLAIN_LETTERS}
+        return {code: own[0][1:-1] for code, own in within.items() if len(own) == 1} | {ord(" "): parts(" a")[0][:-1]}
+
+    def _ids_of_texts(self, texts: pa.Array) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+
+    def _ids_of_words(self, words: pa.Array) -> list[list[int]]:
+        """Plain words go straight to the tokenizer's model."""
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+        is_plain = pc.match_substring_regex(words, f"^ ?[{''.join(map(chr, spelling)).strip()}]+$")
+        others = iter(self._ids_of_texts(words.filter(pc.invert(is_plain))))
+        return [
+            [token.id for token in tokenize(word.translate(spelling))] if plain else next(others)
+            for word, plain in zip(to_vector(words), to_vector(is_plain).tolist())
+        ]
+
     def _learn(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of ``words``, which begin with the known ones. The first to come are remembered."""
         known, known_ids, known_offsets = self._known
+        ids_of = self._ids_of_words if self.by_word else self._ids_of_texts
         ids, lengths = [known_ids], [np.diff(known_offsets)]
         for first in range(len(known), len(words), WORDS_PER_CALL):
-            new = words.slice(first, WORDS_PER_CALL).to_pylist()
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            encoded = ids_of(words.slice(first, WORDS_PER_CALL))
             ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype))
             lengths.append(np.fromiter(map(len, encoded), np.int64))
         ids, offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))

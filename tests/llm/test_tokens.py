@@ -60,6 +60,12 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert_encodes(encoder(name), name, texts)
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_plain_letters_are_spelled_as_the_tokenizer_does(name):
+    letters = tokenizing.PLAIN_LETTERS
+    assert_encodes(encoder(name), name, [" ".join(letters), prose("any letters", 3000, letters)])
+
+
 def test_a_full_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 20)
     forgetful = Encoder(tokenizer_path(BYTE_LEVEL), end_id=2)
