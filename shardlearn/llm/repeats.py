@@ -3,7 +3,7 @@
 Every window gets an *anchor*: a hash that depends on its content alone and that neighbouring windows tend to share.
 A run of windows with one anchor is a *stretch*, and its text is a *piece*. Equal windows have equal anchors, so
 
-1. a stretch whose anchor occurs nowhere else holds no repeat, and is dropped before any text moves;
+1. a stretch whose anchor occurs nowhere else is dropped before any text moves, unless it may repeat itself;
 2. equal pieces are reduced to one, however many documents hold them;
 3. the distinct pieces of one anchor, a *bucket*, are compared exactly in one task.
 
@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from shardlearn.functions.arrow import Columns, to_batch, to_vector
+from shardlearn.functions.arrow import Columns, columns_of, to_batch, to_vector
 from shardlearn.llm.corpus import portions, stored, texts_of
 from shardlearn.llm.text import Spans, Texts, gram_hashes, owners, per_window, ranges, slide
 from shardlearn.plans.limits import TASK_ROWS, partition_count
@@ -63,8 +63,8 @@ class Anchoring:
         slack = self.slack // NARROWING
         return replace(self, slack=slack, anchors=partial(minimizers, slack=slack))
 
-    def stretches(self, texts: Texts) -> tuple[np.ndarray, Spans]:
-        """The anchor and the bytes of each stretch. Periodic text is cut so that no piece is two windows long."""
+    def stretches(self, texts: Texts) -> tuple[np.ndarray, Spans, list[bool]]:
+        """The anchor and the bytes of each stretch, and whether it may be periodic. No piece is two windows long."""
         words = texts.words() if self.of_words else None
         units, bounds = (texts.hash(words), texts.bounds(words)) if words else texts
         anchors = per_window(units, self.window, self.anchors)
@@ -75,7 +75,11 @@ class Anchoring:
         run = owners(n_parts)
         first = first[run] + self.window * ranges(0, n_parts)
         end = np.minimum(beyond[run], first + self.window) + self.window - 1
-        return anchors[first], Spans(words.starts[first], words.ends[end - 1]) if words else Spans(first, end)
+        # If two windows of a stretch are equal, the core that all its windows cover occurs again further on.
+        raw, size = units.tobytes(), units.itemsize
+        cores = zip(*(size * np.stack([end - self.window, first + self.window, end])).tolist())
+        periodic = [raw.find(raw[start:stop], start + size, limit) >= 0 for start, stop, limit in cores]
+        return anchors[first], Spans(words.starts[first], words.ends[end - 1]) if words else Spans(first, end), periodic
 
 
 @dataclass(frozen=True)
@@ -98,28 +102,27 @@ def _rank_among_equals(values: np.ndarray) -> np.ndarray:
 
 
 def _shared_stretches(corpus: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """``doc``, ``anchor``, ``piece`` (a digest), ``start`` and ``length`` of the stretches whose anchor recurs."""
+    """``doc``, ``anchor``, ``piece`` (a digest), ``start`` and ``length`` of the stretches that may hold repeats."""
 
     def describe(batch: pa.RecordBatch) -> pa.Table:
         texts = Texts.of(batch["text"])
-        anchors, (starts, ends) = anchoring.stretches(texts)
+        anchors, (starts, ends), periodic = anchoring.stretches(texts)
         raw, rows = texts.data.tobytes(), texts.row_of(starts)
         digests = [xxh3_128_digest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         place = {"doc": batch["doc"].take(rows), "start": starts - texts.offsets[rows], "length": ends - starts}
-        return pa.table({"anchor": anchors.view(np.int64), "piece": pa.array(digests, pa.binary()), **place})
+        content = {"piece": pa.array(digests, pa.binary()), "periodic": pa.array(periodic, pa.bool_())}
+        return pa.table({"anchor": anchors.view(np.int64), **content, **place})
 
     def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
         found = pa.concat_tables(map(describe, portions(batch)))
-        yield {name: found[name] for name in found.column_names} | {
-            "lane": _rank_among_equals(to_vector(found["anchor"])) // 2
-        }
+        yield columns_of(found) | {"lane": _rank_among_equals(to_vector(found["anchor"])) // 2}
 
     # Two stretches prove that an anchor recurs, so a batch sends only its first two to lane 0 to be counted and
     # spreads the others. The sort gives a retried task the same batches, and thus the same lanes.
-    schema = schema_of(corpus, ["doc"], "anchor long, piece binary, start int, length int, lane int")
+    schema = schema_of(corpus, ["doc"], "anchor long, piece binary, start int, length int, periodic boolean, lane int")
     stretches = map_batches(corpus.select("doc", "text").sortWithinPartitions("doc"), scan, schema)
     counted = stretches.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "lane")))
-    return counted.filter("n > 1 OR lane > 0").drop("n", "lane")
+    return counted.filter("n > 1 OR lane > 0 OR periodic").drop("n", "lane", "periodic")
 
 
 def _wanted(pieces: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from shardlearn.functions.arrow import Columns, columns_of
 from shardlearn.llm.corpus import map_texts, stored
 from shardlearn.llm.repeats import SPANS, Anchoring, Comparison, Corpus, covered, minimizers, span_lists
-from shardlearn.llm.text import Spans, Texts, gram_hashes, offsets_of, owners, per_window, ranges
+from shardlearn.llm.text import Spans, Texts, gram_hashes, owners, per_window, ranges
 from shardlearn.plans.skew import salted_join
 from shardlearn.plans.tasks import schema_of
 

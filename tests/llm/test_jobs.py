@@ -62,7 +62,8 @@ def test_tokens_are_exported_and_counted(spark, texts):
 
 
 def test_packing_needs_the_fewest_sequences(spark, texts):
-    ids, pieces = encoded("word_bpe_49k.json", texts, 1), jobs.sequence_packing(spark, tables_folder("sf0.001")).collect()
+    ids = encoded("word_bpe_49k.json", texts, 1)
+    pieces = jobs.sequence_packing(spark, tables_folder("sf0.001")).collect()
     assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
     total = sum(map(len, ids.values()))
     assert sum(row.length for row in pieces) == total

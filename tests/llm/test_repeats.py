@@ -31,7 +31,8 @@ def planted():
         *[f"{prose(n + 10, n % 40)} {passage} {prose(-n - 10, 25)}" for n in range(80)],
         "é" + prose("accents", 50) + "é",
         "©" + prose("accents", 50) + "è",
-        "ab " * 17 + "ab",
+        *[f"just{n} " * n for n in (28, 29, 30, 35, 36)],
+        *[f"{prose(f'period {n}', n)} " * (44 // n + 1) for n in range(2, 9)],
         prose("long", 40_000) + " " + passage,
     ]
     listed_twice = (900, prose("twice", 80))
