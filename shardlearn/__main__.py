@@ -7,6 +7,7 @@ import ast
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,11 @@ from shardlearn.session import build_session
 JOB_MODULES = (loading, batches, images, neighbors, hopfield, networks, svm, evaluation, live)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -50,9 +51,9 @@ def parse_parameters(job: Callable[..., DataFrame], assignments: Sequence[str])
     return parameters
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show or write its result."""
-    jobs = all_jobs()
+    jobs = all_jobs(modules)
     listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="shardlearn", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.functions.vectors import is_finite
 from shardlearn.jobs import inputs
 from shardlearn.operators import batches, encoding, windows
 from shardlearn.operators.windows import CountWindow
@@ -18,12 +20,21 @@ from shardlearn.sources.readings import IDENTITY, MEASURES, STREAM
 from shardlearn.sources.tables import read_table
 
 
-def select_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select from each stream by a range, its second half, and by a mask, its rising prices, keeping the order."""
-    stream = inputs.all_readings(spark, data_dir).select(*IDENTITY, "label")
-    numbered = number_rows(stream, STREAM, "seq", "old_pos", total="n_rows")
-    second_half, rising = F.expr("old_pos >= n_rows div 2"), F.col("label") == 1
-    selected = batches.select_rows(numbered, STREAM, "old_pos", range=second_half, mask=rising)
+def select_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    positions: batches.Selection = "old_pos >= n_rows div 2",
+    mask: batches.Selection = "label = 1",
+) -> DataFrame:
+    """Select from each stream by a range of ``positions`` and by a ``mask``, keeping the order.
+
+    Each is a first and a last position, or a condition on a reading's columns, its ``old_pos`` and its stream's
+    ``n_rows``. By default they are the second half and the rising prices.
+    """
+    numbered = number_rows(inputs.all_readings(spark, data_dir), STREAM, "seq", "old_pos", total="n_rows")
+    in_range, masked = (batches.as_condition(selection, "old_pos") for selection in (positions, mask))
+    selected = batches.select_rows(numbered, STREAM, "old_pos", range=in_range, mask=masked)
     return selected.select("selection", *IDENTITY, "old_pos", "new_pos", "label")
 
 
@@ -128,6 +139,22 @@ def cyclical_encode(
     """
     fitted = encoding.CyclicalEncoding.fit(read_table(spark, data_dir, "stream_readings"), STREAM, columns)
     saved, rows = fitted.save(Output(spark, output)), inputs.all_readings(spark, data_dir).select(*IDENTITY, *columns)
-    for column in columns:
-        rows = saved.transform(rows, column)
-    return rows.drop(*columns)
+    return saved.transform(rows, *columns).drop(*columns)
+
+
+def cyclical_encode_later_rows(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = ("c3", "c5"), output: str | None = None
+) -> DataFrame:
+    """Fit cyclical encodings on the earlier half of each stream, save them, and apply them to the later half.
+
+    ``<column>_unseen`` marks a finite value that a discrete encoding has no angle for.
+    """
+    out, stream = Output(spark, output), inputs.all_readings(spark, data_dir).select(*IDENTITY, *columns)
+    numbered = checkpoint(number_rows(stream, STREAM, "seq", "row_pos", total="n_rows"))
+    encoding.CyclicalEncoding.fit(numbered.filter("2 * row_pos < n_rows"), STREAM, columns).save(out)
+    saved = encoding.CyclicalEncoding.load(spark, out.folder, STREAM)
+    results = [
+        (f"{name}_sin", f"{name}_cos", (is_finite(name) & F.isnull(f"{name}_sin")).alias(f"{name}_unseen"))
+        for name in columns
+    ]
+    return saved.transform(numbered.filter("2 * row_pos >= n_rows"), *columns).select(*IDENTITY, *chain(*results))

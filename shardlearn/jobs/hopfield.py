@@ -16,7 +16,7 @@ from shardlearn.operators.noise import add_noise
 from shardlearn.plans.ordering import number_rows
 from shardlearn.plans.skew import salted_join
 from shardlearn.plans.storage import Output, checkpoint
-from shardlearn.sources.digits import DIGITS, SHAPE, SIDE, TRAIN
+from shardlearn.sources.digits import DIGITS, SHAPE, SIDE, TEST, TRAIN
 from shardlearn.sources.instances import DATASET, Catalogue, by_instance
 
 FOLDER = ["folder"]
@@ -25,7 +25,7 @@ FOLDER = ["folder"]
 def hopfield_fit(spark: SparkSession, data_dir: str, *, threshold: float = 0.5, output: str | None = None) -> DataFrame:
     """Store all binarised training digits in one memory and list its weights.
 
-    Writes ``memories``, which ``hopfield.recall_groups`` accepts as it is read back.
+    Writes ``memories``, which ``hopfield_recall_saved`` reads back.
     """
     bits = images.to_bit_string("pixels", threshold).alias("bits")
     train = inputs.usable_digits(spark, data_dir).filter(TRAIN)
@@ -34,6 +34,30 @@ def hopfield_fit(spark: SparkSession, data_dir: str, *, threshold: float = 0.5,
     return hopfield.weights(memories, SHAPE).drop(*SHAPE)
 
 
+def hopfield_recall_saved(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    memories: str | None = None,
+    grey_images: DataFrame | None = None,
+    threshold: float = 0.5,
+    output: str | None = None,
+) -> DataFrame:
+    """Recall every test digit, or the caller's ``grey_images``, with the ``memories`` that ``hopfield_fit`` saved.
+
+    Given ``memories``, no training image is read; without, ``hopfield_fit`` runs first. Images need ``image_id``,
+    ``height``, ``width`` and ``pixels``. Writes ``recalled_images``.
+    """
+    out = Output(spark, output)
+    if memories is None:
+        hopfield_fit(spark, data_dir, threshold=threshold, output=out.folder)
+    grey = inputs.usable_digits(spark, data_dir).filter(TEST) if grey_images is None else grey_images
+    states = grey.select(*SHAPE, "image_id", images.to_bit_string("pixels", threshold).alias("bits"))
+    recalled = hopfield.recall_with_weights(states, "bits", spark.read.parquet(memories or out.path("memories")), SHAPE)
+    columns = ["image_id", "first_state", "recalled AS final_state", "n_updates", "unsettled AS two_cycle"]
+    return out.write("recalled_images", recalled.selectExpr(*columns))
+
+
 def _recall_digits(
     spark: SparkSession, data_dir: str, labels: Sequence[int], threshold: float, max_updates: int | None
 ) -> DataFrame:

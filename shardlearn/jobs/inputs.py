@@ -25,7 +25,8 @@ def labelled_lines(spark: SparkSession, data_dir: str, folder: str, from_files:
 
 def labelled_rows(lines: DataFrame, output: Output, feature_type: str = "float") -> DataFrame:
     """The valid records among ``lines``, with their line number as ``row_id``. The others are quarantined."""
-    checked = checkpoint(labelled_files.check_lines(lines, feature_type))
+    parsed = labelled_files.check_lines(lines, feature_type)
+    checked = checkpoint(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     records = output.quarantine(checked, "file_path", "line_no", "line").filter("is_record")
     return records.select("file_path", F.col("line_no").alias("row_id"), "features", "label")
 
@@ -56,11 +57,9 @@ def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_files(spark: SparkSession, data_dir: str, from_files: bool, folders: list[str] | None = None) -> DataFrame:
-    """The files of the given folders, or of all."""
-    if from_files and folders:
-        return files.read_contents(spark, [f"{data_dir}/{folder}" for folder in folders], recursive=False)
+    """The files of the given folders, or of all. ``files.with_content`` reads those that are needed."""
     if from_files:
-        return files.read_contents(spark, [data_dir], recursive=True)
+        return files.list_folders(spark, [f"{data_dir}/{folder}" for folder in folders or [""]], recursive=not folders)
     stored = read_table(spark, data_dir, "image_files")
     return stored.filter(F.col("folder").isin(folders)) if folders else stored
 
@@ -68,7 +67,7 @@ def image_files(spark: SparkSession, data_dir: str, from_files: bool, folders: l
 def readable_images(stored: DataFrame, output: Output, resolution: int, pixel_type: str = "float") -> DataFrame:
     """The TIFF files among ``stored`` as square grey images. Unreadable ones are quarantined."""
     named = stored.filter(has_extension(F.col("file_name"), tiff.EXTENSION))
-    decoded = checkpoint(tiff.decode_images(named, resolution, pixel_type))
+    decoded = checkpoint(tiff.decode_images(files.with_content(named), resolution, pixel_type))
     return output.quarantine(decoded, "file_id", "folder", "file_name")
 
 

@@ -12,7 +12,7 @@ from shardlearn.jobs import inputs
 from shardlearn.operators.batches import REST, select_labels
 from shardlearn.plans.ordering import number_rows, number_sorted_rows
 from shardlearn.plans.storage import Output, accepted, checkpoint
-from shardlearn.sources import digits, feeds, labelled_files, tiff
+from shardlearn.sources import digits, feeds, files, labelled_files, tiff
 from shardlearn.sources.tables import read_table
 
 
@@ -86,7 +86,8 @@ def list_files(spark: SparkSession, data_dir: str, *, extension: str = "tif", fr
 
 def to_grayscale(spark: SparkSession, data_dir: str, *, from_files: bool = False) -> DataFrame:
     """Decode every readable TIFF, whatever its name, into grey intensities at its own size."""
-    return accepted(tiff.decode_images(inputs.image_files(spark, data_dir, from_files).select("file_id", "content")))
+    stored = files.with_content(inputs.image_files(spark, data_dir, from_files))
+    return accepted(tiff.decode_images(stored.select("file_id", "content")))
 
 
 def image_folder_load(
@@ -123,8 +124,8 @@ def image_load_by_name(
 ) -> DataFrame:
     """Load the image of one name from each folder, with the ``status`` ok, missing or unreadable."""
     stored = inputs.image_files(spark, data_dir, from_files, folders)
-    named = stored.filter(F.col("file_name") == f"{name}.{tiff.EXTENSION}").select("folder", "file_id", "content")
-    sought = stored.select("folder").distinct().join(named, "folder", "left")
+    named = files.with_content(stored.filter(F.col("file_name") == f"{name}.{tiff.EXTENSION}"))
+    sought = stored.select("folder").distinct().join(named.select("folder", "file_id", "content"), "folder", "left")
     status = F.when(F.col("file_id").isNull(), "missing").when(F.col("reason").isNull(), "ok").otherwise("unreadable")
     decoded = tiff.decode_images(sought, resolution, pixel_type)
     return decoded.select("folder", status.alias("status"), "file_id", "pixels")

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from shardlearn.jobs import inputs
 from shardlearn.operators import metrics, neighbors
+from shardlearn.operators.batches import Selection, as_condition
 from shardlearn.operators.svm import local
-from shardlearn.plans.storage import Output
+from shardlearn.plans.ordering import number_rows
+from shardlearn.plans.skew import Lookup
+from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.sources import readings
 from shardlearn.sources.digits import SHAPE
 from shardlearn.sources.instances import DATASET, Catalogue, by_instance
 from shardlearn.sources.readings import STREAM
 
+# A caller's own instances, or the path of a Parquet table of them; None stands for the stored ones.
+Rows = DataFrame | str | None
+FIVE_FOLDS = tuple(f"row_pos % 5 = {fold}" for fold in range(5))
+
 
 def euclidean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the distance from each data set's first test instance to all its training instances."""
@@ -45,31 +52,115 @@ def knn_join(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     )
 
 
-def knn_predict(spark: SparkSession, data_dir: str, *, k: int = 10, output: str | None = None) -> DataFrame:
-    """Classify each test instance by the majority label of its nearest training instances.
+def _sides(catalogue: Catalogue, train: Rows, queries: Rows, stored_queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        catalogue.train() if train is None else catalogue.own_rows(train, labelled=True),
+        stored_queries if queries is None else catalogue.own_rows(queries).withColumn("label", F.lit(None).cast("int")),
+    )
+
+
+def _report_sizes(catalogue: Catalogue, train: DataFrame, k: int, out: Output) -> Lookup:
+    """Each data set's ``n_train``. Those below ``k`` are written to ``small_datasets``."""
+    counted = catalogue.datasets.table.join(train.groupBy(*DATASET).count(), DATASET, "left")
+    sizes = Lookup(counted.select(*DATASET, F.zeroifnull("count").alias("n_train")), DATASET)
+    out.write("small_datasets", sizes.table.filter(F.col("n_train") < k))
+    return sizes
+
+
+def knn_predict(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train: Rows = None,
+    queries: Rows = None,
+    k: int = 10,
+    output: str | None = None,
+) -> DataFrame:
+    """Classify each test instance, or each of the caller's ``queries``, by the vote of its nearest training rows.
 
     Writes ``predictions``, and ``small_datasets``: those that give none because they have fewer than ``k``.
     """
     out, catalogue = Output(spark, output), Catalogue(spark, data_dir)
-    sizes = catalogue.datasets.table.join(catalogue.train().groupBy(*DATASET).count(), DATASET, "left")
-    sizes = sizes.select(*DATASET, F.coalesce("count", F.lit(0)).alias("n_train"))
-    out.write("small_datasets", sizes.filter(F.col("n_train") < k))
-    predicted = neighbors.predict(catalogue.test(), catalogue.train(), DATASET, k)
+    train, queries = _sides(catalogue, train, queries, catalogue.test())
+    _report_sizes(catalogue, train, k, out)
+    predicted = neighbors.predict(queries, train, DATASET, k)
     return out.write("predictions", by_instance(predicted, "label", "prediction", "n_votes"))
 
 
 def knn_svm_predict(
-    spark: SparkSession, data_dir: str, *, k: int = 7, cost: float = 1.0, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train: Rows = None,
+    queries: Rows = None,
+    k: int = 7,
+    cost: float = 1.0,
+    output: str | None = None,
 ) -> DataFrame:
-    """Classify each test instance with linear SVMs fitted on its nearest training instances, unless they agree.
+    """Classify each test instance, or each of ``queries``, with linear SVMs fitted on its nearest training rows.
 
-    Writes ``predictions``.
+    Neighbours that agree need no fit. Writes ``predictions``.
     """
     catalogue = Catalogue(spark, data_dir)
-    predicted = local.predict(catalogue.test(), catalogue.train(), DATASET, k, cost)
+    train, queries = _sides(catalogue, train, queries, catalogue.test())
+    predicted = local.predict(queries, train, DATASET, k, cost)
     return Output(spark, output).write("predictions", by_instance(predicted, "label", "n_labels", "prediction"))
 
 
+def classify_unlabelled_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train: Rows = None,
+    queries: Rows = None,
+    vote_k: int = 10,
+    svm_k: int = 7,
+    cost: float = 1.0,
+    output: str | None = None,
+) -> DataFrame:
+    """Propose labels, by a vote and by a local SVM, for the instances that lack a valid one or for ``queries``.
+
+    A proposal is null where the data set has too few training rows. Writes ``predictions`` and ``small_datasets``.
+    """
+    out, catalogue, k = Output(spark, output), Catalogue(spark, data_dir), max(vote_k, svm_k)
+    train, queries = _sides(catalogue, train, queries, catalogue.unlabelled())
+    sizes, query = _report_sizes(catalogue, train, k, out), [*DATASET, "row_id"]
+    nearest = checkpoint(neighbors.knn_join(queries, train, DATASET, k, with_features=True))
+    voted = neighbors.majority_vote(neighbors.first_neighbors(nearest.drop("features"), vote_k))
+    proposals = sizes.join(queries.select(*query))
+    for name, predicted in {"knn_prediction": voted, "svm_prediction": local.vote(nearest, svm_k, cost)}.items():
+        proposals = proposals.join(predicted.select(*query, F.col("prediction").alias(name)), query, "left")
+    return out.write("predictions", by_instance(proposals, "n_train", "knn_prediction", "svm_prediction"))
+
+
+def dataset_folder_cross_validate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str = "datasets",
+    folds: Sequence[Selection] = FIVE_FOLDS,
+    k: int = 10,
+    from_files: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Measure held-out nearest-neighbour accuracy on each labelled TSV file, fold by fold.
+
+    A fold is a range of positions, first and last, or a mask over ``row_pos``, ``n_rows``, ``features`` and ``label``.
+    Its rows are predicted from the file's other rows. Writes ``accuracies``, ``quarantine``, and ``small_folds`` with
+    those that leave fewer than ``k`` rows to learn from.
+    """
+    out, keys = Output(spark, output), ["file_path", "fold"]
+    records = inputs.labelled_rows(inputs.labelled_lines(spark, data_dir, folder, from_files), out)
+    numbered = checkpoint(number_rows(records, ["file_path"], "row_id", "row_pos", total="n_rows"))
+    masks = F.array(*[as_condition(fold, "row_pos").eqNullSafe(True) for fold in folds])
+    in_folds = F.posexplode(masks).alias("fold", "held_out")
+    rows = numbered.select("file_path", in_folds, F.col("row_pos").alias("row_id"), "features", "label")
+    sizes = checkpoint(rows.groupBy(*keys).agg(F.expr("count_if(NOT held_out) AS n_train")))
+    out.write("small_folds", sizes.filter(F.col("n_train") < k))
+    predicted = neighbors.predict(rows.filter("held_out"), rows.filter("NOT held_out"), keys, k)
+    return out.write("accuracies", sizes.join(metrics.accuracy(predicted, keys, "n_test"), keys))
+
+
 def neighbor_purity(spark: SparkSession, data_dir: str, *, k: int = 7) -> DataFrame:
     """Tell whether each training instance's neighbourhood has one label; the others mark the class borders."""
     train = Catalogue(spark, data_dir).train()
@@ -85,22 +176,24 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, *, ks: Sequence[int] = (1, 3
     return metrics.mark_best(metrics.accuracy(neighbors.majority_vote(per_k), [*DATASET, "k"], "n_test"), DATASET, "k")
 
 
-def _nearest_digits(spark: SparkSession, data_dir: str, k: int, reach: float) -> DataFrame:
+def _nearest_digits(spark: SparkSession, data_dir: str, k: int, **search: float) -> DataFrame:
     train, test = inputs.digit_vectors(spark, data_dir)
-    return neighbors.first_neighbors(neighbors.knn_join(test, train, SHAPE, k, reach=reach), k)
+    return neighbors.first_neighbors(neighbors.knn_join(test, train, SHAPE, k, **search), k)
 
 
 def knn_digit_predict(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Classify each test digit by its exactly nearest training images."""
-    predicted = neighbors.majority_vote(_nearest_digits(spark, data_dir, k, reach=1.0))
+    predicted = neighbors.majority_vote(_nearest_digits(spark, data_dir, k))
     return predicted.selectExpr("row_id AS image_id", "label", "prediction", "nearest_id")
 
 
-def knn_join_approx(spark: SparkSession, data_dir: str, *, k: int = 10, reach: float = 0.35) -> DataFrame:
+def knn_join_approx(
+    spark: SparkSession, data_dir: str, *, k: int = 10, reach: float = 0.35, cell_size: int = 1024
+) -> DataFrame:
     """Find nearly all the nearest training images of each test digit, visiting only the most promising cells.
 
-    A larger ``reach``, up to 1, finds more of them and costs more. A collection too small to repay an index is
-    searched exactly.
+    The images are divided into cells of about ``cell_size``. A larger ``reach``, up to 1, finds more neighbours and
+    costs more.
     """
-    nearest = _nearest_digits(spark, data_dir, k, reach)
+    nearest = _nearest_digits(spark, data_dir, k, reach=reach, cell_size=cell_size)
     return nearest.selectExpr("row_id AS image_id", "neighbor_pos", "neighbor_id", "distance")

@@ -10,8 +10,8 @@ from shardlearn.functions.vectors import is_finite
 from shardlearn.jobs import inputs
 from shardlearn.operators import metrics
 from shardlearn.operators.cascade import scoring, topology
-from shardlearn.operators.cascade.network import Transfer
-from shardlearn.operators.cascade.training import BINARY_TRAINING, Training, grow, loss_history, train
+from shardlearn.operators.cascade.network import TRANSFERS, Transfer
+from shardlearn.operators.cascade.training import BINARY_TRAINING, Training, extend, grow, loss_history, train
 from shardlearn.plans.storage import Output, accepted
 from shardlearn.plans.tasks import local_table
 from shardlearn.sources.digits import DIGITS, SHAPE, SIDE
@@ -26,6 +26,13 @@ SHORT_FAST_PHASES = Training(max_epochs=10, learning_rate=0.01, min_change=1e-6,
 SOFTSIGN = Transfer(lambda sums: sums / (1 + np.abs(sums)), lambda sums: 1 / (1 + np.abs(sums)) ** 2)
 
 
+def _named(transfer: str | Transfer) -> dict:
+    """The ``transfer`` and ``transfers`` for a built-in name or a caller's function, which goes by ``custom``."""
+    if isinstance(transfer, str):
+        return {"transfer": transfer, "transfers": TRANSFERS}
+    return {"transfer": "custom", "transfers": TRANSFERS | {"custom": transfer}}
+
+
 def _stored_networks(spark: SparkSession, data_dir: str, catalogue: Catalogue, out: Output | None = None) -> DataFrame:
     """The well-formed networks. Given an output, the others are reported there."""
     stored = read_table(spark, data_dir, "cascade_networks")
@@ -129,6 +136,35 @@ def network_fit_custom_transfer(
     return _losses_by_epoch(out.write("networks", trained))
 
 
+def cascade_extend_custom_transfer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    networks: DataFrame | None = None,
+    n_units: int = 2,
+    transfer: str | Transfer = SOFTSIGN,
+    training: Training = FINE_TUNING,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Go on growing and training the stored or given ``networks``, with the caller's function in the new units.
+
+    ``losses`` has the loss after each epoch of all phases. Writes ``loss_history``, and the grown ``networks``, in
+    which that function goes by the name ``custom``.
+    """
+    out, catalogue = Output(spark, output), Catalogue(spark, data_dir)
+    given = _stored_networks(spark, data_dir, catalogue) if networks is None else networks
+    starts = given.select(*NETWORK, *DATASET, "hidden_units", "output_units")
+    grown = extend(catalogue.train(), starts, DATASET, NETWORK, n_units, training, seed=seed, **_named(transfer))
+    return _save_grown(out, grown, NETWORK)[0].selectExpr(
+        *NETWORK,
+        "size(hidden_units) AS n_units",
+        "history[0].losses[0] AS first_loss",
+        "start_weights",
+        "flatten(transform(history.losses, phase -> slice(phase, 2, size(phase)))) AS losses",
+    )
+
+
 def loss_plateau(spark: SparkSession, data_dir: str, *, window_size: int = 5, min_change: float = 1e-7) -> DataFrame:
     """Find where each logged training run had levelled off and should have stopped."""
     losses = read_table(spark, data_dir, "loss_log").filter(is_finite("loss")).dropDuplicates(["run_id", "epoch"])
@@ -146,7 +182,7 @@ def dataset_folder_cascade_fit(
     *,
     folder: str = "datasets",
     n_units: int = 4,
-    transfer: str = "tanh",
+    transfer: str | Transfer = "tanh",
     training: Training = SHORT_PHASES,
     seed: int = 0,
     from_files: bool = False,
@@ -159,16 +195,16 @@ def dataset_folder_cascade_fit(
     out, keys = Output(spark, output), ["file_path"]
     rows = inputs.labelled_rows(inputs.labelled_lines(spark, data_dir, folder, from_files), out)
     shapes = rows.select(*keys, F.size("features").alias("n_features"), F.lit(2).alias("n_classes")).distinct()
-    _, history = _save_grown(out, grow(rows, shapes, keys, n_units, training, transfer=transfer, seed=seed), keys)
+    _, history = _save_grown(out, grow(rows, shapes, keys, n_units, training, seed=seed, **_named(transfer)), keys)
     return history.withColumn("losses", F.col("losses").cast("array<float>"))
 
 
 def _grow_and_score(
-    catalogue: Catalogue, out: Output, n_units: int, transfer: str, training: Training, seed: int
+    catalogue: Catalogue, out: Output, n_units: int, transfer: str | Transfer, training: Training, seed: int
 ) -> DataFrame:
-    grown = grow(catalogue.train(), catalogue.datasets.table, DATASET, n_units, training, transfer=transfer, seed=seed)
+    grown = grow(catalogue.train(), catalogue.datasets.table, DATASET, n_units, training, seed=seed, **_named(transfer))
     networks, _ = _save_grown(out, grown, DATASET)
-    return scoring.score(catalogue.test(), networks, DATASET)
+    return scoring.score(catalogue.test(), networks, DATASET, transfers=_named(transfer)["transfers"])
 
 
 def cascade_fit_binary(
@@ -176,7 +212,7 @@ def cascade_fit_binary(
     data_dir: str,
     *,
     n_units: int = 2,
-    transfer: str = "sigmoid",
+    transfer: str | Transfer = "sigmoid",
     training: Training = BINARY_TRAINING,
     seed: int = 0,
     output: str | None = None,
@@ -195,7 +231,7 @@ def cascade_fit_multiclass(
     data_dir: str,
     *,
     n_units: int = 4,
-    transfer: str = "tanh",
+    transfer: str | Transfer = "tanh",
     training: Training = SHORT_FAST_PHASES,
     seed: int = 0,
     output: str | None = None,
@@ -214,7 +250,7 @@ def cascade_digit_classifier(
     data_dir: str,
     *,
     n_units: int = 2,
-    transfer: str = "tanh",
+    transfer: str | Transfer = "tanh",
     training: Training = SHORT_FAST_PHASES,
     seed: int = 0,
     output: str | None = None,
@@ -226,7 +262,7 @@ def cascade_digit_classifier(
     digit_shape = {"height": SIDE, "width": SIDE, "n_features": SIDE * SIDE, "n_classes": len(DIGITS)}
     shape = local_table(spark, [digit_shape], "height int, width int, n_features int, n_classes int")
     train_rows, test_rows = inputs.digit_vectors(spark, data_dir)
-    grown = grow(train_rows, shape, SHAPE, n_units, training, transfer=transfer, seed=seed)
+    grown = grow(train_rows, shape, SHAPE, n_units, training, seed=seed, **_named(transfer))
     networks, _ = _save_grown(Output(spark, output), grown, SHAPE)
-    scored = scoring.score(test_rows, networks, SHAPE)
+    scored = scoring.score(test_rows, networks, SHAPE, transfers=_named(transfer)["transfers"])
     return scored.selectExpr("row_id AS image_id", "label", "probabilities", "prediction")

@@ -1,6 +1,6 @@
 """Fit, update, tune and apply support-vector machines.
 
-The table ``models`` that these jobs write can be read back and passed to ``svm.scoring.decide``.
+The table ``models`` that these jobs write is applied by ``svm_predict_saved``.
 """
 
 from __future__ import annotations
@@ -188,6 +188,33 @@ def svm_predict(spark: SparkSession, data_dir: str, *, output: str | None = None
     return decided.selectExpr("model_id", "row_id AS instance_id", "decision", PREDICTION)
 
 
+def svm_predict_saved(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    rows: DataFrame | str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Score every instance, or the caller's unlabelled ``rows``, with the table of ``models`` that a fit has saved.
+
+    Given ``models``, nothing is fitted; without, ``svm_fit_rbf`` runs first. Models of more than two classes vote and
+    give no ``decision``. Writes ``predictions``.
+    """
+    out, catalogue = Output(spark, output), Catalogue(spark, data_dir)
+    if models is None:
+        svm_fit_rbf(spark, data_dir, output=out.folder)
+    saved = spark.read.parquet(models or out.path("models"))
+    if "version" in saved.columns:
+        saved = saved.filter(F.col("version") == saved.agg(F.max("version")).first()[0])
+    queries = catalogue.scorable() if rows is None else catalogue.own_rows(rows)
+    if set(multiclass.PAIR) <= set(saved.columns):
+        scored = multiclass.vote(queries, saved, DATASET).selectExpr("*", "double(NULL) AS decision")
+    else:
+        scored = scoring.decide_once(queries, saved, DATASET).selectExpr("*", PREDICTION)
+    return out.write("predictions", by_instance(scored, "decision", "prediction"))
+
+
 def dataset_folder_svm_fit(
     spark: SparkSession,
     data_dir: str,
@@ -210,12 +237,18 @@ def dataset_folder_svm_fit(
 
 
 def svm_digit_classifier(
-    spark: SparkSession, data_dir: str, *, settings: SvmSettings = PIXEL_RADIAL, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: SvmSettings = PIXEL_RADIAL,
+    region_size: int = 4096,
+    output: str | None = None,
 ) -> DataFrame:
     """Train a ten-class radial SVM on all training digits, region by region, and classify the test digits.
 
+    A region has at most ``region_size`` distinct images; larger ones cost more and come closer to one exact fit.
     Writes ``region_centres`` and ``region_machines``, which ``RegionalSvm.load`` reads back.
     """
     train, test = inputs.digit_vectors(spark, data_dir)
-    model = regional.RegionalSvm.fit(train, SHAPE, settings).save(Output(spark, output))
+    model = regional.RegionalSvm.fit(train, SHAPE, settings, region_size).save(Output(spark, output))
     return model.predict(test).selectExpr("row_id AS image_id", "label", "prediction")

@@ -15,6 +15,15 @@ from shardlearn.plans.skew import Sharding, salted_join
 REST = -1
 # Fixed, unlike the session's limits, because it is part of what a seed means.
 SHUFFLE_BLOCK_ROWS = 8192
+# A range of positions, given by its first and its last, or a mask as a column or in SQL.
+Selection = tuple[int, int] | Column | str
+
+
+def as_condition(selection: Selection, position: str) -> Column:
+    """Whether a row, whose place is in the column ``position``, is selected."""
+    if isinstance(selection, (Column, str)):
+        return F.expr(selection) if isinstance(selection, str) else selection
+    return F.col(position).between(*selection)
 
 
 def select_labels(rows: DataFrame, labels: Sequence[int]) -> DataFrame:
@@ -47,14 +56,6 @@ def concat(first: DataFrame, second: DataFrame, keys: Sequence[str], order: str)
     return number_rows(both, keys, order, "new_pos", block=block, sparse=True)
 
 
-def zip_by_position(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_order: str, right_order: str
-) -> DataFrame:
-    """Pair the n-th left row of each group with its n-th right row, as ``row_pos`` n; a missing partner is null."""
-    numbered = number_rows(left, keys, left_order, "row_pos")
-    return numbered.join(number_rows(right, keys, right_order, "row_pos"), [*keys, "row_pos"], "full")
-
-
 def batch_of(position: Column | str, batch_size: Column | int) -> Column:
     """The number of the batch that a position falls into."""
     if isinstance(batch_size, int) and batch_size < 1:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -98,18 +99,20 @@ def build_cells(points: DataFrame, keys: Sequence[str], target_rows: int, max_ro
     """Divide every cell of more than ``max_rows`` into cells of about ``target_rows``.
 
     Returns the index and the points with their ``cell``. Copies of one vector cannot be separated, so thin them
-    out first. Centres come from a bounded sample; they affect how even and compact the cells are, but not which
-    points a search can find.
+    out first; a cell that cannot be divided is an error. Centres come from a bounded sample; they affect how even and
+    compact the cells are, but not which points an exact search can find.
     """
     cell_keys, points = [*keys, "cell"], _at_root(points)
     schema = schema_of(points, cell_keys, "depth int, child bigint, centre array<double>")
     centres = local_table(points.sparkSession, [], schema)
     n_children = F.least(F.ceil(F.col("count") / target_rows), F.lit(MAX_CHILDREN))
-    for depth in range(MAX_DEPTH):
+    for depth in count():
         sizes = points.groupBy(*cell_keys).count().filter(F.col("count") > max_rows)
         crowded = Lookup(sizes.withColumns({"n_children": n_children, "depth": F.lit(depth)}), cell_keys)
         if crowded.is_empty:
             break
+        if depth == MAX_DEPTH:
+            raise ValueError(f"{MAX_DEPTH} levels of cells leave more than {max_rows} vectors together; allow more")
         drawn = crowded.join(points).withColumn("draw", seeded_uniform(depth, "row_id"))
         sample = drawn.filter(F.col("draw") * F.col("count") < SAMPLE_PER_CHILD * F.col("n_children"))
         children = checkpoint(map_groups(sample, [*cell_keys, "depth"], _place_centres, schema, order="draw"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import is_finite
 from shardlearn.plans.ordering import with_range_blocks
-from shardlearn.plans.skew import Lookup
+from shardlearn.plans.skew import Lookup, salted_join
 from shardlearn.plans.storage import Output, checkpoint
 
 # A column is discrete if every gap between its values is this close to a whole multiple of the smallest gap.
@@ -23,17 +23,30 @@ ZERO_TOLERANCE = 1e-12
 def sorted_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each distinct finite ``value`` per group and ``column_name``, with its ``rank`` and the ``gap`` below it.
 
-    Every row also has its column's ``min_gap``. A continuous column can have as many values as rows, so they
-    are sorted in range blocks, and ranks and gaps are carried across blocks by one summary row each.
+    Every row also has its column's ``min_gap``. A continuous column can have as many values as rows. Unless they
+    prove to be few, they are sorted in range blocks, with ranks and gaps carried across by one summary row each.
     """
-    series = [*keys, "column_name"]
+    return _sort_values(_distinct_values(rows, keys, columns), keys)
+
+
+def _distinct_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Lookup:
     wide = rows.select(*keys, *[F.col(name).cast("double") for name in columns])
-    values = wide.unpivot(list(keys), list(columns), "column_name", "value").filter(is_finite("value")).distinct()
+    values = wide.unpivot(list(keys), list(columns), "column_name", "value").filter(is_finite("value"))
+    return Lookup(values.distinct(), [*keys, "column_name", "value"])
 
-    in_block = Window.partitionBy(*series, "block").orderBy("value")
-    local = with_range_blocks(values, series, "value").withColumns(
-        {"rank": F.row_number().over(in_block) - 1, "gap": F.col("value") - F.lag("value").over(in_block)}
-    )
+
+def _sort_values(values: Lookup, keys: Sequence[str]) -> DataFrame:
+    def ranked(rows: DataFrame, *partition: str) -> DataFrame:
+        ordered = Window.partitionBy(*partition).orderBy("value")
+        gap = F.col("value") - F.lag("value").over(ordered)
+        return rows.withColumns({"rank": F.row_number().over(ordered).cast("long") - 1, "gap": gap})
+
+    series = [*keys, "column_name"]
+    if values.is_small:
+        whole = ranked(values.table.coalesce(1), *series)
+        return whole.withColumn("min_gap", F.min("gap").over(Window.partitionBy(*series)))
+
+    local = ranked(with_range_blocks(values.table, series, "value"), *series, "block")
     blocks = local.groupBy(*series, "block").agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), F.min("gap").alias("gap")
     )
@@ -84,7 +97,8 @@ class CyclicalEncoding:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> CyclicalEncoding:
         """Fit the encodings of ``columns`` on the finite values of each group."""
-        values = checkpoint(sorted_values(rows, keys, columns))
+        distinct = _distinct_values(rows, keys, columns)
+        values = _sort_values(distinct, keys) if distinct.is_small else checkpoint(_sort_values(distinct, keys))
         grids = Lookup(describe_grids(values, keys), [*keys, "column_name"])
         ranks = grids.join(values).filter("grid_step > 0").select(*keys, "column_name", "value", "rank")
         return cls(keys, grids.table, ranks)
@@ -99,25 +113,48 @@ class CyclicalEncoding:
         """Read encodings that were saved to ``folder``."""
         return cls(keys, spark.read.parquet(f"{folder}/encoding_grids"), spark.read.parquet(f"{folder}/encoding_ranks"))
 
-    def transform(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add ``<column>_sin`` and ``<column>_cos``.
+    def transform(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``<column>_sin`` and ``<column>_cos`` for each of ``columns``.
 
-        Both are null for a value that is not finite, and for a group or a discrete value that was not fitted.
+        Both are null for a value that is not finite, and for a group or a discrete value that was not fitted. A column
+        with a single fitted value is discrete. A continuous one goes on around the circle beyond its fitted range.
         """
-        own = F.col("column_name") == column
-        grids = Lookup(self.grids.filter(own).drop("column_name"), self.keys)
-        ranks = Lookup(self.ranks.filter(own).drop("column_name"), [*self.keys, "value"])
-        value = F.when(is_finite(column), F.col(column).cast("double"))
-        packed = rows.select(*self.keys, value.alias("value"), F.struct(*rows.columns).alias("row"))
-        angle = (
-            F.when(F.col("value").isNull(), None)
-            .when(F.col("grid_step") > 0, 2 * math.pi * F.col("rank") / F.col("n_distinct"))
-            .when(F.col("n_distinct") == 1, 0.0)
-            .otherwise(F.try_divide(2 * math.pi * (F.col("value") - F.col("low")), F.col("high") - F.col("low")))
-        )
-        return ranks.join(grids.join(packed, "left"), "left").select(
-            "row.*", _denoised(F.sin(angle)).alias(f"{column}_sin"), _denoised(F.cos(angle)).alias(f"{column}_cos")
-        )
+        name = F.col("column_name")
+        described = F.struct("n_distinct", "low", "high", "grid_step")
+        by_column = [F.max(F.when(name == column, described)).alias(f"grid_{at}") for at, column in enumerate(columns)]
+        grids = Lookup(self.grids.groupBy(*self.keys).agg(*by_column), self.keys)
+        packed, points = grids.join(rows.select(*self.keys, F.struct(*rows.columns).alias("row")), "left"), []
+        for at, column in enumerate(columns):
+            raw = F.col("row")[column].cast("double")
+            own = self.ranks.filter(name == column).select(*self.keys, "value", F.col("rank").alias(f"rank_{at}"))
+            packed = Lookup(own, [*self.keys, "value"]).join(packed.withColumn("value", raw), "left")
+            points += _point(column, F.when(is_finite(raw), _angle(raw, F.col(f"rank_{at}"), F.col(f"grid_{at}"))))
+        return packed.select("row.*", *points)
+
+
+def encode_in_place(rows: DataFrame, fitted_on: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """:meth:`CyclicalEncoding.transform` for ``rows`` whose values all occur in ``fitted_on``, in a single join."""
+    distinct, series = _distinct_values(fitted_on, keys, [column]), [*keys, "column_name"]
+    values = _sort_values(distinct, keys)
+    grids = describe_grids(values, keys)
+    described = values.join(F.broadcast(grids), series) if distinct.is_small else Lookup(grids, series).join(values)
+    angle = _angle(F.col("value"), F.col("rank"), F.struct("n_distinct", "low", "high", "grid_step"))
+    points = described.select(*keys, F.col("value").alias(column), *_point(column, angle))
+    if distinct.is_small:
+        return rows.join(F.broadcast(points), [*keys, column], "left")
+    return salted_join(rows, points, [*keys, column], "left")
+
+
+def _angle(value: Column, rank: Column, grid: Column) -> Column:
+    return (
+        F.when(grid["grid_step"] > 0, 2 * math.pi * rank / grid["n_distinct"])
+        .when(value == grid["low"], 0.0)
+        .otherwise(F.try_divide(2 * math.pi * (value - grid["low"]), grid["high"] - grid["low"]))
+    )
+
+
+def _point(column: str, angle: Column) -> list[Column]:
+    return [_denoised(F.sin(angle)).alias(f"{column}_sin"), _denoised(F.cos(angle)).alias(f"{column}_cos")]
 
 
 def _denoised(value: Column) -> Column:

@@ -215,3 +215,19 @@ def recall_groups(
         lambda batch, held: _recall_batch(batch, column, next(Memory.from_rows(held)), max_updates),
         _recall_schema(states, column),
     )
+
+
+def recall_with_weights(states: DataFrame, column: str, memories: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`recall_groups` for binary states, with the single-precision :func:`weights` in place of the exact sums.
+
+    Also adds ``first_state``, the state after one update.
+    """
+
+    def recall_tile(batch: pa.RecordBatch, held: pa.Table) -> Iterator[Columns]:
+        rounded = next(Memory.from_rows(held)).weights().astype(np.float32)
+        memory = Memory(rounded.astype(np.float64), n_patterns=1, factored=False)
+        first_state = from_bit_matrix(memory.update(_to_patterns(batch[column])))
+        return ({**recalled, "first_state": first_state} for recalled in _recall_batch(batch, column, memory, None))
+
+    schema = _recall_schema(states, column).add("first_state", "string")
+    return Tiling(states, memories, keys, split_held=False).map(recall_tile, schema)

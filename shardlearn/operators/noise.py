@@ -14,8 +14,9 @@ from shardlearn.functions.arrow import Columns, columns_of, first_value, from_bi
 from shardlearn.plans.skew import Sharding
 from shardlearn.plans.tasks import map_groups, schema_of
 
-# Fixed, unlike the session's limits, because it is part of what a seed means.
+# Fixed, unlike the session's limits, because they are part of what a seed means.
 SHARD_IMAGES = 512
+FAN_OUT = 4096
 
 
 def split_draw(sizes: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarray:
@@ -35,21 +36,42 @@ def split_draw(sizes: np.ndarray, wanted: int, random: np.random.Generator) -> n
     return taken
 
 
-def _generator(rows: pa.Table, seed_column: str) -> np.random.Generator:
-    return np.random.default_rng(first_value(rows, seed_column) % 2**64)
+def _generator(rows: pa.Table) -> np.random.Generator:
+    return np.random.default_rng(first_value(rows, "seed") % 2**64)
 
 
-def _allot_flips(shards: pa.Table) -> Iterator[Columns]:
-    ratio = Fraction(str(first_value(shards, "ratio")))
-    if not 0 <= ratio <= 1:
+def _share_out(shards: pa.Table) -> Iterator[Columns]:
+    """Divide the ``quota`` of the shards' parent among them; at the top of the tree, a ``ratio`` of all pixels."""
+    sizes, random = to_vector(shards["n_pixels"]), _generator(shards)
+    if "quota" in shards.column_names:
+        quota = first_value(shards, "quota")
+    elif 0 <= (ratio := Fraction(str(first_value(shards, "ratio")))) <= 1:
+        quota = round(int(sizes.sum()) * ratio)
+    else:
         raise ValueError(f"ratio must lie between 0 and 1, not {float(ratio)}")
-    sizes, random = to_vector(shards["n_pixels"]), _generator(shards, "set_seed")
-    quotas = split_draw(sizes, round(int(sizes.sum()) * ratio), random)
-    yield {"shard": shards["shard"], "quota": quotas, "shard_seed": random.integers(2**63, size=len(sizes))}
+    quotas = split_draw(sizes, quota, random)
+    # An only child inherits its seed, so a group's flips do not depend on how deep other groups make the tree.
+    seeds = random.integers(2**63, size=len(sizes)) if len(sizes) > 1 else shards["seed"]
+    yield {"shard": shards["shard"], "quota": quotas, "seed": seeds}
+
+
+def _allot_flips(sizes: DataFrame, keys: Sequence[str], n_shards: int, seed: int) -> DataFrame:
+    """A ``quota`` and a ``seed`` for each of up to ``n_shards`` per group, in a tree of ``FAN_OUT`` sizes per task."""
+    children = sizes.withColumn("parent", F.expr(f"shard DIV {FAN_OUT}"))
+    if n_shards <= FAN_OUT:
+        allotted = children.withColumn("seed", F.xxhash64(F.lit(seed), *keys))
+    else:
+        parents = children.groupBy(*keys, F.col("parent").alias("shard")).agg(
+            F.sum("n_pixels").alias("n_pixels"), F.max("ratio").alias("ratio")
+        )
+        quotas = _allot_flips(parents, keys, -(-n_shards // FAN_OUT), seed).withColumnRenamed("shard", "parent")
+        allotted = children.join(quotas.hint("shuffle_hash"), [*keys, "parent"])
+    schema = schema_of(sizes, [*keys, "shard"], "quota bigint, seed bigint")
+    return map_groups(allotted, keys, _share_out, schema, piece="parent", order="shard")
 
 
 def _flip(shard: pa.Table) -> Iterator[Columns]:
-    bits, random = to_bit_matrix(shard["bits"]), _generator(shard, "shard_seed")
+    bits, random = to_bit_matrix(shard["bits"]), _generator(shard)
     n_flipped = split_draw(np.full(len(bits), bits.shape[1]), first_value(shard, "quota"), random)
     flips = random.permuted(np.arange(bits.shape[1]) < n_flipped[:, None], axis=1)
     yield {**columns_of(shard), "noisy": from_bit_matrix(bits ^ flips), "n_flipped": n_flipped}
@@ -62,15 +84,12 @@ def add_noise(images: DataFrame, keys: Sequence[str], ratio: Column | float, see
     flips are first shared out among the group's shards, from their sizes alone, and then placed shard by shard.
     ``images`` is read more than once, so checkpoint it if it is costly.
     """
-    shard_keys = [*keys, "shard"]
-    sharded = Sharding(images, keys, SHARD_IMAGES).assign(images)
+    shard_keys, sharding = [*keys, "shard"], Sharding(images, keys, SHARD_IMAGES)
+    sharded = sharding.assign(images)
     sizes = sharded.groupBy(*shard_keys).agg(
-        F.sum(F.octet_length("bits")).alias("n_pixels"),
-        F.max(F.lit(ratio).cast("double")).alias("ratio"),
-        F.xxhash64(F.lit(seed), *keys).alias("set_seed"),
+        F.sum(F.octet_length("bits")).alias("n_pixels"), F.max(F.lit(ratio).cast("double")).alias("ratio")
     )
-    quota_schema = schema_of(sizes, shard_keys, "quota bigint, shard_seed bigint")
-    quotas = map_groups(sizes, keys, _allot_flips, quota_schema, order="shard")
+    quotas = _allot_flips(sizes, keys, sharding.oversized.table.agg(F.max("n_shards")).first()[0] or 1, seed)
     allotted = sharded.join(quotas.hint("shuffle_hash"), shard_keys)
     schema = schema_of(images, images.columns, "noisy string, n_flipped int")
     return map_groups(allotted, keys, _flip, schema, piece="shard", order="row_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +92,23 @@ def expiring_accuracy(
     def run_again(truth: pa.RecordBatch, segment: pa.Table) -> Iterator[Columns]:
         return chain.run(segment.sort_by("position"), first_value(truth, "carried"))
 
-    scores = checkpoint(map_groups(rows, keys, chain.run, schema, piece="segment", order="position"))
+    def seams_of(run: DataFrame, attempt: int) -> DataFrame:
+        """Each segment's first and last step: what it was given and what it hands over."""
+        ends = run.filter(F.col("given").isNotNull() | (step % chain.length == 0))
+        return ends.select(*segment_keys, "step", "given", "carried", F.lit(attempt).alias("attempt"))
+
+    runs = [checkpoint(map_groups(rows, keys, chain.run, schema, piece="segment", order="position"))]
+    seams = seams_of(runs[0], 0)
     while True:
-        guesses = scores.filter("given IS NOT NULL").select(*segment_keys, (step - 1).alias("step"), "given")
-        handed_over = guesses.join(scores.select(*keys, "step", "carried"), [*keys, "step"])
+        guesses = seams.filter("given IS NOT NULL").select(*segment_keys, (step - 1).alias("step"), "given")
+        handed_over = guesses.join(seams.select(*keys, "step", "carried"), [*keys, "step"])
         wrong = Lookup(handed_over.filter("given != carried").select(*segment_keys, "carried"), segment_keys)
         if wrong.is_empty:
-            return with_accuracy(scores.drop("segment", "given"))
+            break
         corrected = stream_past(wrong.table, wrong.join(rows, "left_semi"), keys, "segment", run_again, schema)
-        scores = checkpoint(wrong.join(scores, "left_anti").unionByName(corrected))
+        runs.append(checkpoint(corrected))
+        seams = checkpoint(wrong.join(seams, "left_anti").unionByName(seams_of(runs[-1], len(runs) - 1)))
+
+    scores = reduce(DataFrame.union, [run.withColumn("attempt", F.lit(attempt)) for attempt, run in enumerate(runs)])
+    final = scores.join(seams, [*segment_keys, "attempt"], "left_semi") if len(runs) > 1 else scores
+    return with_accuracy(final.drop("segment", "given", "attempt"))

@@ -1,8 +1,8 @@
 """An interior-point optimiser for kernels with few explicit features (Mehrotra 1992; Ferris and Munson 2002).
 
 Each iteration needs only sums over rows whose size depends on the number of features, and a few dozen
-iterations suffice however many rows there are. The variables of each row are never stored: a block rebuilds
-them from the short list of steps taken so far, so a lost executor costs nothing but its own partition.
+iterations suffice however many rows there are. The variables of each row follow from the short list of steps
+taken so far. A block saves them every few steps and replays the rest, so a lost executor costs only its partition.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ DAMPING = 1e-13
 # How much of the way to the nearest bound a step goes. The cautious one breaks cycles after the gap has grown.
 STEP_TO_BOUNDARY = 0.99
 CAUTIOUS_STEP = 0.7
+STEPS_PER_SAVE = 3
 STEP_TYPE = "struct<trial: array<double>, target: double, direction: array<double>, length: double>"
 
 
@@ -90,6 +91,16 @@ class _RowVariables:
         self.n_steps += 1
         self._refresh()
 
+    def state(self) -> np.ndarray:
+        """All that the steps so far have changed, as a matrix."""
+        return np.vstack([self.duals, self.slacks, self.margins])
+
+    def restore(self, state: np.ndarray, n_steps: int) -> None:
+        """Continue from the :meth:`state` after ``n_steps``."""
+        self.duals, self.slacks, (self.margins,) = np.split(state.copy(), [2, 4])
+        self.n_steps = n_steps
+        self._refresh()
+
 
 @dataclass(frozen=True)
 class Path:
@@ -102,8 +113,14 @@ class Path:
         if "variables" not in block.memo:
             block.memo["variables"] = _RowVariables(block, self.settings)
         variables = block.memo["variables"]
+        for n_steps in range(len(self.steps) - len(self.steps) % STEPS_PER_SAVE, variables.n_steps, -STEPS_PER_SAVE):
+            if (state := block.recall(f"step-{n_steps}")) is not None:
+                variables.restore(state, n_steps)
+                break
         for step in self.steps[variables.n_steps :]:
             variables.take(step)
+            if variables.n_steps % STEPS_PER_SAVE == 0:
+                block.save(f"step-{variables.n_steps}", variables.state())
         return variables
 
     def solution(self) -> np.ndarray:

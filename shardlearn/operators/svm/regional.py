@@ -1,8 +1,8 @@
 """An approximate one-against-one kernel SVM whose cost grows only in proportion to the rows.
 
 A radial kernel gives distant rows almost no say in a decision. So the rows are divided into compact cells, the
-kernel between cells is taken as 0, and each cell gets exact SVMs of its own (Hsieh, Si and Dhillon 2014). A
-group that fits in one task is one cell, and its result is exact.
+kernel between cells is taken as 0, and each cell gets exact SVMs of its own (Hsieh, Si and Dhillon 2014). The
+size of the cells is a parameter of the model; no session setting changes it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from shardlearn.functions.vectors import fingerprint
 from shardlearn.operators.cells import CellIndex, build_cells
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings, kernel_column
 from shardlearn.operators.svm.smo import improve, middle_bias, to_signs
-from shardlearn.plans.limits import TASK_ROWS
 from shardlearn.plans.storage import Output
 from shardlearn.plans.tasks import Tiling, map_groups, schema_of, without
 
@@ -68,13 +67,15 @@ class RegionalSvm:
     machines: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], settings: SvmSettings) -> RegionalSvm:
-        """Fit each group. Copies of a row are merged into one that bears the cost of them all."""
+    def fit(cls, rows: DataFrame, keys: Sequence[str], settings: SvmSettings, region_size: int) -> RegionalSvm:
+        """Fit each group in cells of at most ``region_size`` distinct rows; larger cells come closer to an exact fit.
+
+        Copies of a row are merged into one that bears the cost of them all.
+        """
         merged = rows.groupBy(*keys, *fingerprint("features"), "label").agg(
             F.min("row_id").alias("row_id"), F.first("features").alias("features"), F.count("*").alias("copies")
         )
-        task_rows = TASK_ROWS.of(rows)
-        index, points = build_cells(merged, keys, max(task_rows // 2, 1), task_rows)
+        index, points = build_cells(merged, keys, max(region_size // 2, 1), region_size)
         label_type = rows.schema["label"].dataType.simpleString()
         fields = f"coefs array<double>, pairs array<array<{label_type}>>"
         schema = schema_of(points, [*index.cell_keys, "features"], fields)

@@ -67,6 +67,8 @@ def improve(
         down = (gains * np.abs(gains) / half_curvatures).argmax()
         room_up, room_down = highest[up] - coefs[up], coefs[down] - lowest[down]
         step = min(gains[down] / (2 * half_curvatures[down]), room_up, room_down)
+        if coefs[up] + step == coefs[up] and step < min(room_up, room_down):
+            raise ArithmeticError("the SVM's steps have become smaller than rounding; scale its features")
         coefs[up] = highest[up] if step == room_up else coefs[up] + step
         coefs[down] = lowest[down] if step == room_down else coefs[down] - step
         residuals -= step * (up_row - kernel_row(down))

@@ -24,9 +24,19 @@ MODEL_SCHEMA = "model int, labels array<int>, threshold double, classes array<in
 
 def pixel_sums(images: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``label`` and pixel ``position``: ``total``, ``n_images`` and ``first_image_id``. Works on streams too."""
-    pixels = images.select(*keys, "label", "image_id", F.posexplode("pixels").alias("position", "pixel"))
+
+    def sum_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
+        classes = batch.select(groups).to_pandas().groupby(groups, dropna=False)
+        for own in map(batch.take, classes.indices.values()):
+            counts = {"n_images": own.num_rows, "image_id": to_vector(own["image_id"]).min()}
+            yield {**columns_of(own[:1]), **counts, "totals": to_matrix(own["pixels"]).sum(axis=0, keepdims=True)}
+
+    groups = [*keys, "label", "size"]
+    sized = images.select(*keys, "label", "image_id", "pixels", F.size("pixels").alias("size"))
+    schema = schema_of(sized, [*keys, "label", "image_id"], "n_images long, totals array<double>")
+    pixels = map_batches(sized, sum_batch, schema).select("*", F.posexplode("totals").alias("position", "total"))
     return pixels.groupBy(*keys, "label", "position").agg(
-        F.sum("pixel").alias("total"), F.count("*").alias("n_images"), F.min("image_id").alias("first_image_id")
+        F.sum("total").alias("total"), F.sum("n_images").alias("n_images"), F.min("image_id").alias("first_image_id")
     )
 
 

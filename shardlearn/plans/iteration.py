@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shardlearn.functions.arrow import Columns, to_matrix, to_vector
+from shardlearn.functions.arrow import Columns, from_matrix, to_matrix, to_vector
+from shardlearn.plans.filesystem import Shelf
 from shardlearn.plans.limits import TASK_ROWS, TASK_VALUES, partition_count
 from shardlearn.plans.skew import Sharding
 from shardlearn.plans.storage import checkpoint
@@ -34,12 +35,30 @@ TOTALS_SCHEMA = "model int, sums binary, peak double"
 
 @dataclass
 class Block:
-    """Rows of one group. A probe may leave derived data in ``memo``, but cannot count on finding it again."""
+    """Rows of one group, as one optimiser sees them.
+
+    A probe may leave derived data in ``memo``, which lasts as long as the task. What it saves lasts from job to job
+    if the block has a ``shelf``. It cannot count on finding either again.
+    """
 
     features: np.ndarray
     labels: np.ndarray
+    shelf: Shelf | None = None
+    name: str = ""
     memo: dict[str, Any] = field(default_factory=dict)
 
+    def save(self, key: str, matrix: np.ndarray) -> None:
+        """Keep a matrix for later probes."""
+        if self.shelf is not None:
+            self.shelf.put(pa.table({"rows": from_matrix(matrix)}), f"{self.name}-{key}")
+
+    def recall(self, key: str) -> np.ndarray | None:
+        """The matrix that was saved under ``key``, if any."""
+        try:
+            return None if self.shelf is None else to_matrix(self.shelf.get(f"{self.name}-{key}")["rows"])
+        except FileNotFoundError:
+            return None
+
 
 class Totals(NamedTuple):
     """What a probe reports: ``sums`` add up over blocks, and ``peak`` is their maximum."""
@@ -113,14 +132,14 @@ def _pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         yield {"features": block.features.tobytes(), "labels": block.labels.tobytes()}
 
     sharded = Sharding(rows, keys, max(TASK_ROWS.of(rows) // 4, 1)).assign(rows)
-    schema = schema_of(rows, keys, "features binary, labels binary")
+    schema = schema_of(sharded, [*keys, "shard"], "features binary, labels binary")
     return map_groups(sharded, keys, pack, schema, piece="shard", order="row_id")
 
 
-def _unpack(features: pa.Scalar, labels: pa.Scalar) -> Block:
+def _unpack(features: pa.Scalar, labels: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     classes = np.frombuffer(labels.as_buffer(), np.int64)
     values = np.frombuffer(features.as_buffer(), np.float64)
-    return Block(values.reshape(len(classes), len(values) // len(classes)), classes)
+    return values.reshape(len(classes), len(values) // len(classes)), classes
 
 
 def _waves(starts: Iterable[dict], totals_size: Callable[[dict], int]) -> Iterator[tuple[list[dict], int]]:
@@ -143,8 +162,8 @@ def _optimise_wave(
     numbered = [{**start, "model": model} for model, start in enumerate(wave)]
     members = local_table(blocks.sparkSession, numbered, schema_of(blocks, keys, "model int"))
     models = members.groupBy(*keys).agg(F.collect_list("model").alias("models"))
-    cached = blocks.join(F.broadcast(models), list(keys)).select("models", "features", "labels").persist()
-    merge_on_cluster = size * partition_count(blocks) > WAVE_VALUES
+    cached = blocks.join(F.broadcast(models), list(keys)).select("models", "shard", "features", "labels").persist()
+    merge_on_cluster, shelf = size * partition_count(blocks) > WAVE_VALUES, Shelf(blocks.sparkSession)
 
     running = dict(enumerate(map(optimiser, wave)))
     totals, finished = dict.fromkeys(running), []
@@ -156,7 +175,7 @@ def _optimise_wave(
                     probes[model] = running[model].send(answer)
                 except StopIteration as stop:
                     finished.append(stop.value)
-            totals = _probe(cached, probes, merge_on_cluster) if probes else {}
+            totals = _probe(cached, probes, shelf, merge_on_cluster) if probes else {}
     finally:
         cached.unpersist()
     return finished
@@ -175,15 +194,16 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield {"sums": merged.sums.tobytes(), "peak": merged.peak}
 
 
-def _probe(blocks: DataFrame, probes: dict[int, Probe], merge_on_cluster: bool) -> dict[int, Totals]:
+def _probe(blocks: DataFrame, probes: dict[int, Probe], shelf: Shelf, merge_on_cluster: bool) -> dict[int, Totals]:
     """The totals of each probe over its group: added up per partition, then in a tree if there are many."""
 
     def probe_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {}
         for batch in batches:
-            for models, features, labels in zip(batch["models"].to_pylist(), batch["features"], batch["labels"]):
-                for model in probes.keys() & models:
-                    found[model] = _add(found.get(model), probes[model](_unpack(features, labels)))
+            for models, shard, features, labels in zip(*batch.columns):
+                for model in probes.keys() & models.as_py():
+                    block = Block(*_unpack(features, labels), shelf, f"{model}-{shard}")
+                    found[model] = _add(found.get(model), probes[model](block))
         rows = [{"model": model, "sums": sums.tobytes(), "peak": peak} for model, (sums, peak) in found.items()]
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

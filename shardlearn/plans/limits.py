@@ -1,6 +1,7 @@
 """Size bounds that decide when a group is split and when a table is broadcast.
 
-They change how work is divided, not what is computed, and can be set on the session.
+They change how work is divided, not what is computed (fits agree to their solver's tolerance), and can be set on
+the session.
 """
 
 from __future__ import annotations

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
 from shardlearn.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS, max_pieces
-from shardlearn.plans.storage import Output
+from shardlearn.plans.storage import checkpoint
 
 # Beyond this many of the most frequent keys, no key can hold more than 1/4096 of the rows.
 SALTED_KEYS = 4096
@@ -52,23 +52,39 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row: a word for every field or element, and the bytes of strings."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    else:
+        return F.lit(8)
+    return F.zeroifnull(content).cast("long") + 8
+
+
 class Lookup:
     """A table of facts per key that is computed and measured once, then joined to rows with hot keys.
 
-    It is broadcast if it proves to be within the broadcast limits. Otherwise it is written to the shared
-    folder and joined with :func:`salted_join`.
+    The executors measure it while they write it to the shared folder. It is broadcast if it proves to be within
+    the broadcast limits, and otherwise joined with :func:`salted_join`.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        max_rows = BROADCAST_ROWS.of(facts)
-        head = facts.limit(max_rows + 1).toArrow()
-        self.is_empty = head.num_rows == 0
-        self.is_small = head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES.of(facts)
-        if self.is_small:
-            self.table = facts.sparkSession.createDataFrame(head, facts.schema)
-        else:
-            self.table = Output(facts.sparkSession).write("lookup", facts)
+        self.keys, size = list(keys), Observation()
+        n_bytes = F.zeroifnull(F.sum(_bytes_of(F.struct("*"), facts.schema)))
+        self.table = checkpoint(facts.observe(size, F.count("*").alias("rows"), n_bytes.alias("bytes")))
+        measured = size.get
+        self.n_rows, self.is_empty = measured["rows"], measured["rows"] == 0
+        self.is_small = self.n_rows <= BROADCAST_ROWS.of(facts) and measured["bytes"] <= BROADCAST_BYTES.of(facts)
+        if self.is_empty:
+            # The optimiser then drops the joins with it.
+            self.table = self.table.limit(0)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, with the facts."""

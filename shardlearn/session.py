@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,16 @@ def build_session(
         local = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
         builder = builder.master(f"local[{cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Apply session settings to the work that starts inside the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

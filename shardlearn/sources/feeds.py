@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.text import is_blank, space_separated_numbers
 from shardlearn.functions.vectors import all_finite, keep_positions
-from shardlearn.operators.batches import zip_by_position
-from shardlearn.operators.encoding import CyclicalEncoding
-from shardlearn.plans.ordering import number_rows
+from shardlearn.operators.encoding import encode_in_place
+from shardlearn.plans.ordering import id_block, number_rows
 from shardlearn.sources.files import parent_folder, read_lines
 
 
@@ -47,12 +46,21 @@ def read_feed_files(spark: SparkSession, folder: str, layout: FeedLayout = POWER
 
 def pair_lines(data: DataFrame, labels: DataFrame) -> DataFrame:
     """Align the non-blank lines of the two files by ``row_pos``. The shorter file's side is null at the end."""
+    lines = data.withColumn("side", F.lit("data")).unionByName(labels.withColumn("side", F.lit("label")))
+    # Copies share a block, so one shuffle serves both to drop them and to number the lines.
+    blocked = lines.filter(~is_blank(F.col("line"))).withColumn("block", id_block("line_no"))
+    filled = blocked.repartition("feed_id", "side", "block").distinct()
+    return side_by_side(number_rows(filled, ["feed_id", "side"], "line_no", "row_pos", block=F.col("block")))
 
-    def side(lines: DataFrame, name: str) -> DataFrame:
-        filled = lines.filter(~is_blank(F.col("line"))).distinct()
-        return filled.withColumnsRenamed({"line_no": f"{name}_line_no", "line": f"{name}_line"})
 
-    return zip_by_position(side(data, "data"), side(labels, "label"), ["feed_id"], "data_line_no", "label_line_no")
+def side_by_side(numbered: DataFrame) -> DataFrame:
+    """One row per ``feed_id`` and ``row_pos`` from numbered lines whose ``side`` is ``data`` or ``label``."""
+    sides = [
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        for side in ("data", "label")
+        for name in ("line_no", "line")
+    ]
+    return numbered.repartition("feed_id", "row_pos").groupBy("feed_id", "row_pos").agg(*sides)
 
 
 def unequal_feeds(pairs: DataFrame) -> DataFrame:
@@ -99,7 +107,6 @@ def to_stream(accepted_pairs: DataFrame, layout: FeedLayout = POWER_MARKET, feat
         keep_positions(F.col("measures"), layout.kept).alias("kept"),
         "label",
     )
-    encoding = CyclicalEncoding.fit(rows, ["feed_id"], ["cycle"])
-    encoded = encoding.transform(number_rows(rows, ["feed_id"], "pair_pos", "row_pos"), "cycle")
+    encoded = encode_in_place(number_rows(rows, ["feed_id"], "pair_pos", "row_pos"), rows, ["feed_id"], "cycle")
     features = F.concat(F.array("cycle_sin", "cycle_cos"), "kept").cast(f"array<{feature_type}>")
     return encoded.select("feed_id", "row_pos", features.alias("features"), "label")

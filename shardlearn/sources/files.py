@@ -1,15 +1,31 @@
 """Plain files as tables of lines or of contents.
 
-Spark's file readers pass over empty files and over names that start with ``_`` or ``.``. The stored tables
-have no such restriction.
+Spark's own readers pass over empty files and over names that start with ``_`` or ``.``, which are ordinary names
+here. Tasks therefore list the folders and read the files themselves.
 """
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import reduce
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shardlearn.functions.arrow import Columns
+from shardlearn.plans.filesystem import locate, qualified
+from shardlearn.plans.limits import partition_count
 from shardlearn.plans.ordering import number_rows
+from shardlearn.plans.storage import checkpoint
+from shardlearn.plans.tasks import local_table, map_batches, schema_of
+
+ROWS_PER_BATCH = 4096
 
 
 def parent_folder(path: Column) -> Column:
@@ -27,29 +43,77 @@ def any_case_pattern(extension: str) -> str:
     return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
 
 
-def read_lines(spark: SparkSession, folder: str, name_pattern: str, recursive: bool = False) -> DataFrame:
+def _entries(batch: pa.RecordBatch) -> Iterator[Columns]:
+    for folder in batch["folder"].to_pylist():
+        system, path = locate(folder)
+        for entries in batched(system.get_file_info(fs.FileSelector(path)), ROWS_PER_BATCH):
+            yield {
+                "folder": folder,
+                "file_name": [entry.base_name for entry in entries],
+                "size": [entry.size for entry in entries],
+                "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
+            }
+
+
+def list_folders(spark: SparkSession, folders: Sequence[str], recursive: bool) -> DataFrame:
+    """``file_id``, ``folder``, ``file_name`` and ``size`` of every file. A level of folders is listed at once."""
+    schema = StructType.fromDDL("folder string, file_name string, size long, is_folder boolean")
+    pending = local_table(spark, [{"folder": qualified(spark, folder)} for folder in folders], "folder string")
+    path, levels = F.concat_ws("/", "folder", "file_name"), []
+    while not levels or recursive and not pending.isEmpty():
+        dealt = pending.repartition(partition_count(pending), "folder")
+        levels.append(checkpoint(map_batches(dealt, _entries, schema)))
+        pending = levels[-1].filter("is_folder").select(path.alias("folder"))
+    found = reduce(DataFrame.union, levels).filter("size IS NOT NULL AND NOT is_folder")
+    return found.select(F.xxhash64(path).alias("file_id"), "folder", "file_name", "size")
+
+
+def _lines_from(location: str, start: int, end: int) -> Iterator[tuple[int, str]]:
+    """The offset and the text of each line that begins at or after byte ``start`` and before ``end``."""
+    system, path = locate(location)
+    with io.BufferedReader(system.open_input_file(path), 2**20) as source:
+        source.seek(max(start - 1, 0))
+        offset = start - 1 + len(source.readline()) if start else 0
+        while offset < end and (line := source.readline()):
+            yield offset, line.removesuffix(b"\n").decode("utf-8" if offset else "utf-8-sig", "replace")
+            offset += len(line)
+
+
+def read_lines(
+    spark: SparkSession, folder: str, name_pattern: str, recursive: bool = False, split_bytes: int = 2**25
+) -> DataFrame:
     """``file_path``, ``line_no`` (from 0) and ``line`` of the matching text files of a folder.
 
-    A large file is read in several splits, which are put back in order by their byte offsets.
+    A large file is read in splits, which are put back in order by their offsets. An empty file is one blank line.
     """
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=recursive)
-    lines = scan.select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-    )
-    numbered = number_rows(lines, ["file_path"], "read_order", "line_no", block=F.col("split_start"))
+
+    def read(splits: pa.RecordBatch) -> Iterator[Columns]:
+        for split in splits.to_pylist():
+            if fnmatchcase(split["file_name"], name_pattern):
+                path, start = f"{split['folder']}/{split['file_name']}", split["start"]
+                lines = _lines_from(path, start, start + split_bytes) if split["size"] else [(0, "")]
+                for some in batched(lines, ROWS_PER_BATCH):
+                    offsets, texts = map(list, zip(*some))
+                    yield {"file_path": path, "start": start, "offset": offsets, "line": texts}
+
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {split_bytes}L))")
+    splits = list_folders(spark, [folder], recursive).withColumn("start", starts)
+    schema = StructType.fromDDL("file_path string, start long, offset long, line string")
+    lines = map_batches(splits.repartition(partition_count(splits), "file_id", "start"), read, schema)
+    numbered = number_rows(lines, ["file_path"], "offset", "line_no", block=F.col("start"))
     return numbered.select("file_path", "line_no", "line")
 
 
-def read_contents(spark: SparkSession, folders: list[str], recursive: bool) -> DataFrame:
-    """``file_id``, ``folder``, ``file_name`` and ``content`` of every file in the folders."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(folders)
-    path = F.col("path")
-    return scan.select(
-        F.xxhash64(path).alias("file_id"),
-        parent_folder(path).alias("folder"),
-        base_name(path).alias("file_name"),
-        "content",
-    )
+def _contents(files: pa.RecordBatch) -> Iterator[Columns]:
+    for file in files.to_pylist():
+        system, path = locate(f"{file['folder']}/{file['file_name']}")
+        with system.open_input_file(path) as source:
+            yield {**file, "content": source.read()}
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the ``content`` of listed files, unless they have it already. Filter them first; each is read whole."""
+    if "content" in files.columns:
+        return files
+    schema = schema_of(files, ["file_id", "folder", "file_name"], "content binary")
+    return map_batches(files.repartition(partition_count(files), "file_id"), _contents, schema)

@@ -45,6 +45,19 @@ class Catalogue:
         """``dataset_id``, ``row_id`` and ``features`` of every well-shaped instance, whatever its label or split."""
         return self._instances.select(*DATASET, "row_id", "features")
 
+    def unlabelled(self) -> DataFrame:
+        """The same of the well-shaped instances whose label is null or none of their data set's classes."""
+        valid = F.col("label").between(0, F.col("n_classes") - 1)
+        return self._instances.filter(~valid.eqNullSafe(True)).select(*DATASET, "row_id", "features")
+
+    def own_rows(self, rows: DataFrame | str, labelled: bool = False) -> DataFrame:
+        """The well-shaped ones of a caller's ``instance_id``, ``dataset_id`` and ``features``, given or at a path."""
+        given = self._instances.sparkSession.read.parquet(rows) if isinstance(rows, str) else rows
+        columns = ["instance_id", *DATASET, "features"] + (["label"] if labelled else [])
+        shaped = well_shaped(self.datasets.join(given.select(*columns)))
+        valid = shaped.filter(F.col("label").between(0, F.col("n_classes") - 1)) if labelled else shaped
+        return valid.drop("n_features", "n_classes")
+
     def usable(self) -> DataFrame:
         """The well-shaped, well-labelled train and test instances, with ``label`` and ``split``."""
         return well_labelled(self._instances, "train", "test").select(*DATASET, "row_id", "features", "label", "split")

@@ -1,6 +1,6 @@
 """Structured Streaming forms of the operators.
 
 Each function here returns a ``LiveTable``: a query that is ready to start, and the table that it maintains.
-Rows may arrive late, out of order or twice. Lateness has no bound, so there are no watermarks; on a cluster,
-use the RocksDB state store. Starting again with the same output folder resumes where the query stopped.
+Rows may arrive late, out of order or twice. Lateness has no bound, so there are no watermarks, and state is
+kept on disk in RocksDB. Starting again with the same output folder resumes where the query stopped.
 """

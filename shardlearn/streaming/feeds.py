@@ -2,63 +2,117 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.text import is_blank
 from shardlearn.plans.ordering import number_rows
 from shardlearn.plans.skew import Lookup
-from shardlearn.plans.storage import Output
+from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.plans.tasks import schema_of
-from shardlearn.sources.feeds import POWER_MARKET, FeedLayout, check_pairs
-from shardlearn.streaming.sinks import Changelog, LiveTable, unseen, writer_for
+from shardlearn.sources.feeds import POWER_MARKET, FeedLayout, check_pairs, side_by_side
+from shardlearn.streaming.sinks import Changelog, History, LiveTable, writer_for
 
-FILE = ["feed_id", "side"]
+FEED, FILE = ["feed_id"], ["feed_id", "side"]
 LINE = [*FILE, "line_no", "line"]
 PAIR_FIELDS = (
     "pair_pos bigint, measures array<double>, label boolean, reason string, data_line string, label_line string"
 )
+# Per file: the first line that is not yet paired, the feed's published pairs, and the line that the feed waits for.
+FRONTIER_FIELDS = "bound bigint, n_paired bigint, awaited bigint"
 
 
-def _place(fresh: DataFrame, history: DataFrame) -> DataFrame:
-    """Give new lines their ``pair_pos``, along with any known lines that a straggler among them displaces."""
-    if not history.inputFiles():
-        return number_rows(fresh, FILE, "line_no", "pair_pos")
-    known = Lookup(fresh.groupBy(*FILE).agg(F.min("line_no").alias("first_new")), FILE).join(history)
-    settled = known.filter("line_no < first_new").groupBy(*FILE).agg((F.max("pair_pos") + 1).alias("n_settled"))
-    displaced = known.filter("line_no > first_new").select(*LINE).distinct()
-    numbered = number_rows(fresh.unionByName(displaced), FILE, "line_no", "rank")
-    placed = Lookup(settled, FILE).join(numbered, "left")
-    return placed.select(*LINE, F.expr("rank + coalesce(n_settled, 0)").alias("pair_pos"))
-
-
-def _completed_pairs(lines: DataFrame, revision: int) -> DataFrame:
-    """The positions that have both lines, of which at least one was placed in ``revision``."""
-    placed_now = lines.filter(F.col("revision") == revision)
-    earliest = Lookup(placed_now.groupBy("feed_id").agg(F.min("pair_pos").alias("first_new")), ["feed_id"])
-    positions = earliest.join(lines).filter("pair_pos >= first_new").groupBy("feed_id", "pair_pos")
-    pairs = positions.agg(
-        F.expr("max_by(line, if(side = 'data', revision, NULL))").alias("data_line"),
-        F.expr("max_by(line, if(side = 'label', revision, NULL))").alias("label_line"),
-        F.max("revision").alias("revision"),
-    )
-    return pairs.filter(F.col("revision") == revision).dropna()
+def _both_files(feeds: DataFrame) -> DataFrame:
+    return feeds.select("feed_id").distinct().withColumn("side", F.explode(F.lit(["data", "label"])))
+
+
+@dataclass(frozen=True)
+class _Pairing:
+    lines: History
+    pairs: Changelog
+    frontier: Changelog
+    layout: FeedLayout
+
+    def _unpaired(self, feeds: DataFrame, revision: int | None) -> tuple[Lookup, DataFrame]:
+        """The frontier of both files of ``feeds`` before ``revision``, and their lines beyond it."""
+        files = Lookup(_both_files(feeds).join(self.frontier.current(before=revision), FILE, "left"), FILE)
+        return files, self.lines.since(files).select(*LINE).distinct()
+
+    def _pair(self, files: Lookup, lines: DataFrame) -> DataFrame:
+        ranked = number_rows(lines.filter(~is_blank(F.col("line"))), FILE, "line_no", "rank")
+        placed = files.join(ranked).withColumn("row_pos", F.expr("rank + zeroifnull(n_paired)"))
+        return check_pairs(side_by_side(placed).dropna().withColumnRenamed("row_pos", "pair_pos"), self.layout)
+
+    def _publish(self, files: Lookup, ready: DataFrame, revision: int) -> None:
+        """Write the pairs among the ``ready`` lines, and then wait for the ``missing`` line of a file that ran out."""
+        paired = checkpoint(self._pair(files, ready))
+        self.pairs.append(paired, revision)
+        last = paired.groupBy("feed_id").agg(F.expr("max(struct(pair_pos, data_line_no, label_line_no)) AS last"))
+        filled = ready.filter(~is_blank(F.col("line")) & (F.col("side") == "data"))
+        ahead = filled.groupBy("feed_id").agg(F.max("line_no").alias("last_ready"))
+        data_left = "coalesce(last_ready > last.data_line_no, last_ready IS NOT NULL)"
+        moved = files.table.join(last, FEED, "left").join(ahead, FEED, "left").selectExpr(
+            *FILE,
+            "coalesce(if(side = 'data', last.data_line_no, last.label_line_no) + 1, bound) AS bound",
+            "coalesce(last.pair_pos + 1, n_paired) AS n_paired",
+            f"if((side = 'label') = {data_left}, missing, NULL) AS awaited",
+        )
+        self.frontier.append(moved, revision)
 
+    def on_delivery(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the lines, and advance the feeds that are new or whose awaited line has come."""
+        batch, revision = checkpoint(batch.select(*LINE)), 2 * batch_id
+        self.lines.append(batch, revision)
+        waiting = self.frontier.current(before=revision).filter("awaited IS NOT NULL")
+        stuck = waiting.join(batch.withColumnRenamed("line_no", "awaited"), [*FILE, "awaited"], "left_anti")
+        files, lines = self._unpaired(batch.select("feed_id").distinct().join(stuck, FEED, "left_anti"), revision)
 
-def pair_feeds(data: DataFrame, labels: DataFrame, output: Output, layout: FeedLayout = POWER_MARKET) -> LiveTable:
-    """Maintain the table ``pairs``, in which the pairs that have a ``reason`` are the quarantined ones.
+        starts = files.table.select(*FILE, F.zeroifnull("bound").alias("line_no"))
+        expected = starts.union(lines.filter("line_no >= 0").select(*FILE, F.try_add("line_no", F.lit(1))))
+        gaps = expected.join(lines, [*FILE, "line_no"], "left_anti")
+        files = Lookup(files.table.join(gaps.groupBy(*FILE).agg(F.min("line_no").alias("missing")), FILE), FILE)
+        self._publish(files, checkpoint(files.join(lines).filter("line_no < missing").select(*LINE)), revision)
 
-    Lines wait for their partner in the table ``lines``. As long as each file's lines arrive in order, every
-    pair is written once. A line that turns up after later ones shifts them, and their pairs are revised.
+    def close(self) -> None:
+        """Take every gap for final and publish all that can be paired, under a revision between two deliveries."""
+        if revisions := self.lines.revisions():
+            revision = revisions[-1] + 1
+            files, lines = self._unpaired(self.lines.index.versions(), revision)
+            ends = self.lines.index.versions().groupBy(*FILE).agg(F.try_add(F.max("last"), F.lit(1)).alias("missing"))
+            self._publish(Lookup(files.table.join(ends, FILE, "left").fillna(0, "missing"), FILE), lines, revision)
+
+    def published(self) -> DataFrame:
+        return self.pairs.versions().drop("revision")
+
+    def so_far(self) -> DataFrame:
+        """The published pairs, and those that :meth:`close` would add."""
+        provisional = self._pair(*self._unpaired(self.lines.index.versions(), None))
+        return self.published().union(provisional.select(*self.pairs.schema.names))
+
+
+def pair_feeds(
+    data: DataFrame, labels: DataFrame, output: Output, end_of_input: bool, layout: FeedLayout = POWER_MARKET
+) -> LiveTable:
+    """Append each pair exactly once to the table ``pairs``, where those with a ``reason`` are the quarantined ones.
+
+    A gap in ``line_no`` may be a line that is still to come, which would shift all later pairs. Lines therefore wait
+    in the table ``lines`` until they have a partner and none is missing before either. The result also has the pairs
+    behind a gap, as they stand so far; at the ``end_of_input``, reading it publishes them. Lines that come after that
+    but belong before a published pair are taken for repeats.
     """
     arriving = data.withColumn("side", F.lit("data")).unionByName(labels.withColumn("side", F.lit("label")))
-    lines = Changelog(output, "lines", [*FILE, "pair_pos"], schema_of(arriving, LINE, "pair_pos bigint"))
-    pairs = Changelog(output, "pairs", ["feed_id", "pair_pos"], schema_of(arriving, ["feed_id"], PAIR_FIELDS))
+    pairing = _Pairing(
+        History(output, "lines", FILE, "line_no", schema_of(arriving, LINE)),
+        Changelog(output, "pairs", ["feed_id", "pair_pos"], schema_of(arriving, FEED, PAIR_FIELDS)),
+        Changelog(output, "frontier", FILE, schema_of(arriving, FILE, FRONTIER_FIELDS)),
+        layout,
+    )
 
-    def on_delivery(batch: DataFrame, revision: int) -> None:
-        history = lines.versions(before=revision)
-        lines.append(_place(unseen(batch, history, FILE, "line_no"), history), revision)
-        pairs.append(check_pairs(_completed_pairs(lines.versions(), revision), layout), revision)
+    def finished() -> DataFrame:
+        pairing.close()
+        return pairing.published()
 
-    writer = writer_for(arriving.filter(~is_blank(F.col("line"))), output, pairs.name)
-    return LiveTable(writer.foreachBatch(on_delivery), pairs.current)
+    writer = writer_for(arriving, output, "pairs").foreachBatch(pairing.on_delivery)
+    return LiveTable(output.spark, writer, finished if end_of_input else pairing.so_far)

@@ -2,32 +2,57 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shardlearn.plans.filesystem import locate, qualified
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.plans.tasks import local_table
+from shardlearn.session import settings
+
+# Used unless the session sets them.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A ``writer`` to start with any trigger, and a function that reads the result so far."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the query with the arguments of ``DataStreamWriter.trigger``."""
+        with settings(self.spark, {name: self.spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}):
+            return self.writer.trigger(**trigger).start()
+
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.start(availableNow=True).awaitTermination()
         return self.read()
 
 
+def _numbered_folders(output: Output, name: str) -> list[int]:
+    """The values of the integer partition column directly under ``name``, in order."""
+    system, path = locate(qualified(output.spark, output.path(name)))
+    names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True))]
+    return sorted(int(each.partition("=")[2]) for each in names if "=" in each)
+
+
 class Changelog:
     """A keyed table on plain Parquet. Each micro-batch adds the rows it changed, as a ``revision``.
 
@@ -46,12 +71,20 @@ class Changelog:
         missing = changes if written is None else changes.join(written, self.keys, "left_anti")
         missing.select(*self.schema.names).write.mode("append").parquet(self.output.path(partition))
 
+    def revisions(self) -> list[int]:
+        """The revisions that have been written, in order."""
+        return _numbered_folders(self.output, self.name)
+
+    def of_revisions(self, revisions: Sequence[int]) -> DataFrame:
+        """The rows of the given revisions with their ``revision``. No other folder is listed or read."""
+        if not revisions:
+            return local_table(self.output.spark, [], self._stored_schema)
+        reader = self.output.spark.read.schema(self._stored_schema).option("basePath", self.output.path(self.name))
+        return reader.parquet(*[self.output.path(f"{self.name}/revision={revision}") for revision in revisions])
+
     def versions(self, before: int | None = None) -> DataFrame:
         """Every version of every row with its ``revision``, optionally only those ``before`` a revision."""
-        stored = self.output.find(self.name, self._stored_schema)
-        if stored is None:
-            return local_table(self.output.spark, [], self._stored_schema)
-        return stored if before is None else stored.filter(F.col("revision") < before)
+        return self.of_revisions([revision for revision in self.revisions() if before is None or revision < before])
 
     def current(self, before: int | None = None) -> DataFrame:
         """The latest of those :meth:`versions` of each row."""
@@ -59,15 +92,90 @@ class Changelog:
         return self.versions(before).withColumn("_age", age).filter("_age = 1").select(*self.schema.names)
 
 
-def unseen(arrived: DataFrame, history: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The arrived rows, once each, that ``history`` lacks. Only history from the earliest of them on is shuffled."""
-    identity = [*keys, order]
-    arrived = checkpoint(arrived.dropDuplicates(identity))
-    if not history.inputFiles():
-        return arrived
-    earliest = Lookup(arrived.groupBy(*keys).agg(F.min(order).alias("_earliest")), keys)
-    overlap = earliest.join(history).filter(F.col(order) >= F.col("_earliest"))
-    return checkpoint(arrived.join(overlap, identity, "left_anti"))
+class History(Changelog):
+    """A changelog of streams whose rows have an ``order``, from which a delivery reads only what it needs.
+
+    The table ``<name>_index`` has one row for each stream and revision, with its ``first`` and ``last`` position.
+    The reading methods take a ``bound`` for each stream of interest.
+    """
+
+    def __init__(self, output: Output, name: str, streams: Sequence[str], order: str, schema: StructType):
+        super().__init__(output, name, [*streams, order], schema)
+        self.order = order
+        ranges = StructType([schema[key] for key in streams]).add("first", "long").add("last", "long")
+        self.index = Changelog(output, f"{name}_index", streams, ranges)
+
+    def append(self, changes: DataFrame, revision: int) -> None:
+        """Write a micro-batch's rows and index them."""
+        super().append(changes, revision)
+        by_stream = self.of_revisions([revision]).groupBy(*self.index.keys)
+        self.index.append(by_stream.agg(F.min(self.order).alias("first"), F.max(self.order).alias("last")), revision)
+
+    def _named_in(self, entries: DataFrame) -> DataFrame:
+        return self.of_revisions([row.revision for row in entries.select("revision").distinct().collect()])
+
+    def since(self, bounds: Lookup, before: int | None = None) -> DataFrame:
+        """Each stream's rows from its ``bound`` on, or all if that is null, in the revisions ``before`` one."""
+        rows = self._named_in(bounds.join(self.index.versions(before)).filter("bound IS NULL OR last >= bound"))
+        return bounds.join(rows).filter(f"bound IS NULL OR {self.order} >= bound")
+
+    def last_below(self, bounds: Lookup, before: int | None = None) -> DataFrame:
+        """Each stream's last ``row`` below its ``bound``, given that a revision rewrites a stream up to its end."""
+        reaching = bounds.join(self.index.versions(before)).filter("first < bound")
+        rows = bounds.join(self._named_in(reaching.groupBy(*bounds.keys).agg(F.max("revision").alias("revision"))))
+        latest = F.max_by(F.struct(*self.schema.names), F.struct(self.order, "revision")).alias("row")
+        return rows.filter(f"{self.order} < bound").groupBy(*bounds.keys).agg(latest)
+
+    def unseen(self, arrived: DataFrame, revision: int) -> DataFrame:
+        """The arrived rows, once each, that the revisions before ``revision`` lack."""
+        arrived = checkpoint(arrived.dropDuplicates(self.keys))
+        earliest = Lookup(arrived.groupBy(*self.index.keys).agg(F.min(self.order).alias("bound")), self.index.keys)
+        return arrived.join(self.since(earliest, before=revision), self.keys, "left_anti")
+
+
+class Buckets:
+    """A table that holds only the current rows of each key, so that a plain read of its folder is enough.
+
+    Keys are hashed into ``n_buckets``, which must not change between runs. A micro-batch writes a new revision of
+    each bucket that it touches, and then moves the earlier ones to ``<name>_retired``, which nothing reads.
+    """
+
+    def __init__(self, output: Output, name: str, keys: Sequence[str], schema: StructType, n_buckets: int):
+        self.output, self.name, self.keys, self.schema = output, name, list(keys), schema
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.output.spark, [], self.schema)
+        reader = self.output.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[self.output.path(f"{self.name}/{folder}") for folder in folders])
+
+    def _move(self, source: str, target: str, folder: str) -> None:
+        system, root = locate(qualified(self.output.spark, self.output.folder))
+        system.create_dir(f"{root}/{target}/{folder.rpartition('/')[0]}")
+        system.move(f"{root}/{source}/{folder}", f"{root}/{target}/{folder}")
+
+    def append(self, changes: DataFrame, revision: int) -> None:
+        """Replace all rows of the keys in ``changes``. A replay skips the buckets that already have ``revision``."""
+        changes = checkpoint(changes.select(*self.schema.names))
+        touched = [row[0] for row in changes.select(self._bucket).distinct().collect()]
+        held = {bucket: _numbered_folders(self.output, f"{self.name}/bucket={bucket}") for bucket in touched}
+        due = [bucket for bucket in touched if revision not in held[bucket]]
+        staging = f"{self.name}_retired/attempt-{uuid.uuid4().hex}"
+
+        earlier = self._rows([f"bucket={bucket}/revision={own}" for bucket in due for own in held[bucket]])
+        rows = earlier.join(changes.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(changes)
+        placed = rows.withColumns({"bucket": self._bucket, "revision": F.lit(revision)}).filter(self._bucket.isin(due))
+        placed.repartition("bucket").write.partitionBy("bucket", "revision").parquet(self.output.path(staging))
+        for bucket in touched:
+            if revision not in held[bucket]:
+                self._move(staging, self.name, f"bucket={bucket}/revision={revision}")
+            for own in set(held[bucket]) - {revision}:
+                self._move(self.name, f"{self.name}_retired", f"bucket={bucket}/revision={own}")
+
+    def current(self) -> DataFrame:
+        """All rows."""
+        return self._rows([""] if _numbered_folders(self.output, self.name) else [])
 
 
 def writer_for(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
@@ -78,12 +186,13 @@ def writer_for(stream: DataFrame, output: Output, name: str) -> DataStreamWriter
 def appending(stream: DataFrame, output: Output, name: str, partition_by: Sequence[str] = ()) -> LiveTable:
     """Append a stream's rows to a table, exactly once, through Spark's file sink."""
     writer = writer_for(stream, output, name).format("parquet").option("path", output.path(name))
-    return LiveTable(writer.partitionBy(*partition_by), lambda: output.find(name, stream.schema))
+    return LiveTable(output.spark, writer.partitionBy(*partition_by), lambda: output.find(name, stream.schema))
 
 
 def upserting(
-    stream: DataFrame, table: Changelog, prepare: Callable[[DataFrame], DataFrame] = lambda changes: changes
+    stream: DataFrame, table: Changelog | Buckets, prepare: Callable[[DataFrame], DataFrame] = lambda changes: changes
 ) -> LiveTable:
     """Keep the latest row per key of a stream of updates, after passing each micro-batch through ``prepare``."""
     writer = writer_for(stream, table.output, table.name).outputMode("update")
-    return LiveTable(writer.foreachBatch(lambda batch, revision: table.append(prepare(batch), revision)), table.current)
+    writer = writer.foreachBatch(lambda batch, revision: table.append(prepare(batch), revision))
+    return LiveTable(table.output.spark, writer, table.current)

@@ -1,7 +1,6 @@
 """Helpers for running jobs and comparing tables."""
 
 import struct
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import duckdb
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 from shardlearn.jobs import sql
 from shardlearn.plans.limits import BROADCAST_ROWS, TASK_ROWS, TASK_VALUES
 from shardlearn.plans.tasks import local_table
+from shardlearn.session import settings
 
 
 @dataclass
@@ -55,18 +55,6 @@ def to_pandas(frame, order) -> pd.DataFrame:
     return frame.toArrow().to_pandas().sort_values(order, ignore_index=True)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def limits(spark, task_rows):
     return settings(spark, {TASK_ROWS.setting: task_rows, TASK_VALUES.setting: 8 * task_rows})
 

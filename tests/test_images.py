@@ -42,7 +42,16 @@ def test_split_draw_is_exact_and_hypergeometric():
     assert noise.split_draw(np.full(1000, 10**12), 10**14 + 1, random).sum() == 10**14 + 1
 
 
-def test_noise_is_exact_per_group_and_independent_of_partitioning(spark):
+@pytest.mark.parametrize("fan_out", [noise.FAN_OUT, 2])
+def test_noise_is_exact_per_group_and_independent_of_partitioning(spark, monkeypatch, fan_out):
+    def share_out_few(shards, share_out=noise._share_out):
+        if shards.num_rows > fan_out:
+            raise ValueError("one task holds too many shard sizes")
+        return share_out(shards)
+
+    monkeypatch.setattr(noise, "FAN_OUT", fan_out)
+    monkeypatch.setattr(noise, "_share_out", share_out_few)
+
     def corrupt(partitions, seed):
         sets = spark.range(1510, numPartitions=partitions).selectExpr(
             "CASE WHEN id < 1 THEN 'a' WHEN id < 4 THEN 'b' ELSE 'hot' END AS key", "id AS row_id", "'10011' AS bits"

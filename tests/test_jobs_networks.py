@@ -6,7 +6,7 @@ import pytest
 
 from shardlearn.jobs import networks
 from tests.brute_force import Cascade
-from tests.support import to_pandas
+from tests.support import limits, to_pandas
 
 
 def is_well_formed(row):
@@ -95,6 +95,36 @@ def test_training_losses(tables, stored, job, min_units, frozen, transfer):
     np.testing.assert_allclose(tables.run(job, ["network_id", "epoch"]).values, expected, rtol=1e-8)
 
 
+def test_stored_networks_are_extended_with_the_callers_function(tables, stored):
+    result = tables.run(networks.cascade_extend_custom_transfer, "network_id").set_index("network_id")
+    train = tables.view("usable_instances", "instance_id", "split = 'train'")
+    trained = [row for row in stored if row.dataset_id in train.dataset_id.values]
+    assert list(result.index) == [row.network_id for row in trained]
+    assert np.mean([row.losses[-1] < row.first_loss for row in result.itertuples()]) >= 0.8
+    for row in trained[:12]:
+        own, found = train[train.dataset_id == row.dataset_id], result.loc[row.network_id]
+        rows, hidden, outputs = (np.stack(own.features), own.label.to_numpy()), list(row.hidden_units), row.output_units
+        losses = [Cascade(hidden, outputs).loss(*rows)]
+        for weights in found.start_weights:
+            hidden.append({"transfer": "softsign", "weights": weights, "bias": 0.0})
+            outputs = [unit | {"weights": [*unit["weights"], 0]} for unit in outputs]
+            network = Cascade(hidden, outputs)
+            for frozen in (True, False)[len(hidden) == 1 :]:
+                losses += network.train(*rows, 5, 0.01, frozen)[1:]
+            for unit, parameters in zip(hidden + outputs, np.split(network.parameters, network.starts[1:])):
+                unit.update(bias=parameters[0], weights=parameters[1:])
+        assert found.n_units == len(hidden)
+        np.testing.assert_allclose([found.first_loss, *found.losses], losses, rtol=1e-7)
+
+
+def test_the_digit_network_is_the_same_when_its_rows_are_split(tables):
+    parameters = {"n_units": 1, "transfer": networks.SOFTSIGN, "training": networks.FINE_TUNING}
+    whole = tables.run(networks.cascade_digit_classifier, "image_id", **parameters)
+    with limits(tables.spark, 512):
+        split = tables.run(networks.cascade_digit_classifier, "image_id", **parameters)
+    np.testing.assert_allclose(np.stack(split.probabilities), np.stack(whole.probabilities), atol=1e-8)
+
+
 def test_dataset_folder_cascade_fit(tables, tmp_path):
     result = tables.run(networks.dataset_folder_cascade_fit, ["file_path", "phase"], output=str(tmp_path))
     records = tables.view("dataset_folder_load", "row_pos").groupby("file_path")

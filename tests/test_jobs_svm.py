@@ -8,6 +8,7 @@ import pytest
 from shardlearn.jobs import evaluation, live, neighbors, svm
 from tests import brute_force
 from tests.brute_force import Svm, assert_optimal, correct_range, linear, quadratic, rbf, sigmoid_kernel
+from tests.support import limits
 
 
 def data_sets(tables, classes="n_classes = 2", need_test=False):
@@ -142,6 +143,28 @@ def test_svm_digit_classifier(tables):
     assert (result.prediction == result.label).mean() >= 0.89
 
 
+def test_the_digit_classifier_does_not_depend_on_the_task_size(tables):
+    results = []
+    for task_rows in (64, 8192):
+        with limits(tables.spark, task_rows):
+            results.append(tables.run(svm.svm_digit_classifier, "image_id", region_size=400))
+    assert results[0].equals(results[1])
+
+
+def test_saved_models_score_rows_without_labels(tables, tmp_path):
+    result = tables.run(svm.svm_predict_saved, "instance_id", output=str(tmp_path))
+    instances, n_scored = tables.view("shaped_instances", "instance_id"), 0
+    for dataset_id, train, _ in data_sets(tables, "n_classes = 2"):
+        own = instances[instances.dataset_id == dataset_id]
+        expected = Svm(rbf(3), 1, *arrays(train)).decide(np.stack(own.features))
+        np.testing.assert_allclose(result.decision[result.dataset_id == dataset_id], expected, atol=5e-3)
+        n_scored += len(own)
+    assert len(result) == n_scored and list(result.prediction) == list(result.decision > 0)
+    rows = tables.spark.read.parquet(f"{tables.folder}/instances.parquet").drop("label", "split")
+    again = tables.run(svm.svm_predict_saved, "instance_id", models=f"{tmp_path}/models", rows=rows)
+    np.testing.assert_allclose(again.values, result.values, atol=1e-12)
+
+
 def test_classifier_comparison(tables):
     result = tables.run(evaluation.classifier_comparison, ["dataset_id", "learner"])
     exact = tables.view("knn_k_sweep", "dataset_id", "k = 10").set_index("dataset_id").n_correct

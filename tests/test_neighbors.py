@@ -1,12 +1,13 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shardlearn.functions.nearest import majority, nearest
-from shardlearn.jobs.neighbors import knn_join_approx
-from shardlearn.operators import neighbors
+from shardlearn.jobs.neighbors import classify_unlabelled_rows, dataset_folder_cross_validate, knn_join_approx
+from shardlearn.operators import cells, neighbors
 from shardlearn.operators.cells import build_cells
 from tests import brute_force
 from tests.support import labelled_groups, limits, to_pandas
@@ -44,11 +45,12 @@ def test_join_and_vote_equal_brute_force_with_hot_groups_and_copies(spark, eithe
 
     train = {"hot": group(900, 3), "medium": group(60, 5), "tiny": group(4, 2), "unasked": group(9, 2)}
     test = {"hot": group(150, 3), "medium": group(40, 5), "tiny": group(2, 2), "untrained": group(3, 2)}
+    train["wide"], test["wide"] = group(200, 70), group(30, 70)
     queries, candidates = labelled_groups(spark, test, "string"), labelled_groups(spark, train, "string")
     joined = neighbors.knn_join(queries, candidates, ["key"], 6)
     found = to_pandas(joined, ["row_id", "neighbor_pos"])
     voted = to_pandas(neighbors.majority_vote(neighbors.first_neighbors(joined, 6)), "row_id")
-    assert set(found.key) == {"hot", "medium", "tiny"} and set(voted.key) == {"hot", "medium"}
+    assert set(found.key) == {"hot", "wide", "medium", "tiny"} and set(voted.key) == {"hot", "wide", "medium"}
     for key, own in found.groupby("key"):
         indices, distances = brute_force.nearest(test[key][0], train[key][0], 6)
         assert list(own.neighbor_id) == list(indices.ravel()) and list(own.distance) == list(distances.ravel())
@@ -72,10 +74,48 @@ def test_approximate_search_finds_nearly_all_neighbours_at_their_true_distance(t
     digits = tables.view("usable_digits", "image_id")
     test, train = (digits[digits.split == split] for split in ("test", "train"))
     distances = np.sqrt(brute_force.squared_distances(*(np.stack(rows.pixels).astype(float) for rows in (test, train))))
-    with limits(tables.spark, len(train) // 9):
-        found = tables.run(knn_join_approx, ["image_id", "neighbor_pos"])
+    found = tables.run(knn_join_approx, ["image_id", "neighbor_pos"], cell_size=len(train) // 36)
+    with limits(tables.spark, 32):
+        assert found.equals(tables.run(knn_join_approx, ["image_id", "neighbor_pos"], cell_size=len(train) // 36))
     columns = np.searchsorted(train.image_id, found.neighbor_id).reshape(len(test), 10)
     true = np.take_along_axis(distances, columns, axis=1)
     np.testing.assert_allclose(found.distance, true.ravel())
     assert (np.diff(true) >= 0).all() and (np.diff(np.sort(columns)) > 0).all()
     assert (true <= np.sort(distances)[:, [9]]).mean() >= 0.95
+
+
+def test_a_cell_that_cannot_be_divided_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_DEPTH", 1)
+    with pytest.raises(ValueError, match="together"):
+        build_cells(labelled_groups(spark, {"a": (np.ones((9, 2)), [True] * 9)}), ["key"], target_rows=2, max_rows=4)
+
+
+def test_rows_without_a_valid_label_get_proposals(tables):
+    result = tables.run(classify_unlabelled_rows, "instance_id")
+    queries = tables.view("shaped_instances", "instance_id", "coalesce(label NOT BETWEEN 0 AND n_classes - 1, true)")
+    train = tables.view("usable_instances", "instance_id", "split = 'train'")
+    assert len(result) and list(result.instance_id) == list(queries.instance_id)
+    for query, row in zip(queries.itertuples(), result.itertuples()):
+        own = train[train.dataset_id == query.dataset_id]
+        assert row.n_train == len(own)
+        assert (np.isnan(row.knn_prediction), np.isnan(row.svm_prediction)) == (len(own) < 10, len(own) < 7)
+        if len(own) >= 10:
+            (near,), _ = brute_force.nearest(query.features[None], np.stack(own.features), 10)
+            assert row.knn_prediction == brute_force.first_to_top_count(own.label.to_numpy()[near])
+            assert row.svm_prediction in own.label.to_numpy()[near[:7]]
+
+
+def test_folds_are_predicted_from_the_rest_of_their_file(tables, tmp_path):
+    folds, expected, small = ["row_pos % 5 = 3", (2, 40), "row_pos > 6"], [], []
+    for path, own in tables.view("dataset_folder_load", "row_pos").groupby("file_path"):
+        features, labels, at = np.stack(own.features).astype(float), own.label.to_numpy(), own.row_pos.to_numpy()
+        for fold, held in enumerate([at % 5 == 3, (at >= 2) & (at <= 40), at > 6]):
+            if (~held).sum() < 10:
+                small.append((path, fold, (~held).sum()))
+            elif held.any():
+                votes = labels[~held][brute_force.nearest(features[held], features[~held], 10)[0]]
+                right = np.equal(list(map(brute_force.first_to_top_count, votes)), labels[held])
+                expected.append((path, fold, (~held).sum(), held.sum(), right.sum(), right.mean()))
+    result = dataset_folder_cross_validate(tables.spark, tables.folder, folds=folds, output=str(tmp_path))
+    assert sorted(result.collect()) == expected
+    assert sorted(tables.spark.read.parquet(f"{tmp_path}/small_folds").collect()) == small

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from shardlearn.jobs import evaluation, loading, networks, svm
 from shardlearn.sources import files, tiff
 from tests import brute_force
-from tests.support import settings, tiff_bytes, to_pandas
+from tests.support import tiff_bytes, to_pandas
 
 
 def write(path, content):
@@ -23,8 +23,7 @@ def reasons(spark, output, key):
 def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, tmp_path):
     lines = [f"line {index}" if index % 9 else "" for index in range(1, 600)]
     write(tmp_path / "a b+%é.txt", "\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        read = to_pandas(files.read_lines(spark, str(tmp_path), "*.txt"), "line_no")
+    read = to_pandas(files.read_lines(spark, str(tmp_path), "*.txt", split_bytes=7), "line_no")
     assert list(read.line) == lines and list(read.line_no) == list(range(len(lines)))
     assert read.file_path[0].endswith("/a b+%é.txt")
 
@@ -99,6 +98,18 @@ def test_image_folders(spark, run, tmp_path):
     assert run(loading.image_folder_load, folders=["two"]).isEmpty()
 
 
+def test_no_file_is_passed_over(spark, run, tmp_path):
+    for name in ("a.tif", "_b.tif", ".c.tif"):
+        write(tmp_path / "in/_images" / name, tiff_bytes(np.zeros((2, 2, 1))))
+    write(tmp_path / "in/_images/e.tif", "")
+    write(tmp_path / "in/datasets/_x.tsv", "target\tx\n1\t2")
+    assert list(to_pandas(run(loading.list_files), "file_pos").stem) == [".c", "_b", "a", "e"]
+    loaded = run(loading.image_folder_load, output=str(tmp_path / "out"))
+    assert list(to_pandas(loaded, "image_pos").image_name) == [".c", "_b", "a"]
+    assert list(reasons(spark, tmp_path / "out", "file_name")) == ["e.tif"]
+    assert run(loading.dataset_folder_load).first()[2:] == ("_x", 0, [2], True)
+
+
 @given(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3]), st.sampled_from("<>"), st.integers(1, 10))
 def test_tiff_samples_survive_any_layout(height, width, channels, order, rows_per_strip):
     samples = np.arange(height * width * channels).reshape(height, width, channels)

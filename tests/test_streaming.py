@@ -1,6 +1,7 @@
 """Live jobs give the stored result however their input arrives, across stops and replayed deliveries."""
 
 import uuid
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shardlearn.jobs import live, sql
-from shardlearn.streaming.sinks import Changelog
+from shardlearn.streaming.sinks import Buckets, Changelog
 from tests.brute_force import Svm, rbf
 from tests.support import assert_same_table, to_pandas
 
@@ -74,28 +75,66 @@ def test_expiring_svm_resumes_from_its_support_vectors_and_revises_after_late_ro
     assert_same_table(resume(job).toArrow(), job(tables.spark, tables.folder).toArrow())
 
 
+def test_state_is_kept_on_disk(deliver, resume, tmp_path):
+    deliver("stream_readings", "seq < 3")
+    resume(live.live_stream_split)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/readings_progress/offsets/0").read_text()
+
+
+def test_the_memory_table_holds_only_current_rows_even_after_a_failure(tables, deliver, resume, monkeypatch, tmp_path):
+    job, move, moves = live.live_sliding_memory, Buckets._move, count()
+
+    def move_some(*arguments):
+        if next(moves) == 3:
+            raise OSError("a failure made up for the test")
+        move(*arguments)
+
+    deliver("stream_readings", "seq % 2 = 0")
+    resume(job, n_buckets=4)
+    deliver("stream_readings", "seq % 2 = 1 AND stream_id % 2 = 0")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(Buckets, "_move", move_some)
+        resume(job, n_buckets=4)
+    deliver("stream_readings", "seq % 2 = 1")
+    resume(job, n_buckets=4)
+    plain = tables.spark.read.parquet(str(tmp_path / "out/memories"))
+    assert_equals_sql(tables, job, plain.selectExpr("stream_id", "position AS seq", "memory_pos", "features", "label"))
+
+
+def test_a_delivery_reads_only_the_history_it_needs(tables, deliver, resume, monkeypatch):
+    job, of_revisions, read = live.live_prequential_isvm, Changelog.of_revisions, []
+    sizes = {"window_size": 20, "batch_size": 10}
+
+    def record(self, revisions):
+        read.extend(revisions if self.name in ("readings", "accuracy") else [])
+        return of_revisions(self, revisions)
+
+    for first in range(0, 200, 50):
+        deliver("stream_readings", f"seq BETWEEN {first} AND {first + 49}")
+        with monkeypatch.context() as patch:
+            patch.setattr(Changelog, "of_revisions", record)
+            patch.setattr(Changelog, "current", lambda self: tables.spark.range(0))
+            read.clear()
+            resume(job, **sizes)
+    assert set(read) == {2, 3}
+
+
 def test_either_file_may_run_ahead_and_each_pair_is_written_once(tables, deliver, resume, crash, tmp_path):
     job = live.live_feed_pairing
-    deliver("feed_lines", "line_no < 900")
+    deliver("feed_lines", "line_no < 900 AND line_no % 500 != 107")
     deliver("feed_labels", "line_no < 300")
     resume(job)
+    early = tables.spark.read.parquet(str(tmp_path / "out/pairs"))
+    assert 0 < max(row.pair_pos for row in early.collect()) < 107
     deliver("feed_labels", "line_no >= 200")
-    deliver("feed_lines", "line_no >= 900")
+    deliver("feed_lines", "line_no >= 900 OR line_no % 500 = 107")
     crash(job, "pairs")
     assert_equals_sql(tables, job, resume(job))
+    assert_equals_sql(tables, job, resume(job, end_of_input=True))
     written = tables.spark.read.parquet(str(tmp_path / "out/pairs"))
     assert written.count() == len(tables.view("zip_by_position", "1").dropna())
 
 
-def test_a_straggling_line_revises_the_pairs_after_it(tables, deliver, resume):
-    job = live.live_feed_pairing
-    deliver("feed_lines", "line_no % 500 != 7")
-    deliver("feed_labels")
-    resume(job)
-    deliver("feed_lines", "line_no % 500 = 7")
-    assert_equals_sql(tables, job, resume(job))
-
-
 def test_class_means_count_no_image_twice(tables, deliver, resume, crash):
     job = live.live_class_means
     deliver("digit_images", "label < 5 OR image_id % 10 = 0")

@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
-from shardlearn.operators.svm import expiring, incremental, local, multiclass
+from shardlearn.operators.svm import expiring, incremental, interior, local, multiclass
 from shardlearn.operators.svm.fitting import fit
 from shardlearn.operators.svm.interior import Path, follow_path
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
 from shardlearn.operators.svm.machine import fit_machine
 from shardlearn.operators.svm.regional import RegionalSvm
 from shardlearn.operators.svm.scoring import decide
+from shardlearn.plans.filesystem import Shelf
 from shardlearn.plans.iteration import Block, optimise_block
 from shardlearn.plans.storage import Output
 from tests import brute_force
@@ -87,9 +88,33 @@ def test_fits_are_optimal_and_saved_models_reproduce_them(spark, either_way, tmp
         own = result[result.key == key]
         decisions = assert_optimal(kernel, settings.cost, features, labels, abs(own.coef), own.bias.iloc[0])
         np.testing.assert_allclose(own.decision, decisions, atol=1e-4)
+        if kernel is not sigmoid_kernel:
+            np.testing.assert_allclose(own.decision, fit_machine(settings, features, labels).decisions, atol=1e-4)
     assert set(result.decision[result.key == "one label"]) == {-1}
 
 
+def test_the_bias_is_the_middle_of_a_wide_optimal_range(spark, either_way):
+    # With so low a cost every row is at its bound, and any bias in a range nearly 2 wide is optimal.
+    features, labels = np.random.default_rng(0).random((80, 2)) ** 4, np.arange(80) % 2 == 0
+    settings, signs = SvmSettings(QUADRATIC.kernel, cost=1e-3), np.where(labels, 1, -1)
+    residuals = np.sort(signs - settings.cost * quadratic(features, features) @ signs)
+    assert residuals[40] - residuals[39] > 1
+    fitted = fit(labelled_groups(spark, {"a": (features, labels)}), ["key"], settings)
+    assert fitted.summary().first().bias == pytest.approx(residuals[39:41].mean(), abs=1e-6)
+
+
+def test_a_probe_replays_only_the_steps_since_its_block_was_saved(spark, monkeypatch):
+    (features, labels), shelf = noisy_classes(50, 0), Shelf(spark)
+    steps = optimise_block(follow_path(QUADRATIC, 2), Block(features, labels))["steps"]
+    expected, replayed, take = Path(QUADRATIC, steps).coefs(Block(features, labels)), [], interior._RowVariables.take
+    monkeypatch.setattr(interior._RowVariables, "take", lambda rows, step: replayed.append(take(rows, step)))
+    for n_steps in range(len(steps) + 1):
+        replayed.clear()
+        coefs = Path(QUADRATIC, steps[:n_steps]).coefs(Block(features, labels, shelf, "block"))
+        assert len(replayed) <= interior.STEPS_PER_SAVE < len(steps) / 3
+    assert list(coefs) == list(expected)
+
+
 def test_batches_are_folded_like_a_sequential_loop(spark, either_way):
     groups = {"hot": noisy_classes(90, 0), "shorter": noisy_classes(70, 3), "small": noisy_classes(45, 1)}
     rows = labelled_groups(spark, groups).selectExpr("*", "row_id div 40 AS batch_id")
@@ -119,11 +144,11 @@ def test_labels_may_be_text_and_a_group_may_have_only_one(spark):
     assert len(nearby) == 20 and all((row.n_labels, row.prediction) == (3, row.label) for row in nearby)
 
 
-def test_regional_machines_reload_and_classify_held_out_rows(spark, either_way, tmp_path):
+def test_regional_machines_reload_and_classify_held_out_rows(spark, tmp_path):
     features, labels = corners(150, 0)
     features[:50], labels[:50] = features[0], labels[0]
     train, test = (labelled_groups(spark, {"a": group}, "string") for group in ((features, labels), corners(60, 1)))
-    RegionalSvm.fit(train, ["key"], RADIAL).save(Output(spark, str(tmp_path)))
+    RegionalSvm.fit(train, ["key"], RADIAL, region_size=40).save(Output(spark, str(tmp_path)))
     predicted = RegionalSvm.load(spark, str(tmp_path), ["key"]).predict(test).collect()
     assert len(predicted) == 60 and all(row.prediction == row.label for row in predicted)
 
