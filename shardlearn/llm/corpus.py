@@ -17,6 +17,7 @@ from shardlearn.llm.text import Spans, Texts
 from shardlearn.plans.skew import spread
 from shardlearn.plans.storage import Output
 from shardlearn.plans.tasks import map_batches
+from shardlearn.session import settings
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -37,13 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once, into a new Parquet table in the shared folder, and free its shuffles at once."""
-    conf = frame.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, True)
-    try:
+    with settings(frame.sparkSession, {SHUFFLE_CLEANUP: True}):
         return Output(frame.sparkSession).write(name, frame)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def texts_of(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

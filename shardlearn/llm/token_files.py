@@ -13,12 +13,9 @@ under a temporary name and then rename, so a retried task replaces its shard wit
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import chain, pairwise
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +29,7 @@ from shardlearn.functions.arrow import Columns, to_vector
 from shardlearn.llm.corpus import portions, texts_of
 from shardlearn.llm.prefix_scan import sums_before
 from shardlearn.llm.tokenizing import ENCODING_BYTES, Encoder, id_bytes
+from shardlearn.plans.filesystem import locate, open_mapped, published, qualified
 from shardlearn.plans.limits import partition_count
 from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.plans.tasks import map_batches
@@ -41,43 +39,18 @@ DOC_ID = np.dtype([("value", "<i8"), ("is_null", "?")])
 TOKENS_PER_BATCH = 2**20
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a plain path or for a location as Hadoop spells it, and the path within it."""
-    scheme, found, rest = uri.partition(":/")
-    if not found:
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, safe='/:@')}")
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """``folder`` as a full URI, so that tasks find it where Spark does."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def _new_folder(spark: SparkSession, folder: str) -> str:
-    uri = _qualified(spark, folder)
-    system, path = _locate(uri)
+    uri = qualified(spark, folder)
+    system, path = locate(uri)
     if system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
     system.create_dir(path)
     return uri
 
 
-@contextmanager
-def _published(uri: str) -> Iterator[pa.NativeFile]:
-    """A file to write, which appears under its name only when it is complete."""
-    system, path = _locate(uri)
-    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(unfinished) as stream:
-        yield stream
-    system.move(unfinished, path)
-
-
 def read_numbers(uri: str, dtype: np.dtype, first: int = 0, count: int | None = None) -> np.ndarray:
     """Numbers of a flat file: mapped into memory if the file system is mounted, else fetched by one ranged read."""
-    system, path = _locate(uri)
-    with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as source:
+    with open_mapped(uri) as source:
         source.seek(first * dtype.itemsize)
         return np.frombuffer(source.read_buffer(None if count is None else count * dtype.itemsize), dtype)
 
@@ -118,9 +91,9 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, n_shards:
         for name, parts in _task_shard(batches):
             n_docs = n_tokens = 0
             with (
-                _published(f"{uri}/{name}.bin") as tokens,
-                _published(f"{uri}/{name}.idx") as index,
-                _published(f"{uri}/{name}.ids") as doc_ids,
+                published(f"{uri}/{name}.bin") as tokens,
+                published(f"{uri}/{name}.idx") as index,
+                published(f"{uri}/{name}.ids") as doc_ids,
             ):
                 index.write(np.zeros(1, OFFSET))
                 for part in parts:
@@ -146,7 +119,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``doc_id``, its ``position`` among the documents, ``start`` (the ids of all documents before it),
     ``n_tokens``, and ``ids`` as little-endian unsigned 32-bit integers.
     """
-    uri, manifest = _qualified(spark, folder), spark.read.parquet(f"{folder}/manifest")
+    uri, manifest = qualified(spark, folder), spark.read.parquet(f"{folder}/manifest")
 
     def read(batch: pa.RecordBatch) -> Iterator[Columns]:
         for entry in batch.to_pylist():
@@ -179,7 +152,7 @@ def write_token_stream(docs: DataFrame, folder: str, encoder: Encoder) -> DataFr
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, parts in _task_shard(batches):
             n_docs = 0
-            with _published(f"{uri}/{name}.bin") as tokens:
+            with published(f"{uri}/{name}.bin") as tokens:
                 for part in parts:
                     tokens.write(shared.value.encode(part["text"])[0])
                     file, positions = pa.repeat(f"{name}.bin", part.num_rows), n_docs + np.arange(part.num_rows)
