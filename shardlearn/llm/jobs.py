@@ -73,22 +73,10 @@ def token_export(
 
 
 def token_counts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    tokenizer: str = "byte_bpe_50k.json",
-    end_id: int = 50256,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, separator: int = 50256, dtype: str = "<u2", pattern: str = "*.bin"
 ) -> DataFrame:
-    """Write all documents as unindexed token files under ``tokens``, and count their tokens by scanning the files.
-
-    ``n_tokens`` includes the end id, which must be a special token: no text is then encoded to it.
-    """
-    folder = Output(spark, output).path("tokens")
-    encoder = Encoder(tokenizer_path(tokenizer), end_id, plain_text=True)
-    contents = token_files.write_token_stream(read_table(spark, data_dir, "documents"), folder, encoder)
-    counts = separator_scan.count_tokens(spark, folder, end_id, encoder.dtype)
-    return contents.join(counts, ["file", "position_in_file"]).select("doc_id", "n_tokens")
+    """Count the tokens of every document in a folder of flat token files that have no index."""
+    return separator_scan.count_tokens(spark, data_dir, separator, dtype, pattern=pattern)
 
 
 def toxicity_filter(

@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shardlearn.llm import jobs, sql, toxicity
 from shardlearn.llm.corpus import SCHEMAS, read_table
-from shardlearn.llm.tokenizing import tokenizer_path
-from tests.llm.support import ODD_TEXTS, covered_by_repeats, prose, tables_folder
+from shardlearn.llm.token_files import write_token_stream
+from shardlearn.llm.tokenizing import Encoder, tokenizer_path
+from tests.llm.support import ODD_TEXTS, by_id, covered_by_repeats, documents, prose, tables_folder
 from tests.llm.test_simhash import fingerprint
 from tests.support import assert_same_table, table
 
@@ -53,12 +54,18 @@ def test_kept_bytes_are_digested(spark, texts):
     assert [row.kept_sha256 for row in sorted(result)] == [hashlib.sha256(own).hexdigest() for own in kept]
 
 
-def test_tokens_are_exported_and_counted(spark, texts):
+def test_tokens_are_exported_and_counted(spark, texts, tmp_path):
     ids = encoded("byte_bpe_50k.json", texts, 2)
     starts = accumulate(map(len, ids.values()), initial=0)
     expected = [(doc_id, start, len(own), checksum(own)) for (doc_id, own), start in zip(ids.items(), starts)]
     assert sorted(jobs.token_export(spark, tables_folder("sf0.001")).collect()) == expected
-    assert sorted(jobs.token_counts(spark, tables_folder("sf0.001")).collect()) == [row[::2] for row in expected]
+
+    encoder = Encoder(tokenizer_path("byte_bpe_50k.json"), 50256, plain_text=True)
+    odd = [(None, None), (-1, "<|endoftext|>"), (-1, "<|endoftext|>")]
+    contents = write_token_stream(documents(spark, [*texts.items(), *odd]), str(tmp_path), encoder)
+    counts = jobs.token_counts(spark, str(tmp_path)).join(contents, ["file", "position_in_file"])
+    found = sorted(counts["doc_id", "n_tokens"].collect(), key=by_id)
+    assert found == [(None, 1), (-1, 8), (-1, 8), *[row[::2] for row in expected]]
 
 
 def test_packing_needs_the_fewest_sequences(spark, texts):
