@@ -27,6 +27,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+# The judgements in the table of labels, in the order in which a classifier chain predicts them.
+CATEGORIES = ("junk", "toxic")
 PORTION_BYTES = 2**21
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and the ``CATEGORIES`` of the labelled documents; junk is what lacks quality."""
+    return read_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once, into a new Parquet table in the shared folder, and free its shuffles at once."""
     with settings(frame.sparkSession, {SHUFFLE_CLEANUP: True}):

@@ -19,13 +19,10 @@ from shardlearn.llm import (
     token_files,
     toxicity,
 )
-from shardlearn.llm.corpus import read_table
+from shardlearn.llm.corpus import CATEGORIES, read_judgements, read_table
 from shardlearn.llm.tokenizing import Encoder, tokenizer_path
 from shardlearn.plans.storage import Output
 
-# The judgements in the table of labels, in the order in which the chain predicts them.
-CATEGORIES = ("quality", "toxic")
-
 
 def substring_dedup(spark: SparkSession, data_dir: str, *, window: int = 35) -> DataFrame:
     """Remove every repeated run of ``window`` words, and report counts and a digest of each document's other words."""
@@ -84,7 +81,7 @@ def toxicity_filter(
 ) -> DataFrame:
     """Fit a chain over the labelled ``categories``, and flag the documents that are likely to be in the last one."""
     docs = read_table(spark, data_dir, "documents")
-    scored = toxicity.fit(docs, read_table(spark, data_dir, "labels"), categories).score(docs)
+    scored = toxicity.fit(docs, read_judgements(spark, data_dir), categories).score(docs)
     score = F.col("probability")[categories[-1]]
     return scored.select("doc_id", score.alias("toxicity"), (score >= threshold).alias("toxic"))
 

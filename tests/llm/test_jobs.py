@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shardlearn.llm import jobs, sql, toxicity
-from shardlearn.llm.corpus import SCHEMAS, read_table
+from shardlearn.llm.corpus import CATEGORIES, SCHEMAS, read_judgements, read_table
 from shardlearn.llm.token_files import write_token_stream
 from shardlearn.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.support import ODD_TEXTS, by_id, covered_by_repeats, documents, prose, tables_folder
@@ -86,8 +86,8 @@ def test_held_out_languages_are_recognised(spark):
 
 
 def test_held_out_toxic_documents_are_caught(spark):
-    docs, labels = (read_table(spark, tables_folder("sf0.1"), name) for name in ("documents", "labels"))
-    chain = toxicity.fit(docs, labels.filter("doc_id % 4 > 0"), jobs.CATEGORIES)
+    docs, labels = read_table(spark, tables_folder("sf0.1"), "documents"), read_judgements(spark, tables_folder("sf0.1"))
+    chain = toxicity.fit(docs, labels.filter("doc_id % 4 > 0"), CATEGORIES)
     scored = chain.score(docs.filter("doc_id % 4 = 0")).join(labels, "doc_id")
     outcomes = Counter((row.toxic, row.probability.toxic >= 0.5) for row in scored.collect())
     assert outcomes[1, True] >= 9 * outcomes[1, False] and outcomes[0, False] >= 99 * outcomes[0, True]
