@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.llm import decontamination, packing, recompression, simhash, toxicity
-from shardlearn.llm.corpus import read_table
-from shardlearn.llm.jobs import CATEGORIES
+from shardlearn.llm.corpus import CATEGORIES, read_judgements, read_table
 from shardlearn.llm.tokenizing import Encoder, tokenizer_path
 from shardlearn.plans.storage import Output
 
@@ -29,7 +28,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the classifier chain on the labelled documents, and drop those that it takes for toxic."""
     docs = _documents(docs)
-    scored = toxicity.fit(docs, read_table(spark, sf_dir, "labels"), CATEGORIES).score(docs, keep=COLUMNS[1:])
+    scored = toxicity.fit(docs, read_judgements(spark, sf_dir), CATEGORIES).score(docs, keep=COLUMNS[1:])
     return scored.filter(F.col("probability.toxic") < TOXICITY_THRESHOLD).select(*COLUMNS)
 
 
