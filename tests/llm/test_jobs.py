@@ -86,7 +86,8 @@ def test_held_out_languages_are_recognised(spark):
 
 
 def test_held_out_toxic_documents_are_caught(spark):
-    docs, labels = read_table(spark, tables_folder("sf0.1"), "documents"), read_judgements(spark, tables_folder("sf0.1"))
+    folder = tables_folder("sf0.1")
+    docs, labels = read_table(spark, folder, "documents"), read_judgements(spark, folder)
     chain = toxicity.fit(docs, labels.filter("doc_id % 4 > 0"), CATEGORIES)
     scored = chain.score(docs.filter("doc_id % 4 = 0")).join(labels, "doc_id")
     outcomes = Counter((row.toxic, row.probability.toxic >= 0.5) for row in scored.collect())
