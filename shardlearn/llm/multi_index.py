@@ -140,25 +140,26 @@ class _Side:
 
 
 def _verify(visits: pa.RecordBatch, members: pa.Table, threshold: float) -> Iterator[Columns]:
-    """Each vector's links in one tile, and the ``root`` of its tree in a forest that spans them.
+    """Each vector's links in one tile, and as its ``root`` the smallest vector that they lead to.
 
     A visitor counts every link that it finds. A resident counts only those that it will not find as a visitor.
     """
     visitors, residents = _Side(visits), _Side(members)
     asked, resident_probes = to_matrix(visits["probes"]), to_matrix(members["probes"])
-    nodes = np.concatenate([visitors.nodes, residents.nodes])
+    nodes, places = np.unique(np.concatenate([visitors.nodes, residents.nodes]), return_inverse=True)
+    visitor_at, resident_at = np.split(places, [len(asked)])
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for cell in np.unique(resident_probes[:, 0]):
         living = np.flatnonzero(resident_probes[:, 0] == cell)
         for visiting in _blocks(np.flatnonzero((asked == cell).any(axis=1))):
             linked = visitors.linked(visiting, residents, living, threshold)
             visiting, linked = visiting[linked.any(axis=1)], linked[linked.any(axis=1)]
-            n_links[visiting] += linked @ residents.copies[living]
+            n_links[visitor_at[visiting]] += linked @ residents.copies[living]
             for home in np.unique(asked[visiting, 0]):
                 from_there, one_way = asked[visiting, 0] == home, (resident_probes[living] != home).all(axis=1)
-                n_links[len(asked) + living] += one_way * (visitors.copies[visiting[from_there]] @ linked[from_there])
+                n_links[resident_at[living]] += one_way * (visitors.copies[visiting[from_there]] @ linked[from_there])
             left, right = np.nonzero(linked)
-            roots = unite(roots, visiting[left], len(asked) + living[right])
+            roots = unite(roots, visitor_at[visiting[left]], resident_at[living[right]])
     involved = (n_links > 0) | (nodes != nodes[roots])
     yield {"node": nodes[involved], "root": nodes[roots[involved]], "n_links": n_links[involved]}
 
