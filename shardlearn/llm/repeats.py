@@ -131,7 +131,7 @@ def _wanted(pieces: DataFrame) -> DataFrame:
 
 def _cut_out(texts_and_wanted: DataFrame) -> DataFrame:
     places = texts_and_wanted.select(F.col("text").cast("binary"), "wanted").select("text", F.inline("wanted"))
-    return places.selectExpr("anchor", "piece", "repeated", "substring(text, start + 1, length) AS text")
+    return places.withColumn("text", F.expr("substring(text, start + 1, length)")).drop("start", "length")
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -177,7 +177,7 @@ class Corpus:
     def of(cls, docs: DataFrame, keep: Sequence[str] = ()) -> Corpus:
         """A document is an id, which may be null, together with a text: ``doc`` is ``doc_id`` and a checksum."""
         # The cast gives the key the nullable fields that it has in stored tables; otherwise each join would reshuffle.
-        key = F.struct("doc_id", F.hash("text")).cast("struct<doc_id: bigint, checksum: int>")
+        key = F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, checksum: bigint>")
         return cls(texts_of(docs, keep).withColumn("doc", key))
 
     def repeats(self, anchoring: Anchoring, comparison: Comparison) -> DataFrame:
@@ -202,15 +202,19 @@ class Corpus:
         shifted = [F.expr("base + start AS start"), F.expr("base + end AS end")]
         return salted_join(places, found, ["piece"]).select("doc", *shifted, *without(found, "piece", "start", "end"))
 
+    def excerpts(self, places: DataFrame) -> DataFrame:
+        """Replace ``doc``, ``start`` and ``length`` by the bytes there, as ``text``, for each row of the document."""
+        return _cut_out(Lookup(_wanted(places), ["doc"]).join(self.rows.select("doc", "text")))
+
     def _as_corpus(self, pieces: DataFrame) -> Corpus:
         """``pieces`` as documents; a repeated piece is two of them."""
-        cut = _cut_out(Lookup(_wanted(pieces), ["doc"]).join(self.rows.select("doc", "text")))
+        cut = self.excerpts(pieces)
         copies = cut.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("repeated").cast("int"))))
         return Corpus(stored(copies.select(F.struct("piece", "copy").alias("doc"), "text"), "crowded"))
 
     def with_spans(self, repeats: DataFrame) -> DataFrame:
         """Every row, with its document's ``repeats`` as the array ``spans``, or null."""
-        spans = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        spans = repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         return self.rows.drop("text").join(self.texts.join(spans, "doc", "left"), "doc").drop("doc")
 
 

@@ -9,7 +9,7 @@ right-maximal repeat with all its occurrences; it is maximal if they are not all
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,6 +29,8 @@ from shardlearn.plans.tasks import schema_of
 
 # Stands for the byte before an interval whose suffixes disagree on it, and before a suffix that has none.
 DIVERSE = -1
+# The bytes beside a repeat that are compared first, and the factor by which each further round looks farther.
+REACH = 32
 
 
 class SuffixArray(NamedTuple):
@@ -96,8 +98,18 @@ def _covered_by_repeats(pieces: Texts, repeated: np.ndarray, min_bytes: int) ->
 
 
 def _occurrences_of_repeats(pieces: Texts, repeated: np.ndarray, min_bytes: int) -> tuple[Spans, Columns]:
+    """The repeats that occur as often as their rarest window; the end of a piece can hide no occurrence of these."""
     array = enhanced_suffix_array(pieces, repeated, min_bytes)
-    lengths, first, beyond = np.array(list(maximal_intervals(array, min_bytes)), np.int64).reshape(-1, 3).T
+    windows = ranges(pieces.offsets[:-1], np.diff(pieces.offsets) - min_bytes + 1)
+    kinds, _ = pd.factorize(per_window(pieces.data, min_bytes, gram_hashes)[windows])
+    uses = np.zeros(len(pieces.data), np.int64)
+    uses[windows] = np.bincount(kinds)[kinds]
+    intervals = [
+        (length, first, beyond)
+        for length, first, beyond in maximal_intervals(array, min_bytes)
+        if uses[array.starts[first] :][: length - min_bytes + 1].min() == len(np.unique(array.starts[first:beyond]))
+    ]
+    lengths, first, beyond = np.array(intervals, np.int64).reshape(-1, 3).T
     names = [xxh3_128_digest(pieces.data[start : start + n]) for start, n in zip(array.starts[first], lengths)]
     group, starts = owners(beyond - first), array.starts[ranges(first, beyond - first)]
     return Spans(starts, starts + lengths[group]), {"part": pa.array(names, pa.binary()).take(group)}
@@ -108,16 +120,8 @@ def _anchoring(min_bytes: int) -> Anchoring:
     return Anchoring(min_bytes, of_words=False, slack=slack, anchors=partial(minimizers, slack=slack))
 
 
-def repeat_groups(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
-    """Groups of equal byte strings of at least ``min_bytes``, one row for each of all their occurrences.
-
-    Returns ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. A long repeat is found in
-    overlapping parts, which are joined again where they occur in the same places. It stays divided only around a
-    part that also occurs elsewhere, which is a group of its own. Rows are read as in :func:`remove_repeated_bytes`.
-    """
-    comparison = Comparison(partial(_occurrences_of_repeats, min_bytes=min_bytes), ["part binary"])
-    found = stored(Corpus.of(docs).repeats(_anchoring(min_bytes), comparison).distinct(), "parts")
-    found = found.withColumn("spread", F.hash("doc"))
+def _chains(found: DataFrame) -> DataFrame:
+    """Join overlapping parts that occur in the same places: the leading ``part``, and the first place of the whole."""
     firsts = found.groupBy("part").agg(F.min(F.struct("doc", "start", "end")).alias("first"))
     # Parts of one repeat have the same occurrences relative to their first, which this sum of hashes stands for.
     layout = F.bit_xor(F.xxhash64("doc", F.col("start") - F.col("first.start"))).alias("layout")
@@ -127,13 +131,69 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     chained = parts.select("part", "layout", "n", "first.*").withColumn("opens", F.col("start") > reach)
     chained = chained.withColumn("chain", F.count_if("opens").over(along))
-    groups = chained.groupBy("doc", "layout", "chain").agg(
+    return chained.groupBy("doc", "layout", "chain").agg(
         F.min_by("part", F.struct("start", "end")).alias("part"),
+        F.min("start").alias("start"),
         (F.max("end") - F.min("start")).alias("length"),
         F.max("n").alias("n_occurrences"),
     )
-    heads = salted_join(found, groups.select("part", "length", "n_occurrences"), ["part"])
-    return heads.select(F.lower(F.hex("part")).alias("group_id"), "length", "n_occurrences", "doc.doc_id", "start")
+
+
+def _common_margins(corpus: Corpus, edges: DataFrame, reach: int) -> DataFrame:
+    """Per ``part`` and ``side`` (0 is left), the ``margin`` of up to ``reach`` bytes that is the same at every edge.
+
+    Read outwards, all excerpts have in common what the least and the greatest of them have.
+    """
+    start = f"if(side = 0, greatest(edge - {reach}, 0), edge) AS start"
+    length = f"if(side = 0, least(edge, {reach}), {reach}) AS length"
+    excerpts = corpus.excerpts(edges.selectExpr("part", "side", "doc", start, length))
+    # This encoding has one character for every byte.
+    text = F.decode("text", "ISO-8859-1")
+    outwards = F.when(F.col("side") == 0, F.reverse(text)).otherwise(text)
+    extremes = excerpts.groupBy("part", "side").agg(F.min(outwards).alias("low"), F.max(outwards).alias("high"))
+    agreement = "zip_with(split(low, ''), split(high, ''), (one, other) -> one <=> other) || array(false)"
+    return extremes.selectExpr("part", "side", f"least(array_position({agreement}, false) - 1, length(low)) AS margin")
+
+
+def _extensions(corpus: Corpus, occurrences: DataFrame) -> DataFrame:
+    """How far all occurrences of each ``part`` go on alike: to the ``left``, and on ``both`` sides together."""
+    ends = F.posexplode(F.expr("array(start, start + length)")).alias("side", "edge")
+    edges = pending = stored(occurrences.select("part", "doc", "spread", ends), "edges")
+    settled, reach = [], REACH
+    while True:
+        margins = stored(_common_margins(corpus, pending, reach), "margins")
+        settled.append(margins.filter(F.col("margin") < reach))
+        growing = margins.filter(F.col("margin") == reach)
+        if growing.isEmpty():
+            break
+        pending, reach = salted_join(edges, growing, ["part", "side"], "left_semi"), reach * REACH
+    sides = reduce(DataFrame.union, settled).groupBy("part")
+    return sides.agg(F.min_by("margin", "side").alias("left"), F.sum("margin").alias("both"))
+
+
+def repeat_groups(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+    """Maximal repeats of at least ``min_bytes`` bytes, one row for each of all their occurrences.
+
+    Every repeated string of ``min_bytes`` is extended for as long as all its occurrences agree, and each distinct
+    result is a group. A passage within a longer repeat is thus a group of its own if it also occurs elsewhere. A
+    repeat that consists only of such more frequent strings is not listed beside them.
+
+    Returns ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. Rows are read as in
+    :func:`remove_repeated_bytes`, and the groups cover exactly the bytes that it removes.
+    """
+    corpus = Corpus.of(docs)
+    comparison = Comparison(partial(_occurrences_of_repeats, min_bytes=min_bytes), ["part binary"])
+    found = stored(corpus.repeats(_anchoring(min_bytes), comparison).distinct(), "parts")
+    found = found.withColumn("spread", F.hash("doc"))
+    chains = stored(_chains(found), "chains")
+
+    # A more frequent passage breaks a repeat into several chains, which all grow into the same string.
+    grown = chains.join(_extensions(corpus, salted_join(found, chains.select("part", "length"), ["part"])), "part")
+    start, length = (F.col("start") - F.col("left")).alias("start"), (F.col("length") + F.col("both")).alias("length")
+    groups = grown.groupBy("doc", start, length).agg(F.min(F.struct("part", "left", "n_occurrences")).alias("head"))
+    name = F.md5(F.to_json(F.struct("doc", "start", "length"))).alias("group_id")
+    heads = salted_join(found, groups.select(name, "length", "head.*"), ["part"])
+    return heads.select("group_id", "length", "n_occurrences", "doc.doc_id", start)
 
 
 def _remove(batch: pa.RecordBatch) -> Columns:

@@ -2,14 +2,17 @@
 
 import random
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shardlearn.llm import recompression, suffix_array
+from shardlearn.llm.repeats import Corpus
 from shardlearn.llm.text import Texts, mix
 from tests.llm.support import ODD_TEXTS, WORD, by_id, covered_by_repeats, documents, prose
 from tests.support import limits
@@ -87,6 +90,18 @@ def test_a_tiny_alphabet_crowds_every_bucket(spark):
         assert_bytes_removed(spark, random_rows("ab"), 15)
 
 
+def test_texts_without_ids_stay_apart_when_a_short_checksum_collides(spark):
+    texts = spark.range(300_000).selectExpr("md5(string(id)) AS text")
+    colliding = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).filter("size(texts) > 1")
+    assert_words_removed(spark, [(None, text) for text in colliding.first().texts], 35)
+
+
+def test_copies_of_a_row_add_no_spans_to_their_document(spark):
+    corpus = Corpus.of(documents(spark, [(1, "same text")] * 50))
+    marked = corpus.with_spans(corpus.rows.selectExpr("doc", "0 AS start", "4 AS end"))
+    assert [row.spans for row in marked.collect()] == [[(0, 4)]] * 50
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     assert_words_removed(spark, rows, 35)
@@ -127,13 +142,47 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(pieces):
     assert {(length, frozenset(array.starts[first:beyond].tolist())) for length, first, beyond in intervals} == expected
 
 
+def found_groups(spark, rows, window):
+    groups = {}
+    for row in suffix_array.repeat_groups(documents(spark, rows), window).collect():
+        groups.setdefault((row.group_id, row.length, row.n_occurrences), []).append((row.doc_id, row.start))
+    assert all(n_occurrences == len(places) for (_, _, n_occurrences), places in groups.items())
+    return sorted((length, tuple(sorted(places))) for (_, length, _), places in groups.items())
+
+
+def extended_windows(rows, window):
+    texts, places, groups = {doc_id: text.encode() for doc_id, text in rows}, {}, set()
+    for doc_id, data in sorted(texts.items()):
+        for at in range(len(data) - window + 1):
+            places.setdefault(data[at : at + window], []).append((doc_id, at))
+    for found in filter(lambda found: len(found) > 1, places.values()):
+        left = len(commonprefix([texts[doc_id][:at][::-1] for doc_id, at in found]))
+        right = len(commonprefix([texts[doc_id][at:] for doc_id, at in found]))
+        groups.add((left + right, tuple((doc_id, at - left) for doc_id, at in found)))
+    return sorted(groups)
+
+
 def test_a_group_lists_every_occurrence_of_a_long_repeat(spark):
     passage, other = prose("passage", 400), prose("other", 60)
     rows = [(1, f"A{passage}B"), (2, f"xxC{passage}D E{passage}"), (3, passage), (4, f"F{other}"), (5, f"G{other}H")]
-    groups = {}
-    for row in suffix_array.repeat_groups(documents(spark, rows)).collect():
-        groups.setdefault((row.group_id, row.length, row.n_occurrences), set()).add((row.doc_id, row.start))
-    assert {key[1:]: places for key, places in groups.items()} == {
-        (len(passage), 4): {(1, 1), (2, 3), (2, len(passage) + 6), (3, 0)},
-        (len(other), 2): {(4, 1), (5, 1)},
-    }
+    assert found_groups(spark, rows, 200) == [
+        (len(other), ((4, 1), (5, 1))),
+        (len(passage), ((1, 1), (2, 3), (2, len(passage) + 6), (3, 0))),
+    ]
+
+
+def test_a_repeat_stays_whole_around_a_more_frequent_passage(spark):
+    inner = prose("inner", 300, "abcdé漢")
+    outer = f"{prose('head', 50)}X{inner}Y{prose('tail', 50)}"
+    rows = [(1, f"A{outer}B"), (1, f"A{outer}B"), (2, outer), (3, f"C{inner}D"), (4, "x" * 900), (5, "la " * 400)]
+    groups = found_groups(spark, rows, 200)
+    assert (len(outer.encode()), ((1, 1), (2, 0))) in groups
+    assert groups == extended_windows(rows, 200)
+
+
+def test_groups_are_the_extensions_of_all_repeated_windows(spark, either_way):
+    assert found_groups(spark, random_rows("ab"), 15) == extended_windows(random_rows("ab"), 15)
+
+
+def test_no_repeats_give_no_groups(spark):
+    assert found_groups(spark, [(1, None), (None, "")], 200) == []
