@@ -206,7 +206,8 @@ def find_copies(
     passages = passages.withColumn("digest", F.xxhash64("doc_id", "first", "passage"))
     hits = passages.select("digest", F.explode("seeds").alias("seed"))
     candidates = Lookup(seeds.select("seed", "item"), ["seed"]).join(hits).select("digest", "item").distinct()
-    pairs = Lookup(items.drop("seeds", "scale"), ["item"]).join(candidates.join(passages.drop("seeds"), "digest"))
+    distinct = passages.drop("seeds").dropDuplicates(["digest"])
+    pairs = Lookup(items.drop("seeds", "scale"), ["item"]).join(candidates.join(distinct, "digest"))
     schema = schema_of(pairs, ["doc_id", "item_id", "n_words"], "score long, start long, end long")
     aligned = map_batches(pairs.repartition(partition_count(pairs), "digest", "item"), _align, schema)
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardlearn.functions.arrow import Columns, first_value, to_vector
-from shardlearn.llm.corpus import map_texts, portions, texts_of
+from shardlearn.llm.corpus import map_texts, portions, stored, texts_of
 from shardlearn.llm.text import Texts, owners, ranges
 from shardlearn.llm.tokenizing import ENCODING_BYTES, Encoder, id_bytes
+from shardlearn.plans.skew import Sharding
 from shardlearn.plans.tasks import map_batches, map_groups
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -98,6 +99,22 @@ def _chunks(texts: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     return map_texts(texts, chunk, "doc_id long, start long, doc_tokens long, ids binary", ENCODING_BYTES)
 
 
+def _drawn_chunks(docs: DataFrame, encoder: Encoder, capacity: int, shard_chunks: int) -> DataFrame:
+    """The chunks with the ``draw`` that deals them to shards: a hash of their content.
+
+    That would send all copies of a row to one shard, so the chunks of an id with more than ``shard_chunks`` rows are
+    numbered instead. They are stored, since a retried task might number them differently.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long")).alias("key")
+    by_id, texts = Sharding(docs.select(key), ["key"], shard_chunks), texts_of(docs).select("*", key)
+    chunks = _chunks(by_id.small_groups(texts), encoder, capacity)
+    drawn = chunks.withColumn("draw", F.xxhash64("doc_id", "start", "ids"))
+    if not by_id.any_split:
+        return drawn
+    copies = _chunks(by_id.large_groups(texts), encoder, capacity)
+    return drawn.union(stored(copies.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), "copies"))
+
+
 def pack(
     docs: DataFrame, encoder: Encoder, capacity: int = 2048, *, fill_gaps: bool = True, shard_chunks: int = 8192
 ) -> DataFrame:
@@ -109,7 +126,8 @@ def pack(
     others, which leaves one short sequence per shard. On average a shard holds no more than ``shard_chunks`` chunks.
 
     Every row is packed, whether its id is null or repeated; a null or empty text is the end id alone. Sequence ids
-    are unique but have gaps, and the result does not depend on how the input is partitioned.
+    are unique but have gaps. Unless more than ``shard_chunks`` rows share an id, the places do not depend on how the
+    input is partitioned.
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for a token")
@@ -142,8 +160,8 @@ def pack(
                 "ids": id_bytes(ids[cuts[0] : cuts[-1]].astype("<u4"), cuts - cuts[0]),
             }
 
-    shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_shards))
-    dealt = _chunks(texts_of(docs), encoder, capacity).withColumns({"corpus": F.lit(0), "shard": shard})
+    drawn = _drawn_chunks(docs, encoder, capacity, shard_chunks)
+    dealt = drawn.withColumns({"corpus": F.lit(0), "shard": F.pmod("draw", F.lit(n_shards))}).drop("draw")
     return map_groups(dealt, ["corpus"], pack_shard, StructType.fromDDL(PIECES), piece="shard")
 
 

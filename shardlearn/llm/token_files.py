@@ -106,7 +106,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, n_shards:
             yield pa.record_batch({"shard": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    order = ["doc_id", F.xxhash64("text")]
+    # Copies of a row are interchangeable, so the partition that they come from may divide them among shards.
+    texts, order = texts.withColumn("origin", F.spark_partition_id()), ["doc_id", F.xxhash64("text"), "origin"]
     ordered = texts.repartitionByRange(n_shards or partition_count(docs), *order).sortWithinPartitions(*order)
     shards = checkpoint(ordered.mapInArrow(write, "shard string, n_docs long, n_tokens long"))
     manifest = sums_before(shards, ["shard"], doc_base="n_docs", token_base="n_tokens")

@@ -125,6 +125,26 @@ def test_packing_ignores_the_partitioning(spark):
     assert Counter(first) == Counter(second)
 
 
+def copies_of_a_row(spark, n):
+    return spark.range(0, n, 1, 4).selectExpr("bigint(NULL) AS doc_id", "'the same' AS text")
+
+
+def test_packing_deals_copies_of_a_row_to_all_shards(spark):
+    docs = copies_of_a_row(spark, 399).union(documents(spark, [(1, "another")])["doc_id", "text"])
+    using = Encoder(tokenizer_path(WORD_LEVEL), 2)
+    pieces = packing.pack(docs, using, 64, fill_gaps=False, shard_chunks=40).collect()
+    assert Counter((piece.doc_id, piece.length) for piece in pieces) == {(None, 3): 399, (1, 2): 1}
+    assert max(Counter(piece.sequence_id % 10 for piece in pieces).values()) < 80
+
+
+def test_copies_of_a_row_are_divided_among_token_files(spark, tmp_path):
+    using = Encoder(tokenizer_path(BYTE_LEVEL), 2)
+    manifest = token_files.write_token_files(copies_of_a_row(spark, 200), str(tmp_path), using, n_shards=4)
+    assert [entry.n_docs for entry in manifest.collect()] == [50] * 4
+    starts = [row.start for row in token_files.read_token_files(spark, str(tmp_path)).collect()]
+    assert sorted(starts) == list(range(0, 600, 3))
+
+
 def test_token_files_round_trip_in_id_order(spark, tmp_path):
     folder, using = tmp_path / "token files", Encoder(tokenizer_path(BYTE_LEVEL), 2)
     docs = documents(spark, random.Random(1).sample(ROWS, len(ROWS)))
