@@ -13,7 +13,7 @@ from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.plans.tasks import schema_of
 from shardlearn.sources.feeds import POWER_MARKET, FeedLayout, check_pairs, side_by_side
-from shardlearn.streaming.sinks import Changelog, History, LiveTable, writer_for
+from shardlearn.streaming.sinks import Changelog, Compacted, History, LiveTable, writer_for
 
 FEED, FILE = ["feed_id"], ["feed_id", "side"]
 LINE = [*FILE, "line_no", "line"]
@@ -32,7 +32,7 @@ def _both_files(feeds: DataFrame) -> DataFrame:
 class _Pairing:
     lines: History
     pairs: Changelog
-    frontier: Changelog
+    frontier: Compacted
     layout: FeedLayout
 
     def _unpaired(self, feeds: DataFrame, revision: int | None) -> tuple[Lookup, DataFrame]:
@@ -106,7 +106,7 @@ def pair_feeds(
     pairing = _Pairing(
         History(output, "lines", FILE, "line_no", schema_of(arriving, LINE)),
         Changelog(output, "pairs", ["feed_id", "pair_pos"], schema_of(arriving, FEED, PAIR_FIELDS)),
-        Changelog(output, "frontier", FILE, schema_of(arriving, FILE, FRONTIER_FIELDS)),
+        Compacted(output, "frontier", FILE, schema_of(arriving, FILE, FRONTIER_FIELDS)),
         layout,
     )
 

@@ -71,9 +71,9 @@ class Changelog:
         missing = changes if written is None else changes.join(written, self.keys, "left_anti")
         missing.select(*self.schema.names).write.mode("append").parquet(self.output.path(partition))
 
-    def revisions(self) -> list[int]:
-        """The revisions that have been written, in order."""
-        return _numbered_folders(self.output, self.name)
+    def revisions(self, before: int | None = None) -> list[int]:
+        """The revisions that have been written, in order, optionally only those ``before`` one."""
+        return [own for own in _numbered_folders(self.output, self.name) if before is None or own < before]
 
     def of_revisions(self, revisions: Sequence[int]) -> DataFrame:
         """The rows of the given revisions with their ``revision``. No other folder is listed or read."""
@@ -82,14 +82,44 @@ class Changelog:
         reader = self.output.spark.read.schema(self._stored_schema).option("basePath", self.output.path(self.name))
         return reader.parquet(*[self.output.path(f"{self.name}/revision={revision}") for revision in revisions])
 
+    def named_in(self, entries: DataFrame) -> DataFrame:
+        """The rows of the revisions that occur in the column ``revision`` of ``entries``."""
+        return self.of_revisions([row.revision for row in entries.select("revision").distinct().collect()])
+
     def versions(self, before: int | None = None) -> DataFrame:
         """Every version of every row with its ``revision``, optionally only those ``before`` a revision."""
-        return self.of_revisions([revision for revision in self.revisions() if before is None or revision < before])
+        return self.of_revisions(self.revisions(before))
 
-    def current(self, before: int | None = None) -> DataFrame:
+    def latest(self, before: int | None = None) -> DataFrame:
         """The latest of those :meth:`versions` of each row."""
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("revision")))
-        return self.versions(before).withColumn("_age", age).filter("_age = 1").select(*self.schema.names)
+        return self.versions(before).withColumn("_age", age).filter("_age = 1").drop("_age")
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The :meth:`latest` rows without their ``revision``."""
+        return self.latest(before).select(*self.schema.names)
+
+
+class Compacted(Changelog):
+    """A changelog that every delivery reads, and whose reads therefore must not grow with its age.
+
+    Every ``PERIOD``-th revision also repeats the unchanged rows, and reading starts at the last of these.
+    """
+
+    PERIOD = 8
+
+    def append(self, changes: DataFrame, revision: int) -> None:
+        """Write a micro-batch's changes, and all other rows if it is their turn."""
+        n_earlier = len(self.revisions(revision))
+        if n_earlier and n_earlier % self.PERIOD == 0:
+            changes = checkpoint(changes.select(*self.schema.names))
+            changes = changes.unionByName(self.current(revision).join(changes, self.keys, "left_anti"))
+        super().append(changes, revision)
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The recent versions of every row. The last revision may be half written, so reading never starts there."""
+        revisions = self.revisions(before)
+        return self.of_revisions(revisions[max(len(revisions) - 2, 0) // self.PERIOD * self.PERIOD :])
 
 
 class History(Changelog):
@@ -111,18 +141,15 @@ class History(Changelog):
         by_stream = self.of_revisions([revision]).groupBy(*self.index.keys)
         self.index.append(by_stream.agg(F.min(self.order).alias("first"), F.max(self.order).alias("last")), revision)
 
-    def _named_in(self, entries: DataFrame) -> DataFrame:
-        return self.of_revisions([row.revision for row in entries.select("revision").distinct().collect()])
-
     def since(self, bounds: Lookup, before: int | None = None) -> DataFrame:
         """Each stream's rows from its ``bound`` on, or all if that is null, in the revisions ``before`` one."""
-        rows = self._named_in(bounds.join(self.index.versions(before)).filter("bound IS NULL OR last >= bound"))
+        rows = self.named_in(bounds.join(self.index.versions(before)).filter("bound IS NULL OR last >= bound"))
         return bounds.join(rows).filter(f"bound IS NULL OR {self.order} >= bound")
 
     def last_below(self, bounds: Lookup, before: int | None = None) -> DataFrame:
         """Each stream's last ``row`` below its ``bound``, given that a revision rewrites a stream up to its end."""
         reaching = bounds.join(self.index.versions(before)).filter("first < bound")
-        rows = bounds.join(self._named_in(reaching.groupBy(*bounds.keys).agg(F.max("revision").alias("revision"))))
+        rows = bounds.join(self.named_in(reaching.groupBy(*bounds.keys).agg(F.max("revision").alias("revision"))))
         latest = F.max_by(F.struct(*self.schema.names), F.struct(self.order, "revision")).alias("row")
         return rows.filter(f"{self.order} < bound").groupBy(*bounds.keys).agg(latest)
 

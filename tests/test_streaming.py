@@ -8,11 +8,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from shardlearn.jobs import live, sql
-from shardlearn.streaming.sinks import Buckets, Changelog
+from shardlearn.operators.svm.kernels import Kernel, SvmSettings
+from shardlearn.plans.storage import Output
+from shardlearn.streaming.sinks import Buckets, Changelog, Compacted
+from shardlearn.streaming.svm import track_svm
 from tests.brute_force import Svm, rbf
-from tests.support import assert_same_table, to_pandas
+from tests.support import assert_same_table, table, to_pandas
 
 
 @pytest.fixture
@@ -119,6 +123,36 @@ def test_a_delivery_reads_only_the_history_it_needs(tables, deliver, resume, mon
     assert set(read) == {2, 3}
 
 
+def test_a_compacted_table_reads_few_revisions_and_survives_a_half_written_one(spark, monkeypatch):
+    monkeypatch.setattr(Compacted, "PERIOD", 2)
+    schema, expected = "key long, value long", {}
+    log = Compacted(Output(spark), "log", ["key"], StructType.fromDDL(schema))
+    for revision, key in zip(range(0, 70, 10), [7, 8, 1, 2, 1, 2, 1]):
+        changes, expected[key] = table(spark, schema, [(key, revision)]), revision
+        if revision == 40:
+            Changelog.append(log, changes, revision)
+            assert dict(log.current().collect()) == expected
+        log.append(changes, revision)
+        assert sorted(log.current().collect()) == sorted(expected.items())
+    assert {row.revision for row in log.versions().collect()} == {40, 50, 60}
+
+
+def test_the_incremental_svm_reads_each_support_set_once(spark, monkeypatch):
+    of_revisions, read = Changelog.of_revisions, {}
+
+    def record(self, revisions):
+        read.setdefault(self.name, []).append(list(revisions))
+        return of_revisions(self, revisions)
+
+    monkeypatch.setattr(Changelog, "of_revisions", record)
+    output = Output(spark)
+    rows = spark.range(90).selectExpr("0 AS key", "id AS row_id", "array(id / 90) AS features", "id > 40 AS label")
+    stream = spark.readStream.schema(output.write("rows", rows).schema).parquet(output.path("rows"))
+    terms = track_svm(stream, ["key"], SvmSettings(Kernel("rbf")), output, n_parts=3).catch_up()
+    assert {row.n_seen for row in terms.collect()} == {90}
+    assert (read["carried"], read["models"]) == ([[], [0], [1]], [[2]])
+
+
 def test_either_file_may_run_ahead_and_each_pair_is_written_once(tables, deliver, resume, crash, tmp_path):
     job = live.live_feed_pairing
     deliver("feed_lines", "line_no < 900 AND line_no % 500 != 107")
