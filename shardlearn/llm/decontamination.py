@@ -1,8 +1,8 @@
-"""Finding test items in training documents, even where they were edited: rare seeds, then local alignment.
+"""Finding test items in training documents, even where they were edited: shared seeds, then local alignment.
 
-Words are lower-cased runs of letters and digits, and the *seeds* of an item are its word n-grams. A first pass counts
-them in the whole corpus, and each item gives up its most common ones. A second pass cuts out the passages around
-the remaining seeds. Passages are joined to items on the seed, and each pair is scored by the Smith-Waterman algorithm.
+Words are lower-cased runs of letters and digits, and the *seeds* of an item are all its word n-grams. One pass cuts out
+the passages around them. Distinct passages are joined to items on the seed, and the pairs are scored by the
+Smith-Waterman algorithm, unless an upper bound on their score shows that they cannot be a copy.
 Neither texts nor items need to be broadcast: tasks get only a filter of bounded size that says where seeds may be.
 """
 
@@ -13,14 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import Columns, columns_of, to_vector
 from shardlearn.llm.corpus import folded_words, map_texts, stored, texts_of
 from shardlearn.llm.text import BLOCK, Texts, gram_hashes, offsets_of, per_window, ranges
 from shardlearn.llm.tokenizing import id_bytes
-from shardlearn.plans.limits import partition_count
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.tasks import map_batches, schema_of
 
@@ -80,6 +79,15 @@ def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray,
     return best // unit, best % unit, ends
 
 
+def score_ceiling(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For each pair of rows, a score that no alignment exceeds: the best if the item's words could match anywhere."""
+    shared = np.zeros(passages.shape, bool)
+    for word in items.T:
+        shared |= passages == word[:, None]
+    sums = np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+    return (sums - np.minimum.accumulate(np.minimum(sums, 0), axis=1)).max(axis=1)
+
+
 class SeedFilter(NamedTuple):
     """A Bloom filter of bytes. Both slots of a seed hold at least the ``scale`` of the longest item that has it."""
 
@@ -127,23 +135,11 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return stored(map_texts(items, describe, schema), "items")
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int, rare_count: int) -> DataFrame:
-    """The seeds of each item, less those of its most frequent quarter that occur more than ``rare_count`` times."""
-    seeds = items.select("item", "scale", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = texts.sparkSession.sparkContext.broadcast(SeedFilter.of(seeds, seed_words))
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        _, _, found, _ = shared.value.hits(Words.of(batch["text"]))
-        return dict(zip(("seed", "n"), np.unique(found, return_counts=True)))
-
-    uses = map_texts(texts, count, "seed long, n long").union(seeds.select("seed", F.lit(1)))
-    counted = seeds.join(uses.groupBy("seed").agg(F.sum("n").alias("n")), "seed")
-    ranked = counted.withColumn("rank", F.cume_dist().over(Window.partitionBy("item").orderBy(F.desc("n"), "seed")))
-    return stored(ranked.filter((F.col("n") <= rare_count) | (F.col("rank") > 0.25)).select(*seeds.columns), "seeds")
-
-
 def _passages(texts: DataFrame, seed_filter: SeedFilter) -> DataFrame:
-    """For each block of ``2 ** scale`` words with hits: their ``seeds``, and the block with both its neighbours."""
+    """For each block of ``2 ** scale`` words with hits: their ``seeds``, and the block with both its neighbours.
+
+    Passages with the same words and seeds have the same 128-bit ``digest``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -162,20 +158,37 @@ def _passages(texts: DataFrame, seed_filter: SeedFilter) -> DataFrame:
             "seeds": passages["seed_distinct"],
         }
 
-    return map_texts(texts, cut, "doc_id long, first long, passage binary, seeds array<long>")
+    passages = map_texts(texts, cut, "doc_id long, first long, passage binary, seeds array<long>")
+    return passages.withColumn("digest", F.expr("unhex(md5(concat(binary(string(sort_array(seeds))), passage)))"))
+
+
+def _candidates(passages: DataFrame, seeds: DataFrame, rare_count: int) -> DataFrame:
+    """Each ``digest`` and ``item`` that share a seed, and whether one of their seeds is ``rare``."""
+    hits = passages.select("digest", F.explode("seeds").alias("seed"))
+    rarity = hits.groupBy("seed").agg((F.count("*") <= rare_count).alias("rare"))
+    paired = Lookup(seeds.select("seed", "item").join(rarity, "seed"), ["seed"]).join(hits.distinct())
+    return paired.groupBy("digest", "item").agg(F.max("rare").alias("rare"))
 
 
 def _align(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Pairs of about the same shape are aligned together."""
+    """The pairs that reach their ``needed`` score. Those of about the same shape are aligned together."""
     items, passages = Words.unpack(batch["item_words"]), Words.unpack(batch["passage"])
+    needed, rare = to_vector(batch["needed"]), to_vector(batch["rare"])
     heights, widths = (np.frexp(np.diff(side.bounds))[1] for side in (items, passages))
-    results = np.zeros((3, batch.num_rows), np.int64)
-    for height, width in set(zip(heights.tolist(), widths.tolist())):
-        alike = np.flatnonzero((heights == height) & (widths == width))
-        for rows in np.array_split(alike, min(len(alike), 1 + (len(alike) << width) // BLOCK)):
-            results[:, rows] = smith_waterman(items.padded(rows, -1), passages.padded(rows, -2))
-    start, end = to_vector(batch["first"]) + results[1:]
-    yield columns_of(batch) | {"score": results[0], "start": start, "end": end}
+
+    def blocks(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for height, width in set(zip(heights[chosen].tolist(), widths[chosen].tolist())):
+            alike = np.flatnonzero(chosen & (heights == height) & (widths == width))
+            for rows in np.array_split(alike, min(len(alike), 1 + (len(alike) << width) // BLOCK)):
+                yield rows, items.padded(rows, -1), passages.padded(rows, -2)
+
+    possible, results = rare.copy(), np.zeros((3, batch.num_rows), np.int64)
+    for rows, *sides in blocks(~rare):
+        possible[rows] = score_ceiling(*sides) >= needed[rows]
+    for rows, *sides in blocks(possible):
+        results[:, rows] = smith_waterman(*sides)
+    copies = np.flatnonzero(results[0] >= needed)
+    yield columns_of(batch.take(copies)) | dict(zip(("score", "start", "end"), results[:, copies].copy()))
 
 
 def find_copies(
@@ -195,24 +208,23 @@ def find_copies(
     ``min_similarity`` and the score of ``min_words`` verbatim words, or of the whole item if that is shorter. The
     score of ``enough_words`` verbatim words is a copy of any item.
 
-    A copy is found if it keeps one n-gram of ``seed_words`` that occurs at most ``rare_count`` times, or more than a
-    quarter of the item's n-grams, so an item is found however often it has leaked. Null texts, and items shorter than
-    a seed, match nothing. Rows that share an id, null included, are reported as one with their best alignment; the
-    later alignment wins a tie.
+    A copy is found if it keeps one n-gram of ``seed_words``, however often that occurs. ``rare_count`` affects only the
+    cost: a pair that shares a seed of at most so many passages is aligned at once, while the others, which mostly meet
+    by chance, are first held against :func:`score_ceiling`. Null texts, and items shorter than a seed, match nothing.
+    Rows that share an id, null included, are reported as one with their best alignment; the later alignment wins a tie.
     """
-    texts, items = texts_of(docs), _items(benchmark, seed_words)
-    seeds = _rare_seeds(texts, items, seed_words, rare_count)
-    passages = stored(_passages(texts, SeedFilter.of(seeds, seed_words)), "passages")
-    passages = passages.withColumn("digest", F.xxhash64("doc_id", "first", "passage"))
-    hits = passages.select("digest", F.explode("seeds").alias("seed"))
-    candidates = Lookup(seeds.select("seed", "item"), ["seed"]).join(hits).select("digest", "item").distinct()
-    distinct = passages.drop("seeds").dropDuplicates(["digest"])
-    pairs = Lookup(items.drop("seeds", "scale"), ["item"]).join(candidates.join(distinct, "digest"))
-    schema = schema_of(pairs, ["doc_id", "item_id", "n_words"], "score long, start long, end long")
-    aligned = map_batches(pairs.repartition(partition_count(pairs), "digest", "item"), _align, schema)
+    items = _items(benchmark, seed_words)
+    seeds = items.select("item", "scale", F.explode(F.array_distinct("seeds")).alias("seed"))
+    passages = stored(_passages(texts_of(docs), SeedFilter.of(seeds, seed_words)), "passages")
+    distinct = passages.select("digest", "passage").dropDuplicates(["digest"])
 
     n_words = F.col("n_words")
     needed = F.least(F.greatest(min_similarity * n_words, F.least(n_words, F.lit(min_words))), F.lit(enough_words))
-    best = F.struct("score", (F.col("score") / (MATCH * n_words)).alias("similarity"), "start", "end")
-    copies = aligned.filter(F.col("score") >= MATCH * needed).groupBy("doc_id", "item_id")
-    return copies.agg(F.max(best).alias("best")).select("doc_id", "item_id", "best.*")
+    targets = Lookup(items.drop("seeds", "scale").withColumn("needed", MATCH * needed), ["item"])
+    pairs = targets.join(_candidates(passages, seeds, rare_count).join(distinct, "digest"))
+    schema = schema_of(pairs, ["digest", "item_id", "n_words"], "score long, start long, end long")
+    copies = Lookup(map_batches(pairs, _align, schema), ["digest"]).join(passages.select("digest", "doc_id", "first"))
+
+    span = [(F.col("first") + F.col(edge)).alias(edge) for edge in ("start", "end")]
+    best = F.struct("score", (F.col("score") / (MATCH * n_words)).alias("similarity"), *span)
+    return copies.groupBy("doc_id", "item_id").agg(F.max(best).alias("best")).select("doc_id", "item_id", "best.*")

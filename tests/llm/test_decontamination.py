@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shardlearn.llm.decontamination import GAP, MATCH, MISMATCH, find_copies, smith_waterman
+from shardlearn.llm.decontamination import GAP, MATCH, MISMATCH, find_copies, score_ceiling, smith_waterman
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import no_broadcast, table
 
@@ -28,6 +28,12 @@ def test_alignment_matches_the_textbook_recurrence(item, passage):
     assert score == best_local_score(item, passage) == best_local_score(item, passage[start:end])
 
 
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_exceeds_the_ceiling(item, passage):
+    (ceiling,) = score_ceiling(np.array([item + [-1]]), np.array([passage + [-2]]))
+    assert ceiling >= best_local_score(item, passage)
+
+
 def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark):
     item, long_item = prose("item", 40).split(), prose("long item", 900).split()
     items = [(1, " ".join(item)), (1, " ".join(item)), (2, " ".join(long_item)), (3, "a short test item"), (4, None)]
@@ -61,6 +67,25 @@ def test_an_item_is_found_however_often_it_has_leaked(spark):
         assert find_copies(documents(spark, rows), table(spark, ITEMS, [(1, item)]), rare_count=5).count() == 60
 
 
+@pytest.mark.parametrize("n_documents", [1, 64, 5000])
+def test_excerpts_and_edited_copies_are_found_however_often_they_have_leaked(spark, n_documents):
+    item, long_item = prose("item", 40).split(), prose("long item", 900).split()
+    # Only the first trigram survives these edits.
+    edited = ["other" if at and at % 3 == 0 else word for at, word in enumerate(item)]
+    leaks = {1: (edited, best_local_score(item, edited), 39), 2: (long_item[500:520], 40, 20)}
+    rows, expected = [], []
+    for n in range(n_documents):
+        before = prose(n, n % 7)
+        rows.append((len(rows), f"{before} {' '.join(item[:6])}"))
+        for item_id, (words, score, length) in leaks.items():
+            expected.append((len(rows), item_id, score, n % 7, n % 7 + length))
+            rows.append((len(rows), f"{before} {' '.join(words)}"))
+    copies = find_copies(documents(spark, rows), table(spark, ITEMS, [(1, " ".join(item)), (2, " ".join(long_item))]))
+    found = sorted(map(tuple, copies.drop("similarity").collect()))
+    assert len(found) == 2 * n_documents
+    assert found == expected
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a short test item")]), ([(1, "a short test item")], [])])
 def test_an_empty_side(spark, rows, items):
     assert find_copies(documents(spark, rows), table(spark, ITEMS, items)).collect() == []
