@@ -14,20 +14,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardlearn.functions.arrow import Columns, columns_of, to_vector
+from shardlearn.functions.arrow import Columns, columns_of, to_matrix, to_vector
 from shardlearn.llm.corpus import folded_words, map_texts, portions, stored, texts_of
 from shardlearn.llm.text import Spans, Texts, offsets_of, owners, ranges
-from shardlearn.plans.skew import Lookup, spread
+from shardlearn.plans.skew import Lookup, salted_join, spread
 from shardlearn.plans.tasks import map_batches
 
 UNDETERMINED = "und"
 # Features have an order: the length of a character n-gram, or this for a whole word.
 WORD = 0
 PORTION_BYTES = 2**23
+PREDICTION = "doc_id long, lang_pred string, score double"
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -48,6 +49,19 @@ def _grams(words: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
     return owners(counts), padded.cut(Spans(characters[first], characters[first + order])).to_arrow()
 
 
+def _has_letter(column: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(column, r"\pL").fill_null(False)
+
+
+def _decide(languages: pa.Array, totals: np.ndarray, n_words: np.ndarray, has_letter: pa.Array) -> Columns:
+    """``lang_pred`` and ``score`` from each text's total gain in each language."""
+    # Words are far from independent, so their evidence is taken to grow with the root of their number.
+    weight = np.sqrt(np.maximum(n_words, 1))[:, None]
+    odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / weight)
+    best = pc.if_else(has_letter, languages.take(totals.argmax(axis=1)), UNDETERMINED)
+    return {"lang_pred": best, "score": to_vector(has_letter) / odds.sum(axis=1)}
+
+
 class Gains(NamedTuple):
     """For each feature of one order, the languages that know it and how much less than an unseen one it costs."""
 
@@ -57,17 +71,21 @@ class Gains(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, entries: pa.Table, languages: pa.Array) -> Gains:
-        """From rows of ``feature``, ``lang`` and ``gain``."""
-        entries = entries.sort_by("feature")
-        coded = entries["feature"].combine_chunks().cast(pa.large_string()).dictionary_encode()
-        offsets = offsets_of(np.bincount(to_vector(coded.indices)))
-        known_in = to_vector(pc.index_in(entries["lang"], languages))
-        return cls(coded.dictionary, offsets, known_in, to_vector(entries["gain"]))
+    def of(cls, features: pa.Table) -> Gains:
+        """From rows of ``feature`` and ``known_in``, a list of ``language`` and ``gain``."""
+        known_in = features["known_in"].combine_chunks()
+        languages, values = map(to_vector, known_in.values.flatten())
+        spellings = features["feature"].cast(pa.large_string()).combine_chunks()
+        return cls(spellings, offsets_of(to_vector(known_in.value_lengths())), languages, values)
 
     def means(self, word: np.ndarray, features: pa.Array, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
         """The words that have known ``features``, and their mean gain in each language."""
-        index = to_vector(pc.index_in(features, self.features).fill_null(-1))
+        # The model is the larger side, so it is the wanted features that are put into a hash table.
+        wanted = features.dictionary_encode()
+        places = pc.index_in(self.features, wanted.dictionary)
+        index = np.full(len(wanted.dictionary), -1)
+        index[to_vector(places.drop_null())] = np.flatnonzero(to_vector(places.is_valid()))
+        index = index[to_vector(wanted.indices)]
         known, word, n_features = np.unique(word[index >= 0], return_inverse=True, return_counts=True)
         index = index[index >= 0]
         sizes = self.offsets[index + 1] - self.offsets[index]
@@ -87,6 +105,8 @@ class LanguageModel:
     def word_gains(self, words: pa.Array) -> np.ndarray:
         """Each word's gain in each language: its own if it is known, else that of its longest known n-grams."""
         result, pending = np.zeros((len(words), len(self.languages))), np.arange(len(words))
+        if not len(self.languages):
+            return result
         for order in (WORD, *range(len(self.gains) - 1, WORD, -1)):
             features = (pending, words) if order == WORD else _grams(words.take(pending), order)
             known, means = self.gains[order].means(*features, len(self.languages))
@@ -101,12 +121,7 @@ class LanguageModel:
         coded = words.dictionary_encode()
         codes, by_language = to_vector(coded.indices), self.word_gains(coded.dictionary).T.copy()
         totals = np.column_stack([np.bincount(rows, gains[codes], len(column)) for gains in by_language])
-        # Words are far from independent, so their evidence is taken to grow with the root of their number.
-        weight = np.sqrt(np.maximum(np.bincount(rows, minlength=len(column)), 1))[:, None]
-        odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / weight)
-        has_letter = pc.match_substring_regex(column, r"\pL").fill_null(False)
-        best = pc.if_else(has_letter, self.languages.take(totals.argmax(axis=1)), UNDETERMINED)
-        return {"lang_pred": best, "score": to_vector(has_letter) / odds.sum(axis=1)}
+        return _decide(self.languages, totals, np.bincount(rows, minlength=len(column)), _has_letter(column))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the language ``lang_pred`` and a confidence ``score`` from 0 to 1, by the whole text alone.
@@ -121,7 +136,73 @@ class LanguageModel:
 
         # A portion's scores are its distinct words times the languages.
         size = PORTION_BYTES // max(len(self.languages) // 16, 1)
-        return map_texts(texts_of(docs), predict, "doc_id long, lang_pred string, score double", size)
+        return map_texts(texts_of(docs), predict, PREDICTION, size)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a unique ``number``, stored so that it is the same for every reader."""
+    return stored(rows.withColumn("number", F.monotonically_increasing_id()), name)
+
+
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A model too large to broadcast, whose ``features`` stay in a table of ``order``, ``feature`` and ``known_in``."""
+
+    languages: pa.Array
+    features: DataFrame
+    max_order: int
+
+    def _each_gain(self) -> list[Column]:
+        return [F.zeroifnull(F.col("gains")[language]) for language in range(len(self.languages))]
+
+    def _word_gains(self, words: DataFrame) -> DataFrame:
+        """The ``gains`` of each distinct ``word``: its own if it is known, else those of its longest known n-grams."""
+        features = self.features.select("order", "feature", F.map_from_entries("known_in").alias("gains"))
+        keys, orders = ["order", "feature"], range(1, self.max_order + 1)
+
+        def split(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for part in portions(batch, "feature"):
+                for order in orders:
+                    rows, grams = _grams(part["feature"], order)
+                    yield {"number": part["number"].take(rows), "order": order, "feature": grams}
+
+        words = _numbered(words, "words")
+        whole = words.select("number", F.lit(WORD).alias("order"), F.col("word").alias("feature"))
+        grams = map_batches(whole.join(features, keys, "left_anti"), split, whole.schema.toNullable())
+        known = whole.join(features, keys).unionByName(salted_join(stored(grams, "grams"), features, keys))
+        means = known.groupBy("number", "order").agg(F.array(*map(F.avg, self._each_gain())).alias("gains"))
+        longest = means.groupBy("number").agg(F.max_by("gains", "order").alias("gains"))
+        return words.join(longest, "number").select("word", "gains")
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """The same result as :meth:`LanguageModel.predict`, by joining each text's words with the features."""
+        languages = self.languages
+
+        def count(batch: pa.RecordBatch) -> Columns:
+            rows, words = _words(batch["text"])
+            grouped = pa.table({"row": rows, "word": words}).group_by(["row", "word"], use_threads=False)
+            counts = grouped.aggregate([([], "count_all")]).sort_by("row")
+            offsets = offsets_of(np.bincount(to_vector(counts["row"]), minlength=batch.num_rows)).astype(np.int32)
+            return {
+                "doc_id": batch["doc_id"],
+                "has_letter": _has_letter(batch["text"]),
+                "word": pa.ListArray.from_arrays(offsets, counts["word"].combine_chunks()),
+                "n": pa.ListArray.from_arrays(offsets, counts["count_all"].combine_chunks()),
+            }
+
+        def decide(batch: pa.RecordBatch) -> Iterator[Columns]:
+            totals, n_words = to_matrix(batch["totals"]), to_vector(batch["n_words"])
+            yield {"doc_id": batch["doc_id"], **_decide(languages, totals, n_words, batch["has_letter"])}
+
+        bags = map_texts(texts_of(docs), count, "doc_id long, has_letter boolean, word array<string>, n array<long>")
+        bags = _numbered(bags, "bags")
+        uses = bags.select("number", F.inline_outer(F.arrays_zip("word", "n")))
+        gains = stored(self._word_gains(uses.select("word").dropna().distinct()), "gains")
+        totals = F.array(*[F.zeroifnull(F.sum(F.col("n") * gain)) for gain in self._each_gain()]).alias("totals")
+        by_text = salted_join(uses, gains, ["word"], "left").groupBy("number")
+        summed = by_text.agg(totals, F.zeroifnull(F.sum("n")).alias("n_words"))
+        texts = bags.select("number", "doc_id", "has_letter").join(summed, "number")
+        return map_batches(texts, decide, StructType.fromDDL(PREDICTION))
 
 
 def _tally(languages: pa.Array, features: pa.Array, counts: np.ndarray | pa.Array, order: int) -> Columns:
@@ -154,20 +235,30 @@ def _feature_counts(docs: DataFrame, max_order: int) -> DataFrame:
     return words.union(total(map_batches(words, count_grams, schema), "grams"))
 
 
-def fit(docs: DataFrame, *, max_order: int = 5, max_entries: int = 2**23) -> LanguageModel:
+def fit(docs: DataFrame, *, max_order: int = 5, max_entries: int = 2**23) -> LanguageModel | StoredLanguageModel:
     """Learn from the ``text`` of every row whose ``lang`` is not null; a repeated row counts each time.
 
-    All words and n-grams of up to ``max_order`` characters are counted. Each language and order then has an equal
-    share of ``max_entries``, and knows the features whose relative frequency is at least one over that share. This
-    bounds the model, which is broadcast; rarer words are scored through their n-grams.
+    The model knows all words and all n-grams of up to ``max_order`` characters, however rare. It is broadcast if it
+    has at most ``max_entries`` pairs of language and feature, and otherwise stays in a table that texts are joined to.
+
+    An unseen feature costs as much as one that is half as frequent as the rarest seen. A small sample says little
+    about rarity, so that frequency is taken to be at most one over a language and order's share of ``max_entries``.
     """
     counts = _feature_counts(docs, max_order)
-    totals = Lookup(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")), ["lang", "order"])
-    least = max(totals.table.count(), 1) / max_entries
-    # An unseen feature costs as much as one that is half as frequent as the rarest that could be known.
+    sizes = F.sum("n").alias("total"), F.min("n").alias("fewest"), F.count("*").alias("n_entries")
+    totals = Lookup(counts.groupBy("lang", "order").agg(*sizes), ["lang", "order"])
+    groups = totals.table.collect()
+    names = sorted({group.lang for group in groups})
+    languages = pa.array(names, pa.string())
+    if not names:
+        return LanguageModel(languages, [])
+
+    least = min(len(groups) / max_entries, *(group.fewest / group.total for group in groups))
     gain = (F.log(F.col("n") / F.col("total")) - math.log(least / 2)).alias("gain")
-    known = totals.join(counts).filter(F.col("n") >= least * F.col("total"))
-    entries = known.select("lang", "order", "feature", gain).toArrow()
-    languages = entries["lang"].unique().sort()
-    by_order = [entries.filter(pc.field("order") == order) for order in range(max_order + 1)]
-    return LanguageModel(languages, [Gains.of(own, languages) for own in by_order])
+    language = (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int").alias("language")
+    known_in = F.collect_list(F.struct(language, gain)).alias("known_in")
+    features = stored(totals.join(counts).groupBy("order", "feature").agg(known_in), "features")
+    if sum(group.n_entries for group in groups) > max_entries:
+        return StoredLanguageModel(languages, features, max_order)
+    by_order = (features.filter(F.col("order") == order).drop("order") for order in range(max_order + 1))
+    return LanguageModel(languages, [Gains.of(own.toArrow()) for own in by_order])

@@ -117,6 +117,27 @@ def test_languages_are_scored_by_words_and_then_by_shorter_n_grams(spark):
     assert model.predict(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("max_entries", [2**23, 20])
+def test_a_rare_word_is_known_whether_or_not_the_model_is_broadcast(spark, max_entries):
+    # By its n-grams, the rare word would belong to the other language.
+    lessons = [("a", "lala " * 1_000_000 + "kattun"), ("b", "kattunen skattun")]
+    model = language.fit(table(spark, "lang string, text string", lessons), max_entries=max_entries)
+    predicted = model.predict(documents(spark, [(1, "kattun"), (2, "kattunen")]))
+    assert dict(predicted.drop("score").collect()) == {1: "a", 2: "b"}
+
+
+def test_a_stored_language_model_predicts_like_a_broadcast_one(spark):
+    lessons = table(spark, "lang string, text string", LESSONS)
+    large = language.fit(lessons, max_entries=1)
+    small = language.fit(lessons, max_entries=large.features.selectExpr("sum(size(known_in))").first()[0])
+    assert isinstance(large, language.StoredLanguageModel) and isinstance(small, language.LanguageModel)
+    texts = ["the the und", "nothing straßen", "γάτες tu 漢", "漢", "123", *ODD_TEXTS]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (0, "Katzen"), (None, "der dog")])
+    joined, broadcast = (model.predict(docs).sort("doc_id", "lang_pred").collect() for model in (large, small))
+    assert [row[:2] for row in joined] == [row[:2] for row in broadcast]
+    np.testing.assert_allclose([row.score for row in joined], [row.score for row in broadcast])
+
+
 @pytest.mark.parametrize("lessons, expected", [([], ("und", 0)), ([("b", "same"), ("a", "same")], ("a", 0.5))])
 def test_no_language_and_tied_languages(spark, lessons, expected):
     model = language.fit(table(spark, "lang string, text string", lessons))
