@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,12 +46,27 @@ def read_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Compute ``frame`` once, into a new Parquet table in the shared folder, and free its shuffles at once."""
-    with settings(frame.sparkSession, {SHUFFLE_CLEANUP: True}):
+    with settings(frame.sparkSession, {SHUFFLE_CLEANUP: True, "spark.sql.files.maxRecordsPerFile": rows_per_file}):
         return Output(frame.sparkSession).write(name, frame)
 
 
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as ``value``, with the code of its classes, which the plain pickle of a broadcast would only name."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of bounded size to the workers, which decode it once each and need not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def texts_of(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``text`` and the columns to ``keep``, in enough partitions for every core."""
     further = [name for name in keep if name not in ("doc_id", "text")]

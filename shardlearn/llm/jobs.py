@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.llm import (
+    collocations,
     decontamination,
     language,
     multi_index,
@@ -15,12 +16,14 @@ from shardlearn.llm import (
     recompression,
     separator_scan,
     simhash,
+    spelling,
     suffix_array,
     token_files,
     toxicity,
 )
 from shardlearn.llm.corpus import CATEGORIES, read_judgements, read_table
 from shardlearn.llm.tokenizing import Encoder, tokenizer_path
+from shardlearn.llm.vector_search import VectorIndex
 from shardlearn.plans.storage import Output
 
 
@@ -110,3 +113,23 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str, *, min_similar
         "zeroifnull(top.similarity) AS similarity",
         "top.item_id",
     )
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, min_count: int = 10, max_words: int = 3, top: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how seldom their parts occur apart, and report the ``top`` ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return collocations.collocations(docs, min_count=min_count, max_words=max_words, top=top)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, *, min_length: int = 5, min_count: int = 3) -> DataFrame:
+    """Relate each word to the much more frequent spelling one edit away, and follow these to the standard one."""
+    words = spelling.words_of(read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(words, min_length=min_length, min_count=min_count)
+
+
+def embedding_search(spark: SparkSession, data_dir: str, *, k: int = 20, every: int = 20) -> DataFrame:
+    """Index all embeddings, and find the ``k`` largest inner products of each whose id is divisible by ``every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings, k).search(embeddings.filter(F.col("vec_id") % every == 0), k)
