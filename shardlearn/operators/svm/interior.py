@@ -17,7 +17,7 @@ import numpy as np
 from shardlearn.functions.nearest import squared_norms
 from shardlearn.operators.svm.kernels import SvmSettings
 from shardlearn.operators.svm.smo import to_signs
-from shardlearn.plans.iteration import Block, Optimiser, Totals
+from shardlearn.plans.iteration import Block, Optimiser, Totals, optimise_block
 
 MAX_EXPLICIT_FEATURES = 1024
 MAX_ITERATIONS = 300
@@ -160,29 +160,55 @@ class Path:
         return Totals(np.zeros(0), rows.overshoot(*rows.corrected_changes(step)))
 
 
-def follow_path(settings: SvmSettings, n_features: int) -> Optimiser:
-    """Optimise a group that has both labels. The result holds the ``steps`` of its :class:`Path`."""
-    size = settings.kernel.explicit_size(n_features) + 1
-    penalty = np.diag(np.append(np.ones(size - 1), 0))
-    path, solution, last_gap = Path(settings), np.zeros(size), np.inf
-    for _ in range(MAX_ITERATIONS):
-        system = yield path.probe_system
-        (n_rows, norms, gap), wanted, curvature = np.split(system.sums, [3, 3 + size])
-        enough = GAP_TOLERANCE * n_rows / norms
-        if gap <= enough and system.peak <= MARGIN_TOLERANCE / 10:
-            return {"steps": path.steps}
-        matrix, wanted = penalty + curvature.reshape(size, size), wanted - penalty @ solution
-        trial = np.linalg.solve(matrix, wanted)
-
-        tried = yield partial(path.probe_trial, trial)
-        (second_order,), centring, correction = np.split(tried.sums, [1, 1 + size])
-        reached = 1 / max(tried.peak, 1)
-        target = max((1 - reached + reached**2 * second_order / gap) ** 3 * gap, enough / 10) / (2 * n_rows)
-        step = Step(trial, target, np.linalg.solve(matrix, wanted + target * centring - correction))
-
-        checked = yield partial(path.probe_step, step)
-        share = STEP_TO_BOUNDARY if gap < last_gap else CAUTIOUS_STEP
-        step = step._replace(length=share / max(checked.peak, share))
-        path, last_gap = Path(settings, (*path.steps, step)), gap
-        solution = path.solution()
-    raise ArithmeticError(f"the SVM did not converge in {MAX_ITERATIONS} iterations; scale its features")
+class PathFinder(Optimiser):
+    """Optimises a group, with three probes per step. The result holds the ``steps`` of its :class:`Path`.
+
+    A group that is not ``mixed`` has only one label, and gets no steps.
+    """
+
+    def __init__(self, settings: SvmSettings, n_features: int, mixed: bool = True):
+        self.path, self.size = Path(settings), settings.kernel.explicit_size(n_features) + 1
+        self.gap = self.last_gap = np.inf
+        self.probe, self._on_answer = self.path.probe_system if mixed else None, self._predict
+
+    def advance(self, totals: Totals) -> None:
+        """Go on with whichever part of a step has asked."""
+        self._on_answer(totals)
+
+    def result(self) -> dict:
+        """The steps, as rows of ``STEP_TYPE``."""
+        return {"steps": [step._asdict() for step in self.path.steps]}
+
+    def _predict(self, system: Totals) -> None:
+        self.last_gap, penalised = self.gap, np.append(np.ones(self.size - 1), 0)
+        (self.n_rows, norms, self.gap), wanted, curvature = np.split(system.sums, [3, 3 + self.size])
+        self.enough = GAP_TOLERANCE * self.n_rows / norms
+        if self.gap <= self.enough and system.peak <= MARGIN_TOLERANCE / 10:
+            self.probe = None
+            return
+        if len(self.path.steps) == MAX_ITERATIONS:
+            raise ArithmeticError(f"the SVM did not converge in {MAX_ITERATIONS} iterations; scale its features")
+        self.matrix = np.diag(penalised) + curvature.reshape(self.size, self.size)
+        self.wanted = wanted - penalised * self.path.solution()
+        self.trial = np.linalg.solve(self.matrix, self.wanted)
+        self.probe, self._on_answer = partial(self.path.probe_trial, self.trial), self._correct
+
+    def _correct(self, tried: Totals) -> None:
+        (second_order,), centring, correction = np.split(tried.sums, [1, 1 + self.size])
+        reached, gap = 1 / max(tried.peak, 1), self.gap
+        target = max((1 - reached + reached**2 * second_order / gap) ** 3 * gap, self.enough / 10) / (2 * self.n_rows)
+        self.step = Step(self.trial, target, np.linalg.solve(self.matrix, self.wanted + target * centring - correction))
+        self.probe, self._on_answer = partial(self.path.probe_step, self.step), self._take
+
+    def _take(self, checked: Totals) -> None:
+        share = STEP_TO_BOUNDARY if self.gap < self.last_gap else CAUTIOUS_STEP
+        step = self.step._replace(length=share / max(checked.peak, share))
+        self.path = Path(self.path.settings, (*self.path.steps, step))
+        self.probe, self._on_answer = self.path.probe_system, self._predict
+
+
+def follow_path(settings: SvmSettings, block: Block) -> Path:
+    """The path of a group that is a single block with both labels."""
+    finder = PathFinder(settings, block.features.shape[1])
+    optimise_block(finder, block)
+    return finder.path

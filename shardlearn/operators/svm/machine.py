@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shardlearn.operators.svm.interior import MAX_EXPLICIT_FEATURES, Path, follow_path
+from shardlearn.operators.svm.interior import MAX_EXPLICIT_FEATURES, follow_path
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
 from shardlearn.operators.svm.smo import improve, middle_bias, to_signs
-from shardlearn.plans.iteration import Block, optimise_block
+from shardlearn.plans.iteration import Block
 
 
 class Machine(NamedTuple):
@@ -47,7 +47,7 @@ def fit_machine(settings: SvmSettings, features: np.ndarray, labels: np.ndarray)
 def _solve_explicit(cost: float, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """Coefficients, weights and weighted sums. Fewer rows than features are solved within the space they span."""
     basis = np.linalg.qr(features.T).Q if len(features) < features.shape[1] else np.eye(features.shape[1])
-    linear, block = SvmSettings(Kernel("linear"), cost), Block(features @ basis, labels)
-    path = Path(linear, optimise_block(follow_path(linear, basis.shape[1]), block)["steps"])
+    block = Block(features @ basis, labels)
+    path = follow_path(SvmSettings(Kernel("linear"), cost), block)
     weights = basis @ path.solution()[:-1]
     return path.coefs(block), weights, features @ weights

@@ -1,36 +1,38 @@
 """Full-batch optimisation of one or more models per group.
 
-An optimiser is a generator. It yields a probe, a function from a block of rows to :class:`Totals`, and is
-sent the totals over all the group's blocks. It ends by returning its result row. The same optimiser thus runs
-inside one task for a small group, and as one Spark job per probe for a group that is spread over the cluster.
+An :class:`Optimiser` asks a probe, a function from a block of rows to :class:`Totals`, and is advanced by the totals
+over all its group's blocks. For a small group that is a loop inside one task. The optimisers of the large groups are
+the rows of a DataFrame, and all advance together, one Spark job per probe: the probes are joined to the cached blocks,
+and the totals are shuffled back to their optimisers. No model passes through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+import pickle
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shardlearn.functions.arrow import Columns, from_matrix, to_matrix, to_vector
+from shardlearn.functions.arrow import Columns, columns_of, from_matrix, to_matrix, to_vector
 from shardlearn.plans.filesystem import Shelf
-from shardlearn.plans.limits import TASK_ROWS, TASK_VALUES, partition_count
-from shardlearn.plans.skew import Sharding
+from shardlearn.plans.limits import TASK_ROWS, TASK_VALUES, max_pieces, partition_count
+from shardlearn.plans.skew import Lookup, Sharding
 from shardlearn.plans.storage import checkpoint
-from shardlearn.plans.tasks import Tiling, local_table, map_groups, schema_of, stream_groups
+from shardlearn.plans.tasks import Tiling, map_batches, map_groups, schema_of, stream_groups
 
-# Numbers that one probing job may return: 32 MiB. Large groups are optimised in waves that stay within it.
-WAVE_VALUES = 2**22
-MERGE_BRANCHES = 32
+# With more partitions than this, the totals are added up in as many branches before they meet.
+MERGE_BRANCHES = 64
 STARTS_PER_TASK = 16
-TOTALS_SCHEMA = "model int, sums binary, peak double"
+TOTALS_SCHEMA = "_model bigint, _sums binary, _peak double"
 
 
 @dataclass
@@ -68,7 +70,20 @@ class Totals(NamedTuple):
 
 
 Probe = Callable[[Block], Totals]
-Optimiser = Generator[Probe, Totals, dict]
+
+
+class Optimiser(ABC):
+    """The whole state of one model's optimisation. Its ``probe`` is what it needs to know next, or None at the end."""
+
+    probe: Probe | None
+
+    @abstractmethod
+    def advance(self, totals: Totals) -> None:
+        """Take in the answer to ``probe``, and set the next one."""
+
+    @abstractmethod
+    def result(self) -> dict:
+        """The row that describes the finished model."""
 
 
 def to_block(rows: pa.Table | pa.RecordBatch) -> Block:
@@ -78,13 +93,13 @@ def to_block(rows: pa.Table | pa.RecordBatch) -> Block:
 
 def optimise_block(optimiser: Optimiser, block: Block) -> dict:
     """Run ``optimiser`` on a group that is a single block."""
-    totals = None
-    while True:
-        try:
-            probe = optimiser.send(totals)
-        except StopIteration as finished:
-            return finished.value
-        totals = probe(block)
+    while optimiser.probe is not None:
+        optimiser.advance(optimiser.probe(block))
+    return optimiser.result()
+
+
+def _as_row(start: dict, result: dict) -> Columns:
+    return {name: [value] for name, value in (start | result).items()}
 
 
 def optimise_groups(
@@ -93,13 +108,11 @@ def optimise_groups(
     keys: Sequence[str],
     optimiser: Callable[[dict], Optimiser],
     schema: StructType,
-    totals_size: Callable[[dict], int],
     row_values: Column | None = None,
 ) -> DataFrame:
-    """Run ``optimiser(start)`` over its group's ``rows`` for each row of ``starts``; return the result rows.
+    """Run ``optimiser(start)`` over its group's ``rows`` for each row of ``starts``, and update that with the result.
 
-    ``totals_size(start)`` is the length of the sums that its probes report, and ``row_values`` how many
-    numbers a probe holds per row. A start whose group has no rows gives no result.
+    ``row_values`` is how many numbers a probe holds per row. A start whose group has no rows gives no result.
     """
     rows = rows.select(*keys, "row_id", "features", "label")
     capacity = TASK_VALUES.of(rows)
@@ -108,24 +121,21 @@ def optimise_groups(
     def optimise_whole(group_starts: pa.RecordBatch, group: pa.Table) -> Iterator[Columns]:
         block = to_block(group.sort_by("row_id"))
         for start in group_starts.to_pylist():
-            result = optimise_block(optimiser(start), Block(block.features, block.labels))
-            yield {name: [value] for name, value in result.items()}
+            yield _as_row(start, optimise_block(optimiser(start), Block(block.features, block.labels)))
 
     tiling = Tiling(starts, sharding.small_groups(rows), keys, split_held=False, lane_rows=STARTS_PER_TASK)
     results = tiling.map(optimise_whole, schema)
     if not sharding.any_split:
         return results
-
     blocks = checkpoint(_pack(sharding.large_groups(rows), keys))
-    large_starts = (row.asDict(recursive=True) for row in sharding.large_groups(starts).toLocalIterator())
-    for wave, size in _waves(large_starts, totals_size):
-        finished = _optimise_wave(blocks, keys, wave, optimiser, size)
-        results = results.unionByName(checkpoint(local_table(rows.sparkSession, finished, schema)))
-    return results
+    return results.unionByName(_optimise_together(blocks, starts, keys, optimiser, schema))
 
 
 def _pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of raw bytes per block, so that a pass spends no time on converting values."""
+    """One row of raw bytes per block, so that a pass spends no time on converting values.
+
+    A group's blocks are dealt to a bounded number of lanes, and a probe is sent once to each ``_lane``.
+    """
 
     def pack(shard: pa.Table) -> Iterator[Columns]:
         block = to_block(shard)
@@ -133,7 +143,8 @@ def _pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     sharded = Sharding(rows, keys, max(TASK_ROWS.of(rows) // 4, 1)).assign(rows)
     schema = schema_of(sharded, [*keys, "shard"], "features binary, labels binary")
-    return map_groups(sharded, keys, pack, schema, piece="shard", order="row_id")
+    packed = map_groups(sharded, keys, pack, schema, piece="shard", order="row_id")
+    return packed.withColumn("_lane", F.col("shard") % (4 * max_pieces(rows)))
 
 
 def _unpack(features: pa.Scalar, labels: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
@@ -142,79 +153,94 @@ def _unpack(features: pa.Scalar, labels: pa.Scalar) -> tuple[np.ndarray, np.ndar
     return values.reshape(len(classes), len(values) // len(classes)), classes
 
 
-def _waves(starts: Iterable[dict], totals_size: Callable[[dict], int]) -> Iterator[tuple[list[dict], int]]:
-    """Consecutive runs of starts whose totals stay within ``WAVE_VALUES``, each with the size of these."""
-    wave, size = [], 0
-    for start in starts:
-        if wave and size + totals_size(start) > WAVE_VALUES:
-            yield wave, size
-            wave, size = [], 0
-        wave.append(start)
-        size += totals_size(start)
-    if wave:
-        yield wave, size
-
-
-def _optimise_wave(
-    blocks: DataFrame, keys: Sequence[str], wave: list[dict], optimiser: Callable[[dict], Optimiser], size: int
-) -> list[dict]:
-    """Advance all the optimisers of a wave together, one pass over their cached blocks per probe."""
-    numbered = [{**start, "model": model} for model, start in enumerate(wave)]
-    members = local_table(blocks.sparkSession, numbered, schema_of(blocks, keys, "model int"))
-    models = members.groupBy(*keys).agg(F.collect_list("model").alias("models"))
-    cached = blocks.join(F.broadcast(models), list(keys)).select("models", "shard", "features", "labels").persist()
-    merge_on_cluster, shelf = size * partition_count(blocks) > WAVE_VALUES, Shelf(blocks.sparkSession)
-
-    running = dict(enumerate(map(optimiser, wave)))
-    totals, finished = dict.fromkeys(running), []
-    try:
-        while totals:
-            probes = {}
-            for model, answer in totals.items():
-                try:
-                    probes[model] = running[model].send(answer)
-                except StopIteration as stop:
-                    finished.append(stop.value)
-            totals = _probe(cached, probes, shelf, merge_on_cluster) if probes else {}
-    finally:
-        cached.unpersist()
-    return finished
+def _frozen(optimiser: Optimiser) -> Columns:
+    """The ``_probe`` is kept apart from the ``_optimiser``, since only it travels to the blocks."""
+    probe = None if optimiser.probe is None else cloudpickle.dumps(optimiser.probe)
+    return {"_optimiser": cloudpickle.dumps(optimiser), "_probe": probe}
+
+
+def _add(first: Totals, second: Totals) -> Totals:
+    return Totals(first.sums + second.sums, max(first.peak, second.peak))
+
 
+def _encode(totals: Totals) -> Columns:
+    return {"_sums": totals.sums.tobytes(), "_peak": totals.peak}
 
-def _add(first: Totals | None, second: Totals) -> Totals:
-    return second if first is None else Totals(first.sums + second.sums, max(first.peak, second.peak))
 
+def _decode(batch: pa.RecordBatch) -> Iterator[Totals]:
+    answers = batch.select(["_sums", "_peak"]).drop_null()
+    return (Totals(np.frombuffer(sums.as_buffer()), peak.as_py()) for sums, peak in zip(*answers.columns))
 
-def _decode(row: dict) -> Totals:
-    return Totals(np.frombuffer(row["sums"]), row["peak"])
+
+def _ask(asked: pa.RecordBatch, shelf: Shelf) -> Iterator[Columns]:
+    """Each model's totals over its blocks in one batch."""
+    models = to_vector(asked["_model"])
+    for model in np.unique(models):
+        own = np.flatnonzero(models == model)
+        blocks = (
+            Block(*_unpack(asked["features"][at], asked["labels"][at]), shelf, f"{model}-{asked['shard'][at]}")
+            for at in own
+        )
+        yield {"_model": model, **_encode(reduce(_add, map(pickle.loads(asked["_probe"][own[0]].as_py()), blocks)))}
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    merged = reduce(_add, (_decode(row) for batch in batches for row in batch.to_pylist()))
-    yield {"sums": merged.sums.tobytes(), "peak": merged.peak}
-
-
-def _probe(blocks: DataFrame, probes: dict[int, Probe], shelf: Shelf, merge_on_cluster: bool) -> dict[int, Totals]:
-    """The totals of each probe over its group: added up per partition, then in a tree if there are many."""
-
-    def probe_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = {}
-        for batch in batches:
-            for models, shard, features, labels in zip(*batch.columns):
-                for model in probes.keys() & models.as_py():
-                    block = Block(*_unpack(features, labels), shelf, f"{model}-{shard}")
-                    found[model] = _add(found.get(model), probes[model](block))
-        rows = [{"model": model, "sums": sums.tobytes(), "peak": peak} for model, (sums, peak) in found.items()]
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    schema = StructType.fromDDL(TOTALS_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-    partials = blocks.mapInArrow(probe_partition, schema)
-    if merge_on_cluster:
-        branches = partials.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
-        partials = stream_groups(branches, ["model"], _merge, schema, piece="branch")
-        partials = stream_groups(partials, ["model"], _merge, schema)
-    totals = {}
-    for row in partials.toArrow().to_pylist():
-        totals[row["model"]] = _add(totals.get(row["model"]), _decode(row))
-    return totals
+    yield _encode(reduce(_add, (totals for batch in batches for totals in _decode(batch))))
+
+
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The next state of one model, from its partial totals and, somewhere among them, its state."""
+    answers, states = [], []
+    for batch in batches:
+        answers.extend(_decode(batch))
+        answers = answers and [reduce(_add, answers)]
+        states.append(batch.filter(batch["_optimiser"].is_valid()))
+    state = pa.Table.from_batches(states)
+    optimiser = pickle.loads(state["_optimiser"][0].as_py())
+    optimiser.advance(*answers)
+    yield columns_of(state) | _frozen(optimiser)
+
+
+def _optimise_together(
+    blocks: DataFrame,
+    starts: DataFrame,
+    keys: Sequence[str],
+    optimiser: Callable[[dict], Optimiser],
+    schema: StructType,
+) -> DataFrame:
+    """Advance the optimisers of all groups in ``blocks``. The driver learns only how many are still running."""
+
+    def begin(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for at, start in enumerate(batch["_start"].to_pylist()):
+            yield columns_of(batch.slice(at, 1)) | _frozen(optimiser(start))
+
+    def end(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return (_as_row(row["_start"], pickle.loads(row["_optimiser"]).result()) for row in batch.to_pylist())
+
+    lanes, lane_keys = Lookup(blocks.groupBy(*keys).agg(F.collect_set("_lane").alias("_lanes")), keys), [*keys, "_lane"]
+    numbered = lanes.join(starts.select(*keys, F.struct("*").alias("_start")))
+    numbered = numbered.withColumn("_model", F.monotonically_increasing_id())
+    state_schema = schema_of(numbered, numbered.columns, "_optimiser binary, _probe binary")
+    totals_schema, ask = StructType.fromDDL(TOTALS_SCHEMA), partial(_ask, shelf=Shelf(blocks.sparkSession))
+
+    following, finished = map_batches(numbered, begin, state_schema), []
+    cached = blocks.repartition(partition_count(blocks), *lane_keys).persist()
+    try:
+        while True:
+            counts = Observation()
+            states = checkpoint(following.observe(counts, F.expr("count(*) AS all"), F.count("_probe").alias("going")))
+            if counts.get["going"] < counts.get["all"]:
+                finished.append(states.filter("_probe IS NULL"))
+            if not counts.get["going"]:
+                return map_batches(reduce(DataFrame.union, finished, states.limit(0)), end, schema)
+            running = states.filter("_probe IS NOT NULL")
+            probes = running.select(*keys, "_model", "_probe", F.explode("_lanes").alias("_lane"))
+            probes = probes.repartition(partition_count(blocks), *lane_keys).hint("shuffle_hash")
+            partials = map_batches(cached.join(probes, lane_keys), ask, totals_schema)
+            if partition_count(blocks) > MERGE_BRANCHES:
+                branches = partials.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+                partials = stream_groups(branches, ["_model"], _merge, totals_schema, piece="branch")
+            answered = running.unionByName(partials, allowMissingColumns=True)
+            following = stream_groups(answered, ["_model"], _advance, state_schema)
+    finally:
+        cached.unpersist()
