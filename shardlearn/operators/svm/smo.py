@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 
@@ -49,18 +50,19 @@ def improve(
     coefs: np.ndarray,
     residuals: np.ndarray,
     tolerance: float = TOLERANCE,
+    max_steps: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and residuals once no pair of these rows violates optimality by more than ``tolerance``."""
+    """Coefficients and residuals once no pair violates optimality by over ``tolerance``, or after ``max_steps``."""
     coefs, residuals = coefs.copy(), residuals.copy()
     lowest, highest = bounds(signs, settings.cost)
     kernel_row, half_diagonal = _kernel_rows(settings.kernel, features), settings.kernel.diagonal(features) / 2
     # Adding these hides the rows that cannot rise, or cannot fall, from a search for the extreme residual.
     rising, falling = np.where(coefs < highest, 0, -np.inf), np.where(coefs > lowest, 0, np.inf)
-    while True:
+    for n_steps in count():
         offered = residuals + rising
         up = offered.argmax()
         gains = offered[up] - (residuals + falling)
-        if not gains[gains.argmax()] > tolerance:
+        if not gains[gains.argmax()] > tolerance or n_steps == max_steps:
             return coefs, residuals
         up_row = kernel_row(up)
         half_curvatures = np.maximum(half_diagonal - up_row + half_diagonal[up], MIN_CURVATURE)
