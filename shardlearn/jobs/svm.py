@@ -1,6 +1,7 @@
 """Fit, update, tune and apply support-vector machines.
 
-The table ``models`` that these jobs write is applied by ``svm_predict_saved``.
+The table ``models`` that these jobs write is applied by ``svm_predict_saved``, or to files by
+``dataset_folder_svm_predict``.
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.functions.vectors import all_finite
 from shardlearn.jobs import inputs
 from shardlearn.operators import batches, metrics
 from shardlearn.operators.svm import incremental, multiclass, regional, scoring
 from shardlearn.operators.svm.fitting import SvmFit, fit
 from shardlearn.operators.svm.kernels import Kernel, SvmSettings
+from shardlearn.operators.svm.saved import SavedModels
 from shardlearn.plans.ordering import number_rows
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import Output, checkpoint
+from shardlearn.sources import labelled_files
 from shardlearn.sources.digits import SHAPE
 from shardlearn.sources.instances import DATASET, MANY_CLASSES, TWO_CLASSES, Catalogue, as_binary, by_instance
 from shardlearn.sources.tables import read_table
@@ -25,6 +29,7 @@ from shardlearn.sources.tables import read_table
 RADIAL = SvmSettings(Kernel("rbf", gamma=3))
 BROAD_RADIAL = SvmSettings(Kernel("rbf", gamma=2))
 SHARP_RADIAL = SvmSettings(Kernel("rbf", gamma=4), cost=10)
+NARROW_RADIAL = SvmSettings(Kernel("rbf", gamma=50))
 PIXEL_RADIAL = SvmSettings(Kernel("rbf", gamma=0.02))
 QUADRATIC = SvmSettings(Kernel("poly", gamma=3, degree=2, coef0=2), cost=100)
 SIGMOID = SvmSettings(Kernel("sigmoid", gamma=2))
@@ -95,8 +100,20 @@ def svm_fit_multiclass(
     return by_instance(voted, "label", "n_models", votes, "prediction")
 
 
-def _numbered_train(catalogue: Catalogue) -> DataFrame:
-    return number_rows(as_binary(catalogue.train()), DATASET, "row_id", "row_pos", sparse=True, total="n_rows")
+def _numbered(train: DataFrame) -> DataFrame:
+    return number_rows(train, DATASET, "row_id", "row_pos", sparse=True, total="n_rows")
+
+
+def _in_batches(train: DataFrame, batch_size: int | None) -> DataFrame:
+    size = F.expr("greatest(100, (n_rows + 9) div 10)") if batch_size is None else batch_size
+    batched = _numbered(train).withColumns(
+        {"batch_id": batches.batch_of("row_pos", size), "n_batches": batches.batch_of(F.col("n_rows") - 1, size) + 1}
+    )
+    return checkpoint(batched.drop("n_rows"))
+
+
+def _with_batch_count(test: DataFrame, last: SvmFit) -> DataFrame:
+    return Lookup(last.rows.select(*DATASET, F.col("n_batches").cast("int")).distinct(), DATASET).join(test)
 
 
 def svm_fit_incremental(
@@ -113,17 +130,39 @@ def svm_fit_incremental(
     ``support_vectors``.
     """
     out, catalogue = Output(spark, output), Catalogue(spark, data_dir, TWO_CLASSES)
-    size = F.expr("greatest(100, (n_rows + 9) div 10)") if batch_size is None else batch_size
-    batched = _numbered_train(catalogue).withColumns(
-        {"batch_id": batches.batch_of("row_pos", size), "n_batches": batches.batch_of(F.col("n_rows") - 1, size) + 1}
-    )
-    last = incremental.fit_batches(checkpoint(batched.drop("n_rows")), DATASET, settings)
+    last = incremental.fit_batches(_in_batches(as_binary(catalogue.train()), batch_size), DATASET, settings)
     out.write("support_vectors", last.support_vectors())
-    counts = Lookup(last.rows.select(*DATASET, F.col("n_batches").cast("int")).distinct(), DATASET)
-    decided = scoring.decide(counts.join(catalogue.test()), out.write("models", last.models()), DATASET)
+    decided = scoring.decide(_with_batch_count(catalogue.test(), last), out.write("models", last.models()), DATASET)
     return by_instance(decided, "label", "n_batches", "decision", PREDICTION)
 
 
+def svm_fit_incremental_multiclass(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rows: DataFrame | str | None = None,
+    batch_size: int | None = None,
+    settings: SvmSettings = SHARP_RADIAL,
+    output: str | None = None,
+) -> DataFrame:
+    """Train an SVM per pair of labels batch by batch, carrying only support vectors, and predict by the last vote.
+
+    This takes the data sets of three or more classes, or the caller's ``rows``: a table or path with the columns of
+    ``instances``, finite features, and labels of any ordered type. Without a ``batch_size``, a batch is a tenth of the
+    data set but at least 100 rows. Writes ``models`` and ``support_vectors``.
+    """
+    out = Output(spark, output)
+    if rows is None:
+        usable = Catalogue(spark, data_dir, MANY_CLASSES).usable()
+    else:
+        usable = inputs.given(spark, rows).selectExpr(*DATASET, "instance_id AS row_id", "features", "label", "split")
+    train, test = (usable.filter(F.col("split") == split).drop("split") for split in ("train", "test"))
+    last = incremental.fit_pair_batches(_in_batches(train.dropna(subset="label"), batch_size), DATASET, settings)
+    out.write("support_vectors", multiclass.support_rows(last))
+    voted = multiclass.vote(_with_batch_count(test, last), out.write("models", last.models()), DATASET)
+    return by_instance(voted, "label", "n_batches", "model_labels", "decisions", "prediction")
+
+
 def svm_update_support_vectors(
     spark: SparkSession, data_dir: str, *, settings: SvmSettings = QUADRATIC, output: str | None = None
 ) -> DataFrame:
@@ -140,7 +179,7 @@ def svm_update_support_vectors(
         ordered = number_rows(fitted.support_vectors(), DATASET, "row_id", "vector_pos", sparse=True)
         return out.write(f"support_vectors/version={version}", ordered)
 
-    train = _numbered_train(Catalogue(spark, data_dir, TWO_CLASSES))
+    train = _numbered(as_binary(Catalogue(spark, data_dir, TWO_CLASSES).train()))
     origin = F.expr("if(2 * row_pos < n_rows, 'old', 'new')")
     rows = checkpoint(train.withColumn("origin", origin).drop("row_pos", "n_rows"))
     first = fit(rows.filter("origin = 'old'"), DATASET, settings)
@@ -194,25 +233,51 @@ def svm_predict_saved(
     *,
     models: str | None = None,
     rows: DataFrame | str | None = None,
+    max_error: float | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Score every instance, or the caller's unlabelled ``rows``, with the table of ``models`` that a fit has saved.
 
-    Given ``models``, nothing is fitted; without, ``svm_fit_rbf`` runs first. Models of more than two classes vote and
-    give no ``decision``. Writes ``predictions``.
+    Given ``models``, nothing is fitted; without, ``svm_fit_rbf`` runs first. ``rows`` need ``instance_id``,
+    ``features`` and the key that the models were fitted by. Models of more than two classes vote and give no
+    ``decision``. A ``max_error`` lets radial models skip distant support vectors. Writes ``predictions``.
     """
-    out, catalogue = Output(spark, output), Catalogue(spark, data_dir)
+    out = Output(spark, output)
     if models is None:
         svm_fit_rbf(spark, data_dir, output=out.folder)
-    saved = spark.read.parquet(models or out.path("models"))
-    if "version" in saved.columns:
-        saved = saved.filter(F.col("version") == saved.agg(F.max("version")).first()[0])
-    queries = catalogue.scorable() if rows is None else catalogue.own_rows(rows)
-    if set(multiclass.PAIR) <= set(saved.columns):
-        scored = multiclass.vote(queries, saved, DATASET).selectExpr("*", "double(NULL) AS decision")
+    saved = SavedModels.read(spark, models or out.path("models"))
+    if rows is None:
+        queries = Catalogue(spark, data_dir).scorable()
+    elif saved.keys == DATASET:
+        queries = Catalogue(spark, data_dir).own_rows(rows)
     else:
-        scored = scoring.decide_once(queries, saved, DATASET).selectExpr("*", PREDICTION)
-    return out.write("predictions", by_instance(scored, "decision", "prediction"))
+        given = inputs.given(spark, rows).filter(all_finite("features")).withColumnRenamed("instance_id", "row_id")
+        queries = given.select(*[key for key in saved.keys if key in given.columns], "row_id", "features")
+    prediction = "prediction" if saved.has_pairs else PREDICTION
+    scored = saved.score(queries, max_error).selectExpr("row_id AS instance_id", *saved.keys, "decision", prediction)
+    return out.write("predictions", scored)
+
+
+def svm_predict_nearby(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    settings: SvmSettings = NARROW_RADIAL,
+    max_error: float = 0.001,
+    output: str | None = None,
+) -> DataFrame:
+    """Score every instance by the support vectors near it, to within ``max_error``, and count the kernel values used.
+
+    Given radial ``models``, nothing is fitted; without, ``svm_fit_rbf`` runs first with ``settings``. The narrower the
+    kernel, the fewer of a model's ``n_vectors`` are among a row's ``n_kernels``. Writes ``predictions``.
+    """
+    out = Output(spark, output)
+    if models is None:
+        svm_fit_rbf(spark, data_dir, settings=settings, output=out.folder)
+    saved = SavedModels.read(spark, models or out.path("models"))
+    scored = saved.score(Catalogue(spark, data_dir).scorable(), max_error)
+    return out.write("predictions", by_instance(scored, "decision", PREDICTION, "n_vectors", "n_kernels"))
 
 
 def dataset_folder_svm_fit(
@@ -236,6 +301,44 @@ def dataset_folder_svm_fit(
     return fitted.summary().drop("bias", "weights")
 
 
+def dataset_folder_svm_predict(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    folder: str = "datasets",
+    max_error: float | None = None,
+    from_files: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Score the lines of each TSV file with the SVM saved for that file, whether or not they have a valid label.
+
+    Given ``models``, nothing is fitted; without, ``dataset_folder_svm_fit`` runs first, under ``fit``. Writes
+    ``predictions``, ``files_without_model``, and ``quarantine`` with the lines that could not be scored.
+    """
+    out, keys = Output(spark, output), ["file_path"]
+    if models is None:
+        dataset_folder_svm_fit(spark, data_dir, folder=folder, from_files=from_files, output=out.path("fit"))
+    saved = SavedModels.read(spark, models or out.path("fit/models"))
+    if saved.keys != keys:
+        raise ValueError(f"these models were fitted per {', '.join(saved.keys)}, not per file")
+    lines = inputs.labelled_lines(spark, data_dir, folder, from_files)
+    width = F.max(F.array_size("features")).alias("width")
+    modelled = Lookup(saved.terms.groupBy(*keys).agg(width).withColumn("has_model", F.lit(True)), keys)
+
+    files = lines.select(*keys).distinct().join(labelled_files.read_headers(lines), keys, "left")
+    why = F.expr("if(target_pos IS NULL, 'no_target_column', 'no_model')").alias("reason")
+    out.write("files_without_model", modelled.join(files.select(*keys, why), "left_anti"))
+
+    mismatch = "CASE WHEN has_model IS NULL THEN 'no_model' WHEN size(features) != width THEN 'wrong_width' END"
+    checked = modelled.join(labelled_files.check_queries(lines), "left")
+    checked = checked.withColumn("reason", F.coalesce("reason", F.expr(mismatch)))
+    checked = checkpoint(checked.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+    queries = out.quarantine(checked, *keys, "line_no", "line").select(*keys, "line_no", "label", "features")
+    scored = saved.score(queries, max_error).select(*keys, "line_no", "label", "decision", "prediction")
+    return out.write("predictions", scored)
+
+
 def svm_digit_classifier(
     spark: SparkSession,
     data_dir: str,

@@ -61,6 +61,26 @@ def check_lines(lines: DataFrame, feature_type: str = "float") -> DataFrame:
     return parsed.withColumns({"features": features, "label": target == 1, "reason": reason}).drop("cells")
 
 
+def check_queries(lines: DataFrame) -> DataFrame:
+    """Parse the records among ``lines`` for scoring, which needs their ``features`` but no valid label.
+
+    ``label`` is null unless the target is 0 or 1, and a record that cannot be scored gets a ``reason``.
+    """
+    records = lines.filter((F.col("line_no") > 0) & ~is_blank(F.col("line")))
+    split = Lookup(read_headers(lines), ["file_path"]).join(records, "left").withColumn("cells", F.split("line", "\t"))
+    cells, target_pos = F.col("cells"), F.col("target_pos")
+    numbers = tab_separated_numbers(F.array_join(drop_position(cells, target_pos), "\t"))
+    features = F.when(F.col("n_features") > 0, numbers).otherwise(F.array()).cast("array<float>")
+    parsed = split.withColumns({"features": features, "target": tab_separated_numbers(F.get(cells, target_pos))[0]})
+    reason = (
+        F.when(target_pos.isNull(), "no_target_column")
+        .when(F.size(cells) != F.col("n_features") + 1, "wrong_cell_count")
+        .when(~all_finite("features"), "bad_number")
+    )
+    label = F.expr("CASE target WHEN 1 THEN true WHEN 0 THEN false END")
+    return parsed.select("file_path", "line_no", "line", "features", label.alias("label"), reason.alias("reason"))
+
+
 def summarise_files(checked: DataFrame) -> DataFrame:
     """Shape, class balance and faults of each file. A file is ``clean`` if it has records and all are valid."""
     valid = F.col("is_record") & F.col("reason").isNull()

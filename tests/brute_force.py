@@ -1,5 +1,7 @@
 """Plain, slow versions of the algorithms, written from their definitions and sharing no code with the library."""
 
+from itertools import combinations
+
 import numpy as np
 
 
@@ -99,6 +101,19 @@ class Svm:
         return self.kernel(rows, self.features) @ (self.alphas * self.signs) + self.bias
 
 
+def last_pair_fits(kernel, cost, features, labels, batch_ids):
+    """The labels of the last fit and the SVM of each pair of them, if every fit hands on its support vectors."""
+    carried = set()
+    for batch_id in np.unique(batch_ids):
+        members, carried, machines = sorted(carried | set(np.flatnonzero(batch_ids == batch_id))), set(), []
+        classes = sorted(set(labels[members]))
+        for pair in combinations(classes, 2):
+            own = np.array([member for member in members if labels[member] in pair])
+            machines.append(Svm(kernel, cost, features[own], labels[own] == pair[1]))
+            carried |= set(own[machines[-1].is_support])
+    return classes, machines
+
+
 def correct_range(decisions, labels):
     """The fewest and the most right predictions if decision values within 0.02 of 0 may go either way."""
     margins = np.where(labels, decisions, -decisions)

@@ -1,8 +1,10 @@
 """The SVM jobs on the stored tables, against the optimality conditions and an independent dense solver."""
 
+import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shardlearn.jobs import evaluation, live, neighbors, svm
@@ -81,6 +83,24 @@ def test_svm_fit_incremental(tables):
     assert len(errors) == len(result) and np.mean(np.array(errors) <= 0.05) >= 0.98
 
 
+def test_svm_fit_incremental_multiclass(tables):
+    result, close = tables.run(svm.svm_fit_incremental_multiclass, "instance_id"), []
+    for dataset_id, train, test in data_sets(tables, "n_classes > 2", need_test=True):
+        batch_ids = np.arange(len(train)) // max(100, -(-len(train) // 10))
+        classes, machines = brute_force.last_pair_fits(rbf(4), 10, *arrays(train), batch_ids)
+        for row, features in zip(result[result.dataset_id == dataset_id].itertuples(), arrays(test)[0], strict=True):
+            assert (row.n_batches, list(row.model_labels)) == (batch_ids[-1] + 1, classes)
+            winners = [pair[int(decision > 0)] for pair, decision in zip(combinations(classes, 2), row.decisions)]
+            assert row.prediction == max(classes, key=winners.count)
+            close.append(np.allclose(row.decisions, [own.decide(features[None])[0] for own in machines], atol=0.05))
+    assert len(close) == len(result) and np.mean(close) >= 0.95
+
+    named = tables.view("usable_instances", "instance_id", "n_classes > 2").astype({"label": str})
+    rows = tables.spark.createDataFrame(pa.table(named))
+    again = tables.run(svm.svm_fit_incremental_multiclass, "instance_id", rows=rows)
+    assert list(again.prediction) == list(result.prediction.astype(str))
+
+
 def test_svm_update_support_vectors(tables):
     result = tables.run(svm.svm_update_support_vectors, "instance_id")
     for dataset_id, train, _ in data_sets(tables):
@@ -119,6 +139,39 @@ def test_dataset_folder_svm_fit(tables):
         assert row.objective == pytest.approx(model.objective, rel=2e-3) and fewest <= row.n_correct <= most
 
 
+def scorable_lines(lines):
+    """Line number, label and features of the lines of one file whose cells outside the target are numbers."""
+
+    def number(cell):
+        is_decimal = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", cell)
+        return float(cell) if is_decimal and abs(float(cell)) <= float(np.finfo(np.float32).max) else None
+
+    header, *records = ([cell.strip(" \r") for cell in line.split("\t")] for line in lines.line)
+    for line_no, cells in zip(lines.line_no[1:], records):
+        if any(cells) and len(cells) == len(header):
+            label = {0: False, 1: True}.get(number(cells.pop(header.index("target"))))
+            if None not in map(number, cells):
+                yield line_no, label, np.float32(list(map(number, cells))).astype(float)
+
+
+def test_dataset_folder_svm_predict(tables):
+    result = tables.run(svm.dataset_folder_svm_predict, "line_no")
+    lines = tables.query("SELECT * FROM dataset_lines ORDER BY line_no").groupby("file_path")
+    files = tables.view("dataset_folder_load", "row_pos").groupby("file_path")
+    for (_, own), (file_path, records) in zip(result.groupby("file_path"), files, strict=True):
+        line_numbers, labels, features = zip(*scorable_lines(lines.get_group(file_path)))
+        assert (tuple(own.line_no), tuple(own.label)) == (line_numbers, labels)
+        np.testing.assert_allclose(own.decision, Svm(rbf(3), 1, *arrays(records)).decide(np.stack(features)), atol=5e-3)
+    assert list(result.prediction) == list(result.decision > 0)
+
+
+def test_nearby_support_vectors_give_the_saved_models_decisions(tables, tmp_path):
+    near = tables.run(svm.svm_predict_nearby, "instance_id", output=str(tmp_path))
+    exact = tables.run(svm.svm_predict_saved, "instance_id", models=f"{tmp_path}/models")
+    np.testing.assert_allclose(near.decision, exact.decision, rtol=0, atol=0.001)
+    assert near.n_kernels.sum() < near.n_vectors.sum()
+
+
 def test_knn_svm_predict(tables):
     result = tables.run(neighbors.knn_svm_predict, "instance_id").set_index("instance_id")
     searchable = [(train, test) for _, train, test in data_sets(tables, "true", need_test=True) if len(train) >= 7]

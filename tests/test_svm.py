@@ -11,7 +11,7 @@ from shardlearn.operators.svm.machine import fit_machine
 from shardlearn.operators.svm.regional import RegionalSvm
 from shardlearn.operators.svm.scoring import decide
 from shardlearn.plans.filesystem import Shelf
-from shardlearn.plans.iteration import Block, optimise_block
+from shardlearn.plans.iteration import Block
 from shardlearn.plans.storage import Output
 from tests import brute_force
 from tests.brute_force import Svm, assert_optimal, linear, quadratic, rbf, sigmoid_kernel
@@ -62,7 +62,7 @@ def test_tiny_wide_repeated_and_unscaled_problems_are_solved(settings, kernel, s
 def test_a_row_reads_the_same_coefficient_off_the_path_in_any_block():
     features, labels = noisy_classes(200, 0, width=6)
     whole = Block(features, labels)
-    path = Path(QUADRATIC, optimise_block(follow_path(QUADRATIC, 6), whole)["steps"])
+    path = follow_path(QUADRATIC, whole)
     alone = [path.coefs(Block(features[[row]], labels[[row]]))[0] for row in range(len(labels))]
     assert alone == list(path.coefs(whole))
 
@@ -105,7 +105,7 @@ def test_the_bias_is_the_middle_of_a_wide_optimal_range(spark, either_way):
 
 def test_a_probe_replays_only_the_steps_since_its_block_was_saved(spark, monkeypatch):
     (features, labels), shelf = noisy_classes(50, 0), Shelf(spark)
-    steps = optimise_block(follow_path(QUADRATIC, 2), Block(features, labels))["steps"]
+    steps = follow_path(QUADRATIC, Block(features, labels)).steps
     expected, replayed, take = Path(QUADRATIC, steps).coefs(Block(features, labels)), [], interior._RowVariables.take
     monkeypatch.setattr(interior._RowVariables, "take", lambda rows, step: replayed.append(take(rows, step)))
     for n_steps in range(len(steps) + 1):
@@ -144,6 +144,21 @@ def test_labels_may_be_text_and_a_group_may_have_only_one(spark):
     assert len(nearby) == 20 and all((row.n_labels, row.prediction) == (3, row.label) for row in nearby)
 
 
+def test_pairs_are_folded_like_a_sequential_loop(spark, either_way):
+    """In one group the first batch has a single label, and another label comes only in the last."""
+    features, labels = corners(70, 0)
+    order, settings = np.argsort(labels, kind="stable"), SvmSettings(Kernel("rbf", gamma=0.5), cost=10)
+    groups = {"mixed": corners(50, 1), "sorted": (features[order], labels[order])}
+    rows = labelled_groups(spark, groups, "string").selectExpr("*", "(row_id + 10) div 27 AS batch_id")
+    rows = rows.selectExpr("*", "max(batch_id) OVER (PARTITION BY key) + 1 AS n_batches")
+    models = incremental.fit_pair_batches(rows, ["key"], settings).models()
+    for key, own in to_pandas(multiclass.vote(rows, models, ["key"]), "row_id").groupby("key"):
+        classes, machines = brute_force.last_pair_fits(rbf(0.5), 10, *groups[key], own.batch_id.to_numpy())
+        assert list(own.model_labels.iloc[0]) == classes
+        expected = np.column_stack([machine.decide(groups[key][0]) for machine in machines])
+        np.testing.assert_allclose(np.stack(own.decisions), expected, atol=1e-3)
+
+
 def test_regional_machines_reload_and_classify_held_out_rows(spark, tmp_path):
     features, labels = corners(150, 0)
     features[:50], labels[:50] = features[0], labels[0]
