@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from shardlearn.functions.text import has_extension
 from shardlearn.plans.skew import spread
 from shardlearn.plans.storage import Output, accepted, checkpoint
-from shardlearn.sources import digits, feeds, files, labelled_files, readings, tiff
+from shardlearn.sources import compressed_tiff, digits, feeds, files, labelled_files, readings, tiff
 from shardlearn.sources.feeds import POWER_MARKET, FeedLayout
 from shardlearn.sources.tables import read_table
 
 
+def given(spark: SparkSession, table: DataFrame | str) -> DataFrame:
+    """A caller's table, which may be named by its Parquet path."""
+    return spark.read.parquet(table) if isinstance(table, str) else table
+
+
 def labelled_lines(spark: SparkSession, data_dir: str, folder: str, from_files: bool) -> DataFrame:
     """The lines of the labelled files directly in ``folder``."""
     if from_files:
@@ -64,10 +69,13 @@ def image_files(spark: SparkSession, data_dir: str, from_files: bool, folders: l
     return stored.filter(F.col("folder").isin(folders)) if folders else stored
 
 
-def readable_images(stored: DataFrame, output: Output, resolution: int, pixel_type: str = "float") -> DataFrame:
-    """The TIFF files among ``stored`` as square grey images. Unreadable ones are quarantined."""
+def readable_images(
+    stored: DataFrame, output: Output, resolution: int, pixel_type: str = "float", compressed: bool = False
+) -> DataFrame:
+    """The TIFF files among ``stored``, ``compressed`` ones on request, as grey squares. Others are quarantined."""
     named = stored.filter(has_extension(F.col("file_name"), tiff.EXTENSION))
-    decoded = checkpoint(tiff.decode_images(files.with_content(named), resolution, pixel_type))
+    decode = compressed_tiff.decode_images if compressed else tiff.decode_images
+    decoded = checkpoint(decode(files.with_content(named), resolution, pixel_type))
     return output.quarantine(decoded, "file_id", "folder", "file_name")
 
 

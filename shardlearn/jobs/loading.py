@@ -97,19 +97,25 @@ def image_folder_load(
     folders: list[str] | None = None,
     resolution: int = 32,
     pixel_type: str = "float",
+    compressed: bool = False,
+    image_files: DataFrame | None = None,
     from_files: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Load the TIFF files of each folder as a set of square grey images, in name order.
 
-    Writes ``images``, and ``quarantine`` with the unreadable files.
+    With ``compressed``, files of any lossless compression are loaded too, and each image has the TIFF code of its
+    ``compression``. A caller's table of ``image_files`` takes the place of the stored one. Writes ``images``, and
+    ``quarantine`` with the unreadable files.
     """
-    out, stored = Output(spark, output), inputs.image_files(spark, data_dir, from_files, folders)
-    images = inputs.readable_images(stored, out, resolution, pixel_type)
+    out = Output(spark, output)
+    stored = inputs.image_files(spark, data_dir, from_files, folders) if image_files is None else image_files
+    images = inputs.readable_images(stored, out, resolution, pixel_type, compressed)
     order = number_sorted_rows(images.select("folder", "file_name", "file_id"), ["folder"], "file_name", "image_pos")
     ordered = images.drop("file_name").join(order, ["folder", "file_id"])
     name = stem(F.col("file_name"), tiff.EXTENSION).alias("image_name")
-    return out.write("images", ordered.select("file_id", "folder", name, "image_pos", "pixels"))
+    details = ["compression"] if compressed else []
+    return out.write("images", ordered.select("file_id", "folder", name, "image_pos", *details, "pixels"))
 
 
 def image_load_by_name(

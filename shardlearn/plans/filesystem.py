@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from shardlearn.plans.storage import Output
+from shardlearn.plans.storage import Output, hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that tasks find it where Spark does."""
-    named = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toString()
+    system, named = hadoop_path(spark, path)
+    return system.makeQualified(named).toString()
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,6 +39,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system through which Spark reaches ``location``, and the path as that takes it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Output:
     """The folder that receives one run's tables: the given one, or a new one in the shared folder.
 
@@ -58,14 +64,19 @@ class Output:
         frame.write.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder called ``name``."""
+        system, path = hadoop_path(self.spark, self.path(name))
+        return system.exists(path)
+
+    def entries(self, name: str) -> list[str]:
+        """The sorted names in the folder called ``name``; none if it does not exist."""
+        system, path = hadoop_path(self.spark, self.path(name))
+        return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+
     def find(self, name: str, schema: StructType | str) -> DataFrame | None:
         """The table called ``name``, or None if nothing has been written there."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return self.spark.read.schema(schema).parquet(self.path(name)) if self.exists(name) else None
 
     def quarantine(self, checked: DataFrame, *identity: str) -> DataFrame:
         """Record the rows that have a ``reason`` in the table ``quarantine`` and return the others."""

@@ -1,31 +1,36 @@
 """Plain files as tables of lines or of contents.
 
 Spark's own readers pass over empty files and over names that start with ``_`` or ``.``, which are ordinary names
-here. Tasks therefore list the folders and read the files themselves.
+here. Tasks therefore list the folders, and Spark reads a copy of each file whose name it would not take.
 """
 
 from __future__ import annotations
 
-import io
+import re
+import shutil
 from collections.abc import Iterator, Sequence
-from fnmatch import fnmatchcase
+from fnmatch import translate
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardlearn.functions.arrow import Columns
-from shardlearn.plans.filesystem import locate, qualified
+from shardlearn.plans.filesystem import Shelf, locate, published, qualified
 from shardlearn.plans.limits import partition_count
 from shardlearn.plans.ordering import number_rows
+from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import checkpoint
 from shardlearn.plans.tasks import local_table, map_batches, schema_of
 
 ROWS_PER_BATCH = 4096
+# Spark passes over hidden names and unfinished copies, and Hadoop cannot open a name with a colon.
+ODD_PATH = r"/[_.]|\._COPYING_|:"
+COPIED_FILE_ID = "bigint(substring_index(_metadata.file_name, '.', 1))"
 
 
 def parent_folder(path: Column) -> Column:
@@ -68,46 +73,71 @@ def list_folders(spark: SparkSession, folders: Sequence[str], recursive: bool) -
     return found.select(F.xxhash64(path).alias("file_id"), "folder", "file_name", "size")
 
 
-def _lines_from(location: str, start: int, end: int) -> Iterator[tuple[int, str]]:
-    """The offset and the text of each line that begins at or after byte ``start`` and before ``end``."""
-    system, path = locate(location)
-    with io.BufferedReader(system.open_input_file(path), 2**20) as source:
-        source.seek(max(start - 1, 0))
-        offset = start - 1 + len(source.readline()) if start else 0
-        while offset < end and (line := source.readline()):
-            yield offset, line.removesuffix(b"\n").decode("utf-8" if offset else "utf-8-sig", "replace")
-            offset += len(line)
+def read_copies(files: DataFrame, reader: DataFrameReader) -> DataFrame:
+    """Copy listed files, or their ``content``, to a new part of the shared folder, and load that with ``reader``.
+
+    Each copy is named after its ``file_id``, which ``COPIED_FILE_ID`` reads back.
+    """
+    folder = Shelf(files.sparkSession).folder
+
+    def copy(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for (file,) in (batch.slice(at, 1).to_pylist() for at in range(batch.num_rows)):
+            with _opened(file) as source, published(f"{folder}/{file['file_id']}.copy") as target:
+                shutil.copyfileobj(source, target)
+        yield {"file_id": batch["file_id"]}
+
+    map_batches(files, copy, schema_of(files, ["file_id"])).write.format("noop").mode("append").save()
+    return reader.option("pathGlobFilter", "*.copy").load(_literally(folder))
+
+
+def _opened(file: dict) -> pa.NativeFile:
+    if "content" in file:
+        return pa.BufferReader(file["content"])
+    system, path = locate(f"{file['folder']}/{file['file_name']}")
+    return system.open_input_file(path)
+
+
+def _literally(path: str) -> str:
+    """``path`` with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def read_lines(
-    spark: SparkSession, folder: str, name_pattern: str, recursive: bool = False, split_bytes: int = 2**25
-) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, name_pattern: str, recursive: bool = False) -> DataFrame:
     """``file_path``, ``line_no`` (from 0) and ``line`` of the matching text files of a folder.
 
-    A large file is read in splits, which are put back in order by their offsets. An empty file is one blank line.
+    Spark reads a large file in splits, which are put back in order by their offsets. An empty file is one blank line.
     """
 
-    def read(splits: pa.RecordBatch) -> Iterator[Columns]:
-        for split in splits.to_pylist():
-            if fnmatchcase(split["file_name"], name_pattern):
-                path, start = f"{split['folder']}/{split['file_name']}", split["start"]
-                lines = _lines_from(path, start, start + split_bytes) if split["size"] else [(0, "")]
-                for some in batched(lines, ROWS_PER_BATCH):
-                    offsets, texts = map(list, zip(*some))
-                    yield {"file_path": path, "start": start, "offset": offsets, "line": texts}
-
-    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {split_bytes}L))")
-    splits = list_folders(spark, [folder], recursive).withColumn("start", starts)
-    schema = StructType.fromDDL("file_path string, start long, offset long, line string")
-    lines = map_batches(splits.repartition(partition_count(splits), "file_id", "start"), read, schema)
-    numbered = number_rows(lines, ["file_path"], "offset", "line_no", block=F.col("start"))
+    def placed(text: DataFrame, identity: Column) -> DataFrame:
+        place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("order")
+        return text.select(identity, *place, F.make_valid_utf8("value").alias("line"))
+
+    def text_reader() -> DataFrameReader:
+        return spark.read.format("text").option("lineSep", "\n")
+
+    def is_odd(path: Column) -> Column:
+        return F.substr(path, F.lit(len(root) + 1)).rlike(ODD_PATH)
+
+    root = qualified(spark, folder)
+    scanned = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(scanned, "^([^:/]+):///", "$1:/").alias("file_path")
+    text = text_reader().options(pathGlobFilter=name_pattern, recursiveFileLookup=True).load(_literally(root))
+    lines = placed(text.filter(~is_odd(path) & (F.lit(recursive) | (parent_folder(path) == root))), path)
+
+    listed = list_folders(spark, [folder], recursive).filter(F.col("file_name").rlike(f"^{translate(name_pattern)}"))
+    listed = listed.withColumn("file_path", F.concat_ws("/", "folder", "file_name"))
+    lines = lines.union(listed.filter("size = 0").selectExpr("file_path", "0L", "0L", "''"))
+    odd = Lookup(listed.filter(is_odd(F.col("file_path")) & (F.col("size") > 0)), ["file_id"])
+    if not odd.is_empty:
+        copies = read_copies(odd.table.repartition(partition_count(listed), "file_id"), text_reader())
+        lines = lines.union(odd.join(placed(copies, F.expr(COPIED_FILE_ID).alias("file_id"))).select(*lines.columns))
+    numbered = number_rows(lines, ["file_path"], "order", "line_no", block=F.col("split"))
     return numbered.select("file_path", "line_no", "line")
 
 
 def _contents(files: pa.RecordBatch) -> Iterator[Columns]:
     for file in files.to_pylist():
-        system, path = locate(f"{file['folder']}/{file['file_name']}")
-        with system.open_input_file(path) as source:
+        with _opened(file) as source:
             yield {**file, "content": source.read()}
 
 

@@ -38,6 +38,7 @@ DEFAULTS = {
     "planar_configuration": (1,),
     "sample_format": (1,),
 }
+UNCOMPRESSED = 1
 FIELD_TYPES = {1: "B", 3: "H", 4: "I"}
 BYTE_ORDERS = {b"II*\0": "<", b"MM\0*": ">"}
 # Photometric interpretation and samples per pixel of black-is-zero grey and of RGB.
@@ -51,7 +52,9 @@ class UnreadableImage(ValueError):
     """The content is not a complete, uncompressed 8-bit grey or RGB TIFF. The message is the reason."""
 
 
-def _read_fields(content: bytes, order: str) -> dict[str, tuple[int, ...]]:
+def read_fields(content: bytes) -> dict[str, tuple[int, ...]]:
+    """The values of the ``TAGS`` of the first image in a file."""
+    order = BYTE_ORDERS[content[:4]]
     (directory,) = struct.unpack_from(f"{order}I", content, 4)
     (n_entries,) = struct.unpack_from(f"{order}H", content, directory)
     entries = range(directory + 2, directory + 2 + 12 * n_entries, 12)
@@ -74,7 +77,7 @@ def read_samples(content: bytes | None) -> np.ndarray:
     if content[:4] not in BYTE_ORDERS:
         raise UnreadableImage("not_tiff")
     try:
-        fields = _read_fields(content, BYTE_ORDERS[content[:4]])
+        fields = read_fields(content)
     except struct.error as error:
         raise UnreadableImage("truncated") from error
     if len(fields) < len(TAGS):
@@ -82,8 +85,6 @@ def read_samples(content: bytes | None) -> np.ndarray:
 
     first = {name: values[0] for name, values in fields.items()}
     height, width, channels = first["height"], first["width"], first["samples_per_pixel"]
-    if first["compression"] != 1:
-        raise UnreadableImage("compressed")
     if not (
         (first["photometric"], channels) in (GREY, RGB)
         and set(fields["bits_per_sample"]) == {8}
@@ -92,6 +93,8 @@ def read_samples(content: bytes | None) -> np.ndarray:
         and min(height, width, first["rows_per_strip"]) > 0
     ):
         raise UnreadableImage("unsupported_pixels")
+    if first["compression"] != UNCOMPRESSED:
+        raise UnreadableImage("compressed")
 
     strip_size, image_size = first["rows_per_strip"] * width * channels, height * width * channels
     strips = list(zip(fields["strip_offsets"], fields["strip_byte_counts"]))
@@ -121,6 +124,12 @@ def _resampled_intensity(samples: np.ndarray, resolution: int) -> np.ndarray:
     return lines[:resolution] * (1 - down[:, None]) + lines[resolution:] * down[:, None]
 
 
+def to_grey(samples: np.ndarray, resolution: int | None, pixel_type: str) -> np.ndarray:
+    """The intensities of grey or RGB samples, row by row, at a square ``resolution`` or else at their own size."""
+    grey = _intensity(samples) if resolution is None else _resampled_intensity(samples, resolution)
+    return grey.ravel().astype(np.float32 if pixel_type == "float" else np.float64)
+
+
 def decode_images(files: DataFrame, resolution: int | None = None, pixel_type: str = "float") -> DataFrame:
     """Replace ``content`` by the stored ``height``, ``width`` and ``channels``, and grey ``pixels`` from 0 to 1.
 
@@ -131,7 +140,6 @@ def decode_images(files: DataFrame, resolution: int | None = None, pixel_type: s
         raise ValueError(f"resolution must be positive, not {resolution}")
     if pixel_type not in ("float", "double"):
         raise ValueError(f"pixel_type must be float or double, not {pixel_type!r}")
-    dtype = np.float32 if pixel_type == "float" else np.float64
     added = ("height", "width", "channels", "pixels", "reason")
 
     def decode_file(content: bytes | None) -> tuple:
@@ -139,8 +147,7 @@ def decode_images(files: DataFrame, resolution: int | None = None, pixel_type: s
             samples = read_samples(content)
         except UnreadableImage as error:
             return None, None, None, None, str(error)
-        grey = _intensity(samples) if resolution is None else _resampled_intensity(samples, resolution)
-        return *samples.shape, grey.ravel().astype(dtype), None
+        return *samples.shape, to_grey(samples, resolution, pixel_type), None
 
     def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
         for start in range(0, batch.num_rows, FILES_PER_BATCH):

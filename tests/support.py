@@ -1,6 +1,7 @@
 """Helpers for running jobs and comparing tables."""
 
 import struct
+import zlib
 from dataclasses import dataclass
 
 import duckdb
@@ -97,17 +98,18 @@ def bit_strings(matrix) -> list[str]:
     return [np.where(row > 0, b"1", b"0").tobytes().decode() for row in matrix]
 
 
-def tiff_bytes(samples: np.ndarray, order: str = "<", rows_per_strip: int = 2, overrides=None) -> bytes:
-    """An uncompressed TIFF of bytes by row, column and channel. ``overrides`` replaces the values of tags."""
+def tiff_bytes(samples: np.ndarray, order: str = "<", rows_per_strip: int = 2, overrides=None, deflate=False) -> bytes:
+    """A TIFF of bytes by row, column and channel. ``overrides`` replaces the values of tags."""
     height, width, channels = samples.shape
     first_rows = range(0, height, rows_per_strip)
     strips = [samples[row : row + rows_per_strip].astype(np.uint8).tobytes() for row in first_rows]
+    strips = list(map(zlib.compress, strips)) if deflate else strips
     sizes = [len(strip) for strip in strips]
     tags = {
         256: [width],
         257: [height],
         258: [8] * channels,
-        259: [1],
+        259: [8 if deflate else 1],
         262: [1 if channels == 1 else 2],
         273: list(8 + np.cumsum([0, *sizes[:-1]])),
         277: [channels],
@@ -116,9 +118,10 @@ def tiff_bytes(samples: np.ndarray, order: str = "<", rows_per_strip: int = 2, o
     } | (overrides or {})
     body, entries = b"".join(strips), b""
     for tag, values in sorted(tags.items()):
-        packed = struct.pack(f"{order}{len(values)}I", *values)
-        inline = packed if len(values) == 1 else struct.pack(f"{order}I", 8 + len(body))
-        entries += struct.pack(f"{order}HHI", tag, 4, len(values)) + inline
+        kind, code = (3, "H") if tag in (258, 259, 262, 277) else (4, "I")
+        packed = struct.pack(f"{order}{len(values)}{code}", *values)
+        inline = packed.ljust(4, b"\0") if len(values) == 1 else struct.pack(f"{order}I", 8 + len(body))
+        entries += struct.pack(f"{order}HHI", tag, kind, len(values)) + inline
         body += b"" if len(values) == 1 else packed
     header = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HI", 42, 8 + len(body))
     return header + body + struct.pack(f"{order}H", len(tags)) + entries + bytes(4)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from shardlearn.jobs import evaluation, loading, networks, svm
 from shardlearn.sources import files, tiff
 from tests import brute_force
-from tests.support import tiff_bytes, to_pandas
+from tests.support import settings, tiff_bytes, to_pandas
 
 
 def write(path, content):
@@ -23,11 +23,25 @@ def reasons(spark, output, key):
 def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, tmp_path):
     lines = [f"line {index}" if index % 9 else "" for index in range(1, 600)]
     write(tmp_path / "a b+%é.txt", "\n".join(lines))
-    read = to_pandas(files.read_lines(spark, str(tmp_path), "*.txt", split_bytes=7), "line_no")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 97, "spark.sql.files.openCostInBytes": 0}):
+        read = to_pandas(files.read_lines(spark, str(tmp_path), "*.txt"), "line_no")
     assert list(read.line) == lines and list(read.line_no) == list(range(len(lines)))
     assert read.file_path[0].endswith("/a b+%é.txt")
 
 
+@pytest.mark.parametrize("recursive", [False, True])
+def test_every_text_file_is_read_once_whatever_its_name(spark, tmp_path, recursive):
+    root, names = tmp_path / "_in [1]", ["a.txt", "_b.txt", ".c.txt", "_d=1.txt", "12:30.txt", "{e}*.txt"]
+    nested = ["key=1/f.txt", "_hidden/g.txt"]
+    for name in [*names, *nested, "other.csv"]:
+        write(root / name, f"\ufeff{name}\r\n".encode() + b"\xff")
+    write(root / "empty.txt", "")
+    read = files.read_lines(spark, str(root), "*.txt", recursive).collect()
+    expected = [(name, *line) for name in names + recursive * nested for line in enumerate([f"{name}\r", "\ufffd"])]
+    found = [(row.file_path.removeprefix(f"file:{root}/"), *row[1:]) for row in read]
+    assert sorted(found) == sorted([*expected, ("empty.txt", 0, "")])
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a job on the files under ``tmp_path / "in"``."""
@@ -64,6 +78,23 @@ def test_a_file_with_labels_alone_can_still_be_learned(run, tmp_path):
     assert run(networks.dataset_folder_cascade_fit).count() == 8
 
 
+def test_saved_models_score_other_lines_and_say_what_they_cannot(spark, run, tmp_path):
+    write(tmp_path / "in/datasets/a.tsv", "x\ttarget\n0\t0\n1\t1")
+    write(tmp_path / "in/datasets/b.tsv", "x\ttarget\n0\t0\n1\t1")
+    write(tmp_path / "in/datasets/bare.tsv", "target\n1\n?")
+    run(svm.dataset_folder_svm_fit, output=str(tmp_path / "fit"))
+    write(tmp_path / "in/datasets/a.tsv", "target\tx\n?\t0.9\n\t.1\n\n1.0\t0\n1\tNaN\n1")
+    write(tmp_path / "in/datasets/b.tsv", "x\ty\ttarget\n0\t0\t0")
+    write(tmp_path / "in/datasets/new.tsv", "x\ttarget\n7\t1")
+    output = tmp_path / "out"
+    scored = run(svm.dataset_folder_svm_predict, models=f"{tmp_path}/fit/models", output=str(output))
+    found = [(row.line_no, row.label, row.prediction) for row in sorted(scored.collect())]
+    assert found == [(1, None, True), (2, None, False), (4, True, False), (1, True, True), (2, None, True)]
+    faults = {"1\tNaN": "bad_number", "1": "wrong_cell_count", "0\t0\t0": "wrong_width", "7\t1": "no_model"}
+    assert reasons(spark, output, "line") == faults
+    assert [row.reason for row in spark.read.parquet(f"{output}/files_without_model").collect()] == ["no_model"]
+
+
 def test_feed_files(spark, run, tmp_path):
     data = ["0 1 .1 9 .5 .6 .7 .8", "", "0 ? 0 0 0 0 0 0", " 0\t4  .2 9 .5 .6 .7 8e-1\r", "1 " * 20000]
     write(tmp_path / "in/north/power_data.dat", "\n".join(data + 2 * ["0 2 0 0 0 0 0 0"]))
@@ -98,6 +129,21 @@ def test_image_folders(spark, run, tmp_path):
     assert run(loading.image_folder_load, folders=["two"]).isEmpty()
 
 
+def test_compressed_images_load_on_request(spark, run, tmp_path):
+    random = np.random.default_rng(0)
+    for name, shape in (("_grey", (5, 9, 1)), ("colour 100%", (7, 2, 3))):
+        samples = random.integers(256, size=shape)
+        write(tmp_path / f"in/deflated/{name}.tif", tiff_bytes(samples, ">", deflate=True))
+        write(tmp_path / f"in/plain/{name}.tif", tiff_bytes(samples))
+    write(tmp_path / "in/plain/unknown.tif", tiff_bytes(samples, overrides={259: [12345]}))
+    loaded = run(loading.image_folder_load, compressed=True, output=str(tmp_path / "out"))
+    loaded = to_pandas(loaded, ["folder", "image_pos"])
+    assert list(loaded.compression) == [8, 8, 1, 1]
+    np.testing.assert_array_equal(*np.split(np.stack(loaded.pixels), 2))
+    assert reasons(spark, tmp_path / "out", "file_name") == {"unknown.tif": "undecodable"}
+    assert run(loading.image_folder_load).count() == 2
+
+
 def test_no_file_is_passed_over(spark, run, tmp_path):
     for name in ("a.tif", "_b.tif", ".c.tif"):
         write(tmp_path / "in/_images" / name, tiff_bytes(np.zeros((2, 2, 1))))
