@@ -46,7 +46,8 @@ def count_different(first: Column, second: Column) -> Column:
     """The number of pixels in which two binary images of one size differ, compared a word at a time."""
 
     def word(bits: Column, start: Column) -> Column:
-        return F.conv(F.substring(bits, start, F.lit(WORD_BITS)), 2, 10).cast("long")
+        # A position in bytes is found at once, while one in a string is counted from its start.
+        return F.conv(F.substring(bits.cast("binary"), start, F.lit(WORD_BITS)).cast("string"), 2, 10).cast("long")
 
     return F.aggregate(
         F.sequence(F.lit(1), F.octet_length(first), F.lit(WORD_BITS)),

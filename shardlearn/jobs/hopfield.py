@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions import images
 from shardlearn.jobs import inputs
-from shardlearn.operators import hopfield, templates
+from shardlearn.operators import hopfield, hopfield_tiles, templates
 from shardlearn.operators.batches import REST, select_labels
 from shardlearn.operators.noise import add_noise
 from shardlearn.plans.ordering import number_rows
-from shardlearn.plans.skew import salted_join
+from shardlearn.plans.skew import salted_join, spread
 from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.sources.digits import DIGITS, SHAPE, SIDE, TEST, TRAIN
 from shardlearn.sources.instances import DATASET, Catalogue, by_instance
@@ -274,3 +274,42 @@ def hopfield_random_recall(
     return salted_join(recalled, known, [*FOLDER, "recalled"], "left").select(
         *FOLDER, "probe_pos", "probe", "recalled", outcome
     )
+
+
+def hopfield_collection_restore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folders: list[str] | None = None,
+    resolution: int = 128,
+    threshold: float = 0.5,
+    ratio: float = 0.25,
+    weights: str | None = None,
+    masked_images: DataFrame | str | None = None,
+    from_files: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the images of all folders in one saved memory, blank their right side, and recall them from its weights.
+
+    Given the path of ``weights``, nothing is stored. Given ``masked_images`` too, with ``file_id``, ``folder``, the
+    binary image ``masked`` and, if known, its ``original``, no file is read. Writes ``weights`` as a table of tiles,
+    ``masked_images``, ``recalled_images``, and ``quarantine`` with the unreadable files.
+    """
+    out = Output(spark, output)
+    if weights is None or masked_images is None:
+        grey = inputs.readable_images(inputs.image_files(spark, data_dir, from_files, folders), out, resolution)
+        bits = images.to_bit_string("pixels", threshold).alias("original")
+        stored = checkpoint(spread(grey, "file_id").select("file_id", *FOLDER, bits))
+    if weights is None:
+        tiles = hopfield_tiles.store(stored.withColumnRenamed("file_id", "row_id"), "original")
+        hopfield_tiles.save(tiles, out, "weights")
+    if masked_images is None:
+        blanked = images.mask_right(F.col("original"), F.lit(resolution), ratio)
+        masked_images = out.write("masked_images", stored.withColumn("masked", blanked))
+
+    states = inputs.given(spark, masked_images).withColumn("row_id", F.col("file_id"))
+    recalled = hopfield_tiles.recall(states, "masked", hopfield_tiles.load(spark, weights or out.path("weights")))
+    original = F.col("original") if "original" in states.columns else F.lit(None).cast("string")
+    stages = {"n_wrong_before": "masked", "n_wrong_first": "first_state", "n_wrong_after": "recalled"}
+    errors = [images.count_different(original, F.col(state)).alias(name) for name, state in stages.items()]
+    return out.write("recalled_images", recalled.select("file_id", *FOLDER, "recalled", "n_updates", *errors))
