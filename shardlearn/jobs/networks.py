@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.functions.vectors import is_finite
+from shardlearn.functions.vectors import all_finite, is_finite
 from shardlearn.jobs import inputs
+from shardlearn.ml import ArrayAssembler, CascadeClassifier, CyclicalEncoder
 from shardlearn.operators import metrics
 from shardlearn.operators.cascade import scoring, topology
 from shardlearn.operators.cascade.network import TRANSFERS, Transfer
 from shardlearn.operators.cascade.training import BINARY_TRAINING, Training, extend, grow, loss_history, train
-from shardlearn.plans.storage import Output, accepted
+from shardlearn.plans.ordering import number_rows
+from shardlearn.plans.skew import Lookup
+from shardlearn.plans.storage import Output, accepted, checkpoint
 from shardlearn.plans.tasks import local_table
 from shardlearn.sources.digits import DIGITS, SHAPE, SIDE
 from shardlearn.sources.instances import DATASET, MANY_CLASSES, TWO_CLASSES, Catalogue, by_instance
+from shardlearn.sources.readings import IDENTITY, LEVELS, STREAM, WEEKDAY, distinct_readings, raw_features
 from shardlearn.sources.tables import read_table
 
 NETWORK = ["network_id"]
@@ -266,3 +271,45 @@ def cascade_digit_classifier(
     networks, _ = _save_grown(Output(spark, output), grown, SHAPE)
     scored = scoring.score(test_rows, networks, SHAPE, transfers=_named(transfer)["transfers"])
     return scored.selectExpr("row_id AS image_id", "label", "probabilities", "prediction")
+
+
+def _measured(readings: DataFrame) -> DataFrame:
+    """Each reading once, with a label or a null for it, if its weekday and levels are finite as floats."""
+    label = F.col("label") if "label" in readings.columns else F.lit(None).cast("int").alias("label")
+    return distinct_readings(readings.filter(all_finite(raw_features())).select(*IDENTITY, WEEKDAY, *LEVELS, label))
+
+
+def stream_train_then_score(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    readings: DataFrame | str | None = None,
+    n_units: int = 2,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Learn each stream's weekday encoding and network from its earlier half, and score the later with the saved model.
+
+    The ``model`` is one ``pyspark.ml`` pipeline for all streams. Given its path, nothing is fitted; given raw
+    ``readings``, which need no label, these are scored. Streams that the model lacks give no rows, and a weekday that
+    it has not seen gives nulls. Writes ``model`` and ``predictions``.
+    """
+    out = Output(spark, output)
+    if model is None or readings is None:
+        stored = _measured(read_table(spark, data_dir, "stream_readings"))
+        history = checkpoint(number_rows(stored, STREAM, "seq", "row_pos", total="n_rows"))
+    if model is None:
+        stages = [
+            CyclicalEncoder(keyCols=STREAM, inputCols=[WEEKDAY]),
+            ArrayAssembler(inputCols=[f"{WEEKDAY}_sin", f"{WEEKDAY}_cos", *LEVELS]),
+            CascadeClassifier(keyCols=STREAM, idCol="seq", labelCol="rose", numUnits=n_units, seed=seed),
+        ]
+        earlier = history.filter("2 * row_pos < n_rows AND label IN (0, 1)").withColumn("rose", F.col("label") == 1)
+        Pipeline(stages=stages).fit(earlier).write().session(spark).save(out.path("model"))
+
+    reloaded = PipelineModel.read().session(spark).load(model or out.path("model"))
+    later = history.filter("2 * row_pos >= n_rows") if readings is None else _measured(inputs.given(spark, readings))
+    modelled = Lookup(reloaded.stages[-1].tables["networks"].select(*STREAM), STREAM).join(later, "left_semi")
+    outputs = "probability[true] AS probability", "int(prediction) AS prediction"
+    return out.write("predictions", reloaded.transform(modelled).selectExpr(*IDENTITY, "label", "features", *outputs))

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import Columns, columns_of, from_bit_matrix, to_bit_matrix, to_matrix, to_vector
+from shardlearn.functions.images import to_bit_string
 from shardlearn.operators.batches import REST, select_labels
 from shardlearn.operators.hopfield import Memory
 from shardlearn.operators.metrics import with_accuracy
 from shardlearn.plans.skew import salted_join
-from shardlearn.plans.tasks import local_table, map_batches, schema_of, without
+from shardlearn.plans.tasks import Tiling, local_table, map_batches, schema_of, without
 
 # The prediction for an image that equals no template. It coincides with the rest class on purpose.
 NO_MATCH = REST
@@ -139,6 +140,27 @@ def classify(images: DataFrame, model: TemplateModel) -> DataFrame:
     return map_batches(images, lambda batch: [columns_of(batch) | model.classify(to_matrix(batch["pixels"]))], schema)
 
 
+def fit_templates(images: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """The binarised mean image of each ``label`` of each group, as ``bits``, with its ``first_image_id``."""
+    bits = to_bit_string(F.transform("totals", lambda total: total / F.col("n_images")), threshold)
+    return class_sums(pixel_sums(images, keys)).select(*keys, "label", "first_image_id", bits.alias("bits"))
+
+
+def classify_groups(images: DataFrame, fitted: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """:func:`classify` with each group's own :func:`fit_templates`. Labels are of any type, and no match is null."""
+
+    def classify_tile(batch: pa.RecordBatch, held: pa.Table) -> Iterator[Columns]:
+        held, places = held.sort_by("first_image_id"), range(held.num_rows)
+        model = TemplateModel(places, threshold, places, held["bits"].to_pylist())
+        outcome = model.classify(to_matrix(batch["pixels"]))
+        chosen = pa.array(outcome["prediction"], mask=~outcome["matched"])
+        yield columns_of(batch) | outcome | {"prediction": held["label"].take(chosen)}
+
+    added = schema_of(fitted.withColumnRenamed("label", "prediction"), ["prediction"], "matched boolean, n_updates int")
+    schema = schema_of(images, without(images, "pixels"), added)
+    return Tiling(images, fitted, keys, split_held=False).map(classify_tile, schema)
+
+
 def confusion(images: DataFrame, models: Sequence[TemplateModel]) -> DataFrame:
     """Count ``n_images`` by ``model`` (its index), ``split``, ``label``, ``prediction`` and ``matched``.
 
