@@ -36,7 +36,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
         scores = rough_queries[chunk] @ rough_points.T
         shortlisted = scores <= (_bound_on_kth(scores, k) + slack[chunk])[:, None]
         query, point = np.divmod(np.flatnonzero(shortlisted), len(points))
-        exact = _pair_distances(queries[chunk], points, query, point)
+        exact = pair_distances(queries[chunk], points, query, point)
         firsts = np.searchsorted(query, np.arange(len(scores)))
         best = np.lexsort((exact, query))[firsts[:, None] + np.arange(k)]
         indices[chunk], distances[chunk] = eligible[point[best]], exact[best]
@@ -75,7 +75,8 @@ def _bound_on_kth(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(minima, k - 1, axis=1)[:, k - 1]
 
 
-def _pair_distances(queries: np.ndarray, points: np.ndarray, query: np.ndarray, point: np.ndarray) -> np.ndarray:
+def pair_distances(queries: np.ndarray, points: np.ndarray, query: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The distance within each pair of a ``query`` and a ``point``, summed term by term."""
     totals = np.zeros(len(query))
     if points.shape[1]:
         for chunk in chunks(len(query), points.shape[1]):

@@ -131,6 +131,13 @@ def stream_past(
     return stream_groups(both, keys, apply, schema, piece=piece, order=["_turn"])
 
 
+def side_sizes(rows: DataFrame, held: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Each group's ``n_rows`` and ``n_held`` in one pass, with ``further`` aggregates over the columns of ``held``."""
+    sides = held.withColumn("_held", F.lit(True)).unionByName(rows.select(*keys), allowMissingColumns=True)
+    counts = F.expr("count_if(_held IS NULL) AS n_rows"), F.count("_held").alias("n_held")
+    return sides.groupBy(*keys).agg(*counts, *further)
+
+
 class Tiling:
     """Brings each group's ``rows`` together with its ``held`` rows, such as models or search candidates.
 
@@ -140,7 +147,8 @@ class Tiling:
 
     Pass ``split_held=False`` if the held side is known to be small in every group; it is then cheap to repeat,
     so the lanes are made narrower. ``lane_rows`` narrows them further where each row is a lot of work. Held rows
-    that agree in the columns ``together`` stay in one part.
+    that agree in the columns ``together`` stay in one part. A caller that has the :func:`side_sizes` of at least the
+    groups that exceed a tile passes them as ``sizes``, which saves a pass over both sides.
     """
 
     def __init__(
@@ -152,17 +160,18 @@ class Tiling:
         split_held: bool = True,
         lane_rows: int | None = None,
         together: Sequence[str] = (),
+        sizes: DataFrame | None = None,
     ):
         self.rows, self.held, self.keys = rows, held, list(keys)
         self.held_hash = F.xxhash64(*together) if together else row_hash(held)
         task_rows = TASK_ROWS.of(rows)
         lane_rows = lane_rows or (task_rows if split_held else max(task_rows // 4, 1))
-        sides = rows.select(*keys, F.lit(False).alias("_held"))
-        if split_held:
-            sides = sides.union(held.select(*keys, F.lit(True)))
-        shapes = sides.groupBy(*keys).agg(
-            F.expr(f"greatest(least(ceil(count_if(NOT _held) / {lane_rows}), {max_pieces(rows)}), 1) AS _lanes"),
-            F.expr(f"greatest(ceil(count_if(_held) / {task_rows}), 1) AS _parts"),
+        if sizes is None:
+            sizes = side_sizes(rows, (held if split_held else held.limit(0)).select(*keys), keys)
+        shapes = sizes.select(
+            *keys,
+            F.expr(f"greatest(least(ceil(n_rows / {lane_rows}), {max_pieces(rows)}), 1) AS _lanes"),
+            F.expr(f"greatest(ceil(n_held / {task_rows}), 1) AS _parts"),
         )
         self.shapes = Lookup(shapes.filter("_lanes > 1 OR _parts > 1"), keys)
 

@@ -2,11 +2,18 @@
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shardlearn.functions.nearest import majority, nearest
-from shardlearn.jobs.neighbors import classify_unlabelled_rows, dataset_folder_cross_validate, knn_join_approx
+from shardlearn.functions.sketches import fit_axes, nearest_within, sketch
+from shardlearn.jobs.neighbors import (
+    classify_unlabelled_rows,
+    dataset_folder_cross_validate,
+    knn_digit_outliers,
+    knn_digit_predict,
+    knn_join_approx,
+)
 from shardlearn.operators import cells, neighbors
 from shardlearn.operators.cells import build_cells
 from tests import brute_force
@@ -29,6 +36,27 @@ def test_block_search_is_exact_with_ties_and_at_any_scale(seed, n_points, width,
         np.testing.assert_array_equal(found, expected)
 
 
+@settings(deadline=None)
+@given(
+    st.integers(0, 10**6),
+    st.integers(1, 300),
+    st.sampled_from([1, 3, 30]),
+    st.integers(1, 6),
+    st.sampled_from([1e-100, 1.0, 1e100]),
+    st.sampled_from([0.0, 1e6]),
+)
+def test_sketches_rule_out_no_neighbour_and_no_tie(seed, n_points, rank, k, scale, offset):
+    random = np.random.default_rng(seed)
+    mixing = random.integers(3, size=(rank, 70))
+    points, queries = ((random.integers(6, size=(n, rank)) @ mixing / 7 + offset) * scale for n in (n_points, 12))
+    indices, distances = brute_force.nearest(queries, points, k)
+    axes, limits = fit_axes(points), np.where(np.arange(12) % 2, np.inf, distances[:, -1])
+    found = nearest_within(queries, limits, points, sketch(points, axes), axes, k)
+    for query in range(12):
+        own = sorted(zip(found.distance[found.query == query], found.point[found.query == query]))
+        assert own[:k] == list(zip(distances[query], indices[query]))
+
+
 @given(st.lists(st.sampled_from("abc"), min_size=1, max_size=9))
 def test_vote_ties_go_to_the_label_that_gets_there_first(labels):
     assert majority(np.array([labels]))[0] == brute_force.first_to_top_count(labels)
@@ -84,6 +112,20 @@ def test_approximate_search_finds_nearly_all_neighbours_at_their_true_distance(t
     assert (true <= np.sort(distances)[:, [9]]).mean() >= 0.95
 
 
+def test_digits_get_their_exact_neighbours_though_most_distances_are_skipped(tables):
+    digits = tables.view("usable_digits", "image_id")
+    test, train = (digits[digits.split == split] for split in ("test", "train"))
+    indices, distances = brute_force.nearest(*(np.stack(rows.pixels).astype(float) for rows in (test, train)), 10)
+    labels = train.label.to_numpy()[indices]
+    with limits(tables.spark, len(train) // 2 + 1):
+        predicted, outliers = (tables.run(job, "image_id") for job in (knn_digit_predict, knn_digit_outliers))
+    assert list(predicted.prediction) == list(map(brute_force.first_to_top_count, labels))
+    assert list(predicted.nearest_id) == list(train.image_id.to_numpy()[indices[:, 0]])
+    np.testing.assert_array_equal(outliers[["nearest_distance", "kth_distance"]], distances[:, [0, -1]])
+    assert list(outliers.n_agreeing) == list((labels == test.label.to_numpy()[:, None]).sum(axis=1))
+    assert outliers.n_skipped.mean() > len(train) / 2
+
+
 def test_a_cell_that_cannot_be_divided_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_DEPTH", 1)
     with pytest.raises(ValueError, match="together"):
