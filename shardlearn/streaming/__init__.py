@@ -3,4 +3,7 @@
 Each function here returns a ``LiveTable``: a query that is ready to start, and the table that it maintains.
 Rows may arrive late, out of order or twice. Lateness has no bound, so there are no watermarks, and state is
 kept on disk in RocksDB. Starting again with the same output folder resumes where the query stopped.
+
+A table whose rows can change is kept as ``<name>_log``. At the end of each run its current rows are written to a new
+folder in ``<name>_snapshots``, which ``sinks.latest_snapshot`` finds.
 """

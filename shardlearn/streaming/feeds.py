@@ -1,95 +1,123 @@
-"""Pair the lines of data files and label files while both grow."""
+"""Pair the lines of data files and label files while both grow.
+
+The lines themselves wait in a log. A feed's state holds only runs of line numbers, from which it tells which lines have
+become ready to pair and how far back in the log they lie. Pairing them is then an ordinary distributed job.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from shardlearn.functions.text import is_blank
 from shardlearn.plans.ordering import number_rows
 from shardlearn.plans.skew import Lookup
-from shardlearn.plans.storage import Output, checkpoint
-from shardlearn.plans.tasks import schema_of
+from shardlearn.plans.storage import Output
+from shardlearn.plans.tasks import local_table, schema_of
 from shardlearn.sources.feeds import POWER_MARKET, FeedLayout, check_pairs, side_by_side
-from shardlearn.streaming.sinks import Changelog, Compacted, History, LiveTable, writer_for
+from shardlearn.streaming.arrivals import HighWater, Intervals, arrived_runs, current_revision, with_state
+from shardlearn.streaming.sinks import LiveTable, Log, with_frontiers
 
-FEED, FILE = ["feed_id"], ["feed_id", "side"]
-LINE = [*FILE, "line_no", "line"]
+FEED, FILE, SIDES = ["feed_id"], ["feed_id", "side"], ("data", "label")
 PAIR_FIELDS = (
-    "pair_pos bigint, measures array<double>, label boolean, reason string, data_line string, label_line string"
+    "pair_pos bigint, measures array<double>, label boolean, reason string, "
+    "data_line_no bigint, data_line string, label_line_no bigint, label_line string"
 )
-# Per file: the first line that is not yet paired, the feed's published pairs, and the line that the feed waits for.
-FRONTIER_FIELDS = "bound bigint, n_paired bigint, awaited bigint"
-
-
-def _both_files(feeds: DataFrame) -> DataFrame:
-    return feeds.select("feed_id").distinct().withColumn("side", F.explode(F.lit(["data", "label"])))
+# The lines of a file from ``first`` to ``last`` follow ``n_paired`` pairs, and arrived in revision ``since`` or later.
+SPAN_FIELDS = "first bigint, last bigint, n_paired bigint, since bigint"
+FILE_STATE = "struct<seen: binary, waiting: binary, marks: binary, bound: bigint>"
+FEED_STATE = f"n_paired bigint, data {FILE_STATE}, label {FILE_STATE}"
+
+
+@dataclass
+class _File:
+    """The line numbers ``seen`` of one file, and those of its non-blank lines ``waiting`` from ``bound`` on."""
+
+    seen: Intervals = field(default_factory=Intervals)
+    waiting: Intervals = field(default_factory=Intervals)
+    marks: HighWater = field(default_factory=HighWater)
+    bound: int | None = None
+
+    @classmethod
+    def restored(cls, seen: bytes, waiting: bytes, marks: bytes, bound: int | None) -> _File:
+        return cls(Intervals.from_bytes(seen), Intervals.from_bytes(waiting), HighWater.from_bytes(marks), bound)
+
+    def stored(self) -> tuple:
+        return bytes(self.seen), bytes(self.waiting), bytes(self.marks), self.bound
+
+    def receive(self, runs: pd.DataFrame) -> None:
+        filled = runs[runs["is_filled"]]
+        waiting = self.waiting.adding(filled["first"], filled["last"])
+        self.waiting = waiting if self.bound is None else waiting.split_at(self.bound)[1]
+        self.seen = self.seen.adding(runs["first"], runs["last"])
+        self.marks = self.marks.reaching(runs["last"].max(), current_revision())
+
+    def give_up_on_gaps(self) -> None:
+        lasts = self.seen.split_at(0)[1].runs[-1:, 1]
+        self.seen = self.seen.adding(0 * lasts, lasts)
+
+    def n_ready(self) -> int:
+        return len(self.waiting.split_at(self.seen.next_absent([0])[0])[0])
+
+    def release(self, n_lines: int) -> dict:
+        first, last = self.waiting.member(0), self.waiting.member(n_lines - 1)
+        self.bound, self.waiting = last + 1, self.waiting.split_at(last + 1)[1]
+        return {"first": first, "last": last, "since": self.marks.first_revision(first)}
+
+
+def _advance(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a feed's runs of line numbers, and give the span of each file that has become ready to pair."""
+    n_paired, *stored = state.get if state.exists else (0, _File().stored(), _File().stored())
+    files, has_ended = {side: _File.restored(*own) for side, own in zip(SIDES, stored)}, False
+    for side, runs in (part for chunk in arrivals for part in chunk.groupby("side")):
+        if side in files:
+            files[side].receive(runs)
+        has_ended |= side == "end"
+    for file in files.values() if has_ended else ():
+        file.give_up_on_gaps()
+    if n_pairs := min(file.n_ready() for file in files.values()):
+        shared = {"feed_id": key[0], "n_paired": n_paired}
+        yield pd.DataFrame([{**shared, "side": side, **file.release(n_pairs)} for side, file in files.items()])
+    state.update((n_paired + n_pairs, *(file.stored() for file in files.values())))
 
 
-@dataclass(frozen=True)
 class _Pairing:
-    lines: History
-    pairs: Changelog
-    frontier: Compacted
-    layout: FeedLayout
-
-    def _unpaired(self, feeds: DataFrame, revision: int | None) -> tuple[Lookup, DataFrame]:
-        """The frontier of both files of ``feeds`` before ``revision``, and their lines beyond it."""
-        files = Lookup(_both_files(feeds).join(self.frontier.current(before=revision), FILE, "left"), FILE)
-        return files, self.lines.since(files).select(*LINE).distinct()
-
-    def _pair(self, files: Lookup, lines: DataFrame) -> DataFrame:
-        ranked = number_rows(lines.filter(~is_blank(F.col("line"))), FILE, "line_no", "rank")
-        placed = files.join(ranked).withColumn("row_pos", F.expr("rank + zeroifnull(n_paired)"))
-        return check_pairs(side_by_side(placed).dropna().withColumnRenamed("row_pos", "pair_pos"), self.layout)
-
-    def _publish(self, files: Lookup, ready: DataFrame, revision: int) -> None:
-        """Write the pairs among the ``ready`` lines, and then wait for the ``missing`` line of a file that ran out."""
-        paired = checkpoint(self._pair(files, ready))
-        self.pairs.append(paired, revision)
-        last = paired.groupBy("feed_id").agg(F.expr("max(struct(pair_pos, data_line_no, label_line_no)) AS last"))
-        filled = ready.filter(~is_blank(F.col("line")) & (F.col("side") == "data"))
-        ahead = filled.groupBy("feed_id").agg(F.max("line_no").alias("last_ready"))
-        data_left = "coalesce(last_ready > last.data_line_no, last_ready IS NOT NULL)"
-        moved = files.table.join(last, FEED, "left").join(ahead, FEED, "left").selectExpr(
-            *FILE,
-            "coalesce(if(side = 'data', last.data_line_no, last.label_line_no) + 1, bound) AS bound",
-            "coalesce(last.pair_pos + 1, n_paired) AS n_paired",
-            f"if((side = 'label') = {data_left}, missing, NULL) AS awaited",
-        )
-        self.frontier.append(moved, revision)
-
-    def on_delivery(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the lines, and advance the feeds that are new or whose awaited line has come."""
-        batch, revision = checkpoint(batch.select(*LINE)), 2 * batch_id
-        self.lines.append(batch, revision)
-        waiting = self.frontier.current(before=revision).filter("awaited IS NOT NULL")
-        stuck = waiting.join(batch.withColumnRenamed("line_no", "awaited"), [*FILE, "awaited"], "left_anti")
-        files, lines = self._unpaired(batch.select("feed_id").distinct().join(stuck, FEED, "left_anti"), revision)
-
-        starts = files.table.select(*FILE, F.zeroifnull("bound").alias("line_no"))
-        expected = starts.union(lines.filter("line_no >= 0").select(*FILE, F.try_add("line_no", F.lit(1))))
-        gaps = expected.join(lines, [*FILE, "line_no"], "left_anti")
-        files = Lookup(files.table.join(gaps.groupBy(*FILE).agg(F.min("line_no").alias("missing")), FILE), FILE)
-        self._publish(files, checkpoint(files.join(lines).filter("line_no < missing").select(*LINE)), revision)
-
-    def close(self) -> None:
-        """Take every gap for final and publish all that can be paired, under a revision between two deliveries."""
-        if revisions := self.lines.revisions():
-            revision = revisions[-1] + 1
-            files, lines = self._unpaired(self.lines.index.versions(), revision)
-            ends = self.lines.index.versions().groupBy(*FILE).agg(F.try_add(F.max("last"), F.lit(1)).alias("missing"))
-            self._publish(Lookup(files.table.join(ends, FILE, "left").fillna(0, "missing"), FILE), lines, revision)
+    def __init__(self, arriving: DataFrame, output: Output, layout: FeedLayout):
+        self.output, self.layout, self.lines = output, layout, Log(output, "lines", arriving.schema)
+        self.schema = schema_of(arriving, FEED, PAIR_FIELDS)
+
+    def _pair(self, lines: DataFrame) -> DataFrame:
+        """Pair non-blank lines that follow their feed's ``n_paired`` pairs."""
+        ranked = number_rows(lines.select(*FILE, "line_no", "line", "n_paired").distinct(), FILE, "line_no", "rank")
+        pairs = side_by_side(ranked.withColumn("row_pos", F.expr("rank + zeroifnull(n_paired)"))).dropna()
+        return check_pairs(pairs.withColumnRenamed("row_pos", "pair_pos"), self.layout).select(*self.schema.names)
+
+    def on_delivery(self, arrived: DataFrame, spans: DataFrame, revision: int) -> None:
+        """Log the lines and publish the pairs of ``spans``. A replay adds only those that are not yet written."""
+        self.lines.append(arrived.filter(~is_blank(F.col("line"))), revision)
+        if (since := spans.agg(F.min("since")).first()[0]) is not None:
+            recent = Lookup(spans, FILE).join(self.lines.since(since))
+            pairs = self._pair(recent.filter("line_no BETWEEN first AND last"))
+            written = self.output.find(f"pairs/revision={revision}", self.schema)
+            missing = pairs if written is None else pairs.join(written, [*FEED, "pair_pos"], "left_anti")
+            missing.write.mode("append").parquet(self.output.path(f"pairs/revision={revision}"))
 
     def published(self) -> DataFrame:
-        return self.pairs.versions().drop("revision")
+        pairs = self.output.find("pairs", self.schema)
+        return local_table(self.output.spark, [], self.schema) if pairs is None else pairs.drop("revision")
 
     def so_far(self) -> DataFrame:
-        """The published pairs, and those that :meth:`close` would add."""
-        provisional = self._pair(*self._unpaired(self.lines.index.versions(), None))
-        return self.published().union(provisional.select(*self.pairs.schema.names))
+        """The published pairs, and those that the end of the input would add."""
+        ends = [F.max(f"{side}_line_no").alias(f"{side}_end") for side in SIDES]
+        frontiers = Lookup(self.published().groupBy(*FEED).agg(F.count("*").alias("n_paired"), *ends), FEED)
+        lines = frontiers.join(self.lines.since(0), "left")
+        unpaired = lines.filter("n_paired IS NULL OR line_no > if(side = 'data', data_end, label_end)")
+        return self.published().union(self._pair(unpaired))
 
 
 def pair_feeds(
@@ -98,21 +126,23 @@ def pair_feeds(
     """Append each pair exactly once to the table ``pairs``, where those with a ``reason`` are the quarantined ones.
 
     A gap in ``line_no`` may be a line that is still to come, which would shift all later pairs. Lines therefore wait
-    in the table ``lines`` until they have a partner and none is missing before either. The result also has the pairs
-    behind a gap, as they stand so far; at the ``end_of_input``, reading it publishes them. Lines that come after that
-    but belong before a published pair are taken for repeats.
+    until they have a partner and none is missing before either. The result also has the pairs behind a gap, as they
+    stand so far. At the ``end_of_input`` every feed is entered in the table ``ends``, a third stream, which has them
+    published. Lines that come after that but belong before a published pair are taken for repeats.
     """
+    spark, end_schema = output.spark, schema_of(data, FEED)
     arriving = data.withColumn("side", F.lit("data")).unionByName(labels.withColumn("side", F.lit("label")))
-    pairing = _Pairing(
-        History(output, "lines", FILE, "line_no", schema_of(arriving, LINE)),
-        Changelog(output, "pairs", ["feed_id", "pair_pos"], schema_of(arriving, FEED, PAIR_FIELDS)),
-        Compacted(output, "frontier", FILE, schema_of(arriving, FILE, FRONTIER_FIELDS)),
-        layout,
-    )
-
-    def finished() -> DataFrame:
-        pairing.close()
-        return pairing.published()
-
-    writer = writer_for(arriving, output, "pairs").foreachBatch(pairing.on_delivery)
-    return LiveTable(output.spark, writer, finished if end_of_input else pairing.so_far)
+    pairing = _Pairing(arriving, output, layout)
+    if not output.exists("ends"):
+        output.write("ends", local_table(spark, [], end_schema))
+    ends = spark.readStream.schema(end_schema).parquet(output.path("ends"))
+    runs = arrived_runs(arriving.withColumn("is_filled", ~is_blank(F.col("line"))), [*FILE, "is_filled"], "line_no")
+    events = runs.union(ends.selectExpr(*FEED, "'end'", "false", "0L", "0L"))
+    spans = with_state(events, FEED, _advance, schema_of(arriving, FILE, SPAN_FIELDS), FEED_STATE)
+    writer = with_frontiers(arriving, spans, output, "pairs", pairing.on_delivery)
+
+    def ended() -> DataFrame:
+        pairing.lines.since(0).select(*FEED).distinct().write.mode("append").parquet(output.path("ends"))
+        return LiveTable(spark, writer, pairing.published).catch_up()
+
+    return LiveTable(spark, writer, ended if end_of_input else pairing.so_far)

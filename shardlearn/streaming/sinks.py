@@ -1,18 +1,18 @@
-"""Tables that a streaming query maintains."""
+"""Where streaming queries write: Spark's file sink for rows that never change, and else a log with snapshots.
+
+Both are plain Parquet, and nothing in them is ever overwritten, moved or deleted.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shardlearn.plans.filesystem import locate, qualified
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import Output, checkpoint
 from shardlearn.plans.tasks import local_table
@@ -29,11 +29,11 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A ``writer`` to start with any trigger, and a function that reads the result so far."""
+    """A ``writer`` to start with any trigger, and a function that gives the ``result`` once the query has caught up."""
 
     spark: SparkSession
     writer: DataStreamWriter
-    read: Callable[[], DataFrame]
+    result: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with the arguments of ``DataStreamWriter.trigger``."""
@@ -43,166 +43,62 @@ class LiveTable:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
-        return self.read()
-
+        return self.result()
 
-def _numbered_folders(output: Output, name: str) -> list[int]:
-    """The values of the integer partition column directly under ``name``, in order."""
-    system, path = locate(qualified(output.spark, output.path(name)))
-    names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True))]
-    return sorted(int(each.partition("=")[2]) for each in names if "=" in each)
 
+@dataclass(frozen=True)
+class Log:
+    """The table ``<name>_log``, partitioned by the micro-batch, or ``revision``, and by the ``write`` within it.
 
-class Changelog:
-    """A keyed table on plain Parquet. Each micro-batch adds the rows it changed, as a ``revision``.
-
-    Nothing is overwritten or deleted, so a crash cannot lose an earlier result.
+    A micro-batch that is replayed after a failure writes its rows again, under a higher number.
     """
 
-    def __init__(self, output: Output, name: str, keys: Sequence[str], schema: StructType):
-        self.output, self.name, self.keys = output, name, list(keys)
-        self.schema = schema
-        self._stored_schema = StructType(list(schema)).add("revision", "long")
+    output: Output
+    name: str
+    schema: StructType
 
-    def append(self, changes: DataFrame, revision: int) -> None:
-        """Write a micro-batch's changes. If it is being replayed, only those not yet written are added."""
-        partition = f"{self.name}/revision={revision}"
-        written = self.output.find(partition, self.schema)
-        missing = changes if written is None else changes.join(written, self.keys, "left_anti")
-        missing.select(*self.schema.names).write.mode("append").parquet(self.output.path(partition))
+    def append(self, rows: DataFrame, revision: int) -> None:
+        """Write rows to a new partition."""
+        folder = f"{self.name}_log/revision={revision}"
+        partition = f"{folder}/write={len(self.output.entries(folder))}"
+        rows.select(*self.schema.names).write.parquet(self.output.path(partition))
 
-    def revisions(self, before: int | None = None) -> list[int]:
-        """The revisions that have been written, in order, optionally only those ``before`` one."""
-        return [own for own in _numbered_folders(self.output, self.name) if before is None or own < before]
+    def since(self, revision: int) -> DataFrame:
+        """The rows from ``revision`` on. Spark prunes the earlier partitions."""
+        schema = StructType(list(self.schema)).add("revision", "long").add("write", "long")
+        rows = self.output.find(f"{self.name}_log", schema)
+        return local_table(self.output.spark, [], schema) if rows is None else rows.filter(rows.revision >= revision)
 
-    def of_revisions(self, revisions: Sequence[int]) -> DataFrame:
-        """The rows of the given revisions with their ``revision``. No other folder is listed or read."""
-        if not revisions:
-            return local_table(self.output.spark, [], self._stored_schema)
-        reader = self.output.spark.read.schema(self._stored_schema).option("basePath", self.output.path(self.name))
-        return reader.parquet(*[self.output.path(f"{self.name}/revision={revision}") for revision in revisions])
 
-    def named_in(self, entries: DataFrame) -> DataFrame:
-        """The rows of the revisions that occur in the column ``revision`` of ``entries``."""
-        return self.of_revisions([row.revision for row in entries.select("revision").distinct().collect()])
+def latest(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows of a log, those of the last write that has their ``keys``."""
+    stamped = logged.withColumn("_written", F.struct("revision", "write")).drop("revision", "write")
+    last = Lookup(stamped.groupBy(*keys).agg(F.max("_written").alias("_written")), [*keys, "_written"])
+    return last.join(stamped, "left_semi").drop("_written")
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Every version of every row with its ``revision``, optionally only those ``before`` a revision."""
-        return self.of_revisions(self.revisions(before))
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The latest of those :meth:`versions` of each row."""
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("revision")))
-        return self.versions(before).withColumn("_age", age).filter("_age = 1").drop("_age")
+def latest_snapshot(output: Output, name: str) -> str | None:
+    """The folder of the newest complete snapshot of the table ``name``: a plain read gives its current rows."""
+    folders = (f"{name}_snapshots/{entry}" for entry in reversed(output.entries(f"{name}_snapshots")))
+    return next((output.path(folder) for folder in folders if output.exists(f"{folder}/_SUCCESS")), None)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The :meth:`latest` rows without their ``revision``."""
-        return self.latest(before).select(*self.schema.names)
 
+def take_snapshot(log: Log, keys: Sequence[str]) -> DataFrame:
+    """Write the current rows of each key to a new folder, from the snapshot before and the log since, and return them.
 
-class Compacted(Changelog):
-    """A changelog that every delivery reads, and whose reads therefore must not grow with its age.
-
-    Every ``PERIOD``-th revision also repeats the unchanged rows, and reading starts at the last of these.
+    The folder's name begins with the first revision that it does not cover. The log's query must have stopped.
     """
-
-    PERIOD = 8
-
-    def append(self, changes: DataFrame, revision: int) -> None:
-        """Write a micro-batch's changes, and all other rows if it is their turn."""
-        n_earlier = len(self.revisions(revision))
-        if n_earlier and n_earlier % self.PERIOD == 0:
-            changes = checkpoint(changes.select(*self.schema.names))
-            changes = changes.unionByName(self.current(revision).join(changes, self.keys, "left_anti"))
-        super().append(changes, revision)
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The recent versions of every row. The last revision may be half written, so reading never starts there."""
-        revisions = self.revisions(before)
-        return self.of_revisions(revisions[max(len(revisions) - 2, 0) // self.PERIOD * self.PERIOD :])
-
-
-class History(Changelog):
-    """A changelog of streams whose rows have an ``order``, from which a delivery reads only what it needs.
-
-    The table ``<name>_index`` has one row for each stream and revision, with its ``first`` and ``last`` position.
-    The reading methods take a ``bound`` for each stream of interest.
-    """
-
-    def __init__(self, output: Output, name: str, streams: Sequence[str], order: str, schema: StructType):
-        super().__init__(output, name, [*streams, order], schema)
-        self.order = order
-        ranges = StructType([schema[key] for key in streams]).add("first", "long").add("last", "long")
-        self.index = Changelog(output, f"{name}_index", streams, ranges)
-
-    def append(self, changes: DataFrame, revision: int) -> None:
-        """Write a micro-batch's rows and index them."""
-        super().append(changes, revision)
-        by_stream = self.of_revisions([revision]).groupBy(*self.index.keys)
-        self.index.append(by_stream.agg(F.min(self.order).alias("first"), F.max(self.order).alias("last")), revision)
-
-    def since(self, bounds: Lookup, before: int | None = None) -> DataFrame:
-        """Each stream's rows from its ``bound`` on, or all if that is null, in the revisions ``before`` one."""
-        rows = self.named_in(bounds.join(self.index.versions(before)).filter("bound IS NULL OR last >= bound"))
-        return bounds.join(rows).filter(f"bound IS NULL OR {self.order} >= bound")
-
-    def last_below(self, bounds: Lookup, before: int | None = None) -> DataFrame:
-        """Each stream's last ``row`` below its ``bound``, given that a revision rewrites a stream up to its end."""
-        reaching = bounds.join(self.index.versions(before)).filter("first < bound")
-        rows = bounds.join(self.named_in(reaching.groupBy(*bounds.keys).agg(F.max("revision").alias("revision"))))
-        latest = F.max_by(F.struct(*self.schema.names), F.struct(self.order, "revision")).alias("row")
-        return rows.filter(f"{self.order} < bound").groupBy(*bounds.keys).agg(latest)
-
-    def unseen(self, arrived: DataFrame, revision: int) -> DataFrame:
-        """The arrived rows, once each, that the revisions before ``revision`` lack."""
-        arrived = checkpoint(arrived.dropDuplicates(self.keys))
-        earliest = Lookup(arrived.groupBy(*self.index.keys).agg(F.min(self.order).alias("bound")), self.index.keys)
-        return arrived.join(self.since(earliest, before=revision), self.keys, "left_anti")
-
-
-class Buckets:
-    """A table that holds only the current rows of each key, so that a plain read of its folder is enough.
-
-    Keys are hashed into ``n_buckets``, which must not change between runs. A micro-batch writes a new revision of
-    each bucket that it touches, and then moves the earlier ones to ``<name>_retired``, which nothing reads.
-    """
-
-    def __init__(self, output: Output, name: str, keys: Sequence[str], schema: StructType, n_buckets: int):
-        self.output, self.name, self.keys, self.schema = output, name, list(keys), schema
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_table(self.output.spark, [], self.schema)
-        reader = self.output.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[self.output.path(f"{self.name}/{folder}") for folder in folders])
-
-    def _move(self, source: str, target: str, folder: str) -> None:
-        system, root = locate(qualified(self.output.spark, self.output.folder))
-        system.create_dir(f"{root}/{target}/{folder.rpartition('/')[0]}")
-        system.move(f"{root}/{source}/{folder}", f"{root}/{target}/{folder}")
-
-    def append(self, changes: DataFrame, revision: int) -> None:
-        """Replace all rows of the keys in ``changes``. A replay skips the buckets that already have ``revision``."""
-        changes = checkpoint(changes.select(*self.schema.names))
-        touched = [row[0] for row in changes.select(self._bucket).distinct().collect()]
-        held = {bucket: _numbered_folders(self.output, f"{self.name}/bucket={bucket}") for bucket in touched}
-        due = [bucket for bucket in touched if revision not in held[bucket]]
-        staging = f"{self.name}_retired/attempt-{uuid.uuid4().hex}"
-
-        earlier = self._rows([f"bucket={bucket}/revision={own}" for bucket in due for own in held[bucket]])
-        rows = earlier.join(changes.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(changes)
-        placed = rows.withColumns({"bucket": self._bucket, "revision": F.lit(revision)}).filter(self._bucket.isin(due))
-        placed.repartition("bucket").write.partitionBy("bucket", "revision").parquet(self.output.path(staging))
-        for bucket in touched:
-            if revision not in held[bucket]:
-                self._move(staging, self.name, f"bucket={bucket}/revision={revision}")
-            for own in set(held[bucket]) - {revision}:
-                self._move(self.name, f"{self.name}_retired", f"bucket={bucket}/revision={own}")
-
-    def current(self) -> DataFrame:
-        """All rows."""
-        return self._rows([""] if _numbered_folders(self.output, self.name) else [])
+    output, folder, previous = log.output, f"{log.name}_snapshots", latest_snapshot(log.output, log.name)
+    covered = int(previous.rpartition("/")[2].partition("-")[0]) if previous else 0
+    beyond = max([covered, *(int(entry.partition("=")[2]) + 1 for entry in output.entries(f"{log.name}_log"))])
+    changes = log.since(covered)
+    if previous:
+        earlier = output.spark.read.schema(log.schema).parquet(previous)
+        if beyond == covered:
+            return earlier
+        changes = changes.unionByName(earlier.withColumns({"revision": F.lit(-1), "write": F.lit(0)}))
+    current = latest(changes, keys).select(*log.schema.names)
+    return output.write(f"{folder}/{beyond:010d}-{len(output.entries(folder)):06d}", current)
 
 
 def writer_for(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
@@ -216,10 +112,32 @@ def appending(stream: DataFrame, output: Output, name: str, partition_by: Sequen
     return LiveTable(output.spark, writer.partitionBy(*partition_by), lambda: output.find(name, stream.schema))
 
 
-def upserting(
-    stream: DataFrame, table: Changelog | Buckets, prepare: Callable[[DataFrame], DataFrame] = lambda changes: changes
+def updating(
+    changes: DataFrame,
+    keys: Sequence[str],
+    output: Output,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> LiveTable:
-    """Keep the latest row per key of a stream of updates, after passing each micro-batch through ``prepare``."""
-    writer = writer_for(stream, table.output, table.name).outputMode("update")
-    writer = writer.foreachBatch(lambda batch, revision: table.append(prepare(batch), revision))
-    return LiveTable(table.output.spark, writer, table.current)
+    """Log a stream in which the rows of a key replace its earlier ones, and take a snapshot at the end of a run."""
+    log = Log(output, name, prepare(changes).schema)
+    writer = writer_for(changes, output, name).outputMode("update")
+    writer = writer.foreachBatch(lambda batch, revision: log.append(prepare(batch), revision))
+    return LiveTable(output.spark, writer, lambda: take_snapshot(log, keys))
+
+
+def with_frontiers(
+    stream: DataFrame,
+    frontiers: DataFrame,
+    output: Output,
+    name: str,
+    on_delivery: Callable[[DataFrame, DataFrame, int], None],
+) -> DataStreamWriter:
+    """A writer that calls ``on_delivery`` with a micro-batch's rows, the frontiers they moved, and its revision."""
+
+    def split(batch: DataFrame, revision: int) -> None:
+        batch = checkpoint(batch)
+        on_delivery(*(batch.filter(f"{side} IS NOT NULL").select(f"{side}.*") for side in batch.columns), revision)
+
+    rows, moved = stream.select(F.struct("*").alias("arrived")), frontiers.select(F.struct("*").alias("frontier"))
+    return writer_for(rows.unionByName(moved, allowMissingColumns=True), output, name).foreachBatch(split)

@@ -19,7 +19,7 @@ from shardlearn.operators.prequential import SCORE_FIELDS, Learner, Stretch, in_
 from shardlearn.operators.windows import CountWindow
 from shardlearn.plans.storage import Output
 from shardlearn.plans.tasks import schema_of
-from shardlearn.streaming.sinks import Buckets, Changelog, LiveTable, upserting
+from shardlearn.streaming.sinks import LiveTable, updating
 
 STATE_SCHEMA = "positions binary, features binary, labels binary"
 # Part of the state's key, so it cannot follow a session setting that might change between restarts.
@@ -50,7 +50,7 @@ def _absorb(
     return held, added
 
 
-def sliding_memory(stream: DataFrame, keys: Sequence[str], size: int, output: Output, n_buckets: int) -> LiveTable:
+def sliding_memory(stream: DataFrame, keys: Sequence[str], size: int, output: Output) -> LiveTable:
     """Maintain the table ``memories``: each stream's ``size`` highest positions, numbered by ``memory_pos``."""
     if size < 1:
         raise ValueError(f"size must be positive, not {size}")
@@ -72,7 +72,7 @@ def sliding_memory(stream: DataFrame, keys: Sequence[str], size: int, output: Ou
     schema = schema_of(rows, rows.columns, "memory_pos int")
     by_stream = rows.mapInArrow(trim, rows.schema).groupBy(*keys)
     changes = by_stream.applyInPandasWithState(slide, schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return upserting(changes, Buckets(output, "memories", keys, schema, n_buckets))
+    return updating(changes, keys, output, "memories")
 
 
 def sliding_accuracy(
@@ -100,5 +100,4 @@ def sliding_accuracy(
     by_segment = in_segments(stream, keys, segments).groupBy(*keys, "segment")
     schema = schema_of(stream, keys, SCORE_FIELDS)
     counts = by_segment.applyInPandasWithState(rescore, schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    scores = with_accuracy(counts)
-    return upserting(scores, Changelog(output, "accuracy", [*keys, "batch_id"], scores.schema))
+    return updating(with_accuracy(counts), [*keys, "batch_id"], output, "accuracy")

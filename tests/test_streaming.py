@@ -1,20 +1,19 @@
 """Live jobs give the stored result however their input arrives, across stops and replayed deliveries."""
 
 import uuid
-from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from shardlearn.jobs import live, sql
-from shardlearn.operators.svm.kernels import Kernel, SvmSettings
+from shardlearn.jobs import live, sql, svm
 from shardlearn.plans.storage import Output
-from shardlearn.streaming.sinks import Buckets, Changelog, Compacted
-from shardlearn.streaming.svm import track_svm
+from shardlearn.streaming.arrivals import Intervals
+from shardlearn.streaming.sinks import Log, latest_snapshot, take_snapshot
 from tests.brute_force import Svm, rbf
 from tests.support import assert_same_table, table, to_pandas
 
@@ -42,20 +41,26 @@ def crash(resume, monkeypatch):
     """Run a job that fails just after it has written to the table called ``name``, before Spark records that."""
 
     def run_and_fail(job, name):
-        append = Changelog.append
+        write = DataFrameWriter.parquet
 
-        def append_and_fail(self, changes, revision):
-            append(self, changes, revision)
-            if self.name == name:
+        def write_and_fail(self, path):
+            write(self, path)
+            if f"/{name}/" in path:
                 raise OSError("a failure made up for the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-            patch.setattr(Changelog, "append", append_and_fail)
+            patch.setattr(DataFrameWriter, "parquet", write_and_fail)
             resume(job)
 
     return run_and_fail
 
 
+@pytest.fixture
+def snapshot(spark, tmp_path):
+    """A plain read of the newest snapshot of a table."""
+    return lambda name: spark.read.parquet(latest_snapshot(Output(spark, str(tmp_path / "out")), name))
+
+
 def assert_equals_sql(tables, job, result):
     assert_same_table(result.toArrow(), tables.connection.sql(sql.statement(job.__name__)).to_arrow_table())
 
@@ -70,87 +75,82 @@ def test_late_and_repeated_readings(tables, deliver, resume, job):
     assert_equals_sql(tables, job, resume(job, files_per_trigger=1))
 
 
-def test_expiring_svm_resumes_from_its_support_vectors_and_revises_after_late_rows(tables, deliver, resume, crash):
+def test_expiring_svm_resumes_from_its_support_vectors_after_late_rows(tables, deliver, resume, crash, snapshot):
     job = live.live_prequential_isvm
     deliver("stream_readings", "seq < 1600 AND (stream_id % 2 = 1 OR seq NOT BETWEEN 400 AND 1100)")
     resume(job)
     deliver("stream_readings", "seq >= 1600 OR seq BETWEEN 300 AND 1100")
-    crash(job, "accuracy")
-    assert_same_table(resume(job).toArrow(), job(tables.spark, tables.folder).toArrow())
+    crash(job, "accuracy_log")
+    result = resume(job).toArrow()
+    assert_same_table(result, job(tables.spark, tables.folder).toArrow())
+    assert_same_table(snapshot("accuracy").select(*result.column_names).toArrow(), result)
 
 
-def test_state_is_kept_on_disk(deliver, resume, tmp_path):
-    deliver("stream_readings", "seq < 3")
-    resume(live.live_stream_split)
-    assert "RocksDBStateStoreProvider" in (tmp_path / "out/readings_progress/offsets/0").read_text()
+def test_the_state_is_kept_on_disk_and_follows_the_gaps(tables, deliver, resume, tmp_path):
+    def n_runs():
+        state = tables.spark.read.format("statestore").load(str(tmp_path / "out/readings_progress"))
+        return sum(len(Intervals.from_bytes(row.seen).runs) for row in state.select("value.groupState.seen").collect())
 
+    def n_expected(condition):
+        seen = f"SELECT stream_id, seq + {{}} FROM stream_readings WHERE {condition}"
+        return len(tables.query(f"{seen.format(0)} EXCEPT {seen.format(1)}"))
 
-def test_the_memory_table_holds_only_current_rows_even_after_a_failure(tables, deliver, resume, monkeypatch, tmp_path):
-    job, move, moves = live.live_sliding_memory, Buckets._move, count()
+    for condition in ("seq % 3 > 0", "true"):
+        deliver("stream_readings", condition)
+        resume(live.live_stream_split)
+        assert n_runs() == n_expected(condition)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/readings_progress/offsets/0").read_text()
 
-    def move_some(*arguments):
-        if next(moves) == 3:
-            raise OSError("a failure made up for the test")
-        move(*arguments)
 
+@pytest.mark.parametrize("job, name", [(live.live_sliding_memory, "memories"), (live.live_prequential_knn, "accuracy")])
+def test_a_snapshot_holds_only_current_rows_even_after_a_failure(tables, deliver, resume, crash, snapshot, job, name):
     deliver("stream_readings", "seq % 2 = 0")
-    resume(job, n_buckets=4)
+    resume(job)
     deliver("stream_readings", "seq % 2 = 1 AND stream_id % 2 = 0")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        patch.setattr(Buckets, "_move", move_some)
-        resume(job, n_buckets=4)
-    deliver("stream_readings", "seq % 2 = 1")
-    resume(job, n_buckets=4)
-    plain = tables.spark.read.parquet(str(tmp_path / "out/memories"))
-    assert_equals_sql(tables, job, plain.selectExpr("stream_id", "position AS seq", "memory_pos", "features", "label"))
-
-
-def test_a_delivery_reads_only_the_history_it_needs(tables, deliver, resume, monkeypatch):
-    job, of_revisions, read = live.live_prequential_isvm, Changelog.of_revisions, []
-    sizes = {"window_size": 20, "batch_size": 10}
-
-    def record(self, revisions):
-        read.extend(revisions if self.name in ("readings", "accuracy") else [])
-        return of_revisions(self, revisions)
-
-    for first in range(0, 200, 50):
-        deliver("stream_readings", f"seq BETWEEN {first} AND {first + 49}")
-        with monkeypatch.context() as patch:
-            patch.setattr(Changelog, "of_revisions", record)
-            patch.setattr(Changelog, "current", lambda self: tables.spark.range(0))
-            read.clear()
-            resume(job, **sizes)
-    assert set(read) == {2, 3}
-
-
-def test_a_compacted_table_reads_few_revisions_and_survives_a_half_written_one(spark, monkeypatch):
-    monkeypatch.setattr(Compacted, "PERIOD", 2)
-    schema, expected = "key long, value long", {}
-    log = Compacted(Output(spark), "log", ["key"], StructType.fromDDL(schema))
-    for revision, key in zip(range(0, 70, 10), [7, 8, 1, 2, 1, 2, 1]):
-        changes, expected[key] = table(spark, schema, [(key, revision)]), revision
-        if revision == 40:
-            Changelog.append(log, changes, revision)
-            assert dict(log.current().collect()) == expected
-        log.append(changes, revision)
-        assert sorted(log.current().collect()) == sorted(expected.items())
-    assert {row.revision for row in log.versions().collect()} == {40, 50, 60}
-
-
-def test_the_incremental_svm_reads_each_support_set_once(spark, monkeypatch):
-    of_revisions, read = Changelog.of_revisions, {}
-
-    def record(self, revisions):
-        read.setdefault(self.name, []).append(list(revisions))
-        return of_revisions(self, revisions)
-
-    monkeypatch.setattr(Changelog, "of_revisions", record)
-    output = Output(spark)
-    rows = spark.range(90).selectExpr("0 AS key", "id AS row_id", "array(id / 90) AS features", "id > 40 AS label")
-    stream = spark.readStream.schema(output.write("rows", rows).schema).parquet(output.path("rows"))
-    terms = track_svm(stream, ["key"], SvmSettings(Kernel("rbf")), output, n_parts=3).catch_up()
-    assert {row.n_seen for row in terms.collect()} == {90}
-    assert (read["carried"], read["models"]) == ([[], [0], [1]], [[2]])
+    crash(job, f"{name}_log")
+    deliver("stream_readings", "seq % 2 = 1 AND stream_id % 2 = 1")
+    columns = resume(job).columns
+    assert_equals_sql(tables, job, snapshot(name).withColumnRenamed("position", "seq").select(*columns))
+
+
+def test_a_snapshot_builds_on_the_last_complete_one(spark):
+    output, schema = Output(spark), "key long, value string"
+    log = Log(output, "notes", StructType.fromDDL(schema))
+    assert take_snapshot(log, ["key"]).collect() == []
+    log.append(table(spark, schema, [(1, "old"), (1, "older"), (2, "kept")]), 0)
+    assert take_snapshot(log, ["key"]).count() == 3
+    log.append(table(spark, schema, [(1, "interrupted")]), 1)
+    log.append(table(spark, schema, [(1, "new"), (3, "added")]), 1)
+    unfinished = table(spark, schema, [(2, "half written")]).write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(output.path("notes_snapshots/0000000002-000002"))
+    for _ in range(2):
+        assert sorted(take_snapshot(log, ["key"]).collect()) == [(1, "new"), (2, "kept"), (3, "added")]
+    assert len(output.entries("notes_snapshots")) == 4
+
+
+@pytest.mark.parametrize(
+    "job, sources, order, sizes",
+    [
+        (live.live_prequential_isvm, ["stream_readings"], "seq", {"window_size": 10, "batch_size": 10}),
+        (live.live_feed_pairing, ["feed_lines", "feed_labels"], "line_no", {"end_of_input": True}),
+    ],
+)
+def test_a_delivery_reads_only_the_history_it_needs(deliver, resume, monkeypatch, job, sources, order, sizes):
+    since, read = Log.since, []
+
+    def record(self, revision):
+        if self.output.spark.sparkContext.getLocalProperty("streaming.sql.batchId"):
+            read.append(revision)
+        return since(self, revision)
+
+    monkeypatch.setattr(Log, "since", record)
+    for first in range(0, 150, 50):
+        for name in sources:
+            deliver(name, f"{order} BETWEEN {first} AND {first + 49}")
+        read.clear()
+        resume(job, **sizes)
+    assert min(read) > 0
 
 
 def test_either_file_may_run_ahead_and_each_pair_is_written_once(tables, deliver, resume, crash, tmp_path):
@@ -169,13 +169,14 @@ def test_either_file_may_run_ahead_and_each_pair_is_written_once(tables, deliver
     assert written.count() == len(tables.view("zip_by_position", "1").dropna())
 
 
-def test_class_means_count_no_image_twice(tables, deliver, resume, crash):
+def test_class_means_count_no_image_twice(tables, deliver, resume, crash, snapshot):
     job = live.live_class_means
     deliver("digit_images", "label < 5 OR image_id % 10 = 0")
     resume(job)
     deliver("digit_images", "label >= 5 AND image_id % 10 != 0")
-    crash(job, "templates")
+    crash(job, "templates_log")
     assert_equals_sql(tables, job, resume(job))
+    assert_equals_sql(tables, job, snapshot("templates"))
 
 
 def test_images_are_appended_once(tables, deliver, resume):
@@ -195,15 +196,18 @@ def test_the_hopfield_memory_stays_as_it_was_first_fitted(tables, deliver, resum
     assert_same_table(resume(job).toArrow(), job(tables.spark, tables.folder).toArrow())
 
 
-def test_incremental_svm_learns_each_delivery_once_and_nears_a_single_fit(tables, deliver, resume, crash):
+def test_incremental_svm_learns_each_delivery_once_and_nears_a_single_fit(tables, deliver, resume, crash, tmp_path):
     job = live.live_svm_incremental
     deliver("datasets")
     deliver("instances", "label = 1 AND instance_id % 2 = 0")
     assert {row.prediction for row in resume(job).collect()} == {1}
     deliver("instances", "label = 0 AND instance_id % 2 = 0")
-    crash(job, "models")
+    crash(job, "support_log")
     deliver("instances", "instance_id % 2 = 1")
     result = to_pandas(resume(job), "instance_id")
+    saved = latest_snapshot(Output(tables.spark, str(tmp_path / "out")), "models")
+    again = tables.run(svm.svm_predict_saved, "instance_id", models=saved).set_index("instance_id")
+    assert list(again.prediction[result.instance_id]) == list(result.prediction)
 
     single_fits = []
     for _, rows in tables.view("usable_instances", "instance_id", "n_classes = 2").groupby("dataset_id"):
