@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -74,6 +74,19 @@ def texts_of(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return spread(selected, "doc_id", "text")
 
 
+def set_aside(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with the columns to ``keep`` under aliases that no operator uses, and the name behind each alias."""
+    names = {name if name == "text" else f"_kept_{at}": name for at, name in enumerate(dict.fromkeys(keep))}
+    aliased = [docs[name].alias(alias) for alias, name in names.items() if name != "text"]
+    return docs.select("doc_id", "text", *aliased), names
+
+
+def put_back(result: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Undo :func:`set_aside`. A column of the result takes the place of a kept one with its name."""
+    replaced = [alias for alias, name in names.items() if alias != name and name.lower() in result.columns]
+    return result.drop(*replaced).withColumnsRenamed(dict(names))
+
+
 def portions(batch: Rows, column: str = "text", size: int = PORTION_BYTES) -> Iterator[Rows]:
     """Slices of ``batch`` with about ``size`` bytes in ``column``; a longer value is a slice by itself."""
     ends = np.cumsum(to_vector(pc.binary_length(batch[column]).fill_null(0)) + 64, dtype=np.int64)

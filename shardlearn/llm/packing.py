@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardlearn.functions.arrow import Columns, first_value, to_vector
-from shardlearn.llm.corpus import map_texts, portions, stored, texts_of
+from shardlearn.llm.corpus import broadcast, map_texts, portions, stored, texts_of
 from shardlearn.llm.text import Texts, owners, ranges
 from shardlearn.llm.tokenizing import ENCODING_BYTES, Encoder, id_bytes
 from shardlearn.plans.skew import Sharding
@@ -86,7 +86,7 @@ def top_up(sequences: list[Sequence], capacity: int) -> list[Sequence]:
 
 def _chunks(texts: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     """The ids of each document in chunks of ``capacity`` and a remainder."""
-    shared = texts.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast(texts.sparkSession, encoder)
 
     def chunk(batch: pa.RecordBatch) -> Columns:
         ids, offsets = shared.value.encode(batch["text"])
@@ -127,7 +127,7 @@ def pack(
 
     Every row is packed, whether its id is null or repeated; a null or empty text is the end id alone. Sequence ids
     are unique but have gaps. Unless more than ``shard_chunks`` rows share an id, the places do not depend on how the
-    input is partitioned.
+    input is partitioned. A long text is packed whole, other columns are not read, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for a token")

@@ -89,7 +89,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and ``component_id`` is the smallest
     id that links lead to. Null and empty texts link like any other. Repeated rows are repeated in the result. A row
-    with a null id links but never names its component, whose id is null only if it has no other.
+    with a null id links but never names its component, whose id is null only if it has no other. A long text is read
+    whole, other columns are not read, and an empty table gives no rows.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must lie between 0 and {MAX_RADIUS}")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardlearn.functions.arrow import Columns, to_vector
-from shardlearn.llm.corpus import portions, texts_of
+from shardlearn.llm.corpus import broadcast, portions, texts_of
 from shardlearn.llm.prefix_scan import sums_before
 from shardlearn.llm.tokenizing import ENCODING_BYTES, Encoder, id_bytes
 from shardlearn.plans.filesystem import locate, open_mapped, published, qualified
@@ -83,9 +83,10 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, n_shards:
 
     Every row is written; a null or empty text is the end id alone. Null ids come first, and rows with one id are
     ordered by a hash of their text. There are at most ``n_shards`` shards, by default one per shuffle partition.
+    A long text is encoded whole, other columns are not read, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    uri, shared = _new_folder(spark, folder), spark.sparkContext.broadcast(encoder)
+    uri, shared = _new_folder(spark, folder), broadcast(spark, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, parts in _task_shard(batches):
@@ -148,7 +149,7 @@ def write_token_stream(docs: DataFrame, folder: str, encoder: Encoder) -> DataFr
     lengths or offsets are kept. Every row is written; a null or empty text is the end id alone.
     """
     spark = docs.sparkSession
-    uri, shared = _new_folder(spark, folder), spark.sparkContext.broadcast(encoder)
+    uri, shared = _new_folder(spark, folder), broadcast(spark, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, parts in _task_shard(batches):
