@@ -2,7 +2,7 @@
 
 Each half of a unit vector is quantised with a codebook of its own, and the pair of codes is a cell of a product
 grid. A vector lives in its nearest cell and visits the next ones in order of distance, as many as it takes to reach
-the target recall. Whatever it meets there is verified by the exact cosine.
+the target recall, which is checked against an exact search. Whatever it meets there is verified by the exact cosine.
 
 Cells are shuffled in strips, so a vector travels once to each strip that it visits, and crowded strips are cut into
 tiles. A tile reports a count of links and a spanning forest, never the pairs themselves.
@@ -10,6 +10,7 @@ tiles. A tile reports a count of links and a spanning forest, never the pairs th
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -36,6 +37,9 @@ KMEANS_STEPS = 10
 SAMPLES_PER_CODE = 8
 CALIBRATION_PAIRS = 4096
 VECTORS_AT_ONCE = 256
+# The vectors whose links are checked against an exact search are first of all those with an id divisible by this.
+CHECKED_EVERY = 20
+REACHED_FIELDS = "n_true long, n_reached long"
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -87,21 +91,29 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, n_codes: int, threshold: float, target_recall: float) -> MultiIndex:
         """Learn the codebooks from unit vectors, and visit enough cells to find the hardest links.
 
-        Those have a cosine of exactly ``threshold``. They are made by turning sampled vectors that far in random
-        directions, since a sample of a large table holds next to no true pairs.
+        Those have a cosine of exactly ``threshold``. A sample of a large table holds next to no true pairs, so they are
+        made by turning sampled vectors that far: towards noise, towards any other vector, and towards a close one. The
+        last two stay within the directions that the data has, along which cell borders lie much closer together.
         """
         index = cls(*(_codebook(half, n_codes) for half in np.array_split(sample, 2, axis=1)))
         generator = np.random.default_rng(0)
-        origins = generator.choice(sample, CALIBRATION_PAIRS)
-        noise = generator.standard_normal(origins.shape)
-        sideways = _unit(noise - np.sum(noise * origins, axis=1, keepdims=True) * origins)
-        turned = threshold * origins + math.sqrt(1 - threshold**2) * sideways
-        homes, found = [next(index.nearest_cells(side)) for side in (origins, turned)], False
-        for n_probes, (there, back) in enumerate(zip(index.nearest_cells(origins), index.nearest_cells(turned)), 1):
+        origins, others = (generator.choice(sample, CALIBRATION_PAIRS) for _ in range(2))
+        cosines = (block @ others.T for block in _blocks(origins))
+        closest = np.concatenate([np.where(block < threshold, block, -1).argmax(axis=1) for block in cosines])
+        needs = []
+        for towards in (generator.standard_normal(origins.shape), others, others[closest]):
+            sideways = _unit(towards - np.sum(towards * origins, axis=1, keepdims=True) * origins)
+            turned = threshold * origins + math.sqrt(1 - threshold**2) * sideways
+            needs.append(index._probes_needed(origins, turned, target_recall))
+        return replace(index, n_probes=max(needs))
+
+    def _probes_needed(self, ones: np.ndarray, others: np.ndarray, target_recall: float) -> int:
+        homes, found = [next(self.nearest_cells(side)) for side in (ones, others)], False
+        for n_probes, (there, back) in enumerate(zip(self.nearest_cells(ones), self.nearest_cells(others)), 1):
             found = found | (there == homes[1]) | (back == homes[0])
             if found.mean() >= target_recall:
                 break
-        return replace(index, n_probes=n_probes)
+        return n_probes
 
     def nearest_cells(self, directions: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence traversal, for all vectors at once: their nearest cell, then the next, and so on.
@@ -186,6 +198,42 @@ def _fit(distinct: DataFrame, threshold: float, target_recall: float, cell_size:
     return MultiIndex.fit(_directions(sample, width), n_codes, threshold, target_recall)
 
 
+def _count_reached(asking: pa.RecordBatch, held: pa.Table, threshold: float) -> Iterator[Columns]:
+    """Each query's true links in one tile, and those of which one end visits the other's cell."""
+    queries, others = _Side(asking), _Side(held)
+    probes = [to_matrix(side["probes"]).astype(np.int64) for side in (asking, held)]
+    for block in _blocks(np.arange(asking.num_rows)):
+        query, other = np.nonzero(queries.linked(block, others, np.arange(held.num_rows), threshold))
+        ends, reached = (block[query], other), False
+        for visitor, host in ((0, 1), (1, 0)) if len(query) else ():
+            visits = np.arange(len(probes[visitor]))[:, None] << 40 | probes[visitor]
+            reached = reached | np.isin(ends[visitor] << 40 | probes[host][ends[host], 0], visits)
+        if len(query):
+            linking, places, n_true = np.unique(ends[0], return_inverse=True, return_counts=True)
+            yield {"node": queries.nodes[linking], "n_true": n_true, "n_reached": np.bincount(places, reached)}
+
+
+def _with_probes(batch: pa.RecordBatch, index: MultiIndex) -> Iterator[Columns]:
+    yield columns_of(batch) | {"probes": index.probes(batch["embedding"])}
+
+
+def _route(vectors: DataFrame, index: MultiIndex, threshold: float, target_recall: float, n_checks: int) -> DataFrame:
+    """``vectors`` with their ``probes``, of which they get more until the true links of some are found often enough."""
+    schema = schema_of(vectors, vectors.columns, "probes array<long>")
+    while True:
+        routed = stored(map_batches(vectors, partial(_with_probes, index=index), schema), "routed")
+        checked = routed.orderBy(F.col("node") % CHECKED_EVERY != 0, F.xxhash64("node")).limit(n_checks)
+        tiles = Tiling(stored(checked, "checked"), routed, ["width"])
+        counts = tiles.map(partial(_count_reached, threshold=threshold), schema_of(routed, ["node"], REACHED_FIELDS))
+        by_query = counts.groupBy("node").agg(F.sum("n_true").alias("n_true"), F.sum("n_reached").alias("n_reached"))
+        # The first share counts every link alike, and the second every query, so that one crowd hides no other misses.
+        (recall,) = by_query.selectExpr("least(sum(n_reached) / sum(n_true), avg(n_reached / n_true), 1)").first()
+        logging.getLogger(__name__).info("%d probes find %.3f of the checked links", index.n_probes, recall)
+        if recall >= target_recall:
+            return routed
+        index = replace(index, n_probes=index.n_probes + index.n_probes // 2 + 1)
+
+
 def near_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -193,29 +241,28 @@ def near_duplicates(
     target_recall: float = 0.97,
     cell_size: int = 128,
     sample_size: int = 2**16,
+    n_checks: int = 2048,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` vectors have a cosine of at least ``threshold``, in double precision.
 
     Returns for each ``vec_id`` its ``n_links`` to other rows, the smallest id that links lead to as ``component_id``,
-    and whether it is that one and so ``kept``. No link is false, and about ``target_recall`` of those right at the
-    threshold are found; closer pairs are missed far less often, and equal vectors never. The codebooks are learned
-    from at most ``sample_size`` vectors and sized for ``cell_size`` vectors per cell. All vectors are indexed.
-
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and so do
-    vectors of different lengths with each other. Rows with a null id are left out. Of rows that share an id, the one
-    with the greatest vector counts.
+    and whether it is that one and so ``kept``. No link is false, and equal vectors are never missed. The codebooks are
+    learned from at most ``sample_size`` vectors and sized for ``cell_size`` vectors per cell. All vectors are indexed.
+    They visit enough cells to find ``target_recall`` both of pairs made right at the threshold and of the true links of
+    ``n_checks`` vectors, which an exact search of the whole table gives; the measured share is logged.
+
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and so do vectors
+    of different lengths with each other. Rows with a null id are left out. Of rows that share an id, the one with the
+    greatest vector counts. A cosine equal to the threshold links, other columns are not read, and an empty table gives
+    no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < target_recall <= 1):
+        raise ValueError("the threshold and the target recall must be above 0 and at most 1")
     vectors, distinct = _vectors(embeddings)
     distinct = stored(distinct, "distinct")
     index = _fit(distinct, threshold, target_recall, cell_size, sample_size)
-
-    def route(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield columns_of(batch) | {"probes": index.probes(batch["embedding"])}
-
     sized = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
-    routed = stored(map_batches(sized, route, schema_of(sized, sized.columns, "probes array<long>")), "routed")
+    routed = _route(sized, index, threshold, target_recall, n_checks)
     strips = f"transform(probes, cell -> cell DIV {CELLS_PER_STRIP})"
     visits = routed.withColumn("strip", F.expr(f"explode(array_distinct({strips}))"))
     tiles = Tiling(visits, routed.withColumn("strip", F.expr(f"{strips}[0]")), ["width", "strip"])
@@ -232,7 +279,9 @@ def near_duplicates(
     return every.selectExpr("vec_id", "n_links", "root AS component_id", "vec_id = root AS kept")
 
 
-def measure_recall(embeddings: DataFrame, result: DataFrame, threshold: float = 0.9, every: int = 20) -> float:
+def measure_recall(
+    embeddings: DataFrame, result: DataFrame, threshold: float = 0.9, every: int = CHECKED_EVERY
+) -> float:
     """The share of true links in a ``result`` of :func:`near_duplicates`, or 1 if there are none to find.
 
     Each vector whose id is divisible by ``every`` is compared with all others by brute force, tile by tile.

@@ -1,5 +1,7 @@
 """The inverted multi-index, against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -45,16 +47,21 @@ def test_cells_are_visited_in_order_of_distance():
 
 @pytest.mark.parametrize("task_rows", [4096, 100])
 def test_links_near_the_threshold_are_found_and_counted_once(spark, monkeypatch, task_rows):
-    vectors, fitted, fit = clustered(1200, 24, 0.33), [], MultiIndex.fit
+    vectors, fitted = clustered(1200, 24, 0.33), []
+
+    def widen_and_record(index, n_probes):
+        fitted.append(replace(index, n_probes=n_probes))
+        return fitted[-1]
+
     vectors[800:1000] = vectors[0]
     vectors[1000:] = vectors[1] + 0.01 * vectors[:200]
-    monkeypatch.setattr(MultiIndex, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    monkeypatch.setattr(multi_index, "replace", widen_and_record)
     rows = embeddings(spark, enumerate(vectors.tolist()))
     with limits(spark, task_rows):
         result = multi_index.near_duplicates(rows, cell_size=8)
         recall = multi_index.measure_recall(rows, result)
 
-    probes = fitted[0].probes(pa.array(vectors.tolist()))
+    probes = fitted[-1].probes(pa.array(vectors.tolist()))
     visits = (probes[:, None, :] == probes[None, :, :1]).any(axis=2)
     links = true_links(vectors)
     found = links & (visits | visits.T)
@@ -63,6 +70,38 @@ def test_links_near_the_threshold_are_found_and_counted_once(spark, monkeypatch,
     assert found[2:800, 2:800].sum() >= 0.95 * links[2:800, 2:800].sum() and visits[:800, :800].mean() < 0.25
 
 
+def hard_pairs(kind, n_pairs, width=128, rank=32):
+    """Vectors of low rank, spread or in clusters, in which row 2i and row 2i + 1 have a cosine of 0.90 to 0.92."""
+    generator = np.random.default_rng(0)
+    ones, towards = unit(generator.standard_normal((n_pairs, rank))), generator.standard_normal((n_pairs, rank))
+    if kind == "clustered":
+        ones = unit(generator.choice(ones[:20], n_pairs) + ones)
+    sideways = unit(towards - np.sum(towards * ones, axis=1, keepdims=True) * ones)
+    cosines = generator.uniform(0.901, 0.92, (n_pairs, 1))
+    pairs = np.stack([ones, cosines * ones + np.sqrt(1 - cosines**2) * sideways], axis=1).reshape(-1, rank)
+    return pairs @ np.linalg.qr(generator.standard_normal((width, rank))).Q.T
+
+
+@pytest.mark.parametrize("kind", ["spread", "clustered"])
+@pytest.mark.parametrize("n_codes", [13, 40, 125])
+def test_an_index_of_any_size_reaches_pairs_that_differ_along_the_datas_own_directions(kind, n_codes):
+    vectors = hard_pairs(kind, 4000)
+    probes = MultiIndex.fit(vectors[:6000], n_codes, 0.9, 0.97).probes(pa.array(vectors[6000:].tolist()))
+    ones, others = probes[::2], probes[1::2]
+    assert ((ones == others[:, :1]) | (others == ones[:, :1])).any(axis=1).mean() >= 0.95
+
+
+def test_an_index_that_misses_true_links_visits_more_cells(spark, monkeypatch):
+    monkeypatch.setattr(MultiIndex, "_probes_needed", lambda *arguments: 1)
+    rows = embeddings(spark, enumerate(hard_pairs("spread", 1000).tolist()))
+    assert multi_index.near_duplicates(rows, n_checks=500).filter("n_links > 0").count() >= 0.93 * 2000
+
+
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    rows = [(0, [1.0, 0.0, 0.0, 0.0]), (1, [9.0, 3.0, 3.0, 1.0]), (2, [9.0, -3.0, -3.0, -1.000001])]
+    assert [row.n_links for row in sorted(multi_index.near_duplicates(embeddings(spark, rows)).collect())] == [1, 1, 0]
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [(20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (23, [-1.0, -1.0])]
