@@ -1,8 +1,11 @@
 """Finding test items in training documents, even where they were edited: shared seeds, then local alignment.
 
-Words are lower-cased runs of letters and digits, and the *seeds* of an item are all its word n-grams. One pass cuts out
-the passages around them. Distinct passages are joined to items on the seed, and the pairs are scored by the
-Smith-Waterman algorithm, unless an upper bound on their score shows that they cannot be a copy.
+Words are lower-cased runs of letters and digits. The *seeds* of an item are its rare word n-grams. Rarity is judged
+among the distinct items, which no leak can change. The words of its other n-grams, such as an instruction that many
+items open with, are its *template*, and the rest are its own. One pass cuts out the passages around the seeds. Distinct
+passages are joined to items on the seed, and the pairs are scored by the Smith-Waterman algorithm, unless an upper
+bound on their score shows that they cannot be a copy.
+
 Neither texts nor items need to be broadcast: tasks get only a filter of bounded size that says where seeds may be.
 """
 
@@ -13,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import Columns, columns_of, to_vector
-from shardlearn.llm.corpus import folded_words, map_texts, stored, texts_of
-from shardlearn.llm.text import BLOCK, Texts, gram_hashes, offsets_of, per_window, ranges
+from shardlearn.llm.corpus import broadcast, folded_words, map_texts, stored, texts_of
+from shardlearn.llm.text import BLOCK, Texts, gram_hashes, offsets_of, owners, per_window, ranges
 from shardlearn.llm.tokenizing import id_bytes
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.tasks import map_batches, schema_of
@@ -58,18 +62,19 @@ class Words(NamedTuple):
         return matrix
 
 
-def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def smith_waterman(items: np.ndarray, passages: np.ndarray, gains: np.ndarray | int = MATCH) -> tuple[np.ndarray, ...]:
     """For each pair of rows, the best local alignment's score, and where it starts and ends in the passage.
 
-    A cell holds its score times ``unit`` plus the start of its alignment, so one maximum carries both. With a linear
-    gap cost, gaps along the passage are a running maximum, and each word of the items takes a few array operations.
+    An equal word scores its entry in ``gains``. A cell holds its score times ``unit`` plus the start of its alignment,
+    so one maximum carries both. With a linear gap cost, gaps along the passage are a running maximum, and each word of
+    the items takes a few array operations.
     """
     n_pairs, unit = len(passages), passages.shape[1] + 1
     places, each = np.arange(unit), np.arange(n_pairs)
     cells, slope = np.tile(places, (n_pairs, 1)), GAP * unit * places
     best, ends = np.zeros(n_pairs, np.int64), np.zeros(n_pairs, np.int64)
-    for word in items.T:
-        diagonal = cells[:, :-1] + np.where(passages == word[:, None], MATCH * unit, MISMATCH * unit)
+    for word, gain in zip(items.T, np.broadcast_to(gains, items.shape).T):
+        diagonal = cells[:, :-1] + np.where(passages == word[:, None], gain[:, None] * unit, MISMATCH * unit)
         cells = np.maximum(cells + GAP * unit, places)
         np.maximum(cells[:, 1:], diagonal, out=cells[:, 1:])
         cells = np.maximum.accumulate(cells - slope, axis=1) + slope
@@ -92,47 +97,81 @@ class SeedFilter(NamedTuple):
     """A Bloom filter of bytes. Both slots of a seed hold at least the ``scale`` of the longest item that has it."""
 
     slots: np.ndarray
-    seed_words: int
+    widths: list[int]
 
     @classmethod
-    def of(cls, seeds: DataFrame, seed_words: int) -> SeedFilter:
+    def of(cls, seeds: DataFrame) -> SeedFilter:
         """Too many seeds for the largest filter only let more passages through to the join."""
-        n_slots = 2 ** min((SLOTS_PER_SEED * seeds.count()).bit_length(), MOST_SLOT_BITS)
+        n_seeds, widths = seeds.agg(F.count("*"), F.collect_set("width")).first()
+        n_slots = 2 ** min((SLOTS_PER_SEED * n_seeds).bit_length(), MOST_SLOT_BITS)
         halves = seeds.selectExpr("explode(array(seed, shiftright(seed, 32))) AS half", "scale")
         filled = halves.groupBy(F.expr(f"int(half & {n_slots - 1})")).agg(F.max("scale").cast("byte")).toArrow()
         slots = np.zeros(n_slots, np.uint8)
         slots[to_vector(filled[0])] = to_vector(filled[1])
-        return cls(slots, seed_words)
+        return cls(slots, widths or [1])
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The text, the position in it, the hash and the scale of each n-gram that may be a seed."""
-        seeds, mask = words.seeds(self.seed_words), len(self.slots) - 1
+        return tuple(map(np.concatenate, zip(*(self._hits(words, width) for width in self.widths))))
+
+    def _hits(self, words: Words, width: int) -> tuple[np.ndarray, ...]:
+        seeds, mask = words.seeds(width), len(self.slots) - 1
         at = np.flatnonzero(self.slots[seeds & mask])
         scales = np.minimum(self.slots[seeds[at] & mask], self.slots[seeds[at] >> 32 & mask]).astype(np.int64)
         rows = np.searchsorted(words.bounds, at, "right") - 1
-        found = (scales > 0) & (at + self.seed_words <= words.bounds[rows + 1])
+        found = (scales > 0) & (at + width <= words.bounds[rows + 1])
         return rows[found], (at - words.bounds[rows])[found], seeds[at[found]], scales[found]
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct ``item`` with its words and seeds. A copy is looked for within ``2 ** scale`` words of a seed."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its words and their hash, ``item``. A copy lies within ``2 ** scale`` words of a seed."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
         lengths = np.diff(words.bounds)
-        counts = np.maximum(lengths - seed_words + 1, 0)
-        seeds = words.seeds(seed_words)[ranges(words.bounds[:-1], counts)]
-        return columns_of(batch) | {
-            "item_words": id_bytes(*words),
-            "n_words": lengths,
-            "scale": np.frexp(2 * lengths - 1)[1],
-            "seeds": pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), seeds),
-        }
+        sizes = {"n_words": lengths, "scale": np.frexp(2 * lengths - 1)[1]}
+        return columns_of(batch) | sizes | {"item_words": id_bytes(*words)}
 
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "text"))
-    schema = schema_of(items, ["item", "item_id"], "item_words binary, n_words long, scale int, seeds array<long>")
-    return stored(map_texts(items, describe, schema), "items")
+    described = map_texts(items, describe, schema_of(items, ["item_id"], "item_words binary, n_words long, scale int"))
+    return stored(described.withColumn("item", F.xxhash64("item_words")), "items")
+
+
+def _grams(items: DataFrame, width: Column) -> DataFrame:
+    """Each n-gram of each item as a ``seed``, with its ``places`` there and the ``n_items`` that have it."""
+
+    def hash_grams(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for n_words in np.unique(batch["width"]).tolist():
+            alike = batch.filter(to_vector(batch["width"]) == n_words)
+            words = Words.unpack(alike["item_words"])
+            counts = np.maximum(np.diff(words.bounds) - n_words + 1, 0)
+            found = {"place": ranges(0, counts), "seed": words.seeds(n_words)[ranges(words.bounds[:-1], counts)]}
+            yield columns_of(alike.select(described).take(owners(counts))) | found
+
+    described, sized = ["item", "scale", "width"], items.withColumn("width", width)
+    listed = map_batches(sized, hash_grams, schema_of(sized, described, "place int, seed long"))
+    grams = stored(listed.groupBy(*described, "seed").agg(F.collect_list("place").alias("places")), "grams")
+    shared = Lookup(grams.groupBy("seed").agg(F.count("*").alias("n_items")).filter("n_items > 1"), ["seed"])
+    return shared.join(grams, "left").fillna(1, "n_items")
+
+
+def _seeds(items: DataFrame, seed_words: int, rare_count: int) -> tuple[DataFrame, Lookup]:
+    """The seeds of distinct items; and for those that have one, the positions of the words of their ``template``.
+
+    An item without a rare n-gram can only be copied whole. Its n-grams are doubled in length for as long as they fit,
+    and the rarest is its one seed.
+    """
+    grams = _grams(items, F.lit(seed_words))
+    covered = F.expr(f"array_distinct(flatten(transform(places, at -> sequence(at, at + {seed_words - 1}))))")
+    common = grams.filter(F.col("n_items") > rare_count).groupBy("item")
+    templates = Lookup(common.agg(F.array_distinct(F.flatten(F.collect_list(covered))).alias("template")), ["item"])
+    seeds = grams.filter(F.col("n_items") <= rare_count).select("item", "scale", "width", "seed")
+    if templates.is_empty:
+        return seeds, templates
+    unseeded = templates.join(items, "left_semi").join(seeds, "item", "left_anti")
+    longer = _grams(unseeded, F.expr(f"shiftleft({seed_words}, length(bin(n_words DIV {seed_words})) - 1)"))
+    rarest = longer.groupBy("item", "scale", "width").agg(F.expr("min((n_items, seed)).seed AS seed"))
+    return stored(seeds.union(rarest), "seeds"), templates
 
 
 def _passages(texts: DataFrame, seed_filter: SeedFilter) -> DataFrame:
@@ -140,7 +179,7 @@ def _passages(texts: DataFrame, seed_filter: SeedFilter) -> DataFrame:
 
     Passages with the same words and seeds have the same 128-bit ``digest``.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
+    shared = broadcast(texts.sparkSession, seed_filter)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
@@ -162,19 +201,13 @@ def _passages(texts: DataFrame, seed_filter: SeedFilter) -> DataFrame:
     return passages.withColumn("digest", F.expr("unhex(md5(concat(binary(string(sort_array(seeds))), passage)))"))
 
 
-def _candidates(passages: DataFrame, seeds: DataFrame, rare_count: int) -> DataFrame:
-    """Each ``digest`` and ``item`` that share a seed, and whether one of their seeds is ``rare``."""
-    hits = passages.select("digest", F.explode("seeds").alias("seed"))
-    rarity = hits.groupBy("seed").agg((F.count("*") <= rare_count).alias("rare"))
-    paired = Lookup(seeds.select("seed", "item").join(rarity, "seed"), ["seed"]).join(hits.distinct())
-    return paired.groupBy("digest", "item").agg(F.max("rare").alias("rare"))
-
-
 def _align(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """The pairs that reach their ``needed`` score. Those of about the same shape are aligned together."""
+    """The pairs whose own words reach the ``needed`` score. Those of about the same shape are aligned together."""
     items, passages = Words.unpack(batch["item_words"]), Words.unpack(batch["passage"])
-    needed, rare = to_vector(batch["needed"]), to_vector(batch["rare"])
+    needed, templated = to_vector(batch["needed"]), to_vector(pc.list_parent_indices(batch["template"]))
     heights, widths = (np.frexp(np.diff(side.bounds))[1] for side in (items, passages))
+    gains = Words(np.full(len(items.names), MATCH), items.bounds)
+    gains.names[items.bounds[templated] + to_vector(batch["template"].flatten())] = 0
 
     def blocks(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for height, width in set(zip(heights[chosen].tolist(), widths[chosen].tolist())):
@@ -182,21 +215,29 @@ def _align(batch: pa.RecordBatch) -> Iterator[Columns]:
             for rows in np.array_split(alike, min(len(alike), 1 + (len(alike) << width) // BLOCK)):
                 yield rows, items.padded(rows, -1), passages.padded(rows, -2)
 
-    possible, results = rare.copy(), np.zeros((3, batch.num_rows), np.int64)
-    for rows, *sides in blocks(~rare):
+    possible, results = np.ones(batch.num_rows, bool), np.zeros((3, batch.num_rows), np.int64)
+    for rows, *sides in blocks(possible.copy()):
         possible[rows] = score_ceiling(*sides) >= needed[rows]
+    for rows, *sides in blocks(possible & to_vector(batch["template"].is_valid())):
+        possible[rows] = smith_waterman(*sides, gains.padded(rows, 0))[0] >= needed[rows]
     for rows, *sides in blocks(possible):
         results[:, rows] = smith_waterman(*sides)
     copies = np.flatnonzero(results[0] >= needed)
     yield columns_of(batch.take(copies)) | dict(zip(("score", "start", "end"), results[:, copies].copy()))
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``digest`` and ``item`` that share a seed."""
+    hits = passages.select("digest", F.explode("seeds").alias("seed")).distinct()
+    return Lookup(seeds.select("seed", "item"), ["seed"]).join(hits).select("digest", "item").distinct()
+
+
 def find_copies(
     docs: DataFrame,
     benchmark: DataFrame,
     *,
     seed_words: int = 3,
-    rare_count: int = 64,
+    rare_count: int = 4,
     min_similarity: float = 0.5,
     min_words: int = 8,
     enough_words: int = 13,
@@ -204,26 +245,32 @@ def find_copies(
     """The items of ``benchmark`` (``item_id``, ``text``) that each document copies, one row for each such pair.
 
     Returns ``doc_id``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for a verbatim copy of the
-    whole item) and the words of the document from ``start`` to ``end`` that it spans. A copy reaches
-    ``min_similarity`` and the score of ``min_words`` verbatim words, or of the whole item if that is shorter. The
-    score of ``enough_words`` verbatim words is a copy of any item.
-
-    A copy is found if it keeps one n-gram of ``seed_words``, however often that occurs. ``rare_count`` affects only the
-    cost: a pair that shares a seed of at most so many passages is aligned at once, while the others, which mostly meet
-    by chance, are first held against :func:`score_ceiling`. Null texts, and items shorter than a seed, match nothing.
-    Rows that share an id, null included, are reported as one with their best alignment; the later alignment wins a tie.
+    whole item) and the words of the document from ``start`` to ``end`` that it spans.
+
+    An n-gram of ``seed_words`` is rare if at most ``rare_count`` distinct items have it. A copy is found if it keeps a
+    rare one, however many documents do. Only the item's own words count towards being a copy. They must reach
+    ``min_similarity`` and the score of ``min_words`` verbatim words, or else the score of ``enough_words``. An item
+    with fewer own words than ``min_words`` must be copied whole.
+
+    Null and empty texts, and items shorter than a seed, match nothing. A long text is searched whole. Rows that share
+    an id, null included, are reported as one with their best alignment; of equally good ones in different passages, the
+    later. Other columns are not read, and an empty table on either side gives no rows.
     """
-    items = _items(benchmark, seed_words)
-    seeds = items.select("item", "scale", F.explode(F.array_distinct("seeds")).alias("seed"))
-    passages = stored(_passages(texts_of(docs), SeedFilter.of(seeds, seed_words)), "passages")
+    listed = _items(benchmark)
+    items = listed.drop("item_id").dropDuplicates(["item"])
+    seeds, templates = _seeds(items, seed_words, rare_count)
+    passages = stored(_passages(texts_of(docs), SeedFilter.of(seeds)), "passages")
     distinct = passages.select("digest", "passage").dropDuplicates(["digest"])
 
-    n_words = F.col("n_words")
-    needed = F.least(F.greatest(min_similarity * n_words, F.least(n_words, F.lit(min_words))), F.lit(enough_words))
-    targets = Lookup(items.drop("seeds", "scale").withColumn("needed", MATCH * needed), ["item"])
-    pairs = targets.join(_candidates(passages, seeds, rare_count).join(distinct, "digest"))
-    schema = schema_of(pairs, ["digest", "item_id", "n_words"], "score long, start long, end long")
-    copies = Lookup(map_batches(pairs, _align, schema), ["digest"]).join(passages.select("digest", "doc_id", "first"))
+    n_words, n_own = F.col("n_words"), F.expr("n_words - zeroifnull(array_size(template))")
+    of_own = F.least(F.greatest(min_similarity * n_own, F.lit(min_words)), F.lit(enough_words))
+    needed = MATCH * F.when(n_own >= min_words, of_own).otherwise(n_words)
+    judged = {"needed": needed, "template": F.when(n_own >= min_words, F.col("template"))}
+    targets = Lookup(templates.join(items.drop("scale"), "left").withColumns(judged), ["item"])
+    pairs = targets.join(_candidates(passages, seeds).join(distinct, "digest"))
+    schema = schema_of(pairs, ["digest", "item", "n_words"], "score long, start long, end long")
+    aligned = map_batches(pairs, _align, schema).join(listed.select("item", "item_id"), "item")
+    copies = Lookup(aligned, ["digest"]).join(passages.select("digest", "doc_id", "first"))
 
     span = [(F.col("first") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     best = F.struct("score", (F.col("score") / (MATCH * n_words)).alias("similarity"), *span)

@@ -1,10 +1,13 @@
 """Seeds and alignment, on test items and deliberately edited copies that are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shardlearn.llm import decontamination
 from shardlearn.llm.decontamination import GAP, MATCH, MISMATCH, find_copies, score_ceiling, smith_waterman
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import no_broadcast, table
@@ -86,6 +89,52 @@ def test_excerpts_and_edited_copies_are_found_however_often_they_have_leaked(spa
     assert found == expected
 
 
+def test_copies_are_those_of_aligning_every_document_with_every_item(spark):
+    def trigrams(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    generator = random.Random(0)
+    items, docs, expected = [prose(f"item {n}", generator.randint(4, 40)).split() for n in range(12)], [], {}
+    for doc_id in range(80):
+        rate, words = generator.random() * 0.6, prose(doc_id, 10).split()
+        for word in generator.choice(items)[generator.choice([0, 0, 5]) :]:
+            words += generator.choice([[], ["other"], [word, "more"]]) if generator.random() < rate else [word]
+        docs.append(words)
+        for item_id, item in enumerate(items):
+            score, needed = best_local_score(item, words), MATCH * min(max(len(item) / 2, min(len(item), 8)), 13)
+            if score >= needed and trigrams(item) & trigrams(words):
+                expected[doc_id, item_id] = score
+    listed = table(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    found = find_copies(documents(spark, enumerate(map(" ".join, docs))), listed).collect()
+    assert {row[:2]: row.score for row in found} == expected and 20 < len(expected) < 70
+
+
+def test_a_template_is_no_leak_and_pairs_no_document_with_every_item(spark, monkeypatch):
+    n_pairs, candidates = [], decontamination._candidates
+
+    def count_candidates(passages, seeds):
+        n_pairs.append(candidates(passages, seeds).count())
+        return candidates(passages, seeds)
+
+    monkeypatch.setattr(decontamination, "_candidates", count_candidates)
+    opening, questions = f"{prose('opening', 11)} one of the", [prose(n, 30) for n in range(200)]
+    items = [(n, f"{opening} {question}") for n, question in enumerate(questions)]
+    # Each trigram of these is common, and only the whole is particular to one of them.
+    items += [(1000 + n, f"{opening} {' '.join(f'{n:010b}')}") for n in range(256)]
+    rows = [(n, f"{prose(n + 0.5, 20)} {opening} {questions[0].split()[0]}") for n in range(300)]
+    leaks = {-1: items[7], -2: (8, questions[8]), -3: items[-5]}
+    rows += [(doc_id, text) for doc_id, (_, text) in leaks.items()]
+    found = find_copies(documents(spark, rows), table(spark, ITEMS, items)).collect()
+    assert sorted(row[:2] for row in found) == sorted((doc_id, item_id) for doc_id, (item_id, _) in leaks.items())
+    assert max(found).similarity == 1 and n_pairs[0] <= 1.1 * len(rows)
+
+
+def test_the_later_of_two_equal_copies_is_reported(spark):
+    item = prose("item", 20)
+    docs = documents(spark, [(1, f"{item} {prose('between', 500)} {item}")])
+    assert find_copies(docs, table(spark, ITEMS, [(1, item)])).first()[-2:] == (520, 540)
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a short test item")]), ([(1, "a short test item")], [])])
 def test_an_empty_side(spark, rows, items):
     assert find_copies(documents(spark, rows), table(spark, ITEMS, items)).collect() == []
