@@ -7,8 +7,9 @@ other word costs the mean of its longest known character n-grams. A text belongs
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardlearn.functions.arrow import Columns, columns_of, to_matrix, to_vector
-from shardlearn.llm.corpus import folded_words, map_texts, portions, stored, texts_of
+from shardlearn.llm.corpus import broadcast, folded_words, map_texts, portions, stored, texts_of
 from shardlearn.llm.text import Spans, Texts, offsets_of, owners, ranges
 from shardlearn.plans.skew import Lookup, salted_join, spread
 from shardlearn.plans.tasks import map_batches
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 # Features have an order: the length of a character n-gram, or this for a whole word.
 WORD = 0
 PORTION_BYTES = 2**23
+BAG = "doc_id long, has_letter boolean, n_words long, totals array<double>, word array<string>, n array<int>"
 PREDICTION = "doc_id long, lang_pred string, score double"
 
 
@@ -49,6 +51,11 @@ def _grams(words: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
     return owners(counts), padded.cut(Spans(characters[first], characters[first + order])).to_arrow()
 
 
+def _portion_bytes(languages: pa.Array) -> int:
+    """A portion's scores are its distinct words times the languages."""
+    return PORTION_BYTES // max(len(languages) // 16, 1)
+
+
 def _has_letter(column: pa.Array) -> pa.Array:
     return pc.match_substring_regex(column, r"\pL").fill_null(False)
 
@@ -127,16 +134,15 @@ class LanguageModel:
         """``doc_id``, the language ``lang_pred`` and a confidence ``score`` from 0 to 1, by the whole text alone.
 
         Every row gets a result, whether its id is null or repeated. A tie goes to the first language by name. A null
-        text, one without a letter, and any text if no language was learned, is ``und`` with score 0.
+        text, one without a letter, and any text if no language was learned, is ``und`` with score 0. A long text is
+        read whole, other columns are not read, and an empty table gives no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast(docs.sparkSession, self)
 
         def predict(batch: pa.RecordBatch) -> Columns:
             return {"doc_id": batch["doc_id"], **shared.value._classify(batch["text"])}
 
-        # A portion's scores are its distinct words times the languages.
-        size = PORTION_BYTES // max(len(self.languages) // 16, 1)
-        return map_texts(texts_of(docs), predict, PREDICTION, size)
+        return map_texts(texts_of(docs), predict, PREDICTION, _portion_bytes(self.languages))
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -146,63 +152,81 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredLanguageModel:
-    """A model too large to broadcast, whose ``features`` stay in a table of ``order``, ``feature`` and ``known_in``."""
+    """A model too large to broadcast, whose ``features`` stay in a table of ``order``, ``feature`` and ``known_in``.
+
+    Its ``frequent`` words, which make up most of any text, are broadcast all the same.
+    """
 
     languages: pa.Array
+    frequent: Gains
     features: DataFrame
     max_order: int
 
     def _each_gain(self) -> list[Column]:
         return [F.zeroifnull(F.col("gains")[language]) for language in range(len(self.languages))]
 
-    def _word_gains(self, words: DataFrame) -> DataFrame:
-        """The ``gains`` of each distinct ``word``: its own if it is known, else those of its longest known n-grams."""
-        features = self.features.select("order", "feature", F.map_from_entries("known_in").alias("gains"))
-        keys, orders = ["order", "feature"], range(1, self.max_order + 1)
+    def _of_orders(self, orders: Sequence[int]) -> DataFrame:
+        chosen = self.features.filter(F.col("order").isin(*orders))
+        return chosen.select("order", "feature", F.map_from_entries("known_in").alias("gains"))
+
+    def _by_grams(self, words: DataFrame, orders: Sequence[int]) -> DataFrame:
+        """The ``gains`` of each ``word`` that has known n-grams of these ``orders``: the means over its longest."""
 
         def split(batch: pa.RecordBatch) -> Iterator[Columns]:
-            for part in portions(batch, "feature"):
+            for part in portions(batch, "word"):
                 for order in orders:
-                    rows, grams = _grams(part["feature"], order)
+                    rows, grams = _grams(part["word"], order)
                     yield {"number": part["number"].take(rows), "order": order, "feature": grams}
 
-        words = _numbered(words, "words")
-        whole = words.select("number", F.lit(WORD).alias("order"), F.col("word").alias("feature"))
-        grams = map_batches(whole.join(features, keys, "left_anti"), split, whole.schema.toNullable())
-        known = whole.join(features, keys).unionByName(salted_join(stored(grams, "grams"), features, keys))
+        grams = map_batches(words, split, StructType.fromDDL("number long, order int, feature string"))
+        known = salted_join(grams, self._of_orders(orders), ["order", "feature"])
         means = known.groupBy("number", "order").agg(F.array(*map(F.avg, self._each_gain())).alias("gains"))
         longest = means.groupBy("number").agg(F.max_by("gains", "order").alias("gains"))
-        return words.join(longest, "number").select("word", "gains")
+        return stored(words.join(longest, "number"), "gains")
+
+    def _word_gains(self, words: DataFrame) -> DataFrame:
+        """The ``gains`` of all known words, and of the unknown among ``words`` by their longest known n-grams."""
+        gains = self._of_orders([WORD]).select("feature", F.array(*self._each_gain())).toDF("word", "gains")
+        pending = _numbered(words.join(gains, "word", "left_anti"), "unknown")
+        # The longest n-grams settle nearly every word, so the shorter ones are made only for the few that are left.
+        for orders in filter(None, (range(1, self.max_order + 1)[-1:], range(1, self.max_order))):
+            settled = self._by_grams(pending, orders)
+            gains, pending = gains.union(settled.select("word", "gains")), pending.join(settled, "number", "left_anti")
+        return gains
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """The same result as :meth:`LanguageModel.predict`, by joining each text's words with the features."""
-        languages = self.languages
+        """The same result as :meth:`LanguageModel.predict`, by joining each text's rarer words with the features."""
+        languages, shared = self.languages, broadcast(docs.sparkSession, self.frequent)
 
         def count(batch: pa.RecordBatch) -> Columns:
             rows, words = _words(batch["text"])
-            grouped = pa.table({"row": rows, "word": words}).group_by(["row", "word"], use_threads=False)
-            counts = grouped.aggregate([([], "count_all")]).sort_by("row")
-            offsets = offsets_of(np.bincount(to_vector(counts["row"]), minlength=batch.num_rows)).astype(np.int32)
+            coded = words.dictionary_encode()
+            codes, n_distinct = to_vector(coded.indices), len(coded.dictionary)
+            known, means = shared.value.means(np.arange(n_distinct), coded.dictionary, len(languages))
+            gains, is_rare = np.zeros((len(languages), n_distinct)), np.ones(n_distinct, bool)
+            gains[:, known], is_rare[known] = means.T, False
+            uses, counts = np.unique((rows << 32 | codes)[is_rare[codes]], return_counts=True)
+            offsets = offsets_of(np.bincount(uses >> 32, minlength=batch.num_rows)).astype(np.int32)
             return {
                 "doc_id": batch["doc_id"],
                 "has_letter": _has_letter(batch["text"]),
-                "word": pa.ListArray.from_arrays(offsets, counts["word"].combine_chunks()),
-                "n": pa.ListArray.from_arrays(offsets, counts["count_all"].combine_chunks()),
+                "n_words": np.bincount(rows, minlength=batch.num_rows),
+                "totals": np.column_stack([np.bincount(rows, own[codes], batch.num_rows) for own in gains]),
+                "word": pa.ListArray.from_arrays(offsets, coded.dictionary.take(uses & 0xFFFFFFFF)),
+                "n": pa.ListArray.from_arrays(offsets, counts),
             }
 
         def decide(batch: pa.RecordBatch) -> Iterator[Columns]:
             totals, n_words = to_matrix(batch["totals"]), to_vector(batch["n_words"])
             yield {"doc_id": batch["doc_id"], **_decide(languages, totals, n_words, batch["has_letter"])}
 
-        bags = map_texts(texts_of(docs), count, "doc_id long, has_letter boolean, word array<string>, n array<long>")
-        bags = _numbered(bags, "bags")
-        uses = bags.select("number", F.inline_outer(F.arrays_zip("word", "n")))
-        gains = stored(self._word_gains(uses.select("word").dropna().distinct()), "gains")
-        totals = F.array(*[F.zeroifnull(F.sum(F.col("n") * gain)) for gain in self._each_gain()]).alias("totals")
-        by_text = salted_join(uses, gains, ["word"], "left").groupBy("number")
-        summed = by_text.agg(totals, F.zeroifnull(F.sum("n")).alias("n_words"))
-        texts = bags.select("number", "doc_id", "has_letter").join(summed, "number")
-        return map_batches(texts, decide, StructType.fromDDL(PREDICTION))
+        bags = _numbered(map_texts(texts_of(docs), count, BAG, _portion_bytes(languages)), "bags")
+        uses = bags.select("number", F.inline(F.arrays_zip("word", "n")))
+        by_text = salted_join(uses, self._word_gains(uses.select("word").distinct()), ["word"]).groupBy("number")
+        rest = by_text.agg(F.array(*[F.sum(F.col("n") * gain) for gain in self._each_gain()]).alias("rest"))
+        texts = bags.drop("word", "n").join(rest, "number", "left")
+        totals = F.expr("transform(totals, (total, at) -> total + zeroifnull(rest[at]))")
+        return map_batches(texts.withColumn("totals", totals), decide, StructType.fromDDL(PREDICTION))
 
 
 def _tally(languages: pa.Array, features: pa.Array, counts: np.ndarray | pa.Array, order: int) -> Columns:
@@ -235,17 +259,28 @@ def _feature_counts(docs: DataFrame, max_order: int) -> DataFrame:
     return words.union(total(map_batches(words, count_grams, schema), "grams"))
 
 
-def fit(docs: DataFrame, *, max_order: int = 5, max_entries: int = 2**23) -> LanguageModel | StoredLanguageModel:
+def _most_frequent(features: DataFrame, max_bytes: int) -> DataFrame:
+    """The features down to the lowest power of two in count at which their ``n_bytes`` stay within ``max_bytes``."""
+    octave = F.length(F.bin("n"))
+    sizes = sorted(features.groupBy(octave).agg(F.sum("n_bytes")).collect(), reverse=True)
+    fitting = [own for (own, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total <= max_bytes]
+    return features.filter(octave.isin(fitting))
+
+
+def fit(
+    docs: DataFrame, *, max_order: int = 5, rarest: float = 3e-6, max_bytes: int = 2**24
+) -> LanguageModel | StoredLanguageModel:
     """Learn from the ``text`` of every row whose ``lang`` is not null; a repeated row counts each time.
 
-    The model knows all words and all n-grams of up to ``max_order`` characters, however rare. It is broadcast if it
-    has at most ``max_entries`` pairs of language and feature, and otherwise stays in a table that texts are joined to.
+    The model knows all words and all n-grams of up to ``max_order`` characters, however rare. An unseen feature costs
+    as much as one that is half as frequent as the rarest seen. A small sample says little about rarity, so that
+    relative frequency is taken to be at most ``rarest``.
 
-    An unseen feature costs as much as one that is half as frequent as the rarest seen. A small sample says little
-    about rarity, so that frequency is taken to be at most one over a language and order's share of ``max_entries``.
+    At most ``max_bytes`` of the model are broadcast: all of it if that fits, and otherwise its most frequent words,
+    while texts are joined to the rest. This changes no result.
     """
     counts = _feature_counts(docs, max_order)
-    sizes = F.sum("n").alias("total"), F.min("n").alias("fewest"), F.count("*").alias("n_entries")
+    sizes = F.sum("n").alias("total"), F.min("n").alias("fewest")
     totals = Lookup(counts.groupBy("lang", "order").agg(*sizes), ["lang", "order"])
     groups = totals.table.collect()
     names = sorted({group.lang for group in groups})
@@ -253,12 +288,17 @@ def fit(docs: DataFrame, *, max_order: int = 5, max_entries: int = 2**23) -> Lan
     if not names:
         return LanguageModel(languages, [])
 
-    least = min(len(groups) / max_entries, *(group.fewest / group.total for group in groups))
+    least = min(rarest, *(group.fewest / group.total for group in groups))
     gain = (F.log(F.col("n") / F.col("total")) - math.log(least / 2)).alias("gain")
     language = (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int").alias("language")
-    known_in = F.collect_list(F.struct(language, gain)).alias("known_in")
-    features = stored(totals.join(counts).groupBy("order", "feature").agg(known_in), "features")
-    if sum(group.n_entries for group in groups) > max_entries:
-        return StoredLanguageModel(languages, features, max_order)
-    by_order = (features.filter(F.col("order") == order).drop("order") for order in range(max_order + 1))
-    return LanguageModel(languages, [Gains.of(own.toArrow()) for own in by_order])
+    described = F.collect_list(F.struct(language, gain)).alias("known_in"), F.sum("n").alias("n")
+    features = stored(totals.join(counts).groupBy("order", "feature").agg(*described), "features")
+    sized = features.withColumn("n_bytes", F.expr("octet_length(feature) + 16 + 12 * size(known_in)"))
+
+    def gathered(chosen: DataFrame) -> Gains:
+        return Gains.of(chosen.select("feature", "known_in").toArrow())
+
+    by_order = [sized.filter(F.col("order") == order) for order in range(max_order + 1)]
+    if sized.agg(F.sum("n_bytes")).first()[0] > max_bytes:
+        return StoredLanguageModel(languages, gathered(_most_frequent(by_order[WORD], max_bytes)), features, max_order)
+    return LanguageModel(languages, list(map(gathered, by_order)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import Columns, columns_of, to_vector
 from shardlearn.llm.classifier_chain import Link, Sparse, evidence, fit_chain, predict_chain
-from shardlearn.llm.corpus import folded_words, map_texts, stored, texts_of
+from shardlearn.llm.corpus import broadcast, folded_words, map_texts, put_back, set_aside, stored, texts_of
 from shardlearn.llm.text import Spans, offsets_of
 from shardlearn.plans.tasks import schema_of
 
@@ -69,9 +69,10 @@ class ToxicityChain:
         """``doc_id``, the columns to ``keep`` and the struct ``probability``, with a field for each category.
 
         Every row is scored by its text alone, whether its id is null or repeated. A text without words, such as a
-        null one, has probability 0 in every category.
+        null one, has probability 0 in every category. A long text is read whole, and an empty table gives no rows. Kept
+        columns may have any name, but one called ``probability`` gives way to the result.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared, (docs, kept) = broadcast(docs.sparkSession, self), set_aside(docs, keep)
 
         def score(batch: pa.RecordBatch) -> Columns:
             chain = shared.value
@@ -79,8 +80,9 @@ class ToxicityChain:
             predicted = predict_chain(chain.links, terms, shape) * (shape[:, :1] > 0)
             return columns_of(batch) | {"probability": pa.StructArray.from_arrays(list(predicted.T), chain.categories)}
 
-        texts, fields = texts_of(docs, keep), ", ".join(f"`{name}`: double" for name in self.categories)
-        return map_texts(texts, score, schema_of(texts, ["doc_id", *keep], f"probability struct<{fields}>"))
+        texts, fields = texts_of(docs, list(kept)), ", ".join(f"`{name}`: double" for name in self.categories)
+        schema = schema_of(texts, ["doc_id", *kept], f"probability struct<{fields}>")
+        return put_back(map_texts(texts, score, schema), kept)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int) -> DataFrame:
@@ -94,8 +96,8 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     return stored(labelled.groupBy(F.col("text").cast("string").alias("text")).agg(*worst), "examples")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms with the strongest evidence for some category."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """All terms with enough evidence for some category."""
     sides = {f"{name}_{value}": (name, value) for name in examples.columns[1:] for value in (1, 0)}
     totals = examples.agg(*[F.count_if(F.col(name) == value) for name, value in sides.values()]).first()
 
@@ -107,9 +109,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     partial = map_texts(examples, count, ", ".join(["term long", *[f"{side} long" for side in sides]]))
     counts, columns = partial.groupBy("term").agg(*[F.sum(side).alias(side) for side in sides]), list(map(F.col, sides))
     tests = [evidence(*columns[at : at + 2], *totals[at : at + 2], F.log) for at in range(0, len(sides), 2)]
-    strength = F.greatest(F.lit(0.0), *[F.when(telling, statistic) for statistic, telling in tests])
-    ranked = counts.select("term", strength.alias("strength")).filter("strength > 0")
-    return to_vector(ranked.orderBy(F.desc("strength"), "term").limit(max_terms).toArrow()["term"])
+    telling = counts.filter(F.array_max(F.array(*[passes for _, passes in tests])))
+    return np.sort(to_vector(telling.select("term").toArrow()["term"]))
 
 
 def fit(
@@ -118,20 +119,19 @@ def fit(
     categories: Sequence[str],
     *,
     max_examples: int = 2**15,
-    max_terms: int = 2**13,
     n_folds: int = 5,
 ) -> ToxicityChain:
     """Fit a chain that predicts ``categories``, columns of ``labels`` with values 0 and 1, in the order given.
 
-    The sample is at most ``max_examples`` labelled documents, chosen by a hash of ``doc_id``, and the model has at
-    most ``max_terms`` terms. These two bound the counts that are gathered for the fit; texts stay on the executors.
+    The sample is at most ``max_examples`` labelled documents, chosen by a hash of ``doc_id``. Only its counts of
+    the terms that tell a category apart are gathered for the fit; texts stay on the executors.
 
     A null label leaves a document out of that category only, and labels with a null or unknown id are ignored.
     Copies of a text count once, with the highest of their labels. A category without a positive example is never
     predicted.
     """
     examples = _examples(docs, labels, categories, max_examples)
-    vocabulary, names = _telling_terms(examples, max_terms), examples.columns[1:]
+    vocabulary, names = _telling_terms(examples), examples.columns[1:]
 
     def describe(batch: pa.RecordBatch) -> Columns:
         _, uses, shape = _features(batch["text"], vocabulary)

@@ -11,7 +11,7 @@ import regex
 
 from shardlearn.llm import classifier_chain, language, toxicity
 from shardlearn.llm.classifier_chain import Sparse
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import table
 
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -83,6 +83,56 @@ def test_categories_are_recognised_in_new_documents(spark):
     assert chain.score(documents(spark, [])).collect() == []
 
 
+def plain_features(texts):
+    """Capped counts of words and of their beginnings, and the measures of shape, of ASCII texts."""
+    words = [regex.findall(r"[a-z0-9]+", text.lower()) for text in texts]
+    stems = [[word[:width] + "-" for word in own for width in range(4, min(len(word), 8) + 1)] for own in words]
+    bags = [Counter(own + beginnings) for own, beginnings in zip(words, stems)]
+    terms = [term for term, n in Counter(term for bag in bags for term in bag).items() if n > 1]
+    shapes = []
+    for text, own in zip(texts, words):
+        n, letters = len(own), sum(map(len, own))
+        shapes.append([*np.log1p([n, letters / (n + 1)]), letters / (len(text) + 1), len(set(own)) / (n + 1)])
+    return np.minimum([[bag[term] for term in terms] for bag in bags], 3), np.array(shapes)
+
+
+def plain_link(counts, dense, labels, used):
+    """Every row's probability under a penalised logistic regression on the ``used`` rows, by dense Newton steps."""
+    present, truth = counts[used] > 0, labels[used] == 1
+    cells = np.array([[(side[rows]).sum(axis=0) for rows in (truth, ~truth)] for side in (present, ~present)])
+    expected = cells.sum(axis=0, keepdims=True) * cells.sum(axis=1, keepdims=True) / used.sum()
+    statistic = 2 * (cells * np.log((cells + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
+    telling = (statistic >= 15) & (present[truth].mean(axis=0) >= 4 * present[~truth].mean(axis=0))
+    scaled = (dense - dense[used].mean(axis=0)) / (dense[used].std(axis=0) + 0.05)
+    inputs = np.column_stack([counts[:, telling], scaled, np.ones(len(labels))])
+    penalty = np.concatenate([(15 / statistic[telling]) ** 2, np.ones(dense.shape[1]), [0]]) + 0.01
+    weights, seen = np.zeros(len(penalty)), inputs[used]
+    for _ in range(50):
+        predicted = 1 / (1 + np.exp(-seen @ weights))
+        curvature = seen.T * (predicted * (1 - predicted)) @ seen + np.diag(penalty)
+        weights -= np.linalg.solve(curvature, seen.T @ (predicted - truth) + penalty * weights)
+    return 1 / (1 + np.exp(-inputs @ weights))
+
+
+def test_the_chain_equals_a_plain_one(spark):
+    texts, *labels = map(np.array, zip(*map(comment, range(300))))
+    labels = np.array(labels) ^ (np.random.default_rng(0).random((3, 300)) < 0.03)
+    docs, judged = documents(spark, enumerate(texts.tolist())), table(spark, LABELS, zip(range(300), *labels.tolist()))
+    chain = toxicity.fit(docs, judged, CATEGORIES)
+    scored = chain.score(docs.withColumn("probability", docs.doc), keep=["text", "probability"])
+    rows = scored.selectExpr("doc_id", "probability", "pmod(xxhash64(text), 5) AS fold").sort("doc_id").collect()
+
+    (counts, dense), folds = plain_features(texts), np.array([row.fold for row in rows])
+    for_training = dense
+    for category, own in zip(CATEGORIES, labels):
+        sides = np.vstack([counts] * 2), np.vstack([for_training, dense]), np.tile(own, 2), np.arange(600) < 300
+        predicted = plain_link(*sides)[300:]
+        np.testing.assert_allclose([row.probability[category] for row in rows], predicted, atol=0.01)
+        held_out = [plain_link(counts, for_training, own, folds != fold) for fold in range(5)]
+        for_training = np.column_stack([for_training, np.choose(folds, held_out)])
+        dense = np.column_stack([dense, predicted])
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0, 0, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "grumble"), (2, None)])
@@ -103,7 +153,7 @@ def backoff_gains(word, least):
 
 
 def test_languages_are_scored_by_words_and_then_by_shorter_n_grams(spark):
-    model = language.fit(table(spark, "lang string, text string", LESSONS), max_entries=18_000)
+    model = language.fit(table(spark, "lang string, text string", LESSONS), rarest=1e-3)
     words = ["the", "über", "nothing", "straßen", "γάτες", "tu", "漢"]
     expected = [backoff_gains(word, least=1e-3) for word in words]
     np.testing.assert_allclose(model.word_gains(pa.array(words, pa.large_string())), expected)
@@ -117,25 +167,31 @@ def test_languages_are_scored_by_words_and_then_by_shorter_n_grams(spark):
     assert model.predict(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("max_entries", [2**23, 20])
-def test_a_rare_word_is_known_whether_or_not_the_model_is_broadcast(spark, max_entries):
+@pytest.mark.parametrize("max_bytes", [2**23, 20])
+def test_a_rare_word_is_known_whether_or_not_the_model_is_broadcast(spark, max_bytes):
     # By its n-grams, the rare word would belong to the other language.
     lessons = [("a", "lala " * 1_000_000 + "kattun"), ("b", "kattunen skattun")]
-    model = language.fit(table(spark, "lang string, text string", lessons), max_entries=max_entries)
+    model = language.fit(table(spark, "lang string, text string", lessons), max_bytes=max_bytes)
     predicted = model.predict(documents(spark, [(1, "kattun"), (2, "kattunen")]))
     assert dict(predicted.drop("score").collect()) == {1: "a", 2: "b"}
 
 
-def test_a_stored_language_model_predicts_like_a_broadcast_one(spark):
-    lessons = table(spark, "lang string, text string", LESSONS)
-    large = language.fit(lessons, max_entries=1)
-    small = language.fit(lessons, max_entries=large.features.selectExpr("sum(size(known_in))").first()[0])
-    assert isinstance(large, language.StoredLanguageModel) and isinstance(small, language.LanguageModel)
+@pytest.mark.parametrize("max_bytes", [0, 100, 2**20])
+def test_scores_equal_plain_ones_however_much_of_the_model_is_broadcast(spark, max_bytes):
+    model = language.fit(table(spark, "lang string, text string", LESSONS), rarest=1e-3, max_bytes=max_bytes)
+    assert isinstance(model, language.StoredLanguageModel) == (max_bytes < 2**20)
+    assert max_bytes != 100 or sorted(model.frequent.features.to_pylist()) == ["die", "the"]
     texts = ["the the und", "nothing straßen", "γάτες tu 漢", "漢", "123", *ODD_TEXTS]
-    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (0, "Katzen"), (None, "der dog")])
-    joined, broadcast = (model.predict(docs).sort("doc_id", "lang_pred").collect() for model in (large, small))
-    assert [row[:2] for row in joined] == [row[:2] for row in broadcast]
-    np.testing.assert_allclose([row.score for row in joined], [row.score for row in broadcast])
+    rows, expected = [*enumerate(texts), (0, texts[0]), (0, "Katzen"), (None, "der dog")], []
+    for doc_id, text in rows:
+        words = Counter(regex.findall(r"[\p{L}\p{M}]+", (text or "").lower()))
+        totals = sum((n * np.array(backoff_gains(word, least=1e-3)) for word, n in words.items()), np.zeros(3))
+        odds = np.exp((totals - totals.max()) / math.sqrt(words.total() or 1))
+        expected.append((doc_id, ["de", "el", "en"][totals.argmax()], 1 / odds.sum()) if words else (doc_id, "und", 0))
+    found, expected = (sorted(side, key=by_id) for side in (model.predict(documents(spark, rows)).collect(), expected))
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    np.testing.assert_allclose([row.score for row in found], [row[2] for row in expected])
+    assert model.predict(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("lessons, expected", [([], ("und", 0)), ([("b", "same"), ("a", "same")], ("a", 0.5))])
