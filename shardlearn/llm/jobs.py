@@ -57,6 +57,11 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 2
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
 
 
+def maximal_repeats(spark: SparkSession, data_dir: str, *, min_bytes: int = 200) -> DataFrame:
+    """List the groups of maximal repeats that ``suffix_array_dedup`` removes, each with all its occurrences."""
+    return suffix_array.repeat_groups(read_table(spark, data_dir, "documents"), min_bytes)
+
+
 def token_export(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ symbols except near their ends.
 
 Each symbol records its *context*: the words that were looked at to form it. If the context lies inside a window,
 every occurrence of that window has the same symbol. The highest such symbol anchors the window, and windows that
-share an anchor are compared word by word.
+share an anchor are compared word by word. Where too many share one, the contexts are lengthened.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from shardlearn.functions.arrow import Columns, columns_of, to_vector
-from shardlearn.llm.corpus import map_texts
+from shardlearn.llm.corpus import map_texts, put_back, set_aside
 from shardlearn.llm.repeats import SPANS, Anchoring, Comparison, Corpus, covered, span_lists
-from shardlearn.llm.text import GOLDEN, Spans, Texts, mix, offsets_of, ranges
+from shardlearn.llm.text import GOLDEN, Spans, Texts, gram_hashes, mix, offsets_of, ranges
 from shardlearn.plans.tasks import schema_of
 
 NO_ANCHOR = np.uint64(2**64 - 1)
@@ -76,21 +76,25 @@ def parses(words: np.ndarray, rounds: int) -> Iterator[Symbols]:
         yield symbols
 
 
-def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
+def window_anchors(words: np.ndarray, window: int, slack: int | None = None) -> np.ndarray:
     """For each window, a hash of its highest interior symbol and that symbol's context; the least among equals.
 
-    Rounds stop while a context is still under half a window, so that many windows share an anchor.
+    Rounds stop while a context is still under half a window, so that many windows share an anchor. To tell more of them
+    apart, every context is extended to the right until it is at most ``slack`` words shorter than a window.
     """
+    least = 1 if slack is None else window - slack
+    openings = gram_hashes(words, least) if least > 1 else words
     rounds = min(max(window.bit_length() - 3, 1), 2**LEVEL_BITS - 1)
     n_windows = len(words) - window + 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)])
     # Row k holds offers to 2**k consecutive windows; any range of windows is two such offers.
     offers = np.full((window.bit_length(), n_windows), NO_ANCHOR)
     for level, (names, starts, ends) in enumerate(parses(words, rounds)):
+        ends = np.maximum(ends, starts + least)
         first, beyond = np.maximum(ends - window, 0), np.minimum(starts + 1, n_windows)
         inside = np.flatnonzero(first < beyond)
         first, beyond = first[inside], beyond[inside]
-        hashes = mix(mix(names[inside]) + sums[ends[inside]] - sums[starts[inside]])
+        hashes = mix(mix(names[inside]) + GOLDEN * openings[starts[inside]] + sums[ends[inside]] - sums[starts[inside]])
         anchors = hashes >> np.uint64(LEVEL_BITS) | np.uint64((rounds - level) << (64 - LEVEL_BITS))
         row = np.frexp(beyond - first)[1].astype(np.int64) - 1
         np.minimum.at(offers.ravel(), row * n_windows + first, anchors)
@@ -138,10 +142,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, keep: Sequence[str]
     (words with the white space after them) and the ``kept`` text, which is otherwise untouched.
 
     A null text is empty. Rows equal in id and text are one document that is listed twice and does not repeat
-    itself; rows that share only an id, null included, are separate documents.
+    itself; rows that share only an id, null included, are separate documents. A long text is searched whole, and an
+    empty table gives no rows. Kept columns may have any name, but give way to a result column that has the same.
     """
+    docs, kept = set_aside(docs, keep)
     anchoring = Anchoring(window, of_words=True, slack=window - 1, anchors=window_anchors)
-    corpus = Corpus.of(docs, keep)
+    corpus = Corpus.of(docs, list(kept))
     marked = corpus.with_spans(corpus.repeats(anchoring, Comparison(partial(_repeated_windows, window=window))))
     added = f"n_words long, n_removed long, removed {SPANS}, kept string"
-    return map_texts(marked, _remove, schema_of(marked, ["doc_id", *keep], added))
+    return put_back(map_texts(marked, _remove, schema_of(marked, ["doc_id", *kept], added)), kept)

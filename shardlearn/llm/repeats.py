@@ -52,7 +52,7 @@ class Anchoring:
     window: int
     of_words: bool
     slack: int
-    anchors: Callable[[np.ndarray, int], np.ndarray]
+    anchors: Callable[[np.ndarray, int, int], np.ndarray]
 
     def __post_init__(self) -> None:
         if self.window < 1:
@@ -60,14 +60,13 @@ class Anchoring:
 
     def narrowed(self) -> Anchoring:
         """Anchors that tell more windows apart."""
-        slack = self.slack // NARROWING
-        return replace(self, slack=slack, anchors=partial(minimizers, slack=slack))
+        return replace(self, slack=self.slack // NARROWING)
 
     def stretches(self, texts: Texts) -> tuple[np.ndarray, Spans, list[bool]]:
         """The anchor and the bytes of each stretch, and whether it may be periodic. No piece is two windows long."""
         words = texts.words() if self.of_words else None
         units, bounds = (texts.hash(words), texts.bounds(words)) if words else texts
-        anchors = per_window(units, self.window, self.anchors)
+        anchors = per_window(units, self.window, partial(self.anchors, slack=self.slack))
         first = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, bounds[bounds < len(anchors)])
         text_ends = bounds[np.searchsorted(bounds, first, "right")]
         beyond = np.minimum(np.append(first, len(anchors))[1:], text_ends - self.window + 1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shardlearn.functions.arrow import Columns, columns_of
-from shardlearn.llm.corpus import map_texts, stored
+from shardlearn.llm.corpus import map_texts, put_back, set_aside, stored
 from shardlearn.llm.repeats import SPANS, Anchoring, Comparison, Corpus, covered, minimizers, span_lists
 from shardlearn.llm.text import Spans, Texts, gram_hashes, owners, per_window, ranges
 from shardlearn.plans.skew import salted_join
@@ -116,8 +116,7 @@ def _occurrences_of_repeats(pieces: Texts, repeated: np.ndarray, min_bytes: int)
 
 
 def _anchoring(min_bytes: int) -> Anchoring:
-    slack = 3 * min_bytes // 4
-    return Anchoring(min_bytes, of_words=False, slack=slack, anchors=partial(minimizers, slack=slack))
+    return Anchoring(min_bytes, of_words=False, slack=3 * min_bytes // 4, anchors=minimizers)
 
 
 def _chains(found: DataFrame) -> DataFrame:
@@ -216,10 +215,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, keep: Sequence[
     binary, since a repeat may end inside a character.
 
     A null text is empty. Rows equal in id and text are one document that is listed twice and does not repeat
-    itself; rows that share only an id, null included, are separate documents.
+    itself; rows that share only an id, null included, are separate documents. A long text is searched whole, and an
+    empty table gives no rows. Kept columns may have any name, but give way to a result column that has the same.
     """
-    corpus = Corpus.of(docs, keep)
+    docs, kept = set_aside(docs, keep)
+    corpus = Corpus.of(docs, list(kept))
     comparison = Comparison(partial(_covered_by_repeats, min_bytes=min_bytes))
     marked = corpus.with_spans(corpus.repeats(_anchoring(min_bytes), comparison))
     added = f"n_bytes long, n_removed long, removed {SPANS}, kept binary"
-    return map_texts(marked, _remove, schema_of(marked, ["doc_id", *keep], added))
+    return put_back(map_texts(marked, _remove, schema_of(marked, ["doc_id", *kept], added)), kept)

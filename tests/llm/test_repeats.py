@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
 from shardlearn.llm import recompression, suffix_array
@@ -102,6 +103,12 @@ def test_copies_of_a_row_add_no_spans_to_their_document(spark):
     assert [row.spans for row in marked.collect()] == [[(0, 4)]] * 50
 
 
+@pytest.mark.parametrize("remove", [recompression.remove_repeated_words, suffix_array.remove_repeated_bytes])
+def test_kept_columns_may_have_any_name(spark, remove):
+    (row,) = remove(documents(spark, [(1, "text")]), keep=["doc", "spans", "kept", "doc_id"]).collect()
+    assert row[:3] == (1, "clash", "clash") and len(row) == 7 and row.kept in ("text", b"text")
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     assert_words_removed(spark, rows, 35)
@@ -113,8 +120,10 @@ def test_nothing_to_compare(spark, rows):
 def test_an_anchor_depends_on_its_window_alone(data, window, n_kinds):
     drawn = data.draw(st.lists(st.integers(1, n_kinds), min_size=window, max_size=window + 40))
     words = mix(mix(np.array(drawn, np.uint64)))
-    alone = [recompression.window_anchors(words[at : at + window], window)[0] for at in range(len(words) - window + 1)]
-    assert recompression.window_anchors(words, window).tolist() == alone
+    windows, slack = sliding_window_view(words, window), data.draw(st.integers(0, window - 1))
+    alone = [recompression.window_anchors(own, window, slack)[0] for own in windows]
+    assert recompression.window_anchors(words, window, slack).tolist() == alone
+    assert len(set(recompression.window_anchors(words, window, 0))) == len(set(map(tuple, windows)))
 
 
 def test_ordinary_windows_are_anchored_by_few_symbols_of_the_last_round():
