@@ -12,13 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import Columns
 from shardlearn.llm.prefix_scan import maxima_before, sums_before
 from shardlearn.llm.token_files import read_numbers
 from shardlearn.plans.limits import partition_count
+from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import checkpoint
 from shardlearn.plans.tasks import map_batches, schema_of
 
@@ -67,7 +68,8 @@ def count_tokens(
     searched = checkpoint(map_batches(blocks.repartition(partition_count(blocks), *order), search, schema))
     placed = sums_before(searched, order, base="size", docs_before=F.size("ends"))
     stitched = maxima_before(placed, order, open_since=F.expr("base + try_element_at(ends, -1)"))
-    in_files = stitched.withColumn("docs_before_file", F.min("docs_before").over(Window.partitionBy("path")))
+    file_starts = placed.groupBy("path").agg(F.min("docs_before").alias("docs_before_file"))
+    in_files = Lookup(file_starts, ["path"]).join(stitched)
     bounds = "transform(ends, (end, i) -> struct(if(i = 0, open_since, base + get(ends, i - 1)) AS start, end))"
     return in_files.select("*", F.posexplode(F.expr(bounds)).alias("i", "doc")).selectExpr(
         "docs_before + i AS position",

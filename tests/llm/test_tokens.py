@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
+from shardlearn import session
 from shardlearn.llm import packing, separator_scan, token_files, tokenizing
 from shardlearn.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
@@ -119,6 +120,41 @@ def test_packing_keeps_every_id_once(spark, fill_gaps):
     assert padded == {number: ids + [7] * (128 - len(ids)) for number, ids in filled.items()}
 
 
+def test_packing_equals_a_plain_online_run(spark):
+    def sum_of_squares(fills):
+        return sum(count**2 for count in Counter(fill for fill in fills if 0 < fill < 64).values())
+
+    rows, fills, expected = [(n, prose(n, 1 + 7 * n % 40)) for n in range(150)], [], []
+    for doc_id, text in rows:
+        n_tokens = len(ids_of(WORD_LEVEL, text))
+        for start in range(0, n_tokens, 64):
+            size, fills = min(64, n_tokens - start), [*filter(None, fills), 0]
+            options = [(fills[:at] + [fill + size] + fills[at + 1 :], fill) for at, fill in enumerate(fills)]
+            fitting = [option for option in options if option[1] + size <= 64]
+            fills, level = min(fitting, key=lambda option: (sum_of_squares(option[0]), -option[1]))
+            expected.append((doc_id, start, size, level))
+    packed = packing.pack(documents(spark, rows), Encoder(tokenizer_path(WORD_LEVEL), 2), 64, fill_gaps=False)
+    assert sorted(packed["doc_id", "start", "length", "offset"].collect()) == expected
+
+
+def test_a_very_long_text_is_packed_exported_and_counted_whole(spark, tmp_path):
+    text, using = prose("long", 1000) * 400, Encoder(tokenizer_path(BYTE_LEVEL), 2)
+    docs, ids = documents(spark, [(1, text)]), ids_of(BYTE_LEVEL, text)
+    assert unpacked(b"".join(piece.ids for piece in sorted(packing.pack(docs, using).collect()))) == ids
+    token_files.write_token_files(docs, str(tmp_path), using)
+    assert unpacked(token_files.read_token_files(spark, str(tmp_path)).first().ids) == ids
+    counts = separator_scan.count_tokens(spark, str(tmp_path), 2, block_tokens=2**16)
+    assert [row.n_tokens for row in counts.collect()] == [len(ids)]
+
+
+def test_the_documents_of_one_file_stay_spread_over_tasks(spark, tmp_path):
+    np.tile(np.array([1, 9], "<u2"), 4000).tofile(tmp_path / "only.bin")
+    with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        counts = separator_scan.count_tokens(spark, str(tmp_path), 9, block_tokens=100)
+        positions, tasks = zip(*counts.selectExpr("position_in_file", "spark_partition_id()").collect())
+    assert sorted(positions) == list(range(4000)) and len(set(tasks)) > 1
+
+
 def test_packing_ignores_the_partitioning(spark):
     docs, using = documents(spark, ROWS), Encoder(tokenizer_path(WORD_LEVEL), 1)
     first, second = (packing.pack(docs.repartition(n), using, 64, shard_chunks=100).collect() for n in (3, 7))
