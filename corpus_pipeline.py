@@ -2,8 +2,12 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the data folder, which holds the
 tables ``labels`` and ``benchmark``. All but the last return the columns of ``documents`` and drop any others. Every
-stage leaves out rows without a ``doc_id``, treats a null text as an empty one, carries other nulls along, and turns an
-empty table into an empty table. Repeated rows are judged alike, and the near-duplicate stage keeps one of them.
+stage leaves out rows without a ``doc_id``, treats a null text as an empty one, carries other nulls along, reads a long
+text whole, and turns an empty table into an empty table. Repeated rows are judged alike, and the near-duplicate stage
+keeps one of them.
+
+A benchmark item of 35 words or more that has leaked into two documents is a repeated passage. It is cut out before the
+decontamination stage, which then keeps what is left of those documents.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from shardlearn.llm import decontamination, packing, recompression, simhash, toxicity
 from shardlearn.llm.corpus import CATEGORIES, read_judgements, read_table
 from shardlearn.llm.tokenizing import Encoder, tokenizer_path
+from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import Output
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,9 +40,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group; of several rows with that id, the greatest."""
     docs = _documents(docs)
-    firsts = simhash.near_duplicates(docs, shingle_words=3, radius=2).filter("doc_id = component_id").select("doc_id")
-    single = docs.groupBy("doc_id").agg(F.max(F.struct(*COLUMNS[1:])).alias("row"))
-    return single.join(firsts, "doc_id", "left_semi").select("doc_id", "row.*")
+    by_id = simhash.near_duplicates(docs, shingle_words=3, radius=2).groupBy("doc_id")
+    verdicts = by_id.agg(F.expr("max(doc_id = component_id) AS is_first"), F.count("*").alias("n_rows"))
+    affected = Lookup(verdicts.filter("NOT is_first OR n_rows > 1").drop("n_rows"), ["doc_id"])
+    repeated = Lookup(affected.table.filter("is_first"), ["doc_id"]).join(docs, "left_semi")
+    single = repeated.groupBy("doc_id").agg(F.max(F.struct(*COLUMNS[1:])).alias("row"))
+    return affected.join(docs, "left_anti").union(single.select("doc_id", "row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that hold a verbatim or edited copy of a benchmark item."""
     docs = _documents(docs)
     copies = decontamination.find_copies(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    return Lookup(copies.select("doc_id").distinct(), ["doc_id"]).join(docs, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
