@@ -95,9 +95,11 @@ class MultiIndex:
         made by turning sampled vectors that far: towards noise, towards any other vector, and towards a close one. The
         last two stay within the directions that the data has, along which cell borders lie much closer together.
         """
-        index = cls(*(_codebook(half, n_codes) for half in np.array_split(sample, 2, axis=1)))
+        # The vectors that the codes are fitted to lie closer to them than the table's do, so others are turned.
+        learned, held_out = np.split(sample, [len(sample) - min(len(sample) // 4, CALIBRATION_PAIRS)])
+        index = cls(*(_codebook(half, n_codes) for half in np.array_split(learned, 2, axis=1)))
         generator = np.random.default_rng(0)
-        origins, others = (generator.choice(sample, CALIBRATION_PAIRS) for _ in range(2))
+        origins, others = (generator.choice(held_out if len(held_out) else sample, CALIBRATION_PAIRS) for _ in range(2))
         cosines = (block @ others.T for block in _blocks(origins))
         closest = np.concatenate([np.where(block < threshold, block, -1).argmax(axis=1) for block in cosines])
         needs = []
