@@ -39,7 +39,7 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 # The sample's threshold is this share of the one that its size would suggest, so that it misses less.
 LOWERING = 0.8
 BITS_PER_PROPOSAL, MOST_FILTER_BITS = 16, 2**27
-PORTION_BYTES = 2**22
+PORTION_BYTES = 2**21
 # Phrases are shuffled in buckets, one for this much text, and a task adds up one bucket at a time.
 BUCKET_BYTES = 2**22
 PACKED = "lang string, bucket long, phrases binary, counts binary"
@@ -116,21 +116,27 @@ class _Pass:
     proposals: Proposals | None = None
     earlier: Proposals | None = None
 
-    def _pack(self, lines: pa.Array, counts: np.ndarray, names: np.ndarray) -> Columns:
-        """A row per bucket, which costs the shuffle far less than a row per phrase."""
-        buckets = (names % self.n_buckets).view(np.int64)
-        order = np.argsort(buckets)
-        edges = np.flatnonzero(np.diff(buckets[order], prepend=-1, append=self.n_buckets))
-        data, offsets = Texts.of(lines.take(order))
+    def _tally(self, words: _Words, n_words: int, starts: np.ndarray, names: np.ndarray) -> Columns:
+        """The counts of the phrases at ``starts``, in a row per bucket, which shuffles far faster than one per phrase.
+
+        Sorting by name brings equal phrases together, and their spellings decide whether they are equal.
+        """
+        ordered = np.sort(names[starts] >> 32 << 32 | starts.view(np.uint64))
+        lines = words.lines((ordered & 0xFFFFFFFF).view(np.int64), n_words)
+        firsts = np.flatnonzero(np.append(True, to_vector(pc.not_equal(lines[1:], lines[:-1]))))
+        counts = np.diff(firsts, append=len(lines)).astype(np.uint32)
+        buckets = ((ordered[firsts] >> 32) * self.n_buckets >> 32).view(np.int64)
+        edges = np.flatnonzero(np.diff(buckets, prepend=-1, append=self.n_buckets))
+        data, offsets = Texts.of(lines.take(firsts))
         return {
-            "bucket": buckets[order[edges[:-1]]],
+            "bucket": buckets[edges[:-1]],
             "phrases": Texts(data, offsets[edges]).to_arrow(pa.large_binary()),
-            "counts": Texts(counts[order].astype(np.uint32).view(np.uint8), 4 * edges).to_arrow(pa.large_binary()),
+            "counts": Texts(counts.view(np.uint8), 4 * edges).to_arrow(pa.large_binary()),
         }
 
     def _count_words(self, words: _Words) -> Iterator[Columns]:
         if self.earlier is None:
-            yield self._pack(pa.array([b" \n"]), np.array([len(words.names)]), np.zeros(1, np.uint64))
+            yield {"bucket": 0, "phrases": b" \n", "counts": np.uint32(len(words.names)).tobytes()}
         shorter = None
         for n_words, names in enumerate(words.phrase_names(self.max_words), 1):
             wanted = words.pieces[: len(names)] == words.pieces[n_words - 1 :]
@@ -140,10 +146,7 @@ class _Pass:
                 wanted &= n_words > 1 and ~self.earlier.admits(shorter)
             starts, shorter = np.flatnonzero(wanted), names
             if len(starts):
-                coded = words.lines(starts, n_words).dictionary_encode()
-                codes, distinct = to_vector(coded.indices), np.empty(len(coded.dictionary), np.uint64)
-                distinct[codes] = names[starts]
-                yield self._pack(coded.dictionary, np.bincount(codes), distinct)
+                yield self._tally(words, n_words, starts, names)
 
     def count(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in portions(batch, size=PORTION_BYTES):
@@ -201,7 +204,9 @@ def mine(docs: DataFrame, min_count: int, max_words: int, *, sample_share: float
     extensible = F.col("n_words").between(1, max_words - 1)
 
     lowered = max(math.floor(LOWERING * sample_share * min_count), 1)
-    proposed = _run(sample, _Pass(max_words, int(sample_share * n_buckets) + 1), lowered).filter(extensible)
+    # A phrase of full length is counted alike as a proposal and on the border, so the sample need not tell which it is.
+    proposing = _Pass(max_words - 1, int(sample_share * n_buckets) + 1)
+    proposed = _run(sample, proposing, lowered).filter(extensible)
     earlier, proposals = None, Proposals.with_room_for(max(proposed.count(), 1024)).adding(proposed)
     found = []
     for number in count(1):
