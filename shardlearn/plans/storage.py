@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from shardlearn.plans.limits import is_single_machine
 
+ABSURD_BYTES = 2**256
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -35,8 +37,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, in the shared folder."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    saved = frame.checkpoint()
+    if int(saved._jdf.queryExecution().logical().stats().sizeInBytes()) <= ABSURD_BYTES:
+        return saved
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop the number would soon have
+    # millions of digits and stall the planner, so the rows are wrapped anew without it.
+    return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.rdd(), saved._jdf.schema()), spark)
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
