@@ -115,6 +115,7 @@ class _SvmParams(_Classifying):
     coef0 = param("coef0", "the offset of a polynomial or sigmoid kernel", TypeConverters.toFloat)
     cost = param("cost", "the cost of each unit by which a row falls short of the margin", TypeConverters.toFloat)
     decisionsCol = param("decisionsCol", "the output column of the decision values", TypeConverters.toString)
+    maxError = param("maxError", "if set, radial decisions skip distant vectors within this", TypeConverters.toFloat)
     DEFAULTS = {"kernel": "rbf", "gamma": 2.0, "degree": 1, "coef0": 0.0, "cost": 1.0, "decisionsCol": "decisions"}
 
 
@@ -125,7 +126,8 @@ class SvmModel(_ClassifyingModel, _SvmParams):
 
     def _score(self, rows: DataFrame) -> DataFrame:
         named = {"decisions": self.getOrDefault("decisionsCol"), "prediction": self.getPredictionCol()}
-        voted = multiclass.vote(rows, self.tables["terms"], self._keys())
+        max_error = self.getOrDefault("maxError") if self.isDefined("maxError") else None
+        voted = multiclass.vote(rows, self.tables["terms"], self._keys(), max_error)
         return voted.select("row_id", *[F.col(own).alias(name) for own, name in named.items()])
 
 

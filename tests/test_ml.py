@@ -44,6 +44,8 @@ def test_support_vector_machines(tables, reloaded):
     model = reloaded(catalogue.train(), SvmClassifier(keyCols=DATASET, idCol="row_id"))
     scored = to_pandas(model.transform(catalogue.test()), "row_id")
     assert list(scored.prediction) == list(tables.run(svm.svm_fit_multiclass, "instance_id").prediction)
+    near = to_pandas(model.stages[0].setParams(maxError=0.01).transform(catalogue.test()), "row_id")
+    np.testing.assert_allclose(np.concatenate(near.decisions), np.concatenate(scored.decisions), rtol=0, atol=0.01)
 
 
 def test_hopfield_templates(tables, reloaded):
