@@ -33,7 +33,7 @@ def checksum(ids):
     return zlib.crc32(b"".join(each.to_bytes(4, "little") for each in ids))
 
 
-@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.embedding_dedup])
+@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.embedding_dedup, jobs.phrase_collocations])
 def test_job_matches_its_sql(spark, job):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -125,6 +125,19 @@ def test_stages_catch_planted_documents_and_leave_odd_ones_alone(spark):
     }
 
 
+def test_odd_rows_pass_a_trained_filter_and_are_packed(spark):
+    rows = [(-1 - n, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, prose("long", 50_000)])]
+    odd = table(spark, SCHEMAS["documents"], [*rows, rows[3], (None, "no id", None, None, None)])
+    docs = read_table(spark, tables_folder(), "documents").union(odd).selectExpr("*", "1 AS probability", "1 AS ids")
+    civil = corpus_pipeline.drop_toxic(spark, docs, tables_folder())
+    assert civil.filter("doc_id >= 0").count() < docs.filter("doc_id >= 0").count()
+    assert Counter(civil.filter("doc_id < 0").collect()) == Counter([*rows, rows[3]])
+    pieces = corpus_pipeline.pack_sequences(spark, docs.filter("doc_id < 0 OR doc_id IS NULL"), tables_folder())
+    ids = encoded("word_bpe_49k.json", {row[0]: row[1] or "" for row in rows}, 1)
+    expected = {doc_id: len(own) * (2 if doc_id == rows[3][0] else 1) for doc_id, own in ids.items()}
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_without_documents(spark, name, stage):
     assert stage(spark, table(spark, SCHEMAS["documents"], []), tables_folder()).collect() == []
