@@ -187,20 +187,21 @@ def knn_digit_predict(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
     return predicted.selectExpr("row_id AS image_id", "label", "prediction", "nearest_id")
 
 
-def knn_digit_outliers(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def knn_digit_outliers(spark: SparkSession, data_dir: str, *, k: int = 10, output: str | None = None) -> DataFrame:
     """Measure how far each test digit lies from its exactly nearest training images, to find those unlike any of them.
 
-    ``n_agreeing`` of the neighbours have its label. ``n_skipped`` training images were ruled out by their sketches
-    alone, without a distance over all pixels.
+    ``n_agreeing`` of the neighbours have its label. Writes ``outliers``, which also has ``n_skipped``: the training
+    images that were ruled out by their sketches alone, without a distance over all pixels.
     """
     train, test = inputs.digit_vectors(spark, data_dir)
     nearest = neighbors.first_neighbors(neighbors.filtered_knn_join(test, train, SHAPE, k), k)
-    return nearest.groupBy(F.col("row_id").alias("image_id"), "label").agg(
+    measured = nearest.groupBy(F.col("row_id").alias("image_id"), "label").agg(
         F.min("distance").alias("nearest_distance"),
         F.max("distance").alias("kth_distance"),
         F.expr("count_if(neighbor_label = label)").alias("n_agreeing"),
         F.max("n_skipped").alias("n_skipped"),
     )
+    return Output(spark, output).write("outliers", measured).drop("n_skipped")
 
 
 def knn_join_approx(

@@ -1,15 +1,6 @@
-WITH digits AS MATERIALIZED (
-    SELECT image_id, split, height, width, label, pixels::DOUBLE[] AS pixels FROM ${usable_digits}
-), distances AS MATERIALIZED (
-    SELECT q.image_id, q.label, t.image_id AS neighbor_id, t.label AS neighbor_label,
-           list_distance(q.pixels, t.pixels) AS distance
-    FROM (FROM digits WHERE split = 'test') q JOIN (FROM digits WHERE split = 'train') t USING (height, width)
-), nearest AS (
-    SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY distance, neighbor_id) AS place
-    FROM distances
-    QUALIFY place <= 10 AND count(*) OVER (PARTITION BY image_id) >= 10
-), tallied AS (
-    SELECT *, row_number() OVER (PARTITION BY image_id, neighbor_label ORDER BY place) AS n_votes FROM nearest
+WITH tallied AS (
+    SELECT *, row_number() OVER (PARTITION BY image_id, neighbor_label ORDER BY place) AS n_votes
+    FROM ${digit_neighbors}
 )
 SELECT image_id, label, first(neighbor_label ORDER BY n_votes DESC, place) AS prediction,
        arg_min(neighbor_id, place) AS nearest_id

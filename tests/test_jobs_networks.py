@@ -50,6 +50,15 @@ def test_cascade_score(tables, stored, tmp_path):
     assert reported == every_id - {row.network_id for row in stored}
 
 
+def test_linear_score(tables, stored):
+    result = tables.run(networks.linear_score, ["network_id", "instance_id"])
+    instances, expected = dict(list(tables.view("shaped_instances", "instance_id").groupby("dataset_id"))), []
+    for row in stored:
+        if not len(row.hidden_units) and row.dataset_id in instances:
+            expected.extend(Cascade([], row.output_units).forward(np.stack(instances[row.dataset_id].features))[1])
+    np.testing.assert_allclose(np.concatenate(result.probabilities), np.concatenate(expected), atol=1e-12)
+
+
 def test_network_evaluate(tables, stored):
     instances, expected = tables.view("usable_instances", "instance_id"), []
     for row in stored:

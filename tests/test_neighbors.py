@@ -112,13 +112,15 @@ def test_approximate_search_finds_nearly_all_neighbours_at_their_true_distance(t
     assert (true <= np.sort(distances)[:, [9]]).mean() >= 0.95
 
 
-def test_digits_get_their_exact_neighbours_though_most_distances_are_skipped(tables):
+def test_digits_get_their_exact_neighbours_though_most_distances_are_skipped(tables, tmp_path):
     digits = tables.view("usable_digits", "image_id")
     test, train = (digits[digits.split == split] for split in ("test", "train"))
     indices, distances = brute_force.nearest(*(np.stack(rows.pixels).astype(float) for rows in (test, train)), 10)
     labels = train.label.to_numpy()[indices]
     with limits(tables.spark, len(train) // 2 + 1):
-        predicted, outliers = (tables.run(job, "image_id") for job in (knn_digit_predict, knn_digit_outliers))
+        predicted = tables.run(knn_digit_predict, "image_id")
+        knn_digit_outliers(tables.spark, tables.folder, output=str(tmp_path))
+    outliers = to_pandas(tables.spark.read.parquet(f"{tmp_path}/outliers"), "image_id")
     assert list(predicted.prediction) == list(map(brute_force.first_to_top_count, labels))
     assert list(predicted.nearest_id) == list(train.image_id.to_numpy()[indices[:, 0]])
     np.testing.assert_array_equal(outliers[["nearest_distance", "kth_distance"]], distances[:, [0, -1]])
