@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardlearn.functions.arrow import Columns, first_value, to_vector
+from shardlearn.functions.arrow import Columns, columns_of, first_value, to_vector
 from shardlearn.llm.corpus import broadcast, portions, stored
-from shardlearn.llm.text import Spans, Texts, mix, offsets_of
+from shardlearn.llm.text import Texts, mix, offsets_of
+from shardlearn.plans.limits import partition_count
 from shardlearn.plans.skew import spread
 from shardlearn.plans.tasks import map_batches, stream_groups
 
@@ -40,18 +41,20 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 LOWERING = 0.8
 BITS_PER_PROPOSAL, MOST_FILTER_BITS = 16, 2**27
 PORTION_BYTES = 2**21
-# Phrases are shuffled in buckets, one for this much text, and a task adds up one bucket at a time.
-BUCKET_BYTES = 2**22
-PACKED = "lang string, bucket long, phrases binary, counts binary"
+# Phrases are shuffled in packets, which is far faster than a row for each. What a task holds at a time is cut into a
+# fixed number of packets, so these are as full in a large corpus as in a small one.
+PACKET, FAN_OUT_BITS = "lang string, bucket long, lines binary, counts binary", 8
+BUCKET_BYTES = 2**23
 FREQUENT = "lang string, phrase binary, n_words int, n long, name long"
 
 
 class _Words(NamedTuple):
-    """The words of texts in one language: ``spellings``, hashed ``names``, and the number of each one's ``piece``."""
+    """The ``spellings``, hashed ``names`` and numbered ``pieces`` of one language's words; each text's ``bounds``."""
 
     spellings: pa.Array
     names: np.ndarray
     pieces: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def of(cls, column: pa.Array, lang: str) -> _Words:
@@ -63,7 +66,8 @@ class _Words(NamedTuple):
         firsts = np.searchsorted(words.starts, np.concatenate([np.flatnonzero(kinds == 2), offsets]))
         pieces = np.bincount(firsts, minlength=len(words.starts) + 1)[:-1].cumsum()
         spellings = Texts(texts.data[kinds == 0], offsets_of(words.ends - words.starts)).to_arrow(pa.large_binary())
-        return cls(spellings, texts.hash(words) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode())), pieces)
+        names = texts.hash(words) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+        return cls(spellings, names, pieces, texts.bounds(words))
 
     def phrase_names(self, max_words: int) -> Iterator[np.ndarray]:
         """For one word, two and so on, the hash of the phrase at each word, whether or not it stays in its piece."""
@@ -107,36 +111,37 @@ class Proposals(NamedTuple):
         return proposed[:-1] & proposed[1:]
 
 
+def _packets(lines: pa.Array, counts: np.ndarray, names: np.ndarray, n_bits: int) -> Columns:
+    """Phrases in the order of their ``names`` as one row for each bucket, which is the first ``n_bits`` of a name."""
+    buckets = (names >> 64 - n_bits).view(np.int64)
+    edges, (data, offsets) = np.flatnonzero(np.diff(buckets, prepend=-1, append=2**n_bits)), Texts.of(lines)
+    return {
+        "bucket": buckets[edges[:-1]],
+        "lines": Texts(data, offsets[edges]).to_arrow(pa.large_binary()),
+        "counts": Texts(counts.view(np.uint8), counts.itemsize * edges).to_arrow(pa.large_binary()),
+    }
+
+
+def _tally(words: _Words, n_words: int, starts: np.ndarray, names: np.ndarray) -> Columns:
+    """Packets of the phrases at ``starts``. Their names bring equal ones together, and their spellings confirm it."""
+    ordered = np.sort(names[starts] >> 32 << 32 | starts.view(np.uint64))
+    lines = words.lines((ordered & 0xFFFFFFFF).view(np.int64), n_words)
+    firsts = np.flatnonzero(np.append(True, to_vector(pc.not_equal(lines[1:], lines[:-1]))))
+    counts = np.diff(firsts, append=len(lines)).astype(np.int32)
+    return _packets(lines.take(firsts), counts, ordered[firsts], FAN_OUT_BITS)
+
+
 @dataclass(frozen=True)
 class _Pass:
     """Counts the phrases that ``proposals`` admit, or all, except those that the ``earlier`` proposals admitted."""
 
     max_words: int
-    n_buckets: int
     proposals: Proposals | None = None
     earlier: Proposals | None = None
 
-    def _tally(self, words: _Words, n_words: int, starts: np.ndarray, names: np.ndarray) -> Columns:
-        """The counts of the phrases at ``starts``, in a row per bucket, which shuffles far faster than one per phrase.
-
-        Sorting by name brings equal phrases together, and their spellings decide whether they are equal.
-        """
-        ordered = np.sort(names[starts] >> 32 << 32 | starts.view(np.uint64))
-        lines = words.lines((ordered & 0xFFFFFFFF).view(np.int64), n_words)
-        firsts = np.flatnonzero(np.append(True, to_vector(pc.not_equal(lines[1:], lines[:-1]))))
-        counts = np.diff(firsts, append=len(lines)).astype(np.uint32)
-        buckets = ((ordered[firsts] >> 32) * self.n_buckets >> 32).view(np.int64)
-        edges = np.flatnonzero(np.diff(buckets, prepend=-1, append=self.n_buckets))
-        data, offsets = Texts.of(lines.take(firsts))
-        return {
-            "bucket": buckets[edges[:-1]],
-            "phrases": Texts(data, offsets[edges]).to_arrow(pa.large_binary()),
-            "counts": Texts(counts.view(np.uint8), 4 * edges).to_arrow(pa.large_binary()),
-        }
-
     def _count_words(self, words: _Words) -> Iterator[Columns]:
         if self.earlier is None:
-            yield {"bucket": 0, "phrases": b" \n", "counts": np.uint32(len(words.names)).tobytes()}
+            yield {"bucket": 0, "lines": b" \n", "counts": np.int32(len(words.names)).tobytes()}
         shorter = None
         for n_words, names in enumerate(words.phrase_names(self.max_words), 1):
             wanted = words.pieces[: len(names)] == words.pieces[n_words - 1 :]
@@ -146,7 +151,7 @@ class _Pass:
                 wanted &= n_words > 1 and ~self.earlier.admits(shorter)
             starts, shorter = np.flatnonzero(wanted), names
             if len(starts):
-                yield self._tally(words, n_words, starts, names)
+                yield _tally(words, n_words, starts, names)
 
     def count(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in portions(batch, size=PORTION_BYTES):
@@ -155,31 +160,52 @@ class _Pass:
                 yield from (packed | {"lang": lang} for packed in self._count_words(words))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], min_count: int, max_words: int) -> Iterator[Columns]:
-    """The frequent phrases of one bucket of one language."""
-    totals = []
-    for batch in batches:
-        data, lang = Texts.of(batch["phrases"]).data, first_value(batch, "lang")
+def _totals(parts: list[pa.Table]) -> pa.Table:
+    together = pa.concat_tables(parts)
+    coded = together["line"].combine_chunks().dictionary_encode()
+    sums = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(sums, to_vector(coded.indices), to_vector(together["n"]))
+    return pa.table({"line": coded.dictionary, "n": sums})
+
+
+def _add_up(packets: Iterator[pa.RecordBatch], min_count: int) -> Iterator[Columns]:
+    """The phrases of one language's packets that reach ``min_count``. What is held is summed once it has doubled."""
+    held = []
+    for batch in packets:
+        data, counts, lang = Texts.of(batch["lines"]).data, Texts.of(batch["counts"]).data, first_value(batch, "lang")
         lines = Texts(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1)).to_arrow(pa.large_binary())
-        arrived = pa.table({"line": lines, "n": Texts.of(batch["counts"]).data.view(np.uint32).astype(np.int64)})
-        sums = pa.concat_tables([*totals, arrived]).group_by("line", use_threads=False).aggregate([("n", "sum")])
-        totals = [sums.rename_columns({"n_sum": "n"})]
-    frequent = totals[0].filter(pc.field("n") >= min_count)
+        if held and sum(part.num_rows for part in held) > 2 * held[0].num_rows:
+            held = [_totals(held)]
+        held.append(pa.table({"line": lines, "n": counts.view(f"i{len(counts) // len(lines)}").astype(np.int64)}))
+    totals = _totals(held)
+    frequent = totals.filter(to_vector(totals["n"]) >= min_count)
     if frequent.num_rows:
-        lines, words = Texts.of(frequent["line"]), _Words.of(frequent["line"], lang)
-        phrases = lines.cut(Spans(lines.offsets[:-1], lines.offsets[1:] - 2))
-        bounds = phrases.bounds(phrases.runs(phrases.data != ord(" ")))
-        lengths, own = np.diff(bounds), np.zeros(frequent.num_rows, np.int64)
-        for n_words, names in enumerate(words.phrase_names(max_words), 1):
-            own[lengths == n_words] = names[bounds[:-1][lengths == n_words]].view(np.int64)
-        yield {"phrase": phrases.to_arrow(pa.large_binary()), "n_words": lengths, "n": frequent["n"], "name": own}
-
-
-def _run(texts: DataFrame, counting: _Pass, min_count: int) -> DataFrame:
-    shared = broadcast(texts.sparkSession, counting)
-    packed = map_batches(texts, lambda batch: shared.value.count(batch), StructType.fromDDL(PACKED))
-    add_up = partial(_add_up, min_count=min_count, max_words=counting.max_words)
-    frequent = stored(stream_groups(packed, ["lang"], add_up, StructType.fromDDL(FREQUENT), piece="bucket"), "phrases")
+        words = _Words.of(frequent["line"], lang)
+        lengths, own = np.diff(words.bounds), np.zeros(frequent.num_rows, np.int64)
+        for n_words, names in enumerate(words.phrase_names(lengths.max()), 1):
+            own[lengths == n_words] = names[words.bounds[:-1][lengths == n_words]].view(np.int64)
+        phrases = pc.binary_slice(frequent["line"], 0, -2)
+        yield columns_of(frequent) | {"phrase": phrases, "n_words": lengths, "name": own}
+
+
+def _divide(packets: Iterator[pa.RecordBatch], n_bits: int) -> Iterator[Columns]:
+    """Sum some of a bucket's packets, and pack the result for the finer buckets of ``n_bits``."""
+    for totals in _add_up(packets, min_count=1):
+        order = np.argsort(names := totals["name"].view(np.uint64))
+        yield _packets(totals["line"].take(order), to_vector(totals["n"])[order], names[order], n_bits)
+
+
+def _run(texts: DataFrame, n_bytes: float, counting: _Pass, min_count: int) -> DataFrame:
+    """One pass. Its buckets are divided, a shuffle at a time, until each stands for ``BUCKET_BYTES`` of text."""
+    shared, schema, n_bits = broadcast(texts.sparkSession, counting), StructType.fromDDL(PACKET), FAN_OUT_BITS
+    packets = map_batches(texts, lambda batch: shared.value.count(batch), schema)
+    n_needed = math.ceil(n_bytes / BUCKET_BYTES)
+    while (n_lanes := math.ceil(n_needed / 2**n_bits)) > 1:
+        n_bits, dealt = n_bits + FAN_OUT_BITS, packets.withColumn("lane", F.pmod(F.xxhash64("lines"), F.lit(n_lanes)))
+        packets = stream_groups(dealt, ["lang", "bucket"], partial(_divide, n_bits=n_bits), schema, piece="lane")
+    packets = packets.withColumn("bucket", F.col("bucket") % max(4 * n_needed, partition_count(texts)))
+    add_up = partial(_add_up, min_count=min_count)
+    frequent = stored(stream_groups(packets, ["lang"], add_up, StructType.fromDDL(FREQUENT), piece="bucket"), "phrases")
     shared.unpersist()
     return frequent
 
@@ -199,18 +225,17 @@ def mine(docs: DataFrame, min_count: int, max_words: int, *, sample_share: float
         raise ValueError("min_count and max_words must be positive, and sample_share between 0 and 1")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
     texts = docs.select(lang, F.col("text").cast("binary"))
-    n_buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sample, texts = spread(texts.sample(float(sample_share), seed=0), "text"), spread(texts, "text")
     extensible = F.col("n_words").between(1, max_words - 1)
 
     lowered = max(math.floor(LOWERING * sample_share * min_count), 1)
     # A phrase of full length is counted alike as a proposal and on the border, so the sample need not tell which it is.
-    proposing = _Pass(max_words - 1, int(sample_share * n_buckets) + 1)
-    proposed = _run(sample, proposing, lowered).filter(extensible)
+    proposed = _run(sample, sample_share * n_bytes, _Pass(max_words - 1), lowered).filter(extensible)
     earlier, proposals = None, Proposals.with_room_for(max(proposed.count(), 1024)).adding(proposed)
     found = []
     for number in count(1):
-        frequent = _run(texts, _Pass(max_words, n_buckets, proposals, earlier), min_count)
+        frequent = _run(texts, n_bytes, _Pass(max_words, proposals, earlier), min_count)
         found.append(frequent.selectExpr("lang", "string(phrase) AS phrase", "n_words", "n", f"{number} AS found_in"))
         earlier, proposals = proposals, proposals.adding(frequent.filter(extensible))
         if np.array_equal(proposals.cells, earlier.cells):

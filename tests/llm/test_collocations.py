@@ -65,6 +65,7 @@ def chatter(n_texts):
 def test_counts_are_exact_whatever_the_sample_proposes(spark, monkeypatch, share, bits, fails):
     monkeypatch.setattr(frequent_phrases, "MOST_FILTER_BITS", bits)
     monkeypatch.setattr(frequent_phrases, "BUCKET_BYTES", 5000)
+    monkeypatch.setattr(frequent_phrases, "FAN_OUT_BITS", 2)
     rows = chatter(400)
     found = frequent_phrases.mine(corpus(spark, rows), 3, 4, sample_share=share).collect()
     counts = count_phrases(rows, 4)
