@@ -17,6 +17,8 @@ from shardlearn.operators.svm.kernels import Kernel, SvmSettings
 
 TOLERANCE = 1e-5
 MIN_CURVATURE = 1e-12
+# A coefficient that misses its bound by this share of its size has reached it; otherwise it would count as free.
+ROUNDING = 1e-12
 WHOLE_MATRIX_ROWS = 1024
 CACHED_KERNEL_VALUES = 2**25
 
@@ -71,8 +73,8 @@ def improve(
         step = min(gains[down] / (2 * half_curvatures[down]), room_up, room_down)
         if coefs[up] + step == coefs[up] and step < min(room_up, room_down):
             raise ArithmeticError("the SVM's steps have become smaller than rounding; scale its features")
-        coefs[up] = highest[up] if step == room_up else coefs[up] + step
-        coefs[down] = lowest[down] if step == room_down else coefs[down] - step
+        coefs[up] = highest[up] if room_up - step <= ROUNDING * abs(coefs[up]) else coefs[up] + step
+        coefs[down] = lowest[down] if room_down - step <= ROUNDING * abs(coefs[down]) else coefs[down] - step
         residuals -= step * (up_row - kernel_row(down))
         falling[up] = rising[down] = 0
         rising[up] = 0 if coefs[up] < highest[up] else -np.inf
