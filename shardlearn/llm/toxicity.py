@@ -59,11 +59,15 @@ def _features(column: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[n
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """A fitted chain: its ``categories`` in order, the hashes of its terms, and one link per category."""
+    """A fitted chain: its ``categories`` in order, the hashes of its terms, and one link per category.
+
+    A text whose shape lies outside the ``shape_range`` of the examples counts as one at its edge.
+    """
 
     categories: tuple[str, ...]
     vocabulary: np.ndarray
     links: list[Link]
+    shape_range: tuple[np.ndarray, np.ndarray]
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``doc_id``, the columns to ``keep`` and the struct ``probability``, with a field for each category.
@@ -77,7 +81,7 @@ class ToxicityChain:
         def score(batch: pa.RecordBatch) -> Columns:
             chain = shared.value
             _, terms, shape = _features(batch["text"], chain.vocabulary)
-            predicted = predict_chain(chain.links, terms, shape) * (shape[:, :1] > 0)
+            predicted = predict_chain(chain.links, terms, shape.clip(*chain.shape_range)) * (shape[:, :1] > 0)
             return columns_of(batch) | {"probability": pa.StructArray.from_arrays(list(predicted.T), chain.categories)}
 
         texts, fields = texts_of(docs, list(kept)), ", ".join(f"`{name}`: double" for name in self.categories)
@@ -146,4 +150,5 @@ def fit(
     terms = Sparse(*map(to_vector, entries), (sample.num_rows, len(vocabulary)))
     shape = to_vector(pc.list_flatten(sample["shape"])).reshape(-1, N_SHAPE_FEATURES)
     links = fit_chain(terms, shape, [to_vector(sample[name]) for name in names], to_vector(sample["key"]) % n_folds)
-    return ToxicityChain(tuple(categories), vocabulary, links)
+    shape_range = shape.min(axis=0, initial=shape.max(initial=0)), shape.max(axis=0, initial=0)
+    return ToxicityChain(tuple(categories), vocabulary, links, shape_range)
