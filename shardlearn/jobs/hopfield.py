@@ -307,7 +307,7 @@ def hopfield_collection_restore(
         blanked = images.mask_right(F.col("original"), F.lit(resolution), ratio)
         masked_images = out.write("masked_images", stored.withColumn("masked", blanked))
 
-    states = inputs.given(spark, masked_images).withColumn("row_id", F.col("file_id"))
+    states = inputs.given(spark, masked_images)
     recalled = hopfield_tiles.recall(states, "masked", hopfield_tiles.load(spark, weights or out.path("weights")))
     original = F.col("original") if "original" in states.columns else F.lit(None).cast("string")
     stages = {"n_wrong_before": "masked", "n_wrong_first": "first_state", "n_wrong_after": "recalled"}
