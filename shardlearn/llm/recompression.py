@@ -83,7 +83,7 @@ def window_anchors(words: np.ndarray, window: int, slack: int | None = None) ->
     apart, every context is extended to the right until it is at most ``slack`` words shorter than a window.
     """
     least = 1 if slack is None else window - slack
-    openings = gram_hashes(words, least) if least > 1 else words
+    openings = gram_hashes(words, least) if least > 1 else np.zeros_like(words)
     rounds = min(max(window.bit_length() - 3, 1), 2**LEVEL_BITS - 1)
     n_windows = len(words) - window + 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)])
