@@ -104,7 +104,10 @@ def map_texts(
     """Apply ``function`` to portions of about ``size`` bytes of ``text``, without a shuffle."""
 
     def apply(batch: pa.RecordBatch) -> Iterable[Columns]:
-        return map(function, portions(batch, size=size))
+        yield from map(function, portions(batch, size=size))
+        # Workers outlive their tasks, and would each hold on to the most memory that any stage has needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return map_batches(rows, apply, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
