@@ -8,6 +8,8 @@ keeps one of them.
 
 A benchmark item of 35 words or more that has leaked into two documents is a repeated passage. It is cut out before the
 decontamination stage, which then keeps what is left of those documents.
+
+The stages set the size of Arrow batches on the session, unless it has one of its own.
 """
 
 from __future__ import annotations
@@ -24,9 +26,13 @@ from shardlearn.plans.storage import Output
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 TOXICITY_THRESHOLD = 0.5
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
+# An executor holds several copies of each batch of texts outside its heap, and Spark's default is 64 MiB.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    conf = docs.sparkSession.conf
+    conf.set(BATCH_SETTING, conf.get(BATCH_SETTING, BATCH_SIZE))
     return docs.select(*COLUMNS).filter(F.col("doc_id").isNotNull())
 
 
