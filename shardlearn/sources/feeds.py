@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shardlearn.functions.text import is_blank, space_separated_numbers
 from shardlearn.functions.vectors import all_finite, keep_positions
 from shardlearn.operators.encoding import encode_in_place
+from shardlearn.plans.limits import sorting_partitions
 from shardlearn.plans.ordering import id_block, number_rows
 from shardlearn.sources.files import parent_folder, read_lines
 
@@ -47,20 +48,25 @@ def read_feed_files(spark: SparkSession, folder: str, layout: FeedLayout = POWER
 def pair_lines(data: DataFrame, labels: DataFrame) -> DataFrame:
     """Align the non-blank lines of the two files by ``row_pos``. The shorter file's side is null at the end."""
     lines = data.withColumn("side", F.lit("data")).unionByName(labels.withColumn("side", F.lit("label")))
+    n_partitions = sorting_partitions(lines)
+    return side_by_side(number_lines(lines.filter(~is_blank(F.col("line"))), n_partitions), n_partitions)
+
+
+def number_lines(lines: DataFrame, n_partitions: int) -> DataFrame:
+    """Each distinct line with its ``row_pos`` among those of its ``feed_id`` and ``side``."""
     # Copies share a block, so one shuffle serves both to drop them and to number the lines.
-    blocked = lines.filter(~is_blank(F.col("line"))).withColumn("block", id_block("line_no"))
-    filled = blocked.repartition("feed_id", "side", "block").distinct()
-    return side_by_side(number_rows(filled, ["feed_id", "side"], "line_no", "row_pos", block=F.col("block")))
+    blocked = lines.withColumn("block", id_block("line_no")).repartition(n_partitions, "feed_id", "side", "block")
+    return number_rows(blocked.distinct(), ["feed_id", "side"], "line_no", "row_pos", block=F.col("block"))
 
 
-def side_by_side(numbered: DataFrame) -> DataFrame:
+def side_by_side(numbered: DataFrame, n_partitions: int) -> DataFrame:
     """One row per ``feed_id`` and ``row_pos`` from numbered lines whose ``side`` is ``data`` or ``label``."""
     sides = [
         F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
         for side in ("data", "label")
         for name in ("line_no", "line")
     ]
-    return numbered.repartition("feed_id", "row_pos").groupBy("feed_id", "row_pos").agg(*sides)
+    return numbered.repartition(n_partitions, "feed_id", "row_pos").groupBy("feed_id", "row_pos").agg(*sides)
 
 
 def unequal_feeds(pairs: DataFrame) -> DataFrame:
