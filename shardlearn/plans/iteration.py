@@ -2,8 +2,9 @@
 
 An :class:`Optimiser` asks a probe, a function from a block of rows to :class:`Totals`, and is advanced by the totals
 over all its group's blocks. For a small group that is a loop inside one task. The optimisers of the large groups are
-the rows of a DataFrame, and all advance together, one Spark job per probe: the probes are joined to the cached blocks,
-and the totals are shuffled back to their optimisers. No model passes through the driver.
+the rows of a DataFrame, and all advance together, one Spark job per probe: the probes are joined to the names of the
+blocks, which tasks read from the shared folder, and the totals are shuffled back to their optimisers. No model passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
@@ -129,32 +130,26 @@ def optimise_groups(
     results = tiling.map(optimise_whole, schema)
     if not sharding.any_split:
         return results
-    blocks = checkpoint(_pack(sharding.large_groups(rows), keys))
-    return results.unionByName(_optimise_together(blocks, starts, keys, optimiser, schema))
+    shelf = Shelf(rows.sparkSession)
+    blocks = checkpoint(_pack(sharding.large_groups(rows), keys, shelf))
+    return results.unionByName(_optimise_together(blocks, shelf, starts, keys, optimiser, schema))
 
 
-def _pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of raw bytes per block, so that a pass spends no time on converting values.
+def _pack(rows: DataFrame, keys: Sequence[str], shelf: Shelf) -> DataFrame:
+    """One row per ``block`` on the shelf, so that a pass carries only names through Spark, however wide the rows are.
 
     A group's blocks are dealt to a bounded number of lanes, and a probe is sent once to each ``_lane``.
     """
 
     def pack(shard: pa.Table) -> Iterator[Columns]:
-        block = to_block(shard)
-        yield {"features": block.features.tobytes(), "labels": block.labels.tobytes()}
+        yield {"block": shelf.put(shard.select(["features", "label"]))}
 
     sharded = Sharding(rows, keys, max(TASK_ROWS.of(rows) // 4, 1)).assign(rows)
-    schema = schema_of(sharded, [*keys, "shard"], "features binary, labels binary")
+    schema = schema_of(sharded, [*keys, "shard"], "block string")
     packed = map_groups(sharded, keys, pack, schema, piece="shard", order="row_id")
     return packed.withColumn("_lane", F.col("shard") % (4 * max_pieces(rows)))
 
 
-def _unpack(features: pa.Scalar, labels: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    classes = np.frombuffer(labels.as_buffer(), np.int64)
-    values = np.frombuffer(features.as_buffer(), np.float64)
-    return values.reshape(len(classes), len(values) // len(classes)), classes
-
-
 def _frozen(optimiser: Optimiser) -> Columns:
     """The ``_probe`` is kept apart from the ``_optimiser``, since only it travels to the blocks."""
     probe = None if optimiser.probe is None else cloudpickle.dumps(optimiser.probe)
@@ -180,8 +175,8 @@ def _ask(asked: pa.RecordBatch, shelf: Shelf) -> Iterator[Columns]:
     for model in np.unique(models):
         own = np.flatnonzero(models == model)
         blocks = (
-            Block(*_unpack(asked["features"][at], asked["labels"][at]), shelf, f"{model}-{asked['shard'][at]}")
-            for at in own
+            replace(to_block(shelf.get(name)), shelf=shelf, name=f"{model}-{name}")
+            for name in asked["block"].take(own).to_pylist()
         )
         yield {"_model": model, **_encode(reduce(_add, map(pickle.loads(asked["_probe"][own[0]].as_py()), blocks)))}
 
@@ -205,6 +200,7 @@ def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _optimise_together(
     blocks: DataFrame,
+    shelf: Shelf,
     starts: DataFrame,
     keys: Sequence[str],
     optimiser: Callable[[dict], Optimiser],
@@ -223,7 +219,7 @@ def _optimise_together(
     numbered = lanes.join(starts.select(*keys, F.struct("*").alias("_start")))
     numbered = numbered.withColumn("_model", F.monotonically_increasing_id())
     state_schema = schema_of(numbered, numbered.columns, "_optimiser binary, _probe binary")
-    totals_schema, ask = StructType.fromDDL(TOTALS_SCHEMA), partial(_ask, shelf=Shelf(blocks.sparkSession))
+    totals_schema, ask = StructType.fromDDL(TOTALS_SCHEMA), partial(_ask, shelf=shelf)
 
     following, finished = map_batches(numbered, begin, state_schema), []
     cached = blocks.repartition(partition_count(blocks), *lane_keys).persist()
