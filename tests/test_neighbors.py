@@ -163,3 +163,14 @@ def test_folds_are_predicted_from_the_rest_of_their_file(tables, tmp_path):
     result = dataset_folder_cross_validate(tables.spark, tables.folder, folds=folds, output=str(tmp_path))
     assert sorted(result.collect()) == expected
     assert sorted(tables.spark.read.parquet(f"{tmp_path}/small_folds").collect()) == small
+
+
+def test_a_query_is_not_sketched_anew_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr("shardlearn.functions.sketches.sketch", None)
+    random = np.random.default_rng(0)
+    queries, points = np.split(random.random((420, 4)) @ random.random((4, 80)), [20])
+    sides = [labelled_groups(spark, {"a": (side, [True] * len(side))}) for side in (queries, points)]
+    with limits(spark, 128):
+        found = to_pandas(neighbors.filtered_knn_join(*sides, ["key"], 3), ["row_id", "neighbor_pos"])
+    assert list(found.neighbor_id) == list(brute_force.nearest(queries, points, 3)[0].ravel())
+    assert found.n_skipped.min() > 300
