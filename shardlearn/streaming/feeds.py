@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from shardlearn.functions.text import is_blank
-from shardlearn.plans.ordering import number_rows
+from shardlearn.plans.limits import sorting_partitions
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import Output
 from shardlearn.plans.tasks import local_table, schema_of
-from shardlearn.sources.feeds import POWER_MARKET, FeedLayout, check_pairs, side_by_side
+from shardlearn.sources.feeds import POWER_MARKET, FeedLayout, check_pairs, number_lines, side_by_side
 from shardlearn.streaming.arrivals import HighWater, Intervals, arrived_runs, current_revision, with_state
 from shardlearn.streaming.sinks import LiveTable, Log, with_frontiers
 
@@ -93,8 +93,10 @@ class _Pairing:
 
     def _pair(self, lines: DataFrame) -> DataFrame:
         """Pair non-blank lines that follow their feed's ``n_paired`` pairs."""
-        ranked = number_rows(lines.select(*FILE, "line_no", "line", "n_paired").distinct(), FILE, "line_no", "rank")
-        pairs = side_by_side(ranked.withColumn("row_pos", F.expr("rank + zeroifnull(n_paired)"))).dropna()
+        n_partitions = sorting_partitions(lines)
+        ranked = number_lines(lines.select(*FILE, "line_no", "line", "n_paired"), n_partitions)
+        numbered = ranked.withColumn("row_pos", F.expr("row_pos + zeroifnull(n_paired)"))
+        pairs = side_by_side(numbered, n_partitions).dropna()
         return check_pairs(pairs.withColumnRenamed("row_pos", "pair_pos"), self.layout).select(*self.schema.names)
 
     def on_delivery(self, arrived: DataFrame, spans: DataFrame, revision: int) -> None:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from shardlearn.plans.storage import Output
 from shardlearn.session import settings
-from shardlearn.sources.feeds import pair_lines
+from shardlearn.sources.feeds import POWER_MARKET, pair_lines
+from shardlearn.streaming.feeds import _Pairing
 
 FEW_SORTED_ROWS = {"spark.shardlearn.sortedRows": 200}
 
@@ -21,3 +23,11 @@ def test_more_lines_get_more_tasks(spark):
         pairs = pair_lines(lines(spark), lines(spark))
         sizes = partition_sizes(pairs.filter("data_line = label_line AND row_pos = data_line_no DIV 20"))
     assert sum(sizes) == 2000 and max(sizes) < 200
+
+
+def test_a_larger_delivery_gets_more_tasks(spark):
+    arrived = lines(spark).selectExpr("*", "explode(array('data', 'label')) AS side")
+    with settings(spark, FEW_SORTED_ROWS):
+        pairs = _Pairing(arrived, Output(spark), POWER_MARKET)._pair(arrived.withColumn("n_paired", F.lit(5)))
+        sizes = partition_sizes(pairs.filter("pair_pos = 5 + data_line_no DIV 20"))
+    assert sum(sizes) == 2000 and max(sizes) < 200
