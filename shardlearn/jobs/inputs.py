@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shardlearn.functions.text import has_extension
 from shardlearn.plans.skew import spread
 from shardlearn.plans.storage import Output, accepted, checkpoint
+from shardlearn.session import settings
 from shardlearn.sources import compressed_tiff, digits, feeds, files, labelled_files, readings, tiff
 from shardlearn.sources.feeds import POWER_MARKET, FeedLayout
 from shardlearn.sources.tables import read_table
@@ -75,7 +76,8 @@ def readable_images(
     """The TIFF files among ``stored``, ``compressed`` ones on request, as grey squares. Others are quarantined."""
     named = stored.filter(has_extension(F.col("file_name"), tiff.EXTENSION))
     decode = compressed_tiff.decode_images if compressed else tiff.decode_images
-    decoded = checkpoint(decode(files.with_content(named), resolution, pixel_type))
+    with settings(stored.sparkSession, tiff.SMALL_BATCHES):
+        decoded = checkpoint(decode(files.with_content(named), resolution, pixel_type))
     return output.quarantine(decoded, "file_id", "folder", "file_name")
 
 
