@@ -24,3 +24,10 @@ def test_sums_over_many_vectors_stay_within_the_cache(kernel, exact):
     sums, peak = with_peak_bytes(lambda: kernel.weighted_sum(rows, vectors, coefs))
     np.testing.assert_allclose(sums, exact(rows, vectors) @ coefs, atol=1e-9)
     assert peak < 2**21
+
+
+def test_sigmoid_values_take_the_place_of_the_products():
+    rows = np.random.default_rng(0).random((400, 3))
+    values, peak = with_peak_bytes(lambda: Kernel("sigmoid").matrix(rows, rows))
+    np.testing.assert_allclose(values, sigmoid_kernel(rows, rows))
+    assert peak < 1.5 * values.nbytes
