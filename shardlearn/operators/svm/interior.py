@@ -43,6 +43,15 @@ class Step(NamedTuple):
     length: float = 0.0
 
 
+class _Changes(NamedTuple):
+    """What following a ``direction`` of the weights all the way adds to the variables of each row."""
+
+    direction: np.ndarray
+    duals: np.ndarray
+    slacks: np.ndarray
+    margins: np.ndarray
+
+
 class _RowVariables:
     """Per row: ``duals`` (the coefficient's distance from each bound) and ``slacks`` (the margin's from 1)."""
 
@@ -59,6 +68,8 @@ class _RowVariables:
 
     def _refresh(self) -> None:
         self.scaling = 1 / ((self.slacks / self.duals).sum(axis=0) + DAMPING * self.norms)
+        # Two probes and the step itself need the same changes, which hold until the variables move.
+        self._tried = self._corrected = None
 
     def _along(self, direction: np.ndarray) -> np.ndarray:
         """The change of each margin. Late steps magnify rounding, so a row must get the same bits in any block."""
@@ -69,26 +80,35 @@ class _RowVariables:
         relative = products / self.duals
         return self.scaling * (relative[0] - relative[1])
 
-    def changes(self, direction: np.ndarray, products: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The changes of duals and slacks that go with a change of the weights."""
-        rise = self.scaling * (1 - self.margins - self._along(direction)) + self.pull(products)
-        duals = np.stack([rise, -rise])
-        return duals, (products - self.slacks * duals) / self.duals - self.slacks
-
-    def corrected_changes(self, step: Step) -> tuple[np.ndarray, np.ndarray]:
-        """:meth:`changes` for a step's target, allowing for the second-order error of its trial."""
-        return self.changes(step.direction, step.target - np.multiply(*self.changes(step.trial)))
-
-    def overshoot(self, duals: np.ndarray, slacks: np.ndarray) -> float:
+    def _changes(self, direction: np.ndarray, products: np.ndarray | float) -> _Changes:
+        margins = self._along(direction)
+        rise = self.scaling * (1 - self.margins - margins) + self.pull(products)
+        duals = np.array([rise, -rise])
+        return _Changes(direction, duals, (products - self.slacks * duals) / self.duals - self.slacks, margins)
+
+    def trial_changes(self, trial: np.ndarray) -> _Changes:
+        """The changes that go with a change of the weights which aims to close the whole gap."""
+        if self._tried is None or self._tried.direction is not trial:
+            self._tried = self._changes(trial, 0.0)
+        return self._tried
+
+    def corrected_changes(self, step: Step) -> _Changes:
+        """The changes for a step's target, allowing for the second-order error of its trial."""
+        if self._corrected is None or self._corrected.direction is not step.direction:
+            tried = self.trial_changes(step.trial)
+            self._corrected = self._changes(step.direction, step.target - tried.duals * tried.slacks)
+        return self._corrected
+
+    def overshoot(self, changes: _Changes) -> float:
         """By what factor the full changes would carry some variable past zero."""
-        return -min((duals / self.duals).min(), (slacks / self.slacks).min())
+        return -min((changes.duals / self.duals).min(), (changes.slacks / self.slacks).min())
 
     def take(self, step: Step) -> None:
         """Advance by one step."""
-        duals, slacks = self.corrected_changes(step)
-        self.duals += step.length * duals
-        self.slacks += step.length * slacks
-        self.margins += step.length * self._along(step.direction)
+        changes = self.corrected_changes(step)
+        self.duals += step.length * changes.duals
+        self.slacks += step.length * changes.slacks
+        self.margins += step.length * changes.margins
         self.n_steps += 1
         self._refresh()
 
@@ -120,7 +140,7 @@ class Path:
                 break
         for step in self.steps[variables.n_steps :]:
             variables.take(step)
-            if variables.n_steps % STEPS_PER_SAVE == 0:
+            if block.shelf is not None and variables.n_steps % STEPS_PER_SAVE == 0:
                 block.save(f"step-{variables.n_steps}", variables.state())
         return variables
 
@@ -150,15 +170,15 @@ class Path:
     def probe_trial(self, trial: np.ndarray, block: Block) -> Totals:
         """The gap's second-order term along ``trial``, and the two parts of the corrector's right-hand side."""
         rows = self._variables(block)
-        changes = rows.changes(trial)
-        products = np.multiply(*changes)
+        changes = rows.trial_changes(trial)
+        products = changes.duals * changes.slacks
         sums = [[products.sum()], rows.pull(1.0) @ rows.design, rows.pull(products) @ rows.design]
-        return Totals(np.concatenate(sums), rows.overshoot(*changes))
+        return Totals(np.concatenate(sums), rows.overshoot(changes))
 
     def probe_step(self, step: Step, block: Block) -> Totals:
         """How far the corrected direction overshoots."""
         rows = self._variables(block)
-        return Totals(np.zeros(0), rows.overshoot(*rows.corrected_changes(step)))
+        return Totals(np.zeros(0), rows.overshoot(rows.corrected_changes(step)))
 
 
 class PathFinder(Optimiser):
@@ -170,6 +190,7 @@ class PathFinder(Optimiser):
     def __init__(self, settings: SvmSettings, n_features: int, mixed: bool = True):
         self.path, self.size = Path(settings), settings.kernel.explicit_size(n_features) + 1
         self.gap = self.last_gap = np.inf
+        self.solution = np.zeros(self.size)
         self.probe, self._on_answer = self.path.probe_system if mixed else None, self._predict
 
     def advance(self, totals: Totals) -> None:
@@ -181,8 +202,8 @@ class PathFinder(Optimiser):
         return {"steps": [step._asdict() for step in self.path.steps]}
 
     def _predict(self, system: Totals) -> None:
-        self.last_gap, penalised = self.gap, np.append(np.ones(self.size - 1), 0)
-        (self.n_rows, norms, self.gap), wanted, curvature = np.split(system.sums, [3, 3 + self.size])
+        self.last_gap, penalised, sums = self.gap, np.arange(self.size) < self.size - 1, system.sums
+        (self.n_rows, norms, self.gap), wanted, curvature = sums[:3], sums[3 : 3 + self.size], sums[3 + self.size :]
         self.enough = GAP_TOLERANCE * self.n_rows / norms
         if self.gap <= self.enough and system.peak <= MARGIN_TOLERANCE / 10:
             self.probe = None
@@ -190,12 +211,12 @@ class PathFinder(Optimiser):
         if len(self.path.steps) == MAX_ITERATIONS:
             raise ArithmeticError(f"the SVM did not converge in {MAX_ITERATIONS} iterations; scale its features")
         self.matrix = np.diag(penalised) + curvature.reshape(self.size, self.size)
-        self.wanted = wanted - penalised * self.path.solution()
+        self.wanted = wanted - penalised * self.solution
         self.trial = np.linalg.solve(self.matrix, self.wanted)
         self.probe, self._on_answer = partial(self.path.probe_trial, self.trial), self._correct
 
     def _correct(self, tried: Totals) -> None:
-        (second_order,), centring, correction = np.split(tried.sums, [1, 1 + self.size])
+        second_order, (centring, correction) = tried.sums[0], tried.sums[1:].reshape(2, self.size)
         reached, gap = 1 / max(tried.peak, 1), self.gap
         target = max((1 - reached + reached**2 * second_order / gap) ** 3 * gap, self.enough / 10) / (2 * self.n_rows)
         self.step = Step(self.trial, target, np.linalg.solve(self.matrix, self.wanted + target * centring - correction))
@@ -205,6 +226,7 @@ class PathFinder(Optimiser):
         share = STEP_TO_BOUNDARY if self.gap < self.last_gap else CAUTIOUS_STEP
         step = self.step._replace(length=share / max(checked.peak, share))
         self.path = Path(self.path.settings, (*self.path.steps, step))
+        self.solution = self.solution + step.length * step.direction
         self.probe, self._on_answer = self.path.probe_system, self._predict
 
 
