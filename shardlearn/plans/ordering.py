@@ -59,11 +59,13 @@ def number_rows(
     block: Column | None = None,
     sparse: bool = False,
     total: str | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Add column ``name``: the position of each row in its group by ``order``, from 0 and without gaps.
 
     ``order`` must be non-null and unique within a group. ``block`` must never decrease along it, and defaults
-    to :func:`id_block`. ``total`` names an optional further column for the size of the group.
+    to :func:`id_block`. ``total`` names an optional further column for the size of the group. The blocks are sorted
+    in ``n_partitions``, or else in as many as Spark chooses.
 
     Line and sequence numbers fill their blocks. Ids may be so ``sparse`` that each row is a block of its own; the
     blocks are then counted first and, if they are many, added up in tiers, which bounds every task's share.
@@ -76,7 +78,8 @@ def number_rows(
     if sparse:
         measured = Lookup(sizes, block_keys)
         sizes, tiers = measured.table, 1 if measured.is_small else TIERS
-    ranked = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy(*block_keys).orderBy(order)))
+    placed = blocked if n_partitions is None else blocked.repartition(n_partitions, *block_keys)
+    ranked = placed.withColumn("_rank", F.row_number().over(Window.partitionBy(*block_keys).orderBy(order)))
     added = [F.expr("_offset + _rank - 1").alias(name)] + ([F.col("_total").alias(total)] if total else [])
     return ranked.join(_offsets(sizes, keys, tiers).hint("shuffle_hash"), block_keys).select(*rows.columns, *added)
 

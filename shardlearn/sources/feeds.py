@@ -113,6 +113,7 @@ def to_stream(accepted_pairs: DataFrame, layout: FeedLayout = POWER_MARKET, feat
         keep_positions(F.col("measures"), layout.kept).alias("kept"),
         "label",
     )
-    encoded = encode_in_place(number_rows(rows, ["feed_id"], "pair_pos", "row_pos"), rows, ["feed_id"], "cycle")
+    numbered = number_rows(rows, ["feed_id"], "pair_pos", "row_pos", n_partitions=sorting_partitions(rows))
+    encoded = encode_in_place(numbered, rows, ["feed_id"], "cycle")
     features = F.concat(F.array("cycle_sin", "cycle_cos"), "kept").cast(f"array<{feature_type}>")
     return encoded.select("feed_id", "row_pos", features.alias("features"), "label")

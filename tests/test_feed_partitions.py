@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.plans.storage import Output
 from shardlearn.session import settings
-from shardlearn.sources.feeds import POWER_MARKET, pair_lines
+from shardlearn.sources.feeds import POWER_MARKET, pair_lines, to_stream
 from shardlearn.streaming.feeds import _Pairing
 
 FEW_SORTED_ROWS = {"spark.shardlearn.sortedRows": 200}
@@ -31,3 +31,12 @@ def test_a_larger_delivery_gets_more_tasks(spark):
         pairs = _Pairing(arrived, Output(spark), POWER_MARKET)._pair(arrived.withColumn("n_paired", F.lit(5)))
         sizes = partition_sizes(pairs.filter("pair_pos = 5 + data_line_no DIV 20"))
     assert sum(sizes) == 2000 and max(sizes) < 200
+
+
+def test_more_pairs_are_numbered_in_more_tasks(spark):
+    measures = "array_repeat(double(id % 7), 8) AS measures"
+    places = "id % 200 AS feed_id", "2 * (id DIV 200) AS row_pos"
+    pairs = spark.range(4000).selectExpr(*places, measures, "true AS label")
+    with settings(spark, FEW_SORTED_ROWS):
+        sizes = partition_sizes(to_stream(pairs).filter("row_pos < 20"))
+    assert sum(sizes) == 4000 and max(sizes) < 500
