@@ -21,7 +21,7 @@ from shardlearn.operators.metrics import with_accuracy
 from shardlearn.operators.svm.kernels import SvmSettings
 from shardlearn.operators.svm.machine import fit_machine
 from shardlearn.operators.windows import CountWindow
-from shardlearn.plans.limits import TASK_ROWS
+from shardlearn.plans.limits import TASK_ROWS, sorting_partitions
 from shardlearn.plans.tasks import map_groups, schema_of
 
 SCORE_COLUMNS = ["batch_id", "n_memory", "n_rows", "n_correct"]
@@ -108,5 +108,6 @@ def sliding_accuracy(stream: DataFrame, keys: Sequence[str], window: CountWindow
         yield stretch.score(stretch.batches_from(start, window), window, learner)
 
     schema = schema_of(stream, keys, SCORE_FIELDS)
-    rows = in_segments(stream, keys, segments)
-    return with_accuracy(map_groups(rows, keys, score_segment, schema, piece="segment", order="position"))
+    rows, n_tasks = in_segments(stream, keys, segments), sorting_partitions(stream)
+    scores = map_groups(rows, keys, score_segment, schema, piece="segment", order="position", min_partitions=n_tasks)
+    return with_accuracy(scores)
