@@ -24,7 +24,7 @@ from shardlearn.operators.metrics import with_accuracy
 from shardlearn.operators.prequential import Stretch
 from shardlearn.operators.svm.kernels import SvmSettings
 from shardlearn.operators.svm.machine import fit_machine
-from shardlearn.plans.limits import TASK_ROWS
+from shardlearn.plans.limits import TASK_ROWS, sorting_partitions
 from shardlearn.plans.skew import Lookup
 from shardlearn.plans.storage import checkpoint
 from shardlearn.plans.tasks import map_groups, schema_of, stream_past
@@ -87,7 +87,7 @@ def expiring_accuracy(
     first, last = floor_divide(F.greatest(step - 1, F.lit(0)), chain.length), floor_divide(step + lead_in, chain.length)
     segments = F.explode(F.sequence(first, last)).alias("segment")
     rows = stream.select(*keys, segments, step, "position", "features", "label")
-    schema = schema_of(rows, segment_keys, STEP_FIELDS)
+    schema, n_tasks = schema_of(rows, segment_keys, STEP_FIELDS), sorting_partitions(stream)
 
     def run_again(truth: pa.RecordBatch, segment: pa.Table) -> Iterator[Columns]:
         return chain.run(segment.sort_by("position"), first_value(truth, "carried"))
@@ -97,7 +97,8 @@ def expiring_accuracy(
         ends = run.filter(F.col("given").isNotNull() | (step % chain.length == 0))
         return ends.select(*segment_keys, "step", "given", "carried", F.lit(attempt).alias("attempt"))
 
-    runs = [checkpoint(map_groups(rows, keys, chain.run, schema, piece="segment", order="position"))]
+    guessed = map_groups(rows, keys, chain.run, schema, piece="segment", order="position", min_partitions=n_tasks)
+    runs = [checkpoint(guessed)]
     seams = seams_of(runs[0], 0)
     while True:
         guesses = seams.filter("given IS NOT NULL").select(*segment_keys, (step - 1).alias("step"), "given")
@@ -105,8 +106,8 @@ def expiring_accuracy(
         wrong = Lookup(handed_over.filter("given != carried").select(*segment_keys, "carried"), segment_keys)
         if wrong.is_empty:
             break
-        corrected = stream_past(wrong.table, wrong.join(rows, "left_semi"), keys, "segment", run_again, schema)
-        runs.append(checkpoint(corrected))
+        again, at_least = wrong.join(rows, "left_semi"), min(n_tasks, wrong.n_rows)
+        runs.append(checkpoint(stream_past(wrong.table, again, keys, "segment", run_again, schema, at_least)))
         seams = checkpoint(wrong.join(seams, "left_anti").unionByName(seams_of(runs[-1], len(runs) - 1)))
 
     scores = reduce(DataFrame.union, [run.withColumn("attempt", F.lit(attempt)) for attempt, run in enumerate(runs)])
