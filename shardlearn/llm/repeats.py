@@ -30,7 +30,7 @@ from shardlearn.functions.arrow import Columns, columns_of, to_batch, to_vector
 from shardlearn.llm.corpus import portions, stored, texts_of
 from shardlearn.llm.text import Spans, Texts, gram_hashes, owners, per_window, ranges, slide
 from shardlearn.plans.limits import TASK_ROWS, partition_count
-from shardlearn.plans.skew import Lookup, salted_join
+from shardlearn.plans.skew import Lookup, salted_join, sieved
 from shardlearn.plans.tasks import map_batches, schema_of, without
 
 # Each further search of an oversized bucket lets this many times fewer windows share an anchor.
@@ -203,7 +203,10 @@ class Corpus:
 
     def excerpts(self, places: DataFrame) -> DataFrame:
         """Replace ``doc``, ``start`` and ``length`` by the bytes there, as ``text``, for each row of the document."""
-        return _cut_out(Lookup(_wanted(places), ["doc"]).join(self.rows.select("doc", "text")))
+        wanted, texts = Lookup(_wanted(places), ["doc"]), self.rows.select("doc", "text")
+        if wanted.is_small:
+            return _cut_out(wanted.join(texts))
+        return _cut_out(sieved(texts, wanted.table, ["doc"]).join(wanted.table, "doc"))
 
     def _as_corpus(self, pieces: DataFrame) -> Corpus:
         """``pieces`` as documents; a repeated piece is two of them."""

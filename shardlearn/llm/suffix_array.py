@@ -24,13 +24,14 @@ from shardlearn.functions.arrow import Columns, columns_of
 from shardlearn.llm.corpus import map_texts, put_back, set_aside, stored
 from shardlearn.llm.repeats import SPANS, Anchoring, Comparison, Corpus, covered, minimizers, span_lists
 from shardlearn.llm.text import Spans, Texts, gram_hashes, owners, per_window, ranges
-from shardlearn.plans.skew import salted_join
+from shardlearn.plans.skew import salted_join, sieved
 from shardlearn.plans.tasks import schema_of
 
 # Stands for the byte before an interval whose suffixes disagree on it, and before a suffix that has none.
 DIVERSE = -1
 # The bytes beside a repeat that are compared first, and the factor by which each further round looks farther.
 REACH = 32
+CLOSED = ("closed_left", "closed_right")
 
 
 class SuffixArray(NamedTuple):
@@ -97,8 +98,20 @@ def _covered_by_repeats(pieces: Texts, repeated: np.ndarray, min_bytes: int) ->
     return pieces.union(Spans(starts, starts + lengths)), {}
 
 
+def _varies(pieces: Texts, places: np.ndarray, is_known: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each of the ``places``, whether there are different bytes at the known places of its ``group``."""
+    owner, seen = group[is_known], pieces.data[places[is_known]]
+    witness, varies = np.empty(len(group), seen.dtype), np.zeros(len(group), bool)
+    witness[owner] = seen
+    varies[owner[seen != witness[owner]]] = True
+    return varies[group]
+
+
 def _occurrences_of_repeats(pieces: Texts, repeated: np.ndarray, min_bytes: int) -> tuple[Spans, Columns]:
-    """The repeats that occur as often as their rarest window; the end of a piece can hide no occurrence of these."""
+    """The repeats that occur as often as their rarest window; the end of a piece can hide no occurrence of these.
+
+    A repeat is *closed* on a side where the pieces already show different bytes beside its occurrences.
+    """
     array = enhanced_suffix_array(pieces, repeated, min_bytes)
     windows = ranges(pieces.offsets[:-1], np.diff(pieces.offsets) - min_bytes + 1)
     kinds, _ = pd.factorize(per_window(pieces.data, min_bytes, gram_hashes)[windows])
@@ -112,7 +125,12 @@ def _occurrences_of_repeats(pieces: Texts, repeated: np.ndarray, min_bytes: int)
     lengths, first, beyond = np.array(intervals, np.int64).reshape(-1, 3).T
     names = [xxh3_128_digest(pieces.data[start : start + n]) for start, n in zip(array.starts[first], lengths)]
     group, starts = owners(beyond - first), array.starts[ranges(first, beyond - first)]
-    return Spans(starts, starts + lengths[group]), {"part": pa.array(names, pa.binary()).take(group)}
+    ends, rows = starts + lengths[group], pieces.row_of(starts)
+    return Spans(starts, ends), {
+        "part": pa.array(names, pa.binary()).take(group),
+        "closed_left": _varies(pieces, starts - 1, starts > pieces.offsets[rows], group),
+        "closed_right": _varies(pieces, ends, ends < pieces.offsets[rows + 1], group),
+    }
 
 
 def _anchoring(min_bytes: int) -> Anchoring:
@@ -120,11 +138,15 @@ def _anchoring(min_bytes: int) -> Anchoring:
 
 
 def _chains(found: DataFrame) -> DataFrame:
-    """Join overlapping parts that occur in the same places: the leading ``part``, and the first place of the whole."""
-    firsts = found.groupBy("part").agg(F.min(F.struct("doc", "start", "end")).alias("first"))
+    """Join overlapping parts that occur in the same places: the leading ``part``, and the first place of the whole.
+
+    A chain is closed on the left if its first part is, and on the right if its last part is.
+    """
+    firsts = found.groupBy("part").agg(F.min(F.struct("doc", "start", "end", *CLOSED)).alias("first"))
     # Parts of one repeat have the same occurrences relative to their first, which this sum of hashes stands for.
     layout = F.bit_xor(F.xxhash64("doc", F.col("start") - F.col("first.start"))).alias("layout")
-    parts = salted_join(found, firsts, ["part"]).groupBy("part", "first").agg(layout, F.count("*").alias("n"))
+    placed = salted_join(found.drop(*CLOSED), firsts, ["part"])
+    parts = placed.groupBy("part", "first").agg(layout, F.count("*").alias("n"))
 
     along = Window.partitionBy("doc", "layout").orderBy("start", "end")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -135,6 +157,8 @@ def _chains(found: DataFrame) -> DataFrame:
         F.min("start").alias("start"),
         (F.max("end") - F.min("start")).alias("length"),
         F.max("n").alias("n_occurrences"),
+        F.min_by("closed_left", F.struct("start", "end")).alias("closed_left"),
+        F.max_by("closed_right", F.struct("end", "start")).alias("closed_right"),
     )
 
 
@@ -154,10 +178,13 @@ def _common_margins(corpus: Corpus, edges: DataFrame, reach: int) -> DataFrame:
     return extremes.selectExpr("part", "side", f"least(array_position({agreement}, false) - 1, length(low)) AS margin")
 
 
-def _extensions(corpus: Corpus, occurrences: DataFrame) -> DataFrame:
-    """How far all occurrences of each ``part`` go on alike: to the ``left``, and on ``both`` sides together."""
-    ends = F.posexplode(F.expr("array(start, start + length)")).alias("side", "edge")
-    edges = pending = stored(occurrences.select("part", "doc", "spread", ends), "edges")
+def _extensions(corpus: Corpus, found: DataFrame, chains: DataFrame) -> DataFrame:
+    """How far all occurrences of each open chain go on alike: to the ``left``, and on ``both`` sides together."""
+    unsettled = chains.filter("NOT (closed_left AND closed_right)").select("part", "length", *CLOSED)
+    occurrences = salted_join(sieved(found.drop(*CLOSED), unsettled, ["part"]), unsettled, ["part"])
+    ends = F.posexplode(F.expr("array(if(closed_left, NULL, start), if(closed_right, NULL, start + length))"))
+    sided = occurrences.select("part", "doc", "spread", ends.alias("side", "edge"))
+    edges = pending = stored(sided.filter("edge IS NOT NULL"), "edges")
     settled, reach = [], REACH
     while True:
         margins = stored(_common_margins(corpus, pending, reach), "margins")
@@ -165,9 +192,10 @@ def _extensions(corpus: Corpus, occurrences: DataFrame) -> DataFrame:
         growing = margins.filter(F.col("margin") == reach)
         if growing.isEmpty():
             break
-        pending, reach = salted_join(edges, growing, ["part", "side"], "left_semi"), reach * REACH
+        likely = sieved(edges, growing, ["part", "side"])
+        pending, reach = salted_join(likely, growing, ["part", "side"], "left_semi"), reach * REACH
     sides = reduce(DataFrame.union, settled).groupBy("part")
-    return sides.agg(F.min_by("margin", "side").alias("left"), F.sum("margin").alias("both"))
+    return sides.agg(F.expr("sum(if(side = 0, margin, 0))").alias("left"), F.sum("margin").alias("both"))
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
@@ -181,17 +209,18 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     :func:`remove_repeated_bytes`, and the groups cover exactly the bytes that it removes.
     """
     corpus = Corpus.of(docs)
-    comparison = Comparison(partial(_occurrences_of_repeats, min_bytes=min_bytes), ["part binary"])
+    further = ["part binary", *(f"{name} boolean" for name in CLOSED)]
+    comparison = Comparison(partial(_occurrences_of_repeats, min_bytes=min_bytes), further)
     found = stored(corpus.repeats(_anchoring(min_bytes), comparison).distinct(), "parts")
     found = found.withColumn("spread", F.hash("doc"))
     chains = stored(_chains(found), "chains")
 
     # A more frequent passage breaks a repeat into several chains, which all grow into the same string.
-    grown = chains.join(_extensions(corpus, salted_join(found, chains.select("part", "length"), ["part"])), "part")
+    grown = chains.join(_extensions(corpus, found, chains), "part", "left").fillna(0, ["left", "both"])
     start, length = (F.col("start") - F.col("left")).alias("start"), (F.col("length") + F.col("both")).alias("length")
     groups = grown.groupBy("doc", start, length).agg(F.min(F.struct("part", "left", "n_occurrences")).alias("head"))
     name = F.md5(F.to_json(F.struct("doc", "start", "length"))).alias("group_id")
-    heads = salted_join(found, groups.select(name, "length", "head.*"), ["part"])
+    heads = salted_join(found.drop(*CLOSED), groups.select(name, "length", "head.*"), ["part"])
     return heads.select("group_id", "length", "n_occurrences", "doc.doc_id", start)
 
 
